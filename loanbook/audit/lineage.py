@@ -8,7 +8,7 @@ from loanbook.functions.dates import EPOCH
 from loanbook.functions.money import total
 from loanbook.functions.text import names_where
 from loanbook.operators.changes import drop_null_keys, union_all
-from loanbook.operators.joins import flag_parent, lookup
+from loanbook.operators.joins import flag_parent, lookup, with_parent
 from loanbook.schemas import CUSTOMERS, ENTITIES, INSTALLMENTS, LOANS, PAYMENTS, Entity
 from loanbook.staging.customers import current_customers, customer_conditions
 from loanbook.staging.installments import (
@@ -93,7 +93,8 @@ def duplicate_key_conflicts(raw: Book) -> DataFrame:
     """The ids that were delivered more than once, and the columns in which their rows disagree."""
 
     def conflicts(entity: Entity) -> DataFrame:
-        versions = drop_null_keys(raw[entity], entity.key).groupBy(*entity.raw.names).count()
+        repeated = raw[entity].groupBy(entity.key).count().where(F.col("count") > 1)
+        versions = with_parent(raw[entity], repeated, entity.key).groupBy(*entity.raw.names).count()
         varies = {
             name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
             for name in entity.raw.names[1:]
@@ -104,7 +105,7 @@ def duplicate_key_conflicts(raw: Book) -> DataFrame:
             names_where(varies).alias("differing_columns"),
         )
 
-    return union_all(map(conflicts, ENTITIES)).where(F.col("row_count") > 1)
+    return union_all(map(conflicts, ENTITIES))
 
 
 def layer_reconciliation(raw: Book) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.dates import EPOCH, as_of_date, days_between, month_cohort, month_start, to_instant, utc_date
 from loanbook.operators.joins import flag_parent
 from loanbook.operators.ranking import keep_latest, top_k_per_group
-from loanbook.operators.running import carry_forward
+from loanbook.operators.running import Running, per_group
 from loanbook.reports.portfolio import installments_with_paid
 from loanbook.schemas import PAYMENT_VALUES
 from loanbook.staging.payments import (
@@ -91,8 +91,8 @@ def suspected_double_payments(payments: DataFrame, within_days: int = DOUBLE_PAY
         .where(F.col("payment_date").isNotNull())
         .select("payment_id", "installment_id", "payment_date", "payment_amount")
     )
-    order = ["payment_date", "payment_id"]
-    paired = carry_forward(dated, ["installment_id", "payment_amount"], order, previous=F.struct(*order))
+    alike, order = ["installment_id", "payment_amount"], ["payment_date", "payment_id"]
+    paired = per_group(dated, alike, lambda rows, running: running.previous(rows, alike, order, previous=F.struct(order)))
     return paired.select(
         "payment_id",
         F.col("previous.payment_id").alias("previous_payment_id"),

@@ -1,5 +1,7 @@
 """Text cleaning that knows all Unicode white space, where ``trim`` and ``initcap`` know only " "."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ def squeeze_spaces(text: Column | str) -> Column:
     return F.regexp_replace(text, f"{_SPACE}+", " ")
 
 
-def normalize_code(code: Column | str) -> Column:
-    """A status code, stripped and in upper case."""
-    return F.upper(strip_text(code))
+def normalize_code(code: str, usual: Sequence[str] = ()) -> Column:
+    """A status code, stripped and in upper case. The ``usual`` clean codes skip that work."""
+    return F.when(F.col(code).isin(*usual), F.col(code)).otherwise(F.upper(strip_text(code)))
 
 
 def title_case(text: Column | str) -> Column:

@@ -1,6 +1,11 @@
 """Partitioning for steps that cost much more than the size of their input suggests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -8,4 +13,4 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input and would leave such a step to a few of them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key)

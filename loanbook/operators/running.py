@@ -1,85 +1,127 @@
 """Running values over ordered groups of any size.
 
-A plain window sorts a whole group in one task. Here the ordered rows are first cut into slices
-of about equal size, so a hot group spans many tasks. Each slice is scanned on its own. Only its
-last group can go on in the next slice, so one row per slice carries all that later slices need.
+A plain window sorts a whole group in one task, which is right for all but the hot groups. Those
+are cut into ordered slices of about equal size, and each slice is scanned on its own. Only its
+last group can go on in the next slice, so one row per slice carries all that later ones need.
 
-The ``order`` must leave no ties within a group, or the results of tied rows may swap.
+An ``order`` must leave no ties within a group, or the results of tied rows may swap.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.money import or_zero
+from loanbook.operators.partitioning import shuffle_partitions
 from loanbook.sources.scratch import materialize
 
+HOT_GROUP_SETTING = "loanbook.hotGroupRows"
+HOT_GROUP_ROWS = 50_000
+# How many rows of a group that is just hot the sample is expected to hold.
+_EVIDENCE = 100
+
 _SLICE = "_slice"
 _START = Window.unboundedPreceding
 
+type Order = Sequence[Column | str]
 
-def running_sums(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **terms: Column
-) -> DataFrame:
-    """Add a column per term: its sum over the group up to and including each row.
 
-    Null terms count as 0. A term of 1 numbers the rows, and an empty ``by`` is the whole table.
+@dataclass(frozen=True)
+class _Fold:
+    """An aggregate over the rows up to ``last_row``, and how to extend it by that of earlier slices."""
+
+    aggregate: Callable[[Column | str], Column]
+    extend: Callable[[Column, Column], Column]
+    last_row: int
+
+
+_SUM = _Fold(F.sum, lambda own, earlier: own + or_zero(earlier), last_row=0)
+_PREVIOUS = _Fold(lambda value: F.last(value, ignorenulls=True), F.coalesce, last_row=-1)
+
+
+@dataclass(frozen=True)
+class Running:
+    """Adds running values to rows, in plain windows or ``sliced``. The results are the same."""
+
+    sliced: bool
+
+    def sums(self, rows: DataFrame, by: Sequence[str], order: Order, **terms: Column) -> DataFrame:
+        """Add a column per term: its sum over the group up to and including each row.
+
+        Null terms count as 0. A term of 1 numbers the rows, and an empty ``by`` is the whole table.
+        """
+        return self._scan(rows, by, order, {name: or_zero(term) for name, term in terms.items()}, _SUM)
+
+    def previous(self, rows: DataFrame, by: Sequence[str], order: Order, **values: Column) -> DataFrame:
+        """Add a column per value: the last one that wasn't null in the group's earlier rows."""
+        return self._scan(rows, by, order, values, _PREVIOUS)
+
+    def _scan(
+        self, rows: DataFrame, by: Sequence[str], order: Order, values: dict[str, Column], fold: _Fold
+    ) -> DataFrame:
+        if self.sliced:
+            return _scan_in_slices(rows, by, order, values, fold)
+        frame = Window.partitionBy(*by).orderBy(*order).rowsBetween(_START, fold.last_row)
+        return rows.withColumns({name: fold.aggregate(value).over(frame) for name, value in values.items()})
+
+
+def per_group(rows: DataFrame, by: Sequence[str], compute: Callable[[DataFrame, Running], DataFrame]) -> DataFrame:
+    """Apply ``compute`` to whole groups: to the hot ones sliced, and to the others in plain windows.
+
+    A sample decides which way a group goes, and nothing else. Every row goes one of the two.
     """
-    filled = {name: or_zero(term) for name, term in terms.items()}
-    return _scan(rows, by, order, filled, F.sum, lambda own, carried: own + or_zero(carried))
+    rows = materialize(rows)
+    hot = _hot_groups(rows, by)
+    if hot is None:
+        return compute(rows.repartition(*by), Running(sliced=False))
 
+    def side(how: str) -> DataFrame:
+        return rows.join(F.broadcast(hot), [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in by], how)
 
-def carry_forward(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **values: Column
-) -> DataFrame:
-    """Add a column per value: the last one that wasn't null in the group's earlier rows."""
-    return _scan(rows, by, order, values, _last_known, F.coalesce, include_own_row=False)
+    ordinary = compute(side("left_anti").repartition(*by), Running(sliced=False))
+    return ordinary.unionByName(compute(side("left_semi"), Running(sliced=True)))
 
 
-def _last_known(value: Column | str) -> Column:
-    return F.last(value, ignorenulls=True)
+def _hot_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame | None:
+    """The largest groups, at most one per shuffle partition: any other fits a partition's share."""
+    spark = rows.sparkSession
+    hot_rows = int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+    fraction = min(1.0, _EVIDENCE / hot_rows)
+    sizes = rows.sample(fraction, seed=0).groupBy(*(F.col(key).alias(f"_hot_{key}") for key in by)).count()
+    largest = sizes.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
+    found = largest.limit(shuffle_partitions(spark)).toArrow()
+    return spark.createDataFrame(found).drop("count") if found.num_rows else None
 
 
-def _scan(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    values: dict[str, Column],
-    fold: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-    include_own_row: bool = True,
+def _scan_in_slices(
+    rows: DataFrame, by: Sequence[str], order: Order, values: dict[str, Column], fold: _Fold
 ) -> DataFrame:
-    """Fold each value within slices, then ``combine`` it with the fold of the earlier slices."""
     in_slice = Window.partitionBy(_SLICE, *by).orderBy(*order)
 
     def folded(last_row: int) -> Column:
         frame = in_slice.rowsBetween(_START, last_row)
-        return F.struct(*(fold(value).over(frame).alias(name) for name, value in values.items()))
+        return F.struct(*(fold.aggregate(value).over(frame).alias(name) for name, value in values.items()))
 
-    scanned = {"_row": F.row_number().over(in_slice), "_through": folded(0)}
-    if not include_own_row:
-        scanned["_before"] = folded(-1)
     # Slice bounds come from a sample, so the slices are stored for both readers to agree on them.
     sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()).withColumns(scanned)
+        rows.repartitionByRange(*by, *order)
+        .withColumn(_SLICE, F.spark_partition_id())
+        .withColumns({"_row": F.row_number().over(in_slice), "_through": folded(0), "_own": folded(fold.last_row)})
     )
-
     same_group = [F.col(key).eqNullSafe(F.col("_tail")[key]) for key in by]
     continues = [F.col(_SLICE) == F.col("_next_slice"), *same_group]
-    own = F.col("_through" if include_own_row else "_before")
-    return sliced.join(F.broadcast(_handovers(sliced, by, list(values), fold)), continues, "left").select(
-        *rows.columns, *(combine(own[name], F.col("_carried")[name]).alias(name) for name in values)
-    )
+    results = [fold.extend(F.col("_own")[name], F.col("_earlier")[name]).alias(name) for name in values]
+    handovers = F.broadcast(_handovers(sliced, by, list(values), fold))
+    return sliced.join(handovers, continues, "left").select(*rows.columns, *results)
 
 
-def _handovers(
-    sliced: DataFrame, by: Sequence[str], names: Sequence[str], fold: Callable[[Column | str], Column]
-) -> DataFrame:
+def _handovers(sliced: DataFrame, by: Sequence[str], names: Sequence[str], fold: _Fold) -> DataFrame:
     """What each slice passes to the next: one row per shuffle partition, whatever the data size."""
     tail = F.max_by(F.struct(*by, "_through"), F.struct(*by, "_row"))
     tails = sliced.groupBy(_SLICE).agg(tail.alias("_tail"))
     so_far = Window.partitionBy(*(f"_tail.{key}" for key in by)).orderBy(_SLICE).rowsBetween(_START, 0)
-    carried = F.struct(*(fold(f"_tail._through.{name}").over(so_far).alias(name) for name in names))
+    earlier = F.struct(*(fold.aggregate(f"_tail._through.{name}").over(so_far).alias(name) for name in names))
     linked = tails.withColumn("_next_slice", F.lead(_SLICE).over(Window.orderBy(_SLICE)))
-    return linked.select("_next_slice", "_tail", carried.alias("_carried"))
+    return linked.select("_next_slice", "_tail", earlier.alias("_earlier"))

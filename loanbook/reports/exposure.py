@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanbook.book import Book
 from loanbook.functions.dates import as_of_date, month_number
 from loanbook.functions.money import ratio, total
-from loanbook.operators.running import running_sums
+from loanbook.operators.running import Running
 from loanbook.reports.portfolio import is_delinquent, with_positions
 from loanbook.sources.scratch import materialize
 from loanbook.staging.loans import open_loans
@@ -38,7 +38,7 @@ def borrower_totals(book: Book, as_of: date | None = None) -> DataFrame:
 def customer_exposure(book: Book, as_of: date | None = None) -> DataFrame:
     """All borrowers ranked by what they owe, with the share of the portfolio down to each."""
     borrowers = borrower_totals(book, as_of).drop("delinquent_exposure", "city")
-    ranked = running_sums(
+    ranked = Running(sliced=True).sums(
         borrowers, [], [F.desc("exposure"), "customer_id"], exposure_rank=F.lit(1), so_far=F.col("exposure")
     )
     portfolio = ranked.agg(F.sum("exposure")).scalar()

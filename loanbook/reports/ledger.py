@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.dates import as_of_date
 from loanbook.functions.money import or_zero
 from loanbook.operators.changes import union_all
-from loanbook.operators.running import carry_forward, running_sums
+from loanbook.operators.running import Running, per_group
 from loanbook.reports.cash import applied_payments
 from loanbook.schemas import MONEY, MONEY_TOTAL
 
@@ -37,24 +37,32 @@ def loan_statement(installments: DataFrame, payments: DataFrame, as_of: date | N
         .where(F.col("entry_date") <= as_of_date(as_of))
         .withColumn("amount", F.when(_is_charge(), amount).otherwise(-amount))
     )
+    return per_group(entries, ["loan_id"], _number_lines)
+
+
+def _number_lines(entries: DataFrame, running: Running) -> DataFrame:
     order = ["entry_date", "entry_type", "entry_id"]
-    lines = running_sums(entries, ["loan_id"], order, line_number=F.lit(1), running_balance=amount)
+    lines = running.sums(entries, ["loan_id"], order, line_number=F.lit(1), running_balance=F.col("amount"))
     return lines.select("loan_id", "line_number", *order, "amount", F.col("running_balance").cast(MONEY_TOTAL))
 
 
 def payment_waterfall(installments: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each loan's cash, reapplied to its oldest debts first. What is left has no installment.
-
-    Debts and payments are each laid end to end on a line of money, and a payment gives a debt the
-    length by which they overlap. Every overlap begins where one of the two begins, and its partner
-    is the last entry of the other kind to have begun. So one walk along the line finds each
-    overlap once, without pairing payments with debts.
-    """
+    """Each loan's cash, reapplied to its oldest debts first. What is left has no installment."""
     # A last debt of each loan, without id or end, takes whatever cash is left.
     surplus = installments.select("loan_id", F.lit("charge").alias("entry_type")).distinct()
     entries = union_all([ledger_entries(installments, payments).where(F.col("amount") > 0), surplus])
+    return per_group(entries, ["loan_id"], _allocate)
+
+
+def _allocate(entries: DataFrame, running: Running) -> DataFrame:
+    """Lay debts and payments each end to end on a line of money: their overlaps are the allocations.
+
+    Every overlap begins where one of the two begins, and its partner is the last entry of the
+    other kind to have begun. So one walk along the line finds each overlap once, without pairing
+    payments with debts.
+    """
     oldest_first = [F.asc_nulls_last("entry_date"), F.asc_nulls_last("entry_id")]
-    placed = running_sums(entries, ["loan_id", "entry_type"], oldest_first, reach=F.col("amount")).select(
+    placed = running.sums(entries, ["loan_id", "entry_type"], oldest_first, reach=F.col("amount")).select(
         "loan_id",
         "entry_type",
         "entry_id",
@@ -63,7 +71,7 @@ def payment_waterfall(installments: DataFrame, payments: DataFrame) -> DataFrame
     )
 
     own = F.struct("entry_id", "end")
-    walked = carry_forward(
+    walked = running.previous(
         placed,
         ["loan_id"],
         ["start", "entry_type"],

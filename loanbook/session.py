@@ -1,4 +1,7 @@
-"""The Spark session of the command line, and running independent Spark jobs side by side."""
+"""Session settings, and running independent Spark jobs side by side.
+
+The settings only affect speed: results are the same in a session that has none of them.
+"""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -6,18 +9,20 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These only affect speed: results are the same in a session that has none of them.
+JOB_DEFAULTS = {
+    # Hash joins replace sort-merge joins where every measured partition of a side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The default encoding has no statistics, so a filter on load time could skip no row group.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 SETTINGS = {
+    **JOB_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Hash joins replace sort-merge joins where every measured partition is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The default encoding has no statistics, so a filter on load time could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -27,6 +32,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_job_defaults(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the :data:`JOB_DEFAULTS` that it hasn't set itself."""
+    for name, value in JOB_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def side_by_side[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

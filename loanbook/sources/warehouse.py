@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loanbook.book import Book
 from loanbook.functions.dates import in_utc, to_instant, utc_date
 from loanbook.schemas import DAY, ENTITIES, PAYMENTS, Entity, column_types, columns
+from loanbook.session import apply_job_defaults
 from loanbook.sources.files import Folder
 from loanbook.sources.scratch import new_scratch_path
 from loanbook.sources.tables import KeyedTable, Table, require_schema
@@ -35,7 +36,8 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Self:
-        """The warehouse at ``root``, or an empty one in the scratch space if there is no root."""
+        """A job's warehouse: the one at ``root``, or else an empty one in the scratch space."""
+        apply_job_defaults(spark)
         return cls(spark, root or new_scratch_path(spark, "warehouse"))
 
     def exists(self) -> bool:

@@ -46,7 +46,7 @@ def installment_conditions() -> dict[str, Column]:
         "installment_number": F.col("installment_number") > 0,
         "principal_due": F.col("principal_due") > 0,
         "interest_due": F.col("interest_due") >= 0,
-        "installment_status": normalize_code("installment_status").isin(*INSTALLMENT_STATUSES),
+        "installment_status": normalize_code("installment_status", INSTALLMENT_STATUSES).isin(*INSTALLMENT_STATUSES),
     }
 
 
@@ -54,7 +54,7 @@ def stage_installments(raw: DataFrame, raw_loans: DataFrame, run_ts: datetime |
     """One row per installment that fits its loan, with the total due and a validity flag."""
     return current_installments(raw, raw_loans).withColumns(
         {
-            "installment_status": normalize_code("installment_status"),
+            "installment_status": normalize_code("installment_status", INSTALLMENT_STATUSES),
             "total_due": F.col("principal_due") + F.col("interest_due"),
             "is_valid": is_valid(installment_conditions()),
             "loaded_at": load_stamp(run_ts),

@@ -33,13 +33,13 @@ def stage_book(raw: Book, run_ts: datetime | None = None, parents: Book | None =
 
 def open_raw(spark: SparkSession, folder: str) -> Book:
     """The raw tables of a folder that is either a warehouse or an opening delivery."""
-    warehouse = Warehouse(spark, folder)
+    warehouse = Warehouse.at(spark, folder)
     return warehouse.raw_book() if warehouse.exists() else Delivery.opening(folder).book(spark)
 
 
 def open_staged(spark: SparkSession, folder: str) -> Book:
     """The staged tables of a folder: a warehouse's stored ones, or a delivery staged on the fly."""
-    warehouse = Warehouse(spark, folder)
+    warehouse = Warehouse.at(spark, folder)
     return warehouse.staged_book() if warehouse.exists() else stage_book(open_raw(spark, folder))
 
 

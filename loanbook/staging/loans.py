@@ -26,7 +26,7 @@ def loan_conditions() -> dict[str, Column]:
         "principal_amount": F.col("principal_amount") > 0,
         "annual_rate": F.col("annual_rate").between(MIN_RATE, MAX_RATE),
         "term_months": F.col("term_months") > 0,
-        "loan_status": normalize_code("loan_status").isin(*LOAN_STATUSES),
+        "loan_status": normalize_code("loan_status", LOAN_STATUSES).isin(*LOAN_STATUSES),
     }
 
 
@@ -34,7 +34,7 @@ def stage_loans(raw: DataFrame, run_ts: datetime | None = None) -> DataFrame:
     """One row per loan, with a tidy status, its origination cohort and a validity flag."""
     return current_loans(raw).withColumns(
         {
-            "loan_status": normalize_code("loan_status"),
+            "loan_status": normalize_code("loan_status", LOAN_STATUSES),
             "product_type": strip_text("product_type"),
             "loan_cohort": month_cohort("origination_date"),
             "is_valid": is_valid(loan_conditions()),
