@@ -10,7 +10,7 @@ from loanbook.periods import BOOK_DATE
 from loanbook.schemas import ENTITIES, Entity
 from loanbook.session import side_by_side
 from loanbook.sources.warehouse import Warehouse
-from loanbook.staging.layer import open_raw, open_staged
+from loanbook.staging.layer import open_raw, open_staged, open_stored
 
 
 def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +52,12 @@ def payment_history(spark: SparkSession, folder: str) -> DataFrame:
     return payments.payment_history(raw.payments, raw.installments)
 
 
+def cash_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, why the staged payments add up to more than the collections mart."""
+    book = open_staged(spark, folder)
+    return payments.cash_reconciliation(book.payments, book.installments)
+
+
 def installment_status_audit(spark: SparkSession, folder: str, as_of: date | None = BOOK_DATE) -> DataFrame:
     """Installments whose status label disagrees with the cash received."""
     book = open_staged(spark, folder)
@@ -60,7 +66,7 @@ def installment_status_audit(spark: SparkSession, folder: str, as_of: date | Non
 
 def suspected_double_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Payments that repeat an amount on an installment within three days."""
-    return payments.suspected_double_payments(open_staged(spark, folder).payments)
+    return payments.suspected_double_payments(open_stored(spark, folder).payments)
 
 
 def audit_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:

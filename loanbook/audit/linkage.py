@@ -36,8 +36,6 @@ def linked_loan_groups(book: Book) -> DataFrame:
 
 def duplicate_customer_groups(customers: DataFrame) -> DataFrame:
     """Groups of customers in one city whose names, ignoring case and spacing, are one slip apart."""
-    names = customers.select(
-        F.col("customer_id").alias("id"), F.col("city").alias("block"), squeeze_spaces(F.lower("full_name")).alias("text")
-    )
+    names = customers.select("customer_id", "city", squeeze_spaces(F.lower("full_name"))).toDF("id", "block", "text")
     comparable = names.where((F.col("block") != "") & (F.length("text") >= MIN_NAME_LENGTH))
     return connected_components(one_edit_links(comparable)).withColumnRenamed("node", "customer_id")

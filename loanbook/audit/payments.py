@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import EPOCH, as_of_date, days_between, month_cohort, month_start, to_instant, utc_date
+from loanbook.functions.money import total
+from loanbook.operators.changes import drop_null_keys
 from loanbook.operators.joins import flag_parent
 from loanbook.operators.ranking import keep_latest, top_k_per_group
 from loanbook.operators.running import Running, per_group
@@ -14,6 +16,7 @@ from loanbook.schemas import PAYMENT_VALUES
 from loanbook.staging.payments import (
     effective_payments,
     has_positive_amount,
+    is_effective,
     known_installments,
     new_since,
     payment_versions,
@@ -55,21 +58,48 @@ def payment_history(raw_payments: DataFrame, raw_installments: DataFrame) -> Dat
 
     A load that repeats the version before starts no new one.
     """
-    versions = payment_versions(raw_payments, known_installments(raw_installments))
-    # Copies go first, which leaves the window at most one row per load for any payment.
+    installment_ids = known_installments(raw_installments)
+    return per_group(
+        drop_null_keys(raw_payments, "payment_id"),
+        ["payment_id"],
+        lambda rows, running: _successive_versions(payment_versions(rows, installment_ids), running),
+    )
+
+
+def _successive_versions(versions: DataFrame, running: Running) -> DataFrame:
+    payment, values = ["payment_id"], F.struct(*PAYMENT_VALUES)
     per_load = keep_latest(versions, ["payment_id", "loaded_at"], "loaded_at")
-    in_load_order = Window.partitionBy("payment_id").orderBy("loaded_at")
-    values = F.struct(*PAYMENT_VALUES)
-    changes = per_load.withColumn("is_repeat", values.eqNullSafe(F.lag(values).over(in_load_order)))
-    return changes.where(~F.col("is_repeat")).select(
-        "payment_id",
-        F.row_number().over(in_load_order).cast("long").alias("version_number"),
-        *PAYMENT_VALUES,
-        F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(in_load_order).alias("valid_to"),
+    compared = running.previous(per_load, payment, ["loaded_at"], before=values)
+    changes = compared.where(~values.eqNullSafe(F.col("before"))).drop("before")
+    numbered = running.sums(changes, payment, ["loaded_at"], version_number=F.lit(1))
+    ended = running.previous(numbered, payment, [F.desc("loaded_at")], valid_to=F.col("loaded_at"))
+    return ended.withColumnRenamed("loaded_at", "valid_from").select(
+        "payment_id", "version_number", *PAYMENT_VALUES, "valid_from", "valid_to"
     )
 
 
+def cash_reconciliation(payments: DataFrame, installments: DataFrame) -> DataFrame:
+    """Per month, the bridge from all staged payments to the cash that the collections mart shows.
+
+    The staged amount less what is reversed, pending, without a status, or ``unapplied`` for lack of
+    a staged installment, is what was collected.
+    """
+    matched = flag_parent(payments, installments.select("installment_id"), "installment_id", "is_billed")
+    parts = {
+        "reversed": F.col("is_reversed"),
+        "pending": F.col("is_pending"),
+        "without_status": F.col("payment_status").isNull(),
+        "unapplied": is_effective() & ~F.col("is_billed"),
+        "collected": is_effective() & F.col("is_billed"),
+    }
+    per_month = matched.groupBy(month_start("payment_date").alias("payment_month")).agg(
+        F.count("*").alias("payment_count"),
+        total("payment_amount").alias("staged_amount"),
+        *(total("payment_amount", where=applies).alias(name) for name, applies in parts.items()),
+    )
+    return per_month.withColumn("payment_month", month_cohort("payment_month"))
+
+
 def installment_status_audit(installments: DataFrame, payments: DataFrame, as_of: date | None = None) -> DataFrame:
     """Installments whose label, on which the delinquency reports rest, disagrees with their cash."""
     cash_status = (
@@ -78,8 +108,9 @@ def installment_status_audit(installments: DataFrame, payments: DataFrame, as_of
         .when(F.col("due_date") < as_of_date(as_of), "LATE")
         .otherwise("DUE")
     )
-    judged = installments_with_paid(installments.where(F.col("total_due") > 0), payments).select(
-        "installment_id", "loan_id", "due_date", "installment_status", cash_status.alias("cash_status"), "total_due", "paid"
+    billed = installments_with_paid(installments.where(F.col("total_due") > 0), payments)
+    judged = billed.withColumn("cash_status", cash_status).select(
+        "installment_id", "loan_id", "due_date", "installment_status", "cash_status", "total_due", "paid"
     )
     return judged.where(~F.col("installment_status").eqNullSafe(F.col("cash_status")))
 
@@ -92,7 +123,11 @@ def suspected_double_payments(payments: DataFrame, within_days: int = DOUBLE_PAY
         .select("payment_id", "installment_id", "payment_date", "payment_amount")
     )
     alike, order = ["installment_id", "payment_amount"], ["payment_date", "payment_id"]
-    paired = per_group(dated, alike, lambda rows, running: running.previous(rows, alike, order, previous=F.struct(order)))
+
+    def with_previous(rows: DataFrame, running: Running) -> DataFrame:
+        return running.previous(rows, alike, order, previous=F.struct(*order))
+
+    paired = per_group(dated, alike, with_previous)
     return paired.select(
         "payment_id",
         F.col("previous.payment_id").alias("previous_payment_id"),

@@ -27,6 +27,10 @@ class Book:
         """The rows of both books, table by table."""
         return Book(lambda entity: self[entity].unionByName(other[entity]))
 
+    def with_table(self, replaced: Entity, rows: DataFrame) -> "Book":
+        """This book with other rows in one of its tables."""
+        return Book(lambda entity: rows if entity is replaced else self[entity])
+
     @property
     def customers(self) -> DataFrame:
         return self[CUSTOMERS]

@@ -4,19 +4,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from loanbook.catalog import JOBS
 from loanbook.plans.payment_loads import KeylessPayments, recover_skipped
-from loanbook.plans.refresh import publish, refresh
-from loanbook.quality.gate import validate
+from loanbook.plans.refresh import RunOptions, publish, refresh
+from loanbook.quality.gate import QualityGateFailed, validate
 from loanbook.reports.published import sort_report
-from loanbook.schemas import ENTITIES
+from loanbook.schemas import ENTITIES, SchemaMismatch
 from loanbook.session import build_session
 from loanbook.sources.deliveries import Delivery
-from loanbook.sources.tables import SchemaMismatch
 from loanbook.sources.warehouse import Warehouse
 from loanbook.staging.layer import open_raw, open_staged
 from loanbook.streaming.feed import Feed
@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except (SchemaMismatch, KeylessPayments) as refusal:
+    except (SchemaMismatch, KeylessPayments, QualityGateFailed) as refusal:
         log.error("refused: %s", refusal)
         return 1
 
@@ -40,8 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(options: argparse.Namespace) -> None:
     """Take a delivery through the raw, staging and analytics layers."""
     delivery = (Delivery.opening if options.opening else Delivery.follow_up)(options.delivery)
-    switches = {name: getattr(options, name) for name in ("restage", "incremental", "strict")}
-    refresh(_warehouse(options), delivery, options.run_time, options.as_of, **switches).show(truncate=False)
+    switches = RunOptions(**{field.name: getattr(options, field.name) for field in fields(RunOptions)})
+    refresh(_warehouse(options), delivery, options.run_time, options.as_of, switches).show(truncate=False)
 
 
 def _validate(options: argparse.Namespace) -> int:
@@ -135,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--restage", action="store_true", help="stage from all raw rows ever delivered")
     load.add_argument("--incremental", action="store_true", help="recompute only the marts' touched days")
     load.add_argument("--strict", action="store_true", help="refuse the payments if one has no id")
+    load.add_argument("--gate", action="store_true", help="stop before the marts if a quality check fails")
 
     add(_validate, root)
     add(_recover, root, run_time, output)

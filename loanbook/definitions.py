@@ -2,12 +2,23 @@
 
 Each package keeps them in its ``sql`` folder, one file per result, written for clarity and not
 for speed. A file reads the delivered tables and the other definitions named in its ``-- uses:``.
+There, ``later_<name>`` stands for that definition once the next delivery has been merged.
 """
 
 import re
+from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
+_LATER = "later_"
+_AFTER_NEXT_DELIVERY = {
+    "stage_customers": "merge_customers",
+    "stage_loans": "merge_loans",
+    "stage_installments": "merge_installments",
+    "stage_payments": "merge_payments",
+    "report_day": "next_report_day",
+}
+
 
 @cache
 def definition_files() -> dict[str, Path]:
@@ -17,10 +28,18 @@ def definition_files() -> dict[str, Path]:
 
 def definition(name: str) -> str:
     """One self-contained query, with the definitions that it uses as common table expressions."""
+    return _assemble(name, stand_ins={})
+
+
+def _assemble(name: str, stand_ins: Mapping[str, str]) -> str:
     ordered: dict[str, str] = {}
 
     def include(part: str) -> None:
-        if part not in ordered:
+        if part in stand_ins:
+            ordered[part] = definition(stand_ins[part])
+        elif part.startswith(_LATER):
+            ordered[part] = _assemble(part.removeprefix(_LATER), _AFTER_NEXT_DELIVERY)
+        elif part not in ordered:
             text = definition_files()[part].read_text(encoding="utf-8").strip()
             for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses: (.*)$", text, re.MULTILINE))):
                 include(used)

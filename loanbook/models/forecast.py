@@ -32,7 +32,8 @@ def collections_forecast(
     explained = size.isNotNull() & lag.between(*LAG_RANGE)
     cash = (
         applied_payments(payments, installments)
-        .groupBy(F.col("payment_date").alias("day"), F.when(explained, size).alias("size"), F.when(explained, lag).alias("lag"))
+        .withColumns({"size": F.when(explained, size), "lag": F.when(explained, lag)})
+        .groupBy(F.col("payment_date").alias("day"), "size", "lag")
         .agg(F.sum("payment_amount").alias("cash"))
     )
     bills = (
@@ -64,6 +65,9 @@ def collections_forecast(
         .withColumn("share", ratio(learned("cash"), learned("billed")))
         .where(day > cutoff)
         .groupBy(cutoff, day.alias("forecast_date"))
-        .agg(or_zero(F.sum(F.col("billed") * F.col("share"))).alias("forecast_amount"), total("cash").alias("actual_amount"))
+        .agg(
+            or_zero(F.sum(F.col("billed") * F.col("share"))).alias("forecast_amount"),
+            total("cash").alias("actual_amount"),
+        )
         .withColumn("actual_amount", F.when(F.col("forecast_date") <= as_of_date(as_of), F.col("actual_amount")))
     )

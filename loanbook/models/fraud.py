@@ -43,7 +43,8 @@ def payment_signs(book: Book, raw_payments: DataFrame) -> DataFrame:
     twin_key = ["installment_id", "payment_date", "payment_amount"]
     twins = effective_payments(book.payments).groupBy(*twin_key).count().where(F.col("count") > 1)
     bills = book.installments.select("installment_id", "total_due", F.col("loan_id").alias("billed_loan_id"))
-    loans = loans_with_customer(book.loans, book.customers, "left").select("loan_id", "origination_date", "monthly_income")
+    borrowed = loans_with_customer(book.loans, book.customers, "left")
+    loans = borrowed.select("loan_id", "origination_date", "monthly_income")
 
     payments = book.payments.join(_edits(raw_payments), "payment_id", "left")
     payments = flag_parent(payments, twins, twin_key, "has_twin")
@@ -103,12 +104,12 @@ def payment_fraud_scores(book: Book, raw_payments: DataFrame) -> DataFrame:
     patterns = payments.groupBy(*SEVERITY).count()
 
     everything, count = Window.partitionBy(), F.col("count")
-    score = sum(
-        F.when(
-            F.col(sign), severity * F.log(F.sum(count).over(everything) / F.sum(F.when(F.col(sign), count)).over(everything))
-        ).otherwise(0.0)
-        for sign, severity in SEVERITY.items()
-    )
+
+    def surprise(sign: str) -> Column:
+        shown = F.sum(F.when(F.col(sign), count)).over(everything)
+        return F.when(F.col(sign), F.log(F.sum(count).over(everything) / shown)).otherwise(0.0)
+
+    score = sum(severity * surprise(sign) for sign, severity in SEVERITY.items())
     most_suspect_first = Window.orderBy(F.desc("fraud_score"))
     ahead = F.sum(count).over(most_suspect_first) - F.sum(count).over(most_suspect_first.rangeBetween(0, 0))
     ranked = patterns.withColumn("fraud_score", F.round(score, 6)).withColumns(

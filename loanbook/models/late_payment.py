@@ -18,6 +18,8 @@ from loanbook.staging.validity import valid_only
 NOTICE_DAYS = 21
 RECENT_DAYS = 120
 
+_EVENT_COUNTS = ("fallen_due", "missed", "cured")
+
 
 def late_payment_scores(book: Book, score_from: date, as_of: date | None = None) -> DataFrame:
     """The probability of being paid late, for each installment of a valid loan due from a day on.
@@ -59,9 +61,8 @@ def late_payment_scores(book: Book, score_from: date, as_of: date | None = None)
     }
     prepaid = F.coalesce(F.col("settled_date") <= F.col("notice_day"), F.lit(False))
     known = F.col("was_late").isNotNull() & (due <= score_from - timedelta(days=NOTICE_DAYS))
-    scored = with_probability(
-        examples.where(known & ~prepaid), examples.where(due >= score_from), "was_late", numbers, ["product_type", "segment"]
-    )
+    training, coming = examples.where(known & ~prepaid), examples.where(due >= score_from)
+    scored = with_probability(training, coming, "was_late", numbers, ["product_type", "segment"])
     probability = F.when(prepaid, 0.0).otherwise(F.col("probability"))
     return scored.select("installment_id", "loan_id", "due_date", "was_late", probability.alias("late_probability"))
 
@@ -70,7 +71,7 @@ def _track_records(installments: DataFrame) -> DataFrame:
     """What was known of each customer's payment habits by the end of each of their notice days."""
 
     def event(day: str, is_notice: bool = False, **counts: Column) -> Column:
-        figures = (counts.get(name, F.lit(0)).alias(name) for name in ("fallen_due", "missed", "cured"))
+        figures = (counts.get(name, F.lit(0)).alias(name) for name in _EVENT_COUNTS)
         return F.struct(F.col(day).alias("day"), F.lit(is_notice).alias("is_notice"), *figures)
 
     missed = F.col("was_late").eqNullSafe(True).cast("int")
@@ -84,7 +85,7 @@ def _track_records(installments: DataFrame) -> DataFrame:
         installments.select("customer_id", F.inline(events))
         .where(F.col("day").isNotNull())
         .groupBy("customer_id", "day")
-        .agg(F.max("is_notice").alias("is_notice"), *(F.sum(name).alias(name) for name in ("fallen_due", "missed", "cured")))
+        .agg(F.max("is_notice").alias("is_notice"), *(F.sum(name).alias(name) for name in _EVENT_COUNTS))
         .withColumn("day_number", F.unix_date("day"))
     )
     timeline = Window.partitionBy("customer_id").orderBy("day_number")

@@ -51,4 +51,5 @@ def payer_clusters(book: Book, clusters: int = PAYER_TYPES, seed: int = 0) -> Da
     model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01).fit(points)
     centers = [tuple(center) for center in model.clusterCenters()]
     numbering = F.lit([sorted(centers).index(center) for center in centers])
-    return model.transform(points).select(*habits.columns, numbering[F.col("prediction")].cast("long").alias("cluster_id"))
+    cluster_id = numbering[F.col("prediction")].cast("long")
+    return model.transform(points).select(*habits.columns, cluster_id.alias("cluster_id"))

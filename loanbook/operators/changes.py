@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import eq
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,15 +26,18 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
 
 def describe_changes(
-    before: DataFrame, after: DataFrame, keys: Sequence[str], compared: Sequence[str]
+    before: DataFrame, after: DataFrame, keys: Sequence[str], compared: Sequence[str], null_keys: bool = False
 ) -> DataFrame:
     """The rows of ``after``, with ``changed_columns`` and an ``action`` relative to ``before``.
 
-    The action is inserted, changed or unchanged. Null equals null, in keys as well as values.
+    The action is inserted, changed or unchanged. Null equals null in values and, if the tables
+    have ``null_keys``, in keys too.
     """
-    earlier = before.select(F.struct(*keys, *compared).alias("_before"))
-    old = F.col("_before")
-    paired = after.join(earlier, [F.col(key).eqNullSafe(old[key]) for key in keys], "left")
+    earlier = before.select(
+        *(F.col(key).alias(f"_before_{key}") for key in keys), F.struct(*compared).alias("_before")
+    )
+    old, equal = F.col("_before"), F.equal_null if null_keys else eq
+    paired = after.join(earlier, [equal(F.col(key), F.col(f"_before_{key}")) for key in keys], "left")
     differing = names_where({name: ~F.col(name).eqNullSafe(old[name]) for name in compared})
     action = (
         F.when(old.isNull(), "inserted")
@@ -43,5 +47,5 @@ def describe_changes(
     return (
         paired.withColumn("changed_columns", F.when(old.isNull(), "").otherwise(differing))
         .withColumn("action", action)
-        .drop("_before")
+        .drop(*earlier.columns)
     )

@@ -17,7 +17,7 @@ from loanbook.functions.money import or_zero
 from loanbook.operators.partitioning import shuffle_partitions
 from loanbook.sources.scratch import materialize
 
-HOT_GROUP_SETTING = "loanbook.hotGroupRows"
+HOT_GROUP_SETTING = "spark.loanbook.hotGroupRows"
 HOT_GROUP_ROWS = 50_000
 # How many rows of a group that is just hot the sample is expected to hold.
 _EVIDENCE = 100
@@ -25,7 +25,7 @@ _EVIDENCE = 100
 _SLICE = "_slice"
 _START = Window.unboundedPreceding
 
-type Order = Sequence[Column | str]
+Order = Sequence[Column | str]
 
 
 @dataclass(frozen=True)
@@ -71,16 +71,16 @@ def per_group(rows: DataFrame, by: Sequence[str], compute: Callable[[DataFrame,
     """Apply ``compute`` to whole groups: to the hot ones sliced, and to the others in plain windows.
 
     A sample decides which way a group goes, and nothing else. Every row goes one of the two.
+    The sample and each way read ``rows`` anew, so they should be stored ones.
     """
-    rows = materialize(rows)
     hot = _hot_groups(rows, by)
     if hot is None:
-        return compute(rows.repartition(*by), Running(sliced=False))
+        return compute(rows, Running(sliced=False))
 
     def side(how: str) -> DataFrame:
         return rows.join(F.broadcast(hot), [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in by], how)
 
-    ordinary = compute(side("left_anti").repartition(*by), Running(sliced=False))
+    ordinary = compute(side("left_anti"), Running(sliced=False))
     return ordinary.unionByName(compute(side("left_semi"), Running(sliced=True)))
 
 

@@ -1,4 +1,7 @@
-"""Default dates of the jobs that take only a folder. Each job accepts others as arguments."""
+"""Default dates of the jobs that take only a folder.
+
+Only the ``jobs`` modules use them. The functions behind the jobs take their dates as arguments.
+"""
 
 from datetime import UTC, date, datetime
 

@@ -14,10 +14,13 @@ from loanbook.periods import BOOK_DATE, FIRST_RUN, NEXT_BOOK_DATE, NEXT_RUN
 from loanbook.plans.landing import REJECTED_LINES, land, raw_totals, read_delivery
 from loanbook.plans.marts import COLLECTIONS, DISBURSEMENTS, DatedMart, rebuild_mart, refresh_mart
 from loanbook.plans.payment_loads import backfill_strictly, recover_skipped
-from loanbook.plans.refresh import refresh, staged_changes, update_staging
+from loanbook.plans.refresh import load_delivery, refresh, staged_changes, update_staging
+from loanbook.quality import gate
+from loanbook.reports import portfolio
 from loanbook.reports.published import READING_ORDER
 from loanbook.schemas import (
     CUSTOMERS,
+    ENTITIES,
     INSTALLMENTS,
     LOANS,
     MASTER_DATA,
@@ -26,12 +29,18 @@ from loanbook.schemas import (
     PAYMENTS,
     Entity,
 )
+from loanbook.session import side_by_side
 from loanbook.sources.deliveries import Delivery
 from loanbook.sources.warehouse import Warehouse, run_tag
 from loanbook.staging.inbox import accepted_lines, normalize_send_times
 from loanbook.staging.layer import stage_book
 
-_CODE_COLUMNS = {CUSTOMERS: "segment", LOANS: "loan_status", INSTALLMENTS: "installment_status"}
+# The date and the code that sum up a staged row.
+_SUMMARY_COLUMNS = {
+    CUSTOMERS: ("created_at", "segment"),
+    LOANS: ("origination_date", "loan_status"),
+    INSTALLMENTS: ("due_date", "installment_status"),
+}
 
 
 class _TwoRuns:
@@ -55,13 +64,21 @@ class _TwoRuns:
         self.stage_opening(entity)
         return self.stage_follow_up(entity)[entity]
 
+    def before_and_after(self) -> list[Book]:
+        self.stage_opening(*ENTITIES)
+        self.stage_follow_up(*ENTITIES)
+        return [self.warehouse.staged_book_after(run_ts) for run_ts in (FIRST_RUN, NEXT_RUN)]
+
     def refresh_incrementally(self, mart: DatedMart) -> DataFrame:
-        self.stage_opening(mart.facts, mart.parents)
-        before = rebuild_mart(self.warehouse, mart)
-        self.stage_follow_up(mart.facts, mart.parents)
-        after = refresh_mart(self.warehouse, mart)
+        table = self.warehouse.mart(mart.name)
+        self.stage_opening(*mart.sources)
+        if not table.version():
+            rebuild_mart(self.warehouse, mart)
+        self.stage_follow_up(*mart.sources)
+        before, after = table.read(version=1), refresh_mart(self.warehouse, mart)
         grain = READING_ORDER[mart.name]
-        compared = describe_changes(before, after, grain, [name for name in after.columns if name not in grain])
+        figures = [name for name in after.columns if name not in grain]
+        compared = describe_changes(before, after, grain, figures, null_keys=True)
         return compared.select(*after.columns, (F.col("action") != "unchanged").alias("changed"))
 
 
@@ -158,13 +175,13 @@ def restage_full_raw(spark: SparkSession, folder: str, root: str | None = None)
 
     def outcome(entity: Entity) -> DataFrame:
         before, after = (warehouse.staged(entity).read_tagged(run_tag(run)) for run in (FIRST_RUN, NEXT_RUN))
-        (day,) = (field.name for field in entity.raw if field.dataType.typeName() == "date")
+        day, code = _SUMMARY_COLUMNS[entity]
         return staged_changes(entity, before, after).select(
             "entity",
             "row_id",
             F.col(day).alias("row_date"),
             F.col(entity.staged_amount).cast(MONEY_DUE).alias("amount"),
-            F.col(_CODE_COLUMNS[entity]).alias("code"),
+            F.col(code).alias("code"),
             "is_valid",
             "loaded_at",
             "action",
@@ -181,7 +198,7 @@ def refresh_portfolio(spark: SparkSession, folder: str, root: str | None = None)
 def refresh_next_delivery(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Take the next delivery through all layers and return their control totals."""
     warehouse = Warehouse.at(spark, root)
-    refresh(warehouse, Delivery.opening(folder), FIRST_RUN, BOOK_DATE)
+    load_delivery(warehouse, Delivery.opening(folder), FIRST_RUN)
     return refresh(warehouse, Delivery.follow_up(folder), NEXT_RUN, NEXT_BOOK_DATE)
 
 
@@ -206,3 +223,15 @@ def recover_skipped_payments(spark: SparkSession, folder: str, root: str | None
     runs = _TwoRuns(spark, folder, root)
     runs.stage_both(PAYMENTS)
     return recover_skipped(runs.warehouse, runs.both.payments, runs.both.installments, NEXT_RUN)
+
+
+def quality_changes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Which quality checks the next delivery made worse or better."""
+    books = _TwoRuns(spark, folder, root).before_and_after()
+    return gate.quality_changes(*side_by_side(spark, lambda book: gate.quality_report(spark, book), books))
+
+
+def delinquency_movements(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The loans that the next delivery puts on the collectors' list or takes off it."""
+    before, after = _TwoRuns(spark, folder, root).before_and_after()
+    return portfolio.delinquency_movements(before, BOOK_DATE, after, NEXT_BOOK_DATE)

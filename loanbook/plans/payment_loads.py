@@ -6,11 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanbook.book import Book
 from loanbook.functions.dates import EPOCH
 from loanbook.functions.money import or_zero
 from loanbook.operators.changes import describe_changes
 from loanbook.operators.ranking import keep_latest
 from loanbook.schemas import MONEY_TOTAL, PAYMENT_VALUES, PAYMENTS
+from loanbook.session import together
 from loanbook.sources.scratch import materialize
 from loanbook.sources.warehouse import Warehouse, load_quarter, run_tag
 from loanbook.staging.payments import (
@@ -32,10 +34,13 @@ class KeylessPayments(ValueError):
     """A strict load holds a payment without an id."""
 
 
-def stored_mark(warehouse: Warehouse) -> datetime:
-    """The high-water mark of the warehouse's staged payments."""
+def stored_mark(warehouse: Warehouse, run_ts: datetime) -> datetime:
+    """The high-water mark that a run starts from. A run that is started again finds the same one."""
     target = warehouse.staged(PAYMENTS)
-    return high_water_mark(target.read()) if target.version() else EPOCH
+    own = target.version_of(run_tag(run_ts))
+    version = own - 1 if own else target.version()
+    # A payment is only ever replaced by a later load of it, so replaced rows can't raise the mark.
+    return high_water_mark(target.read_unmerged(version)) if version else EPOCH
 
 
 def set_aside_keyless(warehouse: Warehouse, raw_payments: DataFrame, tag: str) -> None:
@@ -46,25 +51,23 @@ def set_aside_keyless(warehouse: Warehouse, raw_payments: DataFrame, tag: str) -
         log.warning("%d payment rows without an id were set aside in %s", count, table.path)
 
 
-def load_payments(
-    warehouse: Warehouse,
-    raw_payments: DataFrame,
-    raw_installments: DataFrame,
-    run_ts: datetime,
-    mark: datetime,
-    strict: bool = False,
-) -> None:
-    """Upsert the payments loaded after ``mark``, normally the :func:`stored_mark`.
+def load_payments(warehouse: Warehouse, run_ts: datetime, raw: Book | None = None, strict: bool = False) -> None:
+    """Upsert the payments above the :func:`stored_mark`, from the raw layer or another ``raw`` book.
 
     Rows without an id are set aside or, if ``strict``, make the whole load fail unwritten.
     """
+    mark, tag = stored_mark(warehouse, run_ts), run_tag(run_ts)
+    payments = raw.payments if raw else warehouse.raw_payments_since(mark)
+    installments = (raw or warehouse.raw_book()).installments
     if strict:
-        keyless = raw_payments.where(F.col(PAYMENTS.key).isNull())
-        if count := loadable_payments(keyless, known_installments(raw_installments), mark).count():
+        keyless = payments.where(F.col(PAYMENTS.key).isNull())
+        if count := loadable_payments(keyless, known_installments(installments), mark).count():
             raise KeylessPayments(f"the load holds {count} payments without an id")
-    tag = run_tag(run_ts)
-    set_aside_keyless(warehouse, new_since(raw_payments, mark), tag)
-    warehouse.staged(PAYMENTS).upsert(stage_payments(raw_payments, raw_installments, run_ts, mark), tag)
+    together(
+        warehouse.spark,
+        lambda: warehouse.staged(PAYMENTS).upsert(stage_payments(payments, installments, run_ts, mark), tag),
+        lambda: set_aside_keyless(warehouse, new_since(payments, mark), tag),
+    )
 
 
 def backfill_strictly(

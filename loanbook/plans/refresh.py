@@ -1,6 +1,7 @@
 """The recurring run: a delivery goes through raw and staging into the marts and views."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from loanbook.functions.money import total
 from loanbook.operators.changes import describe_changes, union_all
 from loanbook.plans.landing import land
 from loanbook.plans.marts import DATED_MARTS, rebuild_mart, refresh_mart
-from loanbook.plans.payment_loads import load_payments, stored_mark
+from loanbook.plans.payment_loads import load_payments
+from loanbook.quality.gate import require_quality
 from loanbook.reports.published import MARTS, VIEWS, publish_view
 from loanbook.schemas import ENTITIES, PAYMENTS, Entity
 from loanbook.session import side_by_side
@@ -29,30 +31,52 @@ CONTROL_TOTALS = {
 }
 
 
+@dataclass(frozen=True)
+class RunOptions:
+    """How a delivery is loaded.
+
+    :param restage: stage customers, loans and installments from all raw rows ever delivered,
+        where old and new rows compete, and not from this delivery alone
+    :param incremental: recompute only the days of the marts that the delivery touches
+    :param strict: refuse the payments if one lacks an id, instead of setting it aside
+    :param gate: check the staged tables, and stop before the marts if any check fails
+    """
+
+    restage: bool = False
+    incremental: bool = False
+    strict: bool = False
+    gate: bool = False
+
+
+DEFAULT_OPTIONS = RunOptions()
+
+
 def refresh(
     warehouse: Warehouse,
     delivery: Delivery,
     run_ts: datetime,
     as_of: date | None = None,
-    restage: bool = False,
-    incremental: bool = False,
-    strict: bool = False,
+    options: RunOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Take a delivery through all layers and return control totals of what is then published.
 
     The run time identifies the run: started again with the same one, it finishes what is left.
-
-    :param restage: stage customers, loans and installments from all raw rows ever delivered,
-        where old and new rows compete, and not from this delivery alone
-    :param incremental: recompute only the days of the marts that the delivery touches
-    :param strict: refuse the payments if one lacks an id, instead of setting it aside
     """
+    load_delivery(warehouse, delivery, run_ts, options)
+    return control_totals(publish(warehouse, as_of))
+
+
+def load_delivery(
+    warehouse: Warehouse, delivery: Delivery, run_ts: datetime, options: RunOptions = DEFAULT_OPTIONS
+) -> None:
+    """The writes of a :func:`refresh`: raw, then staging, then the marts."""
     warehouse.ensure_tables()
     delivered = land(warehouse, delivery, run_ts)
-    update_staging(warehouse, warehouse.raw_book() if restage else delivered, run_ts, strict=strict)
-    update_mart = refresh_mart if incremental else rebuild_mart
+    update_staging(warehouse, warehouse.raw_book() if options.restage else delivered, run_ts, strict=options.strict)
+    if options.gate:
+        require_quality(warehouse.spark, warehouse.staged_book())
+    update_mart = refresh_mart if options.incremental else rebuild_mart
     side_by_side(warehouse.spark, lambda mart: update_mart(warehouse, mart), DATED_MARTS)
-    return control_totals(publish(warehouse, as_of))
 
 
 def update_staging(
@@ -68,14 +92,11 @@ def update_staging(
     ``so_far`` is everything delivered up to and including this run, by default the raw layer.
     No staged table depends on another, so they are all written at once.
     """
-    raw = so_far or warehouse.raw_book()
-    staged = stage_book(delivered, run_ts, parents=raw)
+    staged = stage_book(delivered, run_ts, parents=so_far or warehouse.raw_book())
 
     def update(entity: Entity) -> None:
         if entity is PAYMENTS:
-            mark = stored_mark(warehouse)
-            payments = so_far.payments if so_far else warehouse.raw_payments_since(mark)
-            load_payments(warehouse, payments, raw.installments, run_ts, mark, strict)
+            load_payments(warehouse, run_ts, so_far, strict)
         else:
             warehouse.staged(entity).upsert(staged[entity], run_tag(run_ts))
 
@@ -86,7 +107,7 @@ def publish(warehouse: Warehouse, as_of: date | None = None) -> dict[str, DataFr
     """Name the warehouse's staged tables, marts and views for SQL in this session."""
     book = warehouse.staged_book()
     tables = {f"stage_{entity.name}": book[entity] for entity in ENTITIES}
-    tables |= {name: warehouse.mart(name).read() for name in MARTS}
+    tables |= {name: mart.read() for name in MARTS if (mart := warehouse.mart(name)).exists()}
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return tables | {name: publish_view(name, book, as_of) for name in VIEWS}
@@ -95,10 +116,12 @@ def publish(warehouse: Warehouse, as_of: date | None = None) -> dict[str, DataFr
 def control_totals(published: dict[str, DataFrame]) -> DataFrame:
     """The row count and money total of each published object."""
     return union_all(
-        published[name].agg(
-            F.lit(name).alias("object_name"), F.count("*").alias("row_count"), total(amount).alias("total_amount")
+        rows.agg(
+            F.lit(name).alias("object_name"),
+            F.count("*").alias("row_count"),
+            total(CONTROL_TOTALS[name]).alias("total_amount"),
         )
-        for name, amount in CONTROL_TOTALS.items()
+        for name, rows in published.items()
     )
 
 

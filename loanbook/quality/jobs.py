@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators.changes import union_all
-from loanbook.quality import cross_checks, gate, suites
+from loanbook.quality import cross_checks, gate, spellings, suites
 from loanbook.quality.profile import column_profile
 from loanbook.schemas import CUSTOMERS, ENTITIES, INSTALLMENTS, LOANS, PAYMENTS
 from loanbook.staging.layer import open_raw, open_staged, open_stored
@@ -59,6 +59,11 @@ def unexpected_values(spark: SparkSession, folder: str) -> DataFrame:
     return suites.unexpected_values(open_staged(spark, folder))
 
 
+def city_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities that the reports split in two because their accents are spelled differently."""
+    return spellings.city_spellings(open_staged(spark, folder).customers)
+
+
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged row whose parent is missing."""
     return cross_checks.orphan_rows(open_staged(spark, folder))

@@ -49,7 +49,8 @@ def cash_split_per_loan(installments: DataFrame, payments: DataFrame) -> DataFra
 
 def principal_interest_split(book: Book) -> DataFrame:
     """:func:`cash_split_per_loan` for the valid open loans."""
-    return cash_split_per_loan(book.installments, book.payments).join(open_loans(book.loans).select("loan_id"), "loan_id")
+    split = cash_split_per_loan(book.installments, book.payments)
+    return split.join(open_loans(book.loans).select("loan_id"), "loan_id")
 
 
 def accrued_loan_balance(book: Book, as_of: date | None = None) -> DataFrame:
@@ -57,8 +58,8 @@ def accrued_loan_balance(book: Book, as_of: date | None = None) -> DataFrame:
 
     A period adds a month's interest, then takes off its cash; cash beyond the balance is refunded.
     """
-    elapsed = _whole_months_until(as_of_date(as_of))
-    loans = plannable_loans(open_loans(book.loans)).withColumn("periods", floor_at_zero(F.least(elapsed, "term_months")))
+    elapsed = floor_at_zero(F.least(_whole_months_until(as_of_date(as_of)), "term_months"))
+    loans = plannable_loans(open_loans(book.loans)).withColumn("periods", elapsed)
     terms = ("loan_id", "principal_amount", "annual_rate", "periods")
     period = floor_at_zero(_whole_months_until(F.date_sub("payment_date", 1))) + 1
     counted = F.col("period") <= F.col("periods")
@@ -157,4 +158,5 @@ def realized_loan_yield(book: Book) -> DataFrame:
     root = F.aggregate(steps, F.lit(0.0), lambda guess, step: guess + F.signum(cover(guess) - 1) * step)
     # The slack keeps a factor of exactly 100 or 1/100 in range despite floating-point error.
     in_range = (cover(F.lit(-limit)) >= 1 - 1e-12) & (cover(F.lit(limit)) <= 1 + 1e-12)
-    return per_loan.select("loan_id", "payment_count", "cash_received", F.when(in_range, F.exp(root)).alias("yield_factor"))
+    factor = F.when(in_range, F.exp(root))
+    return per_loan.select("loan_id", "payment_count", "cash_received", factor.alias("yield_factor"))

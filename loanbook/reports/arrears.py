@@ -20,6 +20,8 @@ from loanbook.staging.validity import valid_only
 # Arrears bands, each with the most days late that it holds.
 BANDS = {"current": 0, "1_30": 30, "31_60": 60, "61_90": 90}
 LAST_BAND = "over_90"
+# A loan counts as having gone bad once it is more days late than this.
+BAD_AFTER_DAYS = 30
 
 
 def arrears_band(days_late: Column) -> Column:
@@ -33,13 +35,14 @@ def installment_arrears(installments: DataFrame, payments: DataFrame, as_of: dat
     progress = daily_cash_per_installment(payments, as_of).withColumn("paid", F.sum("cash").over(so_far))
 
     settled_date = F.min(F.when(F.col("paid") >= F.col("total_due"), F.col("payment_date")))
+    unpaid = floor_at_zero(F.col("total_due") - or_zero(F.max("paid").cast(MONEY_TOTAL)))
     return (
         installments.where(F.col("total_due") > 0)
         .join(progress, "installment_id", "left")
         .groupBy("installment_id", "loan_id", "installment_number", "due_date", "total_due")
         .agg(
             settled_date.alias("settled_date"),
-            floor_at_zero(F.col("total_due") - or_zero(F.max("paid").cast(MONEY_TOTAL))).cast(MONEY_TOTAL).alias("unpaid"),
+            unpaid.cast(MONEY_TOTAL).alias("unpaid"),
             floor_at_zero(days_between(F.coalesce(settled_date, as_of_date(as_of)), "due_date")).alias("days_late"),
         )
     )
@@ -68,7 +71,33 @@ def ageing_buckets(book: Book, as_of: date | None = None) -> DataFrame:
             total("overdue").alias("overdue"),
         )
     )
-    return buckets.withColumn("product_share", ratio("unpaid", F.sum("unpaid").over(Window.partitionBy("product_type"))))
+    product_total = F.sum("unpaid").over(Window.partitionBy("product_type"))
+    return buckets.withColumn("product_share", ratio("unpaid", product_total))
+
+
+def first_payment_defaults(book: Book, as_of: date | None = None) -> DataFrame:
+    """Per cohort and product, the valid loans whose very first installment went over 30 days late.
+
+    It is the earliest sign of weak underwriting or of fraud. A loan counts once that much time has
+    passed since its first due date, so young cohorts aren't flattered.
+    """
+    seasoned = days_between(as_of_date(as_of), "due_date") > BAD_AFTER_DAYS
+    firsts = book.installments.where((F.col("installment_number") == 1) & seasoned)
+    per_loan = (
+        installment_arrears(firsts, book.payments, as_of)
+        .groupBy("loan_id")
+        .agg((F.max("days_late") > BAD_AFTER_DAYS).alias("defaulted"))
+    )
+    return (
+        per_loan.join(valid_only(book.loans), "loan_id")
+        .groupBy(F.col("loan_cohort").alias("cohort"), "product_type")
+        .agg(
+            F.count("*").alias("loan_count"),
+            F.count_if("defaulted").alias("defaulted_loans"),
+            total("principal_amount", where=F.col("defaulted")).alias("defaulted_principal"),
+        )
+        .withColumn("default_rate", ratio("defaulted_loans", "loan_count"))
+    )
 
 
 def loans_granted_in_arrears(book: Book, as_of: date | None = None) -> DataFrame:

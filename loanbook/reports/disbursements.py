@@ -1,6 +1,7 @@
 """What was lent: the daily mart and a cube with subtotals."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,18 +47,39 @@ def disbursement_cube(loans: DataFrame, customers: DataFrame) -> DataFrame:
     """Volume, borrowers and principal-weighted rate and term for every subset of the dimensions.
 
     ``grouped_by`` names the subset, which tells a subtotal from a truly null city or product.
+
+    A customer has one city and one segment, so borrowers simply add up over those two. Only cohort
+    and product need a row per customer and subset: four copies of the loans are shuffled, not 16.
     """
+    principal = F.col("principal_amount").cast("double")
+    per_customer = _subtotals(
+        valid_only(loans).withColumnRenamed("loan_cohort", "cohort"),
+        ["customer_id"],
+        ["cohort", "product_type"],
+        F.count("*").alias("loans"),
+        F.sum("principal_amount").alias("principal"),
+        F.sum(F.col("annual_rate") * principal).alias("weighted_rate"),
+        F.sum(F.col("term_months") * principal).alias("weighted_term"),
+    )
+    figures = {
+        "loan_count": F.sum("loans"),
+        "customer_count": F.count("*"),
+        "total_disbursed": total("principal"),
+        "avg_rate": ratio(F.sum("weighted_rate"), F.sum("principal")),
+        "avg_term": ratio(F.sum("weighted_term"), F.sum("principal")),
+    }
+    cube = _subtotals(
+        loans_with_customer(per_customer, valid_only(customers)),
+        ["cohort", "by_cohort", "product_type", "by_product_type"],
+        ["city", "segment"],
+        *(figure.alias(name) for name, figure in figures.items()),
+    )
+    grouped_by = names_where({name: F.col(f"by_{name}") for name in CUBE_DIMENSIONS})
+    return cube.select(grouped_by.alias("grouped_by"), *CUBE_DIMENSIONS, *figures)
 
-    def weighted_mean(value: Column) -> Column:
-        return ratio(F.sum(value * F.col("principal_amount").cast("double")), F.sum("principal_amount"))
 
-    lent = disbursed_loans(loans, customers).withColumnRenamed("loan_cohort", "cohort")
-    cube = lent.cube(*CUBE_DIMENSIONS).agg(
-        F.count("*").alias("loan_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        total("principal_amount").alias("total_disbursed"),
-        weighted_mean(F.col("annual_rate")).alias("avg_rate"),
-        weighted_mean(F.col("term_months")).alias("avg_term"),
-        names_where({name: F.grouping(name) == 0 for name in CUBE_DIMENSIONS}).alias("grouped_by"),
-    )
-    return cube.select("grouped_by", *cube.columns[:-1])
+def _subtotals(rows: DataFrame, fixed: Sequence[str], optional: Sequence[str], *figures: Column) -> DataFrame:
+    """Group by ``fixed`` and each subset of ``optional``; ``by_<name>`` says whether a name is in it."""
+    subsets = [[*fixed, *subset] for size in range(len(optional) + 1) for subset in combinations(optional, size)]
+    flags = [(F.grouping(name) == 0).alias(f"by_{name}") for name in optional]
+    return rows.groupingSets(subsets, *fixed, *optional).agg(*flags, *figures)

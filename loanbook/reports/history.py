@@ -1,5 +1,6 @@
 """The portfolio month by month, rebuilt from due dates and dated cash."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,14 +17,13 @@ from loanbook.functions.dates import (
 )
 from loanbook.functions.money import or_zero, ratio, total
 from loanbook.operators.joins import lookup
-from loanbook.reports.arrears import BANDS, LAST_BAND, arrears_band, installment_arrears
+from loanbook.reports.arrears import BAD_AFTER_DAYS, BANDS, LAST_BAND, arrears_band, installment_arrears
 from loanbook.reports.cash import applied_payments
 from loanbook.schemas import MONEY_TOTAL
 from loanbook.staging.validity import valid_only
 
 REPAID = "repaid"
 STATES = (*BANDS, LAST_BAND, REPAID)
-BAD_AFTER_DAYS = 30
 PROJECTED_MONTHS = 24
 
 
@@ -118,7 +118,7 @@ def delinquency_projection(
     # The chain is one row that lists at most one move per pair of states.
     chain = counted.agg(F.sort_array(F.collect_list(F.struct(*counted.columns))).alias("moves"))
 
-    def arriving(state: Column, weight) -> Column:
+    def arriving(state: Column, weight: Callable[[Column], Column]) -> Column:
         into_state = F.filter("moves", lambda move: move["to_state"] == state)
         return F.aggregate(into_state, F.lit(0.0), lambda loans, move: loans + or_zero(weight(move)))
 

@@ -114,6 +114,11 @@ def ageing_buckets(spark: SparkSession, folder: str, as_of: date | None = BOOK_D
     return arrears.ageing_buckets(open_staged(spark, folder), as_of)
 
 
+def first_payment_defaults(spark: SparkSession, folder: str, as_of: date | None = BOOK_DATE) -> DataFrame:
+    """The share of each cohort and product whose first installment went over 30 days late."""
+    return arrears.first_payment_defaults(open_staged(spark, folder), as_of)
+
+
 def loans_granted_in_arrears(spark: SparkSession, folder: str, as_of: date | None = BOOK_DATE) -> DataFrame:
     """Loans granted while their customer was overdue on another one."""
     return arrears.loans_granted_in_arrears(open_staged(spark, folder), as_of)

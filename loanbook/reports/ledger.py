@@ -11,6 +11,7 @@ from loanbook.operators.changes import union_all
 from loanbook.operators.running import Running, per_group
 from loanbook.reports.cash import applied_payments
 from loanbook.schemas import MONEY, MONEY_TOTAL
+from loanbook.sources.scratch import materialize
 
 
 def ledger_entries(installments: DataFrame, payments: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def loan_statement(installments: DataFrame, payments: DataFrame, as_of: date | N
         .where(F.col("entry_date") <= as_of_date(as_of))
         .withColumn("amount", F.when(_is_charge(), amount).otherwise(-amount))
     )
-    return per_group(entries, ["loan_id"], _number_lines)
+    return per_group(materialize(entries), ["loan_id"], _number_lines)
 
 
 def _number_lines(entries: DataFrame, running: Running) -> DataFrame:
@@ -51,7 +52,7 @@ def payment_waterfall(installments: DataFrame, payments: DataFrame) -> DataFrame
     # A last debt of each loan, without id or end, takes whatever cash is left.
     surplus = installments.select("loan_id", F.lit("charge").alias("entry_type")).distinct()
     entries = union_all([ledger_entries(installments, payments).where(F.col("amount") > 0), surplus])
-    return per_group(entries, ["loan_id"], _allocate)
+    return per_group(materialize(entries), ["loan_id"], _allocate)
 
 
 def _allocate(entries: DataFrame, running: Running) -> DataFrame:
@@ -61,13 +62,18 @@ def _allocate(entries: DataFrame, running: Running) -> DataFrame:
     other kind to have begun. So one walk along the line finds each overlap once, without pairing
     payments with debts.
     """
-    oldest_first = [F.asc_nulls_last("entry_date"), F.asc_nulls_last("entry_id")]
-    placed = running.sums(entries, ["loan_id", "entry_type"], oldest_first, reach=F.col("amount")).select(
+    oldest_first = ["entry_type", F.asc_nulls_last("entry_date"), F.asc_nulls_last("entry_id")]
+    amount = F.col("amount")
+    summed = running.sums(
+        entries, ["loan_id"], oldest_first, owed=F.when(_is_charge(), amount), paid=F.when(~_is_charge(), amount)
+    )
+    reach = F.when(_is_charge(), F.col("owed")).otherwise(F.col("paid"))
+    placed = summed.select(
         "loan_id",
         "entry_type",
         "entry_id",
-        (F.col("reach") - or_zero("amount")).alias("start"),
-        F.when(F.col("amount").isNotNull(), F.col("reach")).alias("end"),
+        (reach - or_zero(amount)).alias("start"),
+        F.when(amount.isNotNull(), reach).alias("end"),
     )
 
     own = F.struct("entry_id", "end")

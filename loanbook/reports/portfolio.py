@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from loanbook.book import Book
 from loanbook.functions.dates import as_of_date, days_between
 from loanbook.functions.money import floor_at_zero, known_total, or_zero, rounded_quotient, safe_pct, total
+from loanbook.operators.joins import flag_parent
 from loanbook.operators.ranking import top_k, top_k_per_group
 from loanbook.reports.disbursements import loans_with_customer
 from loanbook.schemas import MONEY_TOTAL, UNSETTLED_STATUSES
-from loanbook.staging.loans import open_loans
+from loanbook.staging.loans import is_open, open_loans
 from loanbook.staging.payments import effective_payments
 from loanbook.staging.validity import valid_only
 
@@ -100,9 +101,14 @@ def with_positions(loans: DataFrame, book: Book, as_of: date | None = None) -> D
 
 
 def is_delinquent() -> Column:
+    """Whether a loan's position is a delinquent one."""
     return F.col("portfolio_status") == "DELINQUENT"
 
 
+def _is_collectable() -> Column:
+    return is_delinquent() & (F.col("installment_count") > 0)
+
+
 def loan_positions(book: Book, as_of: date | None = None) -> DataFrame:
     """The position of every staged loan, whatever its status or validity."""
     return with_positions(book.loans, book, as_of).select("loan_id", "portfolio_status", *POSITION_FIGURES)
@@ -145,8 +151,7 @@ def cohort_totals(book: Book, as_of: date | None = None) -> DataFrame:
 
 def delinquent_loans(book: Book, as_of: date | None = None) -> DataFrame:
     """The valid open delinquent loans that have installments and a customer, valid or not."""
-    positions = with_positions(open_loans(book.loans), book, as_of)
-    collectable = positions.where(is_delinquent() & (F.col("installment_count") > 0))
+    collectable = with_positions(open_loans(book.loans), book, as_of).where(_is_collectable())
     return loans_with_customer(collectable, book.customers).withColumnRenamed("full_name", "customer_name")
 
 
@@ -189,3 +194,27 @@ def top_delinquent_by_city(book: Book, as_of: date | None = None, n: int = TOP_L
         F.col("last_payment.payment_date").alias("last_payment_date"),
         F.col("last_payment.payment_amount").alias("last_payment_amount"),
     )
+
+
+def delinquency_movements(before: Book, as_of_before: date, after: Book, as_of: date | None = None) -> DataFrame:
+    """The loans that joined or left the :func:`delinquent_loans` between two states of a book.
+
+    The ``movement`` is entered, closed, cured or, if a flaw in its records hides the loan, excluded.
+    """
+    listed = delinquent_loans(before, as_of_before).select(
+        "loan_id", F.col("days_overdue").alias("days_overdue_before"), F.col("outstanding").alias("outstanding_before")
+    )
+    positions = with_positions(after.loans, after, as_of).join(listed, "loan_id", "left")
+    was_listed = F.col("days_overdue_before").isNotNull()
+    candidates = positions.where(was_listed | is_delinquent())
+    loans = flag_parent(candidates, after.customers.select("customer_id"), "customer_id", "has_customer")
+
+    is_listed = (is_open() & _is_collectable() & F.col("has_customer")).eqNullSafe(True)
+    movement = (
+        F.when(is_listed, "entered")
+        .when(F.col("loan_status") == "CLOSED", "closed")
+        .when(is_open() & ~is_delinquent(), "cured")
+        .otherwise("excluded")
+    )
+    figures = ("days_overdue_before", "outstanding_before", "days_overdue", "outstanding")
+    return loans.where(is_listed != was_listed).select("loan_id", "customer_id", movement.alias("movement"), *figures)

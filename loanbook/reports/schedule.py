@@ -48,9 +48,8 @@ def planned_installments(loans: DataFrame) -> DataFrame:
 
 def amortization_schedule(loans: DataFrame) -> DataFrame:
     """Each loan's full theoretical plan, separating principal from interest."""
-    return planned_installments(loans).select(
-        "loan_id", "installment_number", "due_date", "opening_balance", "principal_due", "interest_due", "closing_balance"
-    )
+    amounts = ("opening_balance", "principal_due", "interest_due", "closing_balance")
+    return planned_installments(loans).select("loan_id", "installment_number", "due_date", *amounts)
 
 
 def schedule_reconciliation(loans: DataFrame, installments: DataFrame, as_of: date | None = None) -> DataFrame:

@@ -36,6 +36,24 @@ def column_types(schema: T.StructType) -> dict[str, T.DataType]:
     return {field.name: field.dataType for field in schema}
 
 
+class SchemaMismatch(ValueError):
+    """Rows don't have the columns or types that were declared for them."""
+
+
+def require_schema(found: T.StructType, declared: T.StructType, source: str) -> None:
+    """Refuse a missing, extra or differently typed column. Column order doesn't matter."""
+    have, want = column_types(found), column_types(declared)
+    problems = [f"{name} is missing" for name in want if name not in have]
+    problems += [f"{name} is not declared" for name in have if name not in want]
+    problems += [
+        f"{name} is {have[name].simpleString()}, not {kind.simpleString()}"
+        for name, kind in want.items()
+        if have.get(name, kind) != kind
+    ]
+    if problems:
+        raise SchemaMismatch(f"{source}: {'; '.join(problems)}")
+
+
 @dataclass(frozen=True, eq=False, repr=False)
 class Entity:
     """A kind of record. ``amount`` names the raw column that money totals are taken from."""

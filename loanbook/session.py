@@ -1,30 +1,37 @@
 """Session settings, and running independent Spark jobs side by side.
 
-The settings only affect speed: results are the same in a session that has none of them.
+The library never changes a session that it is given. The settings here only affect speed: results
+are the same in a session that has none of them, whatever its time zone.
 """
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-JOB_DEFAULTS = {
-    # Hash joins replace sort-merge joins where every measured partition of a side is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The default encoding has no statistics, so a filter on load time could skip no row group.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
 SETTINGS = {
-    **JOB_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A hot key's partition is split once it is this large and twice the median.
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Hash joins replace sort-merge joins where every measured partition of a side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The default encoding has no statistics, so a filter on load time could skip no row group.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A run has many short stages, so compiling and building plans should be cheap.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit chooses it."""
@@ -32,16 +39,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def apply_job_defaults(spark: SparkSession) -> None:
-    """Give a session that was built elsewhere the :data:`JOB_DEFAULTS` that it hasn't set itself."""
-    for name, value in JOB_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
-def side_by_side[Item, Result](
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``action`` for all items at once, so that small jobs fill the gaps of large ones.
 
     Every call has ended before the first error, if any, is raised.
@@ -49,3 +47,8 @@ def side_by_side[Item, Result](
     with ThreadPoolExecutor() as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [call.result() for call in calls]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps :func:`side_by_side` and return their results."""
+    return side_by_side(spark, lambda step: step(), steps)

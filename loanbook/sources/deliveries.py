@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanbook.book import Book
-from loanbook.schemas import CUSTOMERS, ENTITIES, INSTALLMENTS, LOANS, Entity
-from loanbook.sources.tables import require_schema
+from loanbook.schemas import CUSTOMERS, ENTITIES, INSTALLMENTS, LOANS, Entity, SchemaMismatch, require_schema
 
 
 @dataclass(frozen=True)
@@ -45,5 +45,11 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
     A plain read would fill a missing column with nulls and ignore an extra one.
     """
-    require_schema(spark.read.option("mergeSchema", True).parquet(path).schema, schema, path)
+    try:
+        found = spark.read.option("mergeSchema", True).parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatch(f"{path}: its files disagree on a column's type") from error
+    require_schema(found, schema, path)
     return spark.read.schema(schema).parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. Nothing here deletes or overwrites."""
+    """A folder on a Hadoop-compatible file system. What it already holds is never changed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -21,11 +21,12 @@ class Folder:
         """Whether a file or folder of this name exists here."""
         return self._system.exists(self._at(name))
 
-    def subfolders_with(self, name: str) -> list[str]:
-        """The sorted names of the subfolders that hold a file of this name."""
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to this folder, that match a glob pattern."""
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        found = self._system.globStatus(self._hadoop_path(f"{literal}/*/{name}")) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
+        found = self._system.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
     def touch(self, name: str) -> None:
         """Create an empty file."""
@@ -49,3 +50,10 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def new_temporary_folder(self, prefix: str) -> str:
+        """Make a subfolder with a random name. It, and nothing else, is removed when Spark exits."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._system.mkdirs(self._at(name))
+        self._system.deleteOnExit(self._at(name))
+        return f"{self.path}/{name}"

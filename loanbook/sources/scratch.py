@@ -1,39 +1,33 @@
-"""Scratch space that all executors share, so that no result is lost with one of them."""
+"""Keeping intermediate rows, in ways that survive the loss of any executor."""
 
-import atexit
-import shutil
 import tempfile
-from functools import cache
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named in ``spark.checkpoint.dir``.
 
-    Only a local session may do without one; it gets a temporary folder for this process.
+    Only a local session may do without one; it uses the machine's temporary folder.
     """
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
-        return shared.rstrip("/")
+        return shared
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _process_folder()
-
+    return Path(tempfile.gettempdir()).as_uri()
 
-@cache
-def _process_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="loanbook-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return f"file://{folder}"
 
-
-def new_scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the scratch space that nothing has used."""
-    return f"{scratch_root(spark)}/loanbook-{purpose}-{uuid4().hex}"
+def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An empty folder in the scratch space, which lasts as long as the Spark application."""
+    return Folder(spark, scratch_root(spark)).new_temporary_folder(f"loanbook-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,6 +36,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and gives later plans the true size and column pruning.
     """
     spark = rows.sparkSession
-    path = new_scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_scratch_folder(spark, "rows")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows on the executors for the length of a block, in which plans know their true size.
+
+    The lineage stays, so a lost part is computed again. Nothing is left behind, which suits streams.
+    """
+    rows.persist()
+    try:
+        rows.write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()

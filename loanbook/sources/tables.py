@@ -3,18 +3,19 @@
 Plain Parquet has no MERGE, and a table can't be overwritten while it is read. So every write goes
 to a new numbered subfolder, which readers see only once a marker file is in it::
 
-    staging/loans/commit=00000001.full.20251001T000000.3fa9c1d2/
+    staging/loans/commit=00000001.changes.20251001T000000.3fa9c1d2/
     staging/loans/commit=00000002.changes.20251101T000000.77b0e5aa/
 
 A write may carry a tag, such as its run time. A restarted job finds the tag and skips the write.
 Each table takes one writer at a time. No file is ever removed; see :meth:`Table.superseded`.
 """
 
+import json
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from json import loads
 from typing import Self
 from uuid import uuid4
 
@@ -23,86 +24,99 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanbook.operators.changes import upsert
+from loanbook.operators.joins import with_parent
 from loanbook.operators.ranking import keep_first
-from loanbook.schemas import FLAG, TEXT, column_types, columns
+from loanbook.schemas import FLAG, TEXT, column_types, columns, require_schema
+from loanbook.sources.buckets import BucketedFiles, configured_buckets
 from loanbook.sources.files import Folder
 
-_SCHEMA_FILE = "_schema.json"
+log = logging.getLogger(__name__)
+
+COMPACT_AFTER = 16
+
+_DEFINITION_FILE = "_table.json"
 _MARKER_FILE = "_COMMITTED"
 _COMMIT = "commit"
 _DELETED = "_deleted"
-_FULL, _CHANGES = "full", "changes"
-
-
-class SchemaMismatch(ValueError):
-    """Rows don't have the columns or types that were declared for them."""
+_FULL, _CHANGES, _COMPACTED = "full", "changes", "compacted"
 
 
-def require_schema(found: StructType, declared: StructType, source: str) -> None:
-    """Refuse a missing, extra or differently typed column. Column order doesn't matter."""
-    have, want = column_types(found), column_types(declared)
-    problems = [f"{name} is missing" for name in want if name not in have]
-    problems += [f"{name} is not declared" for name in have if name not in want]
-    problems += [
-        f"{name} is {have[name].simpleString()}, not {kind.simpleString()}"
-        for name, kind in want.items()
-        if have.get(name, kind) != kind
-    ]
-    if problems:
-        raise SchemaMismatch(f"{source}: {'; '.join(problems)}")
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed a table during a write, which was therefore left unfinished."""
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write: all the table's rows, or changes to the ones before."""
+    """One write: changes to the rows before, or all the table's rows."""
 
     version: int
     kind: str
     tag: str
-    path: str
+    name: str
+
+    @classmethod
+    def at(cls, relative_path: str) -> Self:
+        """The write that a path within a table belongs to."""
+        name = relative_path.split("/")[0].removeprefix(f"{_COMMIT}=")
+        version, kind, tag, _ = name.split(".")
+        return cls(int(version), kind, tag, name)
 
 
 class Table:
-    """A typed table that is appended to or replaced. ``options`` go to the Parquet writer."""
+    """A typed table that is appended to or replaced.
+
+    :param key: the column that rows are looked up by, and bucketed by if the session asks for buckets
+    :param options: for the Parquet writer
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str | None = None,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str | int] | None = None,
+    ):
         self.spark = spark
+        self.key = key
         self._folder = Folder(spark, path)
-        self._partition_by = list(partition_by)
         self.path = self._folder.path
-        self.options: dict[str, str | int] = {}
+        self._partition_by = list(partition_by)
+        self._options = dict(options or {})
 
     def exists(self) -> bool:
-        return self._folder.has(_SCHEMA_FILE)
+        """Whether the table has been created."""
+        return self._folder.has(_DEFINITION_FILE)
 
     def create(self, schema: StructType) -> Self:
         """Create the table unless it exists; an existing one must have this schema."""
         if not self.exists():
-            self._folder.write_text(_SCHEMA_FILE, columns(**column_types(schema)).json())
-        require_schema(self.schema, schema, self.path)
+            buckets = configured_buckets(self.spark) if self.key else 0
+            definition = {"schema": columns(**column_types(schema)).jsonValue(), "buckets": buckets}
+            self._folder.write_text(_DEFINITION_FILE, json.dumps(definition))
+        require_schema(schema, self.schema, f"rows for {self.path}")
         return self
 
-    @cached_property
+    @property
     def schema(self) -> StructType:
-        if not self.exists():
-            raise FileNotFoundError(f"no table at {self.path}")
-        return StructType.fromJson(loads(self._folder.read_text(_SCHEMA_FILE)))
+        """The columns that the table was created with."""
+        return StructType.fromJson(self._definition["schema"])
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        found = []
-        for name in self._folder.subfolders_with(_MARKER_FILE):
-            version, kind, tag, _ = name.removeprefix(f"{_COMMIT}=").split(".")
-            found.append(Commit(int(version), kind, tag, f"{self.path}/{name}"))
-        return found
+        return [Commit.at(marker) for marker in self._folder.find(f"{_COMMIT}=*/{_MARKER_FILE}")]
+
+    def folder_of(self, commit: Commit) -> str:
+        """Where a write's files lie."""
+        return f"{self.path}/{_COMMIT}={commit.name}"
 
     def version(self) -> int:
         """The number of the last finished write, 0 if there is none."""
         return max((commit.version for commit in self.commits()), default=0)
 
-    def has_tag(self, tag: str) -> bool:
-        """Whether a write with this tag has finished. The empty tag is never remembered."""
-        return bool(tag) and any(commit.tag == tag for commit in self.commits())
+    def version_of(self, tag: str) -> int | None:
+        """The number of the finished write with this tag, if any. The empty tag is never remembered."""
+        return next((commit.version for commit in self.commits() if commit.tag == tag), None) if tag else None
 
     def last_tag(self) -> str:
         """The tag of the last finished write, empty if there is none."""
@@ -110,106 +124,151 @@ class Table:
         return commits[-1].tag if commits else ""
 
     def superseded(self) -> list[str]:
-        """The folders that the current rows no longer need, for a retention job to expire."""
-        live = self._live_commits(None)
-        return [commit.path for commit in self.commits() if commit not in live]
+        """The folders of replaced and abandoned writes, for a retention job to expire.
+
+        Their tags go with them, so keep them for as long as their runs might be started again.
+        """
+        live, current = self._live_commits(), self.version()
+        written = map(Commit.at, self._folder.find(f"{_COMMIT}=*"))
+        return [self.folder_of(commit) for commit in written if commit.version <= current and commit not in live]
+
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current or an earlier version's rows, optionally only for the keys that occur in ``only``.
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version. Later writes don't affect the result."""
-        return self._scan(self._live_commits(version)).select(*self.schema.names)
+        Later writes don't affect the result.
+        """
+        return self._scan(self._live_commits(version), only).select(*self.schema.names)
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows that were written under a tag."""
-        return self._scan([c for c in self.commits() if c.tag == tag]).select(*self.schema.names)
+        tagged = [commit for commit in self.commits() if commit.tag == tag and commit.kind != _COMPACTED]
+        return self._scan(tagged).select(*self.schema.names)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add rows as they are, creating the table if need be."""
-        self.create(rows.schema)._commit(rows, _CHANGES, tag)
+        """Add rows as they are, once per tag, creating the table if need be."""
+        self.create(rows.schema)._add(rows, tag)
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
-        """Replace all rows, creating the table if need be. ``rows`` may be derived from it."""
-        self.create(rows.schema)._commit(rows, _FULL, tag)
+        """Replace all rows, unless the last write has this tag. ``rows`` may be derived from the table."""
+        self.create(rows.schema)
+        if not tag or tag != self.last_tag():
+            self._write(self._checked(rows), _FULL, tag)
 
-    def _live_commits(self, version: int | None) -> list[Commit]:
-        commits = [c for c in self.commits() if version is None or c.version <= version]
-        last_full = max((c.version for c in commits if c.kind == _FULL), default=0)
-        return [commit for commit in commits if commit.version >= last_full]
+    @cached_property
+    def _definition(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self.path}")
+        return json.loads(self._folder.read_text(_DEFINITION_FILE))
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        stored = columns(**column_types(self.schema), **{_DELETED: FLAG, _COMMIT: TEXT})
-        if not commits:
-            nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
-            return self.spark.range(1).select(*nothing).limit(0)
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*(commit.path for commit in commits))
+    @property
+    def _stored_schema(self) -> StructType:
+        return columns(**column_types(self.schema), **{_DELETED: FLAG, _COMMIT: TEXT})
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
+    @cached_property
+    def _bucketed(self) -> BucketedFiles | None:
+        if not (buckets := self._definition["buckets"]):
+            return None
+        partitions = [_COMMIT, *self._partition_by]
+        return BucketedFiles(self.spark, self.path, self._stored_schema, partitions, self.key, buckets)
+
+    def _live_commits(self, version: int | None = None) -> list[Commit]:
+        commits = [commit for commit in self.commits() if version is None or commit.version <= version]
+        last_whole = max((commit.version for commit in commits if commit.kind != _CHANGES), default=0)
+        return [commit for commit in commits if commit.version >= last_whole]
+
+    def _scan(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
+        if not commits:
+            nothing = [f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}" for field in self._stored_schema]
+            return self.spark.range(1).selectExpr(*nothing).limit(0)
+        keys = None if only is None else only.select(self.key).distinct()
+        if self._bucketed:
+            rows = self._bucketed.read().where(F.col(_COMMIT).isin([commit.name for commit in commits]))
+            return rows if keys is None else rows.join(keys, self.key, "left_semi")
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
+        rows = reader.parquet(*map(self.folder_of, commits))
+        return rows if keys is None else with_parent(rows, keys, self.key)
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _add(self, rows: DataFrame, tag: str) -> None:
+        if self.version_of(tag):
+            log.info("skipped %s, which already holds the rows of %s", self.path, tag)
+        else:
+            self._write(self._checked(rows), _CHANGES, tag)
+
+    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
         if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
             raise ValueError(f"a tag holds only letters, digits, _ and -, not {tag!r}")
-        # A replacement is done only while nothing has been written over it.
-        if self.has_tag(tag) and (kind == _CHANGES or self.last_tag() == tag):
-            return
-        name = f"{_COMMIT}={self.version() + 1:08d}.{kind}.{tag}.{uuid4().hex[:8]}"
-        rows.write.options(**self.options).partitionBy(*self._partition_by).parquet(f"{self.path}/{name}")
-        self._folder.touch(f"{name}/{_MARKER_FILE}")
+        version = self.version() + 1
+        commit = Commit(version, kind, tag, f"{version:08d}.{kind}.{tag}.{uuid4().hex[:8]}")
+        if self._bucketed:
+            self._bucketed.append(rows.withColumn(_COMMIT, F.lit(commit.name)))
+        else:
+            rows.write.options(**self._options).partitionBy(*self._partition_by).parquet(self.folder_of(commit))
+        if self.version() >= version:
+            raise ConcurrentWrite(f"{self.path} was changed by another writer")
+        self._folder.touch(f"{_COMMIT}={commit.name}/{_MARKER_FILE}")
 
 
 class KeyedTable(Table):
-    """A table with one row per key.
+    """A table with one row per key. A null or repeated key fails a write and changes nothing.
 
     An upsert writes only the rows it is given, so its cost follows the delivery and not the
     table. Readers lay those changes over the last full copy, and after ``compact_after``
     upserts a new full copy is written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, compact_after: int = 16):
-        super().__init__(spark, path)
-        self.key = key
+    def __init__(self, spark: SparkSession, path: str, key: str, compact_after: int = COMPACT_AFTER):
+        super().__init__(spark, path, key)
         self._compact_after = compact_after
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current or an earlier version's rows, optionally only for the keys in ``only``."""
         commits = self._live_commits(version)
-        if only is not None:
-            rows = self._scan(commits).join(only.select(self.key), self.key, "left_semi")
-            return self._visible(self._newest(rows, commits))
-        rows, changes = self._scan(commits[:1]), commits[1:]
-        if changes:
-            rows = upsert(rows, self._newest(self._scan(changes), changes), self.key)
-        return self._visible(rows)
+        if only is not None or len(commits) <= 1:
+            return self._visible(self._newest(commits, only))
+        return self._visible(upsert(self._scan(commits[:1]), self._newest(commits[1:]), self.key))
+
+    def read_unmerged(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, but a plain scan that may also hold rows since replaced or deleted."""
+        return super().read(version, only)
+
+    def knows_changes_since(self, version: int) -> bool:
+        """Whether a version can still be read, and only upserts that are still on file have followed it."""
+        then, later = self._live_commits(version), [commit for commit in self.commits() if commit.version > version]
+        start = then[0].version if then and then[0].kind != _CHANGES else 1
+        complete = [commit.version for commit in then + later] == list(range(start, self.version() + 1))
+        return complete and all(commit.kind != _FULL for commit in later)
 
     def upserted_since(self, version: int) -> DataFrame:
-        """The current rows that were inserted or replaced after a version."""
-        commits = [c for c in self.commits() if c.version > version and c.kind == _CHANGES]
-        return self._visible(self._newest(self._scan(commits), commits))
+        """The current rows that were inserted or replaced after a version; see :meth:`knows_changes_since`."""
+        upserts = [commit for commit in self.commits() if commit.version > version and commit.kind == _CHANGES]
+        return self._visible(self._newest(upserts))
 
     def upsert(self, rows: DataFrame, tag: str = "", delete_where: Column | None = None) -> None:
-        """Replace matched rows whole and insert the others, creating the table if need be.
+        """Replace matched rows whole and insert the others, once per tag, creating the table if need be.
 
-        Rows for which ``delete_where`` is true remove their key instead. A null or repeated key
-        fails the write and leaves the table as it was.
+        Rows for which ``delete_where`` is true remove their key instead.
         """
         self.create(rows.schema)
-        if delete_where is not None:
-            rows = rows.withColumn(_DELETED, delete_where)
-        self._commit(self._with_checked_keys(rows), _CHANGES, tag)
-        if len(self._live_commits(None)) > self._compact_after:
+        self._add(rows if delete_where is None else rows.withColumn(_DELETED, delete_where), tag)
+        if len(self._live_commits()) > self._compact_after:
             self.compact()
 
-    append = upsert
-
     def compact(self) -> None:
-        """Write the current rows as one full copy, which makes later reads plain scans."""
-        self._commit(self.read(), _FULL, "")
+        """Write the current rows as one full copy under the last tag, which makes later reads plain scans."""
+        if len(self._live_commits()) > 1:
+            self._write(self.read(), _COMPACTED, self.last_tag())
 
-    def _with_checked_keys(self, rows: DataFrame) -> DataFrame:
+    def _checked(self, rows: DataFrame) -> DataFrame:
         key = F.col(self.key)
         # Rows that were just deduplicated are already in key order, so this adds no shuffle.
         once = F.count(key).over(Window.partitionBy(key)) == 1
         complaint = F.raise_error(F.lit(f"null or repeated {self.key} offered to {self.path}"))
         return rows.withColumn(self.key, F.when(once, key).otherwise(complaint))
 
-    def _newest(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+    def _newest(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(commits, only)
         return keep_first(rows, [self.key], [F.desc(_COMMIT)]) if len(commits) > 1 else rows
 
     def _visible(self, rows: DataFrame) -> DataFrame:

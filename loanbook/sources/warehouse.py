@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from loanbook.book import Book
 from loanbook.functions.dates import in_utc, to_instant, utc_date
-from loanbook.schemas import DAY, ENTITIES, PAYMENTS, Entity, column_types, columns
-from loanbook.session import apply_job_defaults
+from loanbook.schemas import DAY, ENTITIES, PAYMENTS, Entity, column_types, columns, require_schema
 from loanbook.sources.files import Folder
-from loanbook.sources.scratch import new_scratch_path
-from loanbook.sources.tables import KeyedTable, Table, require_schema
+from loanbook.sources.scratch import new_scratch_folder
+from loanbook.sources.tables import KeyedTable, Table
 
 _LOAD_QUARTER = "load_quarter"
 
@@ -37,10 +36,10 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Self:
         """A job's warehouse: the one at ``root``, or else an empty one in the scratch space."""
-        apply_job_defaults(spark)
-        return cls(spark, root or new_scratch_path(spark, "warehouse"))
+        return cls(spark, root or new_scratch_folder(spark, "warehouse"))
 
     def exists(self) -> bool:
+        """Whether the root folder holds a warehouse."""
         return Folder(self.spark, self.root).has("staging")
 
     def ensure_tables(self) -> None:
@@ -87,11 +86,25 @@ class Warehouse:
         return self.raw(PAYMENTS).read().where(recent).drop(_LOAD_QUARTER)
 
     def raw_book(self) -> Book:
+        """The raw tables as they are now."""
         return Book(lambda entity: self.raw(entity).read().drop(_LOAD_QUARTER))
 
     def staged_book(self) -> Book:
+        """The staged tables as they are now."""
         return Book(lambda entity: self.staged(entity).read())
 
+    def staged_book_after(self, run_ts: datetime) -> Book:
+        """The staged tables as an earlier run left them."""
+
+        def read(entity: Entity) -> DataFrame:
+            table = self.staged(entity)
+            version = table.version_of(run_tag(run_ts))
+            if version is None or not table.knows_changes_since(version):
+                raise LookupError(f"{table.path} holds no run of {run_ts}")
+            return table.read(version)
+
+        return Book(read)
+
     def _ensure_raw(self, entity: Entity) -> Table:
         partitions = {_LOAD_QUARTER: DAY} if entity is PAYMENTS else {}
         return self.raw(entity).create(columns(**column_types(entity.raw), **partitions))

@@ -10,7 +10,7 @@ from loanbook.functions.text import normalize_code, strip_text
 from loanbook.operators.changes import drop_null_keys
 from loanbook.operators.ranking import keep_latest
 from loanbook.schemas import LOAN_STATUSES, MAX_RATE, MIN_RATE
-from loanbook.staging.validity import is_valid, valid_only
+from loanbook.staging.validity import is_valid
 
 
 def current_loans(raw: DataFrame) -> DataFrame:
@@ -43,6 +43,11 @@ def stage_loans(raw: DataFrame, run_ts: datetime | None = None) -> DataFrame:
     )
 
 
+def is_open() -> Column:
+    """Whether a staged loan is valid and not closed."""
+    return F.col("is_valid") & (F.col("loan_status") != "CLOSED")
+
+
 def open_loans(loans: DataFrame) -> DataFrame:
-    """The valid staged loans that aren't closed."""
-    return valid_only(loans).where(F.col("loan_status") != "CLOSED")
+    """The staged loans that make up the open portfolio."""
+    return loans.where(is_open())

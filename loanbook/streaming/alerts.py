@@ -4,7 +4,8 @@ Each stream logs the status events that matter to it, and after a batch judges a
 that the batch mentions. A late row can therefore correct an alert as well as raise one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from loanbook.functions.dates import EPOCH, MICROS_PER_HOUR, micros_between, to_
 from loanbook.operators.changes import drop_null_keys, upsert
 from loanbook.operators.joins import lookup
 from loanbook.schemas import COUNT, INSTANT, MONEY, PAYMENT_STATUSES, TEXT, columns
+from loanbook.sources.scratch import cached
 from loanbook.sources.tables import KeyedTable, Table
 from loanbook.sources.warehouse import Warehouse
 from loanbook.staging.payments import has_positive_amount, high_water_mark, new_since
@@ -80,16 +82,21 @@ class _EventLog:
 
     def __init__(self, stream: PaymentStream, statuses: Sequence[str], watched_status: str):
         path = stream.warehouse.stream_path(stream.name, "events")
-        self._table = Table(stream.warehouse.spark, path, partition_by=["payment_status"]).create(EVENTS)
+        self._table = Table(stream.warehouse.spark, path, "payment_id", ["payment_status"]).create(EVENTS)
         self._statuses, self._watched_status = statuses, watched_status
 
-    def record(self, batch: DataFrame, tag: str) -> DataFrame:
-        """Log a batch. Returns all events of those of its payments that ever had the watched status."""
-        self._table.append(_with_status(status_events(batch), *self._statuses), tag)
-        events = self._table.read()
-        watched = _with_status(events, self._watched_status).select("payment_id").distinct()
-        mentioned = lookup(self._table.read_tagged(tag), watched, "payment_id").select("payment_id").distinct()
-        return lookup(events, mentioned, "payment_id")
+    @contextmanager
+    def record(self, batch: DataFrame, tag: str) -> Iterator[DataFrame]:
+        """Log a batch. Gives all events of those of its payments that ever had the watched status."""
+        events = _with_status(status_events(batch), *self._statuses)
+        # However often a load repeats a payment, it leaves one event per status.
+        merged = events.groupBy("payment_id", "loaded_at", "payment_status").agg(
+            F.max("payment_amount").alias("payment_amount")
+        )
+        self._table.append(merged, tag)
+        watched = _with_status(self._table.read(only=events), self._watched_status)
+        with cached(watched.select("payment_id")) as payments:
+            yield self._table.read(only=payments)
 
 
 class ReversalAlertStream(PaymentStream):
@@ -104,7 +111,8 @@ class ReversalAlertStream(PaymentStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         tag = self.batch_tag(batch_id)
-        self.alerts.upsert(reversals(self._log.record(batch, tag)), tag)
+        with self._log.record(batch, tag) as events:
+            self.alerts.upsert(reversals(events), tag)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -128,7 +136,8 @@ class PendingTimeoutStream(PaymentStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         tag = self.batch_tag(batch_id)
-        self._spells.upsert(pending_spells(self._log.record(batch, tag)), tag)
+        with self._log.record(batch, tag) as events:
+            self._spells.upsert(pending_spells(events), tag)
 
         before = self.clock()
         now = max(before, high_water_mark(status_events(batch), "loaded_at"))
@@ -145,9 +154,8 @@ class PendingTimeoutStream(PaymentStream):
         )
 
     def clock(self) -> datetime:
-        """The time up to which alerts have been raised. It is saved in the tag of their commits."""
-        readings = (int(commit.tag.rpartition("-")[2]) for commit in self.alerts.commits() if commit.tag)
-        return EPOCH + max(readings, default=0) * _MICROSECOND
+        """The time up to which alerts have been raised. It is saved with them, in their tag."""
+        return EPOCH + int(self.alerts.last_tag().rpartition("-")[2] or 0) * _MICROSECOND
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.schemas import PAYMENTS
+from loanbook.sources.scratch import new_scratch_folder
 from loanbook.sources.tables import Table
 from loanbook.sources.warehouse import Warehouse
 
@@ -22,6 +23,7 @@ class Feed:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The folder's files as a stream with the declared schema."""
         reader = spark.readStream.schema(PAYMENTS.raw)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -35,13 +37,20 @@ def replay(warehouse: Warehouse, path: str, batches: int = REPLAY_BATCHES) -> Fe
     """
     rows = warehouse.spark.read.schema(PAYMENTS.raw).parquet(path)
     if len(rows.inputFiles()) == 1:
-        pieces = Table(warehouse.spark, warehouse.stream_path("replay", "payments"))
-        pieces.options["maxRecordsPerFile"] = math.ceil(rows.count() / batches)
+        options = {"maxRecordsPerFile": math.ceil(rows.count() / batches)}
+        pieces = Table(warehouse.spark, warehouse.stream_path("replay", "payments"), options=options)
         pieces.replace(rows, tag="replay")
-        rows, path = pieces.read(), pieces.commits()[-1].path
+        rows, path = pieces.read(), pieces.folder_of(pieces.commits()[-1])
     return Feed(path, math.ceil(len(rows.inputFiles()) / batches))
 
 
+def fixed_table(rows: DataFrame, key: str) -> Table:
+    """Store rows that stay fixed while a stream runs, so that each batch reads only those of its keys."""
+    table = Table(rows.sparkSession, new_scratch_folder(rows.sparkSession, "lookup"), key)
+    table.replace(rows)
+    return table
+
+
 class PaymentStream(ABC):
     """A stream that folds each batch of raw payments into tables of a warehouse."""
 
@@ -75,4 +84,5 @@ class PaymentStream(ABC):
         return self.result()
 
     def batch_tag(self, batch_id: int) -> str:
+        """The tag under which a batch is written, and by which a replay of it is known."""
         return f"{self.name}-{batch_id}"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.book import Book
 from loanbook.schemas import PAYMENTS
+from loanbook.session import together
 from loanbook.sources.deliveries import Delivery
 from loanbook.sources.warehouse import Warehouse
 from loanbook.staging.layer import stage_book
@@ -32,8 +33,12 @@ STREAMS: dict[str, Callable[[Warehouse, Book, Book], PaymentStream]] = {
 def _play_back(spark: SparkSession, folder: str, root: str | None, name: str) -> DataFrame:
     warehouse, delivery = Warehouse.at(spark, root), Delivery.opening(folder)
     raw = delivery.book(spark)
-    stream = STREAMS[name](warehouse, raw, stage_book(raw))
-    return stream.catch_up(replay(warehouse, delivery.paths[PAYMENTS]))
+    stream, feed = together(
+        spark,
+        lambda: STREAMS[name](warehouse, raw, stage_book(raw)),
+        lambda: replay(warehouse, delivery.paths[PAYMENTS]),
+    )
+    return stream.catch_up(feed)
 
 
 def incremental_payments(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -1,15 +1,28 @@
 """Monitoring the payment feed as it arrives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import utc_date
 from loanbook.operators.joins import flag_parent
 from loanbook.schemas import COUNT, DAY, PAYMENT_STATUSES, columns
-from loanbook.sources.scratch import materialize
 from loanbook.sources.warehouse import Warehouse
 from loanbook.staging.payments import has_positive_amount, known_installments
-from loanbook.streaming.feed import PaymentStream
+from loanbook.streaming.feed import PaymentStream, fixed_table
+
+
+def _headings() -> dict[str, Column]:
+    """What is counted, and the raw payments that count under it."""
+    return {
+        "row_count": F.lit(True),
+        "null_ids": F.col("payment_id").isNull(),
+        "bad_amounts": ~has_positive_amount().eqNullSafe(True),
+        "null_channels": F.col("payment_channel").isNull(),
+        "bad_statuses": ~F.col("payment_status").isin(*PAYMENT_STATUSES).eqNullSafe(True),
+        "unknown_installments": ~F.col("has_installment"),
+        "unknown_loans": ~F.col("has_loan"),
+        "before_origination": F.col("payment_date") < F.col("origination_date"),
+    }
 
 
 class LoadQualityStream(PaymentStream):
@@ -19,23 +32,14 @@ class LoadQualityStream(PaymentStream):
 
     def __init__(self, warehouse: Warehouse, raw_installments: DataFrame, staged_loans: DataFrame):
         super().__init__(warehouse)
-        self._installment_ids = materialize(known_installments(raw_installments))
-        self._loans = materialize(staged_loans.select("loan_id", "origination_date"))
-        self._headings = {
-            "row_count": F.lit(True),
-            "null_ids": F.col("payment_id").isNull(),
-            "bad_amounts": ~has_positive_amount().eqNullSafe(True),
-            "null_channels": F.col("payment_channel").isNull(),
-            "bad_statuses": ~F.col("payment_status").isin(*PAYMENT_STATUSES).eqNullSafe(True),
-            "unknown_installments": ~F.col("has_installment"),
-            "unknown_loans": ~F.col("has_loan"),
-            "before_origination": F.col("payment_date") < F.col("origination_date"),
-        }
+        self._installment_ids = fixed_table(known_installments(raw_installments), "installment_id")
+        self._loans = fixed_table(staged_loans.select("loan_id", "origination_date"), "loan_id")
+        self._headings = _headings()
         self.table = warehouse.mart(self.name).create(columns(load_date=DAY, **dict.fromkeys(self._headings, COUNT)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = flag_parent(batch, self._installment_ids, "installment_id", "has_installment")
-        rows = flag_parent(rows, self._loans, "loan_id", "has_loan")
+        rows = flag_parent(batch, self._installment_ids.read(only=batch), "installment_id", "has_installment")
+        rows = flag_parent(rows, self._loans.read(only=batch), "loan_id", "has_loan")
         counts = rows.select(
             utc_date("loaded_at").alias("load_date"),
             *(F.when(applies, 1).otherwise(0).alias(name) for name, applies in self._headings.items()),

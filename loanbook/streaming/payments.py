@@ -11,14 +11,12 @@ from loanbook.plans.payment_loads import set_aside_keyless
 from loanbook.reports.collections import collection_entries, collection_totals, daily_collections
 from loanbook.reports.portfolio import loan_totals
 from loanbook.schemas import PAYMENTS
-from loanbook.session import side_by_side
-from loanbook.sources.scratch import materialize
+from loanbook.session import together
+from loanbook.sources.scratch import cached
 from loanbook.sources.tables import Table
 from loanbook.sources.warehouse import Warehouse
 from loanbook.staging.payments import flag_payments, known_installments, latest_versions, payment_versions
-from loanbook.streaming.feed import PaymentStream
-
-_FOLLOWS = "payments-"
+from loanbook.streaming.feed import PaymentStream, fixed_table
 
 
 class StagedPaymentStream(PaymentStream):
@@ -33,21 +31,24 @@ class StagedPaymentStream(PaymentStream):
     def __init__(self, warehouse: Warehouse, raw_installments: DataFrame):
         super().__init__(warehouse)
         self.payments = warehouse.staged(PAYMENTS).create(PAYMENTS.staged)
-        self._installment_ids = materialize(known_installments(raw_installments))
+        self._installment_ids = fixed_table(known_installments(raw_installments), "installment_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        steps = [
+        together(
+            self.warehouse.spark,
             lambda: set_aside_keyless(self.warehouse, batch, self.batch_tag(batch_id)),
             lambda: self.payments.upsert(flag_payments(self._winners(batch))),
-        ]
-        side_by_side(self.warehouse.spark, lambda step: step(), steps)
+        )
 
     def result(self) -> DataFrame:
         return self.payments.read().drop("loaded_at")
 
     def _winners(self, batch: DataFrame) -> DataFrame:
-        offered = payment_versions(batch, self._installment_ids).withColumn("is_new", F.lit(True))
-        stored = self.payments.read(only=batch).withColumns({"loaded_at": F.col("raw_loaded_at"), "is_new": F.lit(False)})
+        offered = payment_versions(batch, self._installment_ids.read(only=batch)).withColumn("is_new", F.lit(True))
+        # A replaced version has lost before and loses again, so the stored rows need no merging.
+        stored = self.payments.read_unmerged(only=batch).withColumns(
+            {"loaded_at": F.col("raw_loaded_at"), "is_new": F.lit(False)}
+        )
         # As the last column, ``is_new`` is the last tie-break: an equal stored row stays.
         winners = latest_versions(offered.unionByName(stored.select(*offered.columns)))
         return winners.where("is_new").drop("is_new")
@@ -56,8 +57,9 @@ class StagedPaymentStream(PaymentStream):
 class DerivedTableStream(StagedPaymentStream):
     """Keeps the staged payments current, and a table computed from them and the installments.
 
-    The table's tag is the version of the payments that it reflects. So after a stop between the
-    two writes it catches up with exactly the changes that it missed.
+    The table's tag says which installments and which version of the payments it reflects. So after
+    a stop between the two writes it catches up with exactly the changes that it missed, and a
+    stream that is started with other installments computes it afresh.
     """
 
     table: Table
@@ -65,15 +67,17 @@ class DerivedTableStream(StagedPaymentStream):
     def __init__(self, warehouse: Warehouse, raw_installments: DataFrame, staged_installments: DataFrame):
         super().__init__(warehouse, raw_installments)
         needed = ("installment_id", "loan_id", "due_date", "installment_status", "total_due")
-        self.installments = materialize(staged_installments.select(*needed))
+        self.installments = fixed_table(staged_installments.select(*needed), "installment_id")
+        checksum = self.installments.read().agg(F.hex(F.bit_xor(F.xxhash64(*needed)))).first()[0]
+        self._tag_prefix = f"installments-{checksum}-payments-"
 
     @abstractmethod
-    def compute(self, payments: DataFrame) -> DataFrame:
-        """The whole table."""
+    def compute(self, payments: DataFrame, installments: DataFrame) -> DataFrame:
+        """The table's rows for these payments and installments."""
 
     @abstractmethod
-    def update(self, removed: DataFrame, added: DataFrame, tag: str) -> None:
-        """Account for the staged payments that were replaced and for those that are new."""
+    def update(self, changes: DataFrame, tag: str) -> None:
+        """Account for staged payments that are new, with a ``sign`` of 1, or were replaced, with -1."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
@@ -84,13 +88,17 @@ class DerivedTableStream(StagedPaymentStream):
         return self.table.read()
 
     def _follow_payments(self) -> None:
-        reflected, current = self.table.last_tag(), f"{_FOLLOWS}{self.payments.version()}"
-        if not reflected.startswith(_FOLLOWS):
-            self.table.replace(self.compute(self.payments.read()), current)
-        elif reflected != current:
-            version = int(reflected.removeprefix(_FOLLOWS))
-            added = self.payments.upserted_since(version)
-            self.update(self.payments.read(version, only=added), added, current)
+        reflected, current = self.table.last_tag(), f"{self._tag_prefix}{self.payments.version()}"
+        if reflected == current:
+            return
+        version = int(reflected.removeprefix(self._tag_prefix)) if reflected.startswith(self._tag_prefix) else None
+        if version is None or not self.payments.knows_changes_since(version):
+            self.table.replace(self.compute(self.payments.read(), self.installments.read()), current)
+            return
+        added = self.payments.upserted_since(version)
+        removed = self.payments.read(version, only=added)
+        with cached(added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))) as changes:
+            self.update(changes, current)
 
 
 class CollectionsStream(DerivedTableStream):
@@ -102,13 +110,13 @@ class CollectionsStream(DerivedTableStream):
         super().__init__(warehouse, raw_installments, staged_installments)
         self.table = warehouse.mart(self.name)
 
-    def compute(self, payments: DataFrame) -> DataFrame:
-        return daily_collections(payments, self.installments)
+    def compute(self, payments: DataFrame, installments: DataFrame) -> DataFrame:
+        return daily_collections(payments, installments)
 
-    def update(self, removed: DataFrame, added: DataFrame, tag: str) -> None:
-        signed = removed.withColumn("sign", F.lit(-1)).unionByName(added.withColumn("sign", F.lit(1)))
-        entries = union_all([self.table.read(), collection_entries(signed, self.installments, F.col("sign"))])
-        self.table.replace(collection_totals(entries, ["collection_date"]).where(F.col("payment_count") > 0), tag)
+    def update(self, changes: DataFrame, tag: str) -> None:
+        entries = collection_entries(changes, self.installments.read(only=changes), F.col("sign"))
+        days = collection_totals(union_all([self.table.read(), entries]), ["collection_date"])
+        self.table.replace(days.where(F.col("payment_count") > 0), tag)
 
 
 class LoanBalanceStream(DerivedTableStream):
@@ -123,16 +131,13 @@ class LoanBalanceStream(DerivedTableStream):
         super().__init__(warehouse, raw_installments, staged_installments)
         self.table = warehouse.keyed_mart(self.name, "loan_id")
 
-    def compute(self, payments: DataFrame) -> DataFrame:
-        return self._balances(self.installments, payments)
-
-    def update(self, removed: DataFrame, added: DataFrame, tag: str) -> None:
-        paid = removed.unionByName(added).select("installment_id").distinct()
-        loans = self.installments.join(paid, "installment_id", "left_semi").select("loan_id").distinct()
-        self.table.upsert(self._balances(with_parent(self.installments, loans, "loan_id"), self.payments.read()), tag)
-
-    @staticmethod
-    def _balances(installments: DataFrame, payments: DataFrame) -> DataFrame:
+    def compute(self, payments: DataFrame, installments: DataFrame) -> DataFrame:
         return loan_totals(installments, payments).select(
             "loan_id", "payment_count", "paid", "last_payment_date", "outstanding"
         )
+
+    def update(self, changes: DataFrame, tag: str) -> None:
+        touched_loans = self.installments.read(only=changes).select("loan_id").distinct()
+        with cached(with_parent(self.installments.read(), touched_loans, "loan_id")) as installments:
+            payments = with_parent(self.payments.read(), installments, "installment_id")
+            self.table.upsert(self.compute(payments, installments), tag)
