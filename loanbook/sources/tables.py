@@ -74,6 +74,7 @@ class Table:
         spark: SparkSession,
         path: str,
         key: str | None = None,
+        *,
         partition_by: Sequence[str] = (),
         options: Mapping[str, str | int] | None = None,
     ):

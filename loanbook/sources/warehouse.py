@@ -51,7 +51,7 @@ class Warehouse:
     def raw(self, entity: Entity) -> Table:
         """Everything ever delivered, unchanged. Payments are partitioned by their load time."""
         partitions = [_LOAD_QUARTER] if entity is PAYMENTS else []
-        return Table(self.spark, f"{self.root}/raw/{entity.name}", partitions)
+        return Table(self.spark, f"{self.root}/raw/{entity.name}", partition_by=partitions)
 
     def staged(self, entity: Entity) -> KeyedTable:
         """One cleaned and flagged row per id."""

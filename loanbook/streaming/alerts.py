@@ -82,7 +82,7 @@ class _EventLog:
 
     def __init__(self, stream: PaymentStream, statuses: Sequence[str], watched_status: str):
         path = stream.warehouse.stream_path(stream.name, "events")
-        self._table = Table(stream.warehouse.spark, path, "payment_id", ["payment_status"]).create(EVENTS)
+        self._table = Table(stream.warehouse.spark, path, "payment_id", partition_by=["payment_status"]).create(EVENTS)
         self._statuses, self._watched_status = statuses, watched_status
 
     @contextmanager

@@ -12,9 +12,9 @@ from tests.support.rows import utc
 
 LARGEST = "9999999999999999.99"
 # Ids that differ only in case or padding, and two whose order differs between UTF-8 and UTF-16.
-ODD_SUFFIXES = ["1 ", "a", "A", "～", "\U0001f600"]
-NAMES = ["Ana Marina Sol", "ana  marina sol", "Ana Marina Sole", "Ana Marino Sole", "\tAna Marína Sol ", "Al", ""]
-CITIES = ["san orvelo", " SAN ORVELO\n", "río-alto d.e.", "Rio-Alto D.E.", "l'isle (norte)", "", " "]
+ODD_SUFFIXES = ["1 ", "a", "A", "\uff5e", "\U0001f600"]
+NAMES = ["Ana Marina Sol", "ana  marina sol", "Ana Marina Sole", "Ana Marino Sole", "\tAna Marína Sol\u00a0", "Al", ""]
+CITIES = ["san orvelo", " SAN ORVELO\n", "río-alto d.e.", "Rio-Alto D.E.", "l'isle (norte)", "", "\u2003"]
 PRODUCTS = ["Cash", "Cash", " Cash\t", "cash", "Motorbike", ""]
 STARTS = ["2022-11-30", "2023-04-30", "2024-01-31", "2024-02-29", "2024-09-30", "2024-10-01", "2025-03-31"]
 RECENT_STARTS = ["2025-05-01", "2025-07-31", "2025-08-30", "2025-09-30", "2025-10-01"]
@@ -22,7 +22,7 @@ DELAYS = [-400, -21, -1, 0, 0, 0, 1, 2, 3, 4, 30, 31, 61, 95]
 LOAD_HOURS = [0, 0, 6, 24, 72, 78, 24 * 31]
 ODD_LOAD_TIMES = [utc("1970-01-01"), utc("1969-12-31"), utc("1970-01-01 00:00:00.000001"), utc("2025-07-01")]
 DATE_TEXTS = [" 2025-10-03 ", "2025-02-30", "03/10/2025", "1899-12-31", "1900-01-01", "2025-10-3", "2025-10-03\n", ""]
-AMOUNT_TEXTS = [" 55 ", "55.5", "-0", "1,100.00", "1e3", "55.555", "55.", ".5", "+5", "٥", LARGEST, "1" * 17, " "]
+AMOUNT_TEXTS = [" 55 ", "55.5", "-0", "1,100.00", "1e3", "55.555", "55.", ".5", "+5", "\u0665", LARGEST, "1" * 17, " "]
 SEND_TIMES = ["2025-10-26 02:30:00", "2025-10-05 02:15:00", "2025-10-15 24:00:00", "1969-12-31 23:59:59", "soon", ""]
 ZONES = ["UTC", "Europe/Madrid", "Australia/Lord_Howe", "Asia/Kathmandu", "utc", "CET", "Mars/Base", ""]
 
