@@ -17,10 +17,13 @@ MIN_NAME_LENGTH = 8
 
 def linked_loan_groups(book: Book) -> DataFrame:
     """Groups of loans entangled by payments that name one loan but pay another's installment."""
-    crossed = payments_with_owner(book.payments, book.installments, "inner").where(
-        F.col("loan_id") != F.col("installment_loan_id")
+    bookings = book.payments.groupBy("loan_id", "installment_id").count()
+    links = (
+        payments_with_owner(bookings, book.installments, "inner")
+        .where(F.col("loan_id") != F.col("installment_loan_id"))
+        .groupBy(F.col("loan_id").alias("left"), F.col("installment_loan_id").alias("right"))
+        .agg(F.sum("count").alias("count"))
     )
-    links = crossed.groupBy(F.col("loan_id").alias("left"), F.col("installment_loan_id").alias("right")).count()
     for end in ("left", "right"):
         links = with_parent(links, book.loans.withColumnRenamed("loan_id", end), end)
     links = materialize(links)

@@ -18,14 +18,16 @@ def lookup(
     Adaptive execution spreads a hot key over many tasks, but only if both sides come straight
     from a shuffle and no later step counts on the join's partitioning. A parent table that was
     just deduplicated or aggregated by the same key breaks the first condition, and a ``groupBy``
-    after the join the second. Joining on a copy of the key, ``concat(key)``, secures both.
+    or another join after it the second. Adding a suffix of this join's own to the key on both
+    sides matches the same rows, and gives the join a partitioning that no other step shares.
 
     Nothing is broadcast by force: Spark does so only for a side it has found to be small.
     Where both sides have one row per key, a plain join is cheaper.
     """
     first, *others = [on] if isinstance(on, str) else on
     renamed = {key: f"_parent_{key}" for key in (first, *others)}
-    matches = [F.concat(first) == F.concat(renamed[first])]
+    suffix = F.lit(f"{hash((children.semanticHash(), parents.semanticHash())) % 16**5:x}")
+    matches = [F.concat(first, suffix) == F.concat(renamed[first], suffix)]
     matches += [F.col(key) == F.col(renamed[key]) for key in others]
     if where is not None:
         matches.append(where)

@@ -10,12 +10,15 @@ from loanbook.functions.dates import days_between, month_cohort, month_end, mont
 from loanbook.functions.sketches import distinct_sketch
 from loanbook.operators.joins import lookup
 from loanbook.reports.cash import applied_payments
+from loanbook.schemas import MONEY
 from loanbook.sources.scratch import materialize
 
 PERCENTILES = (10, 50, 90, 99)
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 5_000
 
+_DOUBLES_KEEP_CENTS_BELOW = 1e13
+
 
 def _dated_payments_with(book: Book, loan_column: str) -> DataFrame:
     dated = applied_payments(book.payments, book.installments).where(F.col("payment_date").isNotNull())
@@ -48,31 +51,26 @@ def approx_active_payers(book: Book) -> DataFrame:
 
 def approx_payment_quantiles(book: Book, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of payment size and of delay per product. Each is a value that really occurs."""
-    payments = materialize(
-        _dated_payments_with(book, "product_type").select(
-            "product_type", "payment_amount", days_between("payment_date", "due_date").alias("delay")
-        )
-    )
-    size, shares = F.col("payment_amount").cast("double"), [percentile / 100 for percentile in percentiles]
+    payments = _dated_payments_with(book, "product_type").withColumn("size", F.col("payment_amount").cast("double"))
+    shares, delay = [percentile / 100 for percentile in percentiles], days_between("payment_date", "due_date")
     sketched = payments.groupBy("product_type").agg(
         F.count("*").alias("payment_count"),
         F.lit(list(percentiles)).cast("array<long>").alias("percentile"),
-        F.percentile_approx(size, shares, QUANTILE_ACCURACY).alias("size"),
-        F.percentile_approx("delay", shares, QUANTILE_ACCURACY).alias("delay_days"),
+        F.percentile_approx("size", shares, QUANTILE_ACCURACY).alias("size"),
+        F.percentile_approx(delay, shares, QUANTILE_ACCURACY).alias("delay_days"),
     )
     # Stored, because a second evaluation may merge the sketches in another order.
     estimates = materialize(
         sketched.select("product_type", "payment_count", F.inline(F.arrays_zip("percentile", "size", "delay_days")))
     )
+    exact = _with_amount(estimates, payments)
+    return exact.select("product_type", "percentile", "payment_count", "amount", "delay_days")
 
-    # The sketch holds doubles, which blur the cents of very large amounts: look the decimals up.
+
+def _with_amount(estimates: DataFrame, payments: DataFrame) -> DataFrame:
+    """Turn each sketched ``size``, a double, back into an ``amount``; a huge one has to be looked up."""
+    if estimates.where(F.col("size") >= _DOUBLES_KEEP_CENTS_BELOW).isEmpty():
+        return estimates.withColumn("amount", F.col("size").cast(MONEY))
     estimate = F.struct("product_type", "size").alias("estimate")
-    amounts = (
-        payments.withColumn("size", size)
-        .select(estimate, "payment_amount")
-        .join(estimates.select(estimate), "estimate", "left_semi")
-        .groupBy("estimate")
-        .agg(F.min("payment_amount").alias("amount"))
-    )
-    exact = estimates.select("*", estimate).join(amounts, "estimate")
-    return exact.select("product_type", "percentile", "payment_count", "amount", "delay_days")
+    amounts = payments.groupBy(estimate).agg(F.min("payment_amount").alias("amount"))
+    return estimates.select("*", estimate).join(amounts, "estimate")

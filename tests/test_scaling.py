@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.catalog import JOBS
-from loanbook.operators.joins import lookup
+from loanbook.operators.joins import lookup, with_parent
 from loanbook.operators.running import HOT_GROUP_SETTING
 from loanbook.schemas import PAYMENTS
 from loanbook.sources.buckets import BUCKETS_SETTING
@@ -32,8 +32,9 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_splits_a_hot_key_even_between_aggregations_on_it(spark, configure, how):
+@pytest.fixture
+def skewed(spark, configure) -> tuple[DataFrame, DataFrame]:
+    """Children of which a third share one key, and parents that were just aggregated by that key."""
     configure(
         {
             "spark.sql.shuffle.partitions": 16,
@@ -41,14 +42,25 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations_on_it(spark, config
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         }
     )
-    key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    children = spark.range(30_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
-    parents = spark.range(20_000).groupBy(key.alias("key")).count()
-    totals = lookup(children, parents, "key", how).groupBy("key").max()
+    key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("key")
+    children = spark.range(30_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
+    return children, spark.range(20_000).groupBy(key).count()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_splits_a_hot_key_even_between_aggregations_on_it(skewed, how):
+    totals = lookup(*skewed, "key", how).groupBy("key").max()
     totals.collect()
     assert "skew=true" in plan_of(totals)
 
 
+def test_lookups_in_a_row_each_split_a_hot_key(skewed):
+    children, parents = skewed
+    joined = lookup(with_parent(children, parents, "key"), with_parent(parents, parents, "key"), "key")
+    joined.collect()
+    assert plan_of(joined).count("skew=true") == 2
+
+
 def test_versions_are_thinned_out_before_they_are_shuffled(spark, folders):
     plan = plan_of(open_staged(spark, folders["sample"]).payments)
     assert re.search(r"Exchange hashpartitioning\(payment_id.*\n.*WindowGroupLimit.*Partial", plan)
