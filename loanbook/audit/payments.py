@@ -68,7 +68,7 @@ def payment_history(raw_payments: DataFrame, raw_installments: DataFrame) -> Dat
 
 def _successive_versions(versions: DataFrame, running: Running) -> DataFrame:
     payment, values = ["payment_id"], F.struct(*PAYMENT_VALUES)
-    per_load = keep_latest(versions, ["payment_id", "loaded_at"], "loaded_at")
+    per_load = keep_latest(running.gather(versions, payment), ["payment_id", "loaded_at"], "loaded_at")
     compared = running.previous(per_load, payment, ["loaded_at"], before=values)
     changes = compared.where(~values.eqNullSafe(F.col("before"))).drop("before")
     numbered = running.sums(changes, payment, ["loaded_at"], version_number=F.lit(1))

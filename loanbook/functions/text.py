@@ -5,15 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The characters that Unicode counts as white space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 _SPACE = r"\p{IsWhite_Space}"
-# The look-behind tries each run of white space once, which keeps long values linear.
-_PADDING = rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
 _WORD_START = rf"(?<=[{_SPACE}\p{{Punct}}&&[^']])"
 
 
 def strip_text(text: Column | str) -> Column:
     """Text without its outer white space, including tabs, line ends and no-break spaces."""
-    return F.regexp_replace(text, _PADDING, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def squeeze_spaces(text: Column | str) -> Column:

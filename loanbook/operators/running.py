@@ -47,6 +47,10 @@ class Running:
 
     sliced: bool
 
+    def gather(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Bring each group's rows together, unless groups are hot, so that finer windows share one shuffle."""
+        return rows if self.sliced else rows.repartition(*by)
+
     def sums(self, rows: DataFrame, by: Sequence[str], order: Order, **terms: Column) -> DataFrame:
         """Add a column per term: its sum over the group up to and including each row.
 

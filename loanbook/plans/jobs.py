@@ -75,7 +75,8 @@ class _TwoRuns:
         if not table.version():
             rebuild_mart(self.warehouse, mart)
         self.stage_follow_up(*mart.sources)
-        before, after = table.read(version=1), refresh_mart(self.warehouse, mart)
+        refresh_mart(self.warehouse, mart)
+        before, after = table.read(version=1), table.read()
         grain = READING_ORDER[mart.name]
         figures = [name for name in after.columns if name not in grain]
         compared = describe_changes(before, after, grain, figures, null_keys=True)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from loanbook.functions.money import or_zero
 from loanbook.functions.sketches import distinct_sketch
@@ -12,24 +11,27 @@ from loanbook.schemas import COUNT, TEXT
 
 def column_profile(table: DataFrame, table_name: str) -> DataFrame:
     """Per column: exact counts of nulls, blanks and padded text, and estimated different values."""
-    profiles = table.agg(F.count("*").alias("row_count"), F.array(*map(_profile, table.schema)).alias("columns"))
+    stripped = {field.name: f"_stripped_{field.name}" for field in table.schema if field.dataType == TEXT}
+    prepared = table.select("*", *(strip_text(name).alias(alias) for name, alias in stripped.items()))
+    figures = F.array(*(_profile(name, stripped.get(name)) for name in table.columns))
+    profiles = prepared.agg(F.count("*").alias("row_count"), figures.alias("columns"))
     flat = profiles.select(F.lit(table_name).alias("table_name"), "row_count", F.inline("columns"))
     return flat.select("table_name", "column_name", "row_count", *flat.columns[3:])
 
 
-def _profile(field: StructField) -> Column:
-    value = F.col(field.name)
+def _profile(name: str, stripped_name: str | None) -> Column:
+    value = F.col(name)
     text_figures = dict.fromkeys(("blank_count", "padded_count", "max_length"), F.lit(None))
-    if field.dataType == TEXT:
-        stripped = strip_text(value)
+    if stripped_name:
+        stripped = F.col(stripped_name)
         text_figures = {
             "blank_count": F.count_if(stripped == ""),
             "padded_count": F.count_if((stripped != "") & (stripped != value)),
             "max_length": or_zero(F.max(F.length(value))),
         }
     return F.struct(
-        F.lit(field.name).alias("column_name"),
+        F.lit(name).alias("column_name"),
         (F.count("*") - F.count(value)).alias("null_count"),
-        *(figure.cast(COUNT).alias(name) for name, figure in text_figures.items()),
+        *(figure.cast(COUNT).alias(heading) for heading, figure in text_figures.items()),
         F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_estimate"),
     )

@@ -25,10 +25,10 @@ READING_ORDER = {
 }
 
 
-def replace_mart(warehouse: Warehouse, name: str, rows: DataFrame, tag: str = "") -> DataFrame:
+def replace_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace a stored mart in full and return what is now stored."""
     mart = warehouse.mart(name)
-    mart.replace(rows, tag)
+    mart.replace(rows)
     return mart.read()
 
 

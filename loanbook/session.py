@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Hash joins replace sort-merge joins where every measured partition of a side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Parquet is several times smaller than its rows; allow for that before choosing to broadcast it.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # The default encoding has no statistics, so a filter on load time could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A run has many short stages, so compiling and building plans should be cheap.

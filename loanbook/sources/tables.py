@@ -145,6 +145,17 @@ class Table:
         tagged = [commit for commit in self.commits() if commit.tag == tag and commit.kind != _COMPACTED]
         return self._scan(tagged).select(*self.schema.names)
 
+    def written_since(self, version: int) -> DataFrame:
+        """The rows that were appended after a version; see :meth:`knows_changes_since`."""
+        return self._scan(self._changes_since(version)).select(*self.schema.names)
+
+    def knows_changes_since(self, version: int) -> bool:
+        """Whether a version and every write since are still on file, and none replaced the whole table."""
+        then, later = self._live_commits(version), [commit for commit in self.commits() if commit.version > version]
+        start = then[0].version if then and then[0].kind != _CHANGES else 1
+        complete = [commit.version for commit in then + later] == list(range(start, self.version() + 1))
+        return complete and all(commit.kind != _FULL for commit in later)
+
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows as they are, once per tag, creating the table if need be."""
         self.create(rows.schema)._add(rows, tag)
@@ -177,6 +188,9 @@ class Table:
         last_whole = max((commit.version for commit in commits if commit.kind != _CHANGES), default=0)
         return [commit for commit in commits if commit.version >= last_whole]
 
+    def _changes_since(self, version: int) -> list[Commit]:
+        return [commit for commit in self.commits() if commit.version > version and commit.kind == _CHANGES]
+
     def _scan(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
         if not commits:
             nothing = [f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}" for field in self._stored_schema]
@@ -234,17 +248,9 @@ class KeyedTable(Table):
         """Like :meth:`read`, but a plain scan that may also hold rows since replaced or deleted."""
         return super().read(version, only)
 
-    def knows_changes_since(self, version: int) -> bool:
-        """Whether a version can still be read, and only upserts that are still on file have followed it."""
-        then, later = self._live_commits(version), [commit for commit in self.commits() if commit.version > version]
-        start = then[0].version if then and then[0].kind != _CHANGES else 1
-        complete = [commit.version for commit in then + later] == list(range(start, self.version() + 1))
-        return complete and all(commit.kind != _FULL for commit in later)
-
-    def upserted_since(self, version: int) -> DataFrame:
-        """The current rows that were inserted or replaced after a version; see :meth:`knows_changes_since`."""
-        upserts = [commit for commit in self.commits() if commit.version > version and commit.kind == _CHANGES]
-        return self._visible(self._newest(upserts))
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows that were inserted or replaced after a version."""
+        return self._visible(self._newest(self._changes_since(version)))
 
     def upsert(self, rows: DataFrame, tag: str = "", delete_where: Column | None = None) -> None:
         """Replace matched rows whole and insert the others, once per tag, creating the table if need be.

@@ -61,15 +61,13 @@ def reversals(events: DataFrame) -> DataFrame:
 
 def pending_spells(events: DataFrame) -> DataFrame:
     """Per payment that was ever pending: since when, and when and how that ended, if it has."""
-    pending = _first_seen(events, "PENDING", "pending_since")
-    endings = lookup(
-        _with_status(events, "CONFIRMED", "REVERSED"),
-        pending,
-        "payment_id",
-        where=F.col("loaded_at") >= F.col("pending_since"),
+    resolves = (F.col("payment_status") != "PENDING") & (F.col("loaded_at") >= F.col("pending_since"))
+    spells = (
+        lookup(_with_status(events, *PAYMENT_STATUSES), _first_seen(events, "PENDING", "pending_since"), "payment_id")
+        .groupBy("payment_id", "pending_since")
+        .agg(F.min(F.when(resolves, F.struct("loaded_at", "payment_status"))).alias("ending"))
     )
-    first = endings.groupBy("payment_id").agg(F.min(F.struct("loaded_at", "payment_status")).alias("ending"))
-    return pending.join(first, "payment_id", "left").select(
+    return spells.select(
         "payment_id",
         "pending_since",
         F.col("ending.loaded_at").alias("resolved_at"),

@@ -15,9 +15,10 @@ from loanbook.sources.deliveries import Delivery
 from loanbook.sources.warehouse import Warehouse
 from loanbook.staging.layer import stage_book
 from loanbook.streaming.alerts import PendingTimeoutStream, ReversalAlertStream
+from loanbook.streaming.balances import LoanBalanceStream
 from loanbook.streaming.feed import PaymentStream, replay
 from loanbook.streaming.load_quality import LoadQualityStream
-from loanbook.streaming.payments import CollectionsStream, LoanBalanceStream, StagedPaymentStream
+from loanbook.streaming.payments import CollectionsStream, StagedPaymentStream
 
 # How to set up each stream from a warehouse and the raw and staged books that it looks rows up in.
 STREAMS: dict[str, Callable[[Warehouse, Book, Book], PaymentStream]] = {

@@ -1,4 +1,4 @@
-"""The staged payments, and the tables that follow from them, kept current from the feed."""
+"""The staged payments and the collections mart, kept current from the feed."""
 
 from abc import abstractmethod
 
@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.operators.changes import union_all
-from loanbook.operators.joins import with_parent
 from loanbook.plans.payment_loads import set_aside_keyless
 from loanbook.reports.collections import collection_entries, collection_totals, daily_collections
-from loanbook.reports.portfolio import loan_totals
 from loanbook.schemas import PAYMENTS
 from loanbook.session import together
+from loanbook.sources.derived import keep_in_step
 from loanbook.sources.scratch import cached
 from loanbook.sources.tables import Table
 from loanbook.sources.warehouse import Warehouse
@@ -55,50 +54,45 @@ class StagedPaymentStream(PaymentStream):
 
 
 class DerivedTableStream(StagedPaymentStream):
-    """Keeps the staged payments current, and a table computed from them and the installments.
+    """Keeps the staged payments current, and a ``table`` computed from them and the installments.
 
-    The table's tag says which installments and which version of the payments it reflects. So after
-    a stop between the two writes it catches up with exactly the changes that it missed, and a
-    stream that is started with other installments computes it afresh.
+    A stream that is started with other installments than before computes the table afresh.
     """
 
-    table: Table
-
-    def __init__(self, warehouse: Warehouse, raw_installments: DataFrame, staged_installments: DataFrame):
+    def __init__(self, warehouse: Warehouse, raw_installments: DataFrame, staged_installments: DataFrame, table: Table):
         super().__init__(warehouse, raw_installments)
+        self.table = table
         needed = ("installment_id", "loan_id", "due_date", "installment_status", "total_due")
-        self.installments = fixed_table(staged_installments.select(*needed), "installment_id")
-        checksum = self.installments.read().agg(F.hex(F.bit_xor(F.xxhash64(*needed)))).first()[0]
-        self._tag_prefix = f"installments-{checksum}-payments-"
+        self._installments = fixed_table(staged_installments.select(*needed), "installment_id")
+        checksum = self._installments.read().agg(F.hex(F.bit_xor(F.xxhash64(*needed)))).first()[0]
+        self._recipe = f"installments_{checksum}"
 
     @abstractmethod
     def compute(self, payments: DataFrame, installments: DataFrame) -> DataFrame:
-        """The table's rows for these payments and installments."""
+        """The whole table."""
 
     @abstractmethod
-    def update(self, changes: DataFrame, tag: str) -> None:
+    def update(self, changes: DataFrame, installments: DataFrame, tag: str) -> None:
         """Account for staged payments that are new, with a ``sign`` of 1, or were replaced, with -1."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        self._follow_payments()
+        self.follow_payments()
 
-    def result(self) -> DataFrame:
-        self._follow_payments()
-        return self.table.read()
+    def follow_payments(self) -> None:
+        """Bring the table up to the staged payments as they are now."""
+
+        def compute() -> DataFrame:
+            return self.compute(self.payments.read(), self._installments.read())
 
-    def _follow_payments(self) -> None:
-        reflected, current = self.table.last_tag(), f"{self._tag_prefix}{self.payments.version()}"
-        if reflected == current:
-            return
-        version = int(reflected.removeprefix(self._tag_prefix)) if reflected.startswith(self._tag_prefix) else None
-        if version is None or not self.payments.knows_changes_since(version):
-            self.table.replace(self.compute(self.payments.read(), self.installments.read()), current)
-            return
-        added = self.payments.upserted_since(version)
-        removed = self.payments.read(version, only=added)
-        with cached(added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))) as changes:
-            self.update(changes, current)
+        def update(tag: str, version: int) -> None:
+            added = self.payments.written_since(version).withColumn("sign", F.lit(1))
+            removed = self.payments.read(version, only=added).withColumn("sign", F.lit(-1))
+            needed = ("sign", "installment_id", "payment_date", "payment_amount", "is_reversed", "is_pending")
+            with cached(added.unionByName(removed).select(*needed)) as changes:
+                self.update(changes, self._installments.read(only=changes), tag)
+
+        keep_in_step(self.table, [self.payments], compute, update, self._recipe)
 
 
 class CollectionsStream(DerivedTableStream):
@@ -107,37 +101,15 @@ class CollectionsStream(DerivedTableStream):
     name = "daily_collections"
 
     def __init__(self, warehouse: Warehouse, raw_installments: DataFrame, staged_installments: DataFrame):
-        super().__init__(warehouse, raw_installments, staged_installments)
-        self.table = warehouse.mart(self.name)
+        super().__init__(warehouse, raw_installments, staged_installments, warehouse.mart(self.name))
 
     def compute(self, payments: DataFrame, installments: DataFrame) -> DataFrame:
         return daily_collections(payments, installments)
 
-    def update(self, changes: DataFrame, tag: str) -> None:
-        entries = collection_entries(changes, self.installments.read(only=changes), F.col("sign"))
-        days = collection_totals(union_all([self.table.read(), entries]), ["collection_date"])
-        self.table.replace(days.where(F.col("payment_count") > 0), tag)
-
-
-class LoanBalanceStream(DerivedTableStream):
-    """Keeps every loan's paid and outstanding amounts current.
-
-    A last payment date can't be taken back like a sum, so the touched loans are computed afresh.
-    """
-
-    name = "loan_balances"
+    def update(self, changes: DataFrame, installments: DataFrame, tag: str) -> None:
+        entries = union_all([self.table.read(), collection_entries(changes, installments, F.col("sign"))])
+        self.table.replace(collection_totals(entries, ["collection_date"]).where(F.col("payment_count") > 0), tag)
 
-    def __init__(self, warehouse: Warehouse, raw_installments: DataFrame, staged_installments: DataFrame):
-        super().__init__(warehouse, raw_installments, staged_installments)
-        self.table = warehouse.keyed_mart(self.name, "loan_id")
-
-    def compute(self, payments: DataFrame, installments: DataFrame) -> DataFrame:
-        return loan_totals(installments, payments).select(
-            "loan_id", "payment_count", "paid", "last_payment_date", "outstanding"
-        )
-
-    def update(self, changes: DataFrame, tag: str) -> None:
-        touched_loans = self.installments.read(only=changes).select("loan_id").distinct()
-        with cached(with_parent(self.installments.read(), touched_loans, "loan_id")) as installments:
-            payments = with_parent(self.payments.read(), installments, "installment_id")
-            self.table.upsert(self.compute(payments, installments), tag)
+    def result(self) -> DataFrame:
+        self.follow_payments()
+        return self.table.read()

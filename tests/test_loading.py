@@ -160,7 +160,8 @@ def test_a_mart_is_rebuilt_once_the_changes_since_have_expired(opened, folder):
     opened.staged(CUSTOMERS).compact()
     for expired in opened.staged(CUSTOMERS).superseded():
         shutil.rmtree(expired)
-    assert_same_rows(refresh_mart(opened, DISBURSEMENTS).toArrow(), defined(folder, "later_daily_disbursements"))
+    refresh_mart(opened, DISBURSEMENTS)
+    assert_same_rows(opened.mart(DISBURSEMENTS.name).read().toArrow(), defined(folder, "later_daily_disbursements"))
 
 
 @pytest.mark.parametrize("job", ["cohort_status", "quality_report", "dropped_rows"])

@@ -11,9 +11,10 @@ from loanbook.schemas import PAYMENTS
 from loanbook.sources.buckets import BUCKETS_SETTING
 from loanbook.staging.layer import open_raw, open_stored, stage_book
 from loanbook.streaming.alerts import PendingTimeoutStream, ReversalAlertStream
+from loanbook.streaming.balances import LoanBalanceStream
 from loanbook.streaming.feed import Feed, replay
 from loanbook.streaming.jobs import STREAMS
-from loanbook.streaming.payments import LoanBalanceStream, StagedPaymentStream
+from loanbook.streaming.payments import StagedPaymentStream
 from tests.support.rows import by_key, frame, installment, loan, payment, raw_book, utc
 from tests.support.sql import assert_same_rows, defined
 from tests.support.stops import stop_at

@@ -81,7 +81,7 @@ def test_upserts_replace_insert_and_delete_through_a_compaction(keyed, rows):
     keyed.upsert(rows(a=1), "first")
     assert content(keyed) == {"a": 4, "b": None, "d": 3}
     assert content(keyed, version=2) == {"a": 1, "b": None, "c": 1, "d": 2}
-    assert by_key(keyed.upserted_since(2), "value") == {"a": 4, "d": 3}
+    assert by_key(keyed.written_since(2), "value") == {"a": 4, "d": 3}
     assert by_key(keyed.read_tagged(keyed.last_tag()), "value") == {"a": 4}
     assert len(keyed.superseded()) == 4
 
