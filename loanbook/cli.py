@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -60,10 +60,12 @@ def _recover(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite each staged table as one copy, and list the folders that it no longer needs."""
-    for table in map(_warehouse(options).staged, ENTITIES):
-        table.compact()
-        print(*table.superseded(), sep="\n")
+    """Rewrite each staged table as one copy, and list the folders that the warehouse no longer needs."""
+    warehouse = _warehouse(options)
+    for entity in ENTITIES:
+        warehouse.staged(entity).compact()
+    for folder in warehouse.superseded():
+        print(folder)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -84,9 +86,12 @@ def _run(options: argparse.Namespace) -> int:
     """Run one job by name on a warehouse or a delivery."""
     job = JOBS[options.job]
     given = {name: value for name in ("as_of", "root") if (value := getattr(options, name))}
-    if unused := given.keys() - inspect.signature(job).parameters.keys():
+    accepted = inspect.signature(job).parameters.keys()
+    if unused := given.keys() - accepted:
         log.error("%s takes no %s", options.job, " or ".join(sorted(unused)))
         return 2
+    if "as_of" in accepted:
+        given.setdefault("as_of", datetime.now(UTC).date())
     _deliver(sort_report(options.job, job(build_session(options.master), options.folder, **given)), options)
     return 0
 
@@ -115,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
     root, as_of, run_time, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     root.add_argument("root", help="the warehouse's folder")
-    as_of.add_argument("--as-of", type=date.fromisoformat, help="the day that reports describe")
+    as_of.add_argument("--as-of", type=date.fromisoformat, help="the day that reports describe; today by default")
     run_time.add_argument(
         "--run-time", type=datetime.fromisoformat, required=True, help="UTC; give the same one to finish a stopped run"
     )

@@ -66,6 +66,7 @@ class Table:
     """A typed table that is appended to or replaced.
 
     :param key: the column that rows are looked up by, and bucketed by if the session asks for buckets
+    :param compact_after: how many writes readers may have to combine before they are made into one
     :param options: for the Parquet writer
     """
 
@@ -76,6 +77,7 @@ class Table:
         key: str | None = None,
         *,
         partition_by: Sequence[str] = (),
+        compact_after: int | None = None,
         options: Mapping[str, str | int] | None = None,
     ):
         self.spark = spark
@@ -83,6 +85,7 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._partition_by = list(partition_by)
+        self._compact_after = compact_after
         self._options = dict(options or {})
 
     def exists(self) -> bool:
@@ -166,6 +169,11 @@ class Table:
         if not tag or tag != self.last_tag():
             self._write(self._checked(rows), _FULL, tag)
 
+    def compact(self) -> None:
+        """Write the current rows as one full copy under the last tag, which makes later reads plain scans."""
+        if len(self._live_commits()) > 1:
+            self._write(self.read(), _COMPACTED, self.last_tag())
+
     @cached_property
     def _definition(self) -> dict:
         if not self.exists():
@@ -211,6 +219,8 @@ class Table:
             log.info("skipped %s, which already holds the rows of %s", self.path, tag)
         else:
             self._write(self._checked(rows), _CHANGES, tag)
+        if self._compact_after and len(self._live_commits()) > self._compact_after:
+            self.compact()
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
         if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
@@ -235,8 +245,7 @@ class KeyedTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, compact_after: int = COMPACT_AFTER):
-        super().__init__(spark, path, key)
-        self._compact_after = compact_after
+        super().__init__(spark, path, key, compact_after=compact_after)
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         commits = self._live_commits(version)
@@ -259,13 +268,6 @@ class KeyedTable(Table):
         """
         self.create(rows.schema)
         self._add(rows if delete_where is None else rows.withColumn(_DELETED, delete_where), tag)
-        if len(self._live_commits()) > self._compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows as one full copy under the last tag, which makes later reads plain scans."""
-        if len(self._live_commits()) > 1:
-            self._write(self.read(), _COMPACTED, self.last_tag())
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         key = F.col(self.key)
@@ -280,3 +282,9 @@ class KeyedTable(Table):
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.coalesce(_DELETED, F.lit(False))).select(*self.schema.names)
+
+
+def tables_in(spark: SparkSession, root: str, pattern: str) -> list[Table]:
+    """The tables whose folders, below ``root``, match a glob pattern."""
+    definitions = Folder(spark, root).find(f"{pattern}/{_DEFINITION_FILE}")
+    return [Table(spark, f"{root}/{found.removesuffix(_DEFINITION_FILE)}") for found in definitions]

@@ -11,7 +11,7 @@ from loanbook.functions.dates import in_utc, to_instant, utc_date
 from loanbook.schemas import DAY, ENTITIES, PAYMENTS, Entity, column_types, columns, require_schema
 from loanbook.sources.files import Folder
 from loanbook.sources.scratch import new_scratch_folder
-from loanbook.sources.tables import KeyedTable, Table
+from loanbook.sources.tables import KeyedTable, Table, tables_in
 
 _LOAD_QUARTER = "load_quarter"
 
@@ -73,6 +73,11 @@ class Warehouse:
         """Where a stream keeps its progress or its private state."""
         return f"{self.root}/streams/{stream}/{name}"
 
+    def superseded(self) -> list[str]:
+        """The folders that no table needs any more; see :meth:`Table.superseded`."""
+        tables = tables_in(self.spark, self.root, "*/*") + tables_in(self.spark, self.root, "streams/*/*")
+        return [folder for table in tables for folder in table.superseded()]
+
     def append_raw(self, entity: Entity, rows: DataFrame, tag: str = "") -> None:
         """Add delivered rows, unchanged, to an entity's raw table."""
         require_schema(rows.schema, entity.raw, f"delivery of {entity.name}")

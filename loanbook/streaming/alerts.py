@@ -16,7 +16,7 @@ from loanbook.operators.changes import drop_null_keys, upsert
 from loanbook.operators.joins import lookup
 from loanbook.schemas import COUNT, INSTANT, MONEY, PAYMENT_STATUSES, TEXT, columns
 from loanbook.sources.scratch import cached
-from loanbook.sources.tables import KeyedTable, Table
+from loanbook.sources.tables import KeyedTable
 from loanbook.sources.warehouse import Warehouse
 from loanbook.staging.payments import has_positive_amount, high_water_mark, new_since
 from loanbook.streaming.feed import PaymentStream
@@ -79,8 +79,7 @@ class _EventLog:
     """Status events, partitioned by status so that the rare ones are found without a full scan."""
 
     def __init__(self, stream: PaymentStream, statuses: Sequence[str], watched_status: str):
-        path = stream.warehouse.stream_path(stream.name, "events")
-        self._table = Table(stream.warehouse.spark, path, "payment_id", partition_by=["payment_status"]).create(EVENTS)
+        self._table = stream.private_log("events", "payment_id", partition_by=["payment_status"]).create(EVENTS)
         self._statuses, self._watched_status = statuses, watched_status
 
     @contextmanager

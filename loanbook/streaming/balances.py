@@ -59,10 +59,12 @@ class LoanBalanceStream(DerivedTableStream):
     name = "loan_balances"
 
     def __init__(self, warehouse: Warehouse, raw_installments: DataFrame, staged_installments: DataFrame):
-        ledger = Table(warehouse.spark, warehouse.stream_path(self.name, "ledger"), "loan_id")
-        super().__init__(warehouse, raw_installments, staged_installments, ledger)
+        super().__init__(warehouse, raw_installments, staged_installments)
         self.balances = warehouse.keyed_mart(self.name, "loan_id")
 
+    def open_table(self) -> Table:
+        return self.private_log("ledger", "loan_id")
+
     def compute(self, payments: DataFrame, installments: DataFrame) -> DataFrame:
         postings = _postings(payments.withColumn("sign", F.lit(1)), installments)
         return _per_day(union_all([_accounts(installments), postings]))

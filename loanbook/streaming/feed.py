@@ -2,6 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from loanbook.sources.tables import Table
 from loanbook.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
+COMPACT_LOG_AFTER = 64
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,11 @@ class PaymentStream(ABC):
         self.start(feed).awaitTermination()
         return self.result()
 
+    def private_log(self, name: str, key: str, partition_by: Sequence[str] = ()) -> Table:
+        """A table of the stream's own, which each batch appends to and looks keys up in."""
+        path = self.warehouse.stream_path(self.name, name)
+        return Table(self.warehouse.spark, path, key, partition_by=partition_by, compact_after=COMPACT_LOG_AFTER)
+
     def batch_tag(self, batch_id: int) -> str:
         """The tag under which a batch is written, and by which a replay of it is known."""
         return f"{self.name}-{batch_id}"

@@ -59,14 +59,18 @@ class DerivedTableStream(StagedPaymentStream):
     A stream that is started with other installments than before computes the table afresh.
     """
 
-    def __init__(self, warehouse: Warehouse, raw_installments: DataFrame, staged_installments: DataFrame, table: Table):
+    def __init__(self, warehouse: Warehouse, raw_installments: DataFrame, staged_installments: DataFrame):
         super().__init__(warehouse, raw_installments)
-        self.table = table
+        self.table = self.open_table()
         needed = ("installment_id", "loan_id", "due_date", "installment_status", "total_due")
         self._installments = fixed_table(staged_installments.select(*needed), "installment_id")
         checksum = self._installments.read().agg(F.hex(F.bit_xor(F.xxhash64(*needed)))).first()[0]
         self._recipe = f"installments_{checksum}"
 
+    @abstractmethod
+    def open_table(self) -> Table:
+        """Where the table is stored."""
+
     @abstractmethod
     def compute(self, payments: DataFrame, installments: DataFrame) -> DataFrame:
         """The whole table."""
@@ -100,8 +104,8 @@ class CollectionsStream(DerivedTableStream):
 
     name = "daily_collections"
 
-    def __init__(self, warehouse: Warehouse, raw_installments: DataFrame, staged_installments: DataFrame):
-        super().__init__(warehouse, raw_installments, staged_installments, warehouse.mart(self.name))
+    def open_table(self) -> Table:
+        return self.warehouse.mart(self.name)
 
     def compute(self, payments: DataFrame, installments: DataFrame) -> DataFrame:
         return daily_collections(payments, installments)

@@ -39,7 +39,9 @@ def test_two_deliveries_and_a_stream(run, folder, tmp_path, capsys):
     assert run("stream", root, "staged_payments", feed) == 0
     assert run("recover", root, "--run-time", "2025-11-02") == 0
     assert run("compact", root) == 0
-    assert "staging/payments/commit=00000001" in capsys.readouterr().out
+    expirable = capsys.readouterr().out
+    assert "staging/payments/commit=00000001" in expirable and "daily_collections/commit=00000001" in expirable
+    assert "/raw/" not in expirable
 
     assert run("sql", root, "SELECT payment_id FROM stage_payments", "--output", tmp_path / "ids") == 0
     assert sorted(pq.read_table(tmp_path / "ids")["payment_id"].to_pylist()) == ["P1", "P2", "P3"]

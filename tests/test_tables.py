@@ -30,7 +30,7 @@ def content(table: Table, **selection) -> dict:
 
 
 def test_appends_repeat_unless_they_are_tagged(spark, tmp_path, rows):
-    table = Table(spark, tmp_path)
+    table = Table(spark, tmp_path, compact_after=2)
     for tag in ("", "", "monday", "monday"):
         table.append(rows(a=1), tag)
     assert table.read().count() == 3
