@@ -27,44 +27,67 @@ def late_payment_scores(book: Book, score_from: date, as_of: date | None = None)
     A score uses only cash dated three weeks or more before its due date. That also holds for what
     the model learns: it sees the installments whose outcome was known when the first score was.
     """
-    loans = loans_with_customer(valid_only(book.loans), book.customers, "left")
-    arrears = lookup(installment_arrears(book.installments, book.payments, as_of), loans, "loan_id")
+    installments = materialize(_installment_outcomes(book, as_of))
+    with_record = lookup(installments, _track_records(installments), ["customer_id", "notice_day"])
+    examples = materialize(lookup(with_record, _last_settlements(installments), ["loan_id", "notice_day"]))
+
     due = F.col("due_date")
-    installments = materialize(
-        arrears.select(
-            "installment_id",
-            "loan_id",
-            "customer_id",
-            "product_type",
-            "segment",
-            "due_date",
-            "settled_date",
-            F.date_sub(due, NOTICE_DAYS).alias("notice_day"),
-            F.when(due < as_of_date(as_of), F.col("days_late") > 0).alias("was_late"),
-            F.col("annual_rate").cast("double"),
-            ratio("total_due", "monthly_income").alias("burden"),
-        )
+    prepaid = F.coalesce(F.col("settled_date") <= F.col("notice_day"), F.lit(False))
+    known = F.col("was_late").isNotNull() & (due <= score_from - timedelta(days=NOTICE_DAYS))
+    training, coming = examples.where(known & ~prepaid), examples.where(due >= score_from)
+    scored = with_probability(training, coming, "was_late", _features(), ["product_type", "segment"])
+    probability = F.when(prepaid, 0.0).otherwise(F.col("probability"))
+    return scored.select("installment_id", "loan_id", "due_date", "was_late", probability.alias("late_probability"))
+
+
+def _installment_outcomes(book: Book, as_of: date | None) -> DataFrame:
+    """The installments of valid loans, with their loan's terms, their notice day and their outcome."""
+    loans = loans_with_customer(valid_only(book.loans), book.customers, "left")
+    return lookup(installment_arrears(book.installments, book.payments, as_of), loans, "loan_id").select(
+        "installment_id",
+        "loan_id",
+        "customer_id",
+        "product_type",
+        "segment",
+        "origination_date",
+        "term_months",
+        "due_date",
+        "settled_date",
+        F.date_sub("due_date", NOTICE_DAYS).alias("notice_day"),
+        F.when(F.col("due_date") < as_of_date(as_of), F.col("days_late") > 0).alias("was_late"),
+        F.col("annual_rate").cast("double"),
+        ratio("total_due", "monthly_income").alias("burden"),
     )
-    examples = materialize(lookup(installments, _track_records(installments), ["customer_id", "notice_day"]))
 
+
+def _features() -> dict[str, Column]:
     def late_log_odds(late: str, fallen_due: str) -> Column:
         return F.log((F.col(late) + 0.5) / (F.col(fallen_due) - F.col(late) + 2))
 
-    numbers = {
+    quiet_days = F.datediff("notice_day", F.coalesce("last_settled", "origination_date"))
+    return {
         "rate_points": clamp(F.col("annual_rate"), 0, 0.5) * 20,
+        "log_term": F.log2(clamp(F.col("term_months"), 1, 120)),
         "log_burden": clamp(F.log2("burden"), -7, 1) + 3,
         "lifetime_odds": late_log_odds("missed", "fallen_due"),
         "recent_odds": late_log_odds("recently_missed", "recently_due"),
         "experience": F.log1p(clamp(F.col("fallen_due"), 0, 100)),
         "in_arrears": F.col("still_open") > 0,
         "open_installments": clamp(F.col("still_open"), 0, 4),
+        # Tells a borrower who has stopped paying from one with a single payment missing from the records.
+        "skipped_months": clamp(quiet_days / 30 - 1, 0, 6),
     }
-    prepaid = F.coalesce(F.col("settled_date") <= F.col("notice_day"), F.lit(False))
-    known = F.col("was_late").isNotNull() & (due <= score_from - timedelta(days=NOTICE_DAYS))
-    training, coming = examples.where(known & ~prepaid), examples.where(due >= score_from)
-    scored = with_probability(training, coming, "was_late", numbers, ["product_type", "segment"])
-    probability = F.when(prepaid, 0.0).otherwise(F.col("probability"))
-    return scored.select("installment_id", "loan_id", "due_date", "was_late", probability.alias("late_probability"))
+
+
+def _last_settlements(installments: DataFrame) -> DataFrame:
+    """The day on which each loan had ``last_settled`` an installment, by each of its notice days."""
+    days = (
+        installments.unpivot("loan_id", ["notice_day", "settled_date"], "event", "day")
+        .groupBy("loan_id", F.col("day").alias("notice_day"))
+        .agg(F.max(F.when(F.col("event") == "settled_date", F.col("day"))).alias("settled"))
+    )
+    timeline = Window.partitionBy("loan_id").orderBy("notice_day")
+    return days.select("loan_id", "notice_day", F.max("settled").over(timeline).alias("last_settled"))
 
 
 def _track_records(installments: DataFrame) -> DataFrame:

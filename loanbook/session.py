@@ -25,8 +25,11 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "4",
     # The default encoding has no statistics, so a filter on load time could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Tables have few partitions, so a task can write to all of them without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A run has many short stages, so compiling and building plans should be cheap.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
