@@ -17,7 +17,7 @@ from loanbook.reports.published import sort_report
 from loanbook.schemas import ENTITIES, SchemaMismatch
 from loanbook.session import build_session
 from loanbook.sources.deliveries import Delivery
-from loanbook.sources.warehouse import Warehouse
+from loanbook.sources.warehouse import RunConflict, Warehouse
 from loanbook.staging.layer import open_raw, open_staged
 from loanbook.streaming.feed import Feed
 from loanbook.streaming.jobs import STREAMS
@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except (SchemaMismatch, KeylessPayments, QualityGateFailed) as refusal:
+    except (SchemaMismatch, RunConflict, KeylessPayments, QualityGateFailed) as refusal:
         log.error("refused: %s", refusal)
         return 1
 

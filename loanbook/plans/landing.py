@@ -37,6 +37,7 @@ def land(warehouse: Warehouse, delivery: Delivery, run_ts: datetime, entities: S
     spark, tag = warehouse.spark, run_tag(run_ts)
     delivered = read_delivery(spark, delivery, run_ts)
     side_by_side(spark, lambda entity: delivered[entity], entities)
+    warehouse.begin_run(run_ts, str(delivery))
 
     def append(entity: Entity) -> None:
         if entity is PAYMENTS and delivery.inbox:

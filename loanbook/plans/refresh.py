@@ -15,7 +15,7 @@ from loanbook.plans.marts import DATED_MARTS, rebuild_mart, refresh_mart
 from loanbook.plans.payment_loads import load_payments
 from loanbook.quality.gate import require_quality
 from loanbook.reports.published import MARTS, VIEWS, publish_view
-from loanbook.schemas import ENTITIES, PAYMENTS, Entity
+from loanbook.schemas import ENTITIES, MASTER_DATA, PAYMENTS, Entity
 from loanbook.session import side_by_side
 from loanbook.sources.deliveries import Delivery
 from loanbook.sources.warehouse import Warehouse, run_tag
@@ -73,6 +73,9 @@ def load_delivery(
     warehouse.ensure_tables()
     delivered = land(warehouse, delivery, run_ts)
     update_staging(warehouse, warehouse.raw_book() if options.restage else delivered, run_ts, strict=options.strict)
+    if options.restage:
+        # Every row was just written again, so readers would otherwise merge whole copies.
+        side_by_side(warehouse.spark, lambda entity: warehouse.staged(entity).compact(), MASTER_DATA)
     if options.gate:
         require_quality(warehouse.spark, warehouse.staged_book())
     update_mart = refresh_mart if options.incremental else rebuild_mart

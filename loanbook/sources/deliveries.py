@@ -1,6 +1,7 @@
 """Deliveries: the Parquet files in which the lender's systems hand over their records."""
 
 from dataclasses import dataclass
+from posixpath import normpath
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
@@ -35,6 +36,9 @@ class Delivery:
             inbox=f"{folder}/payment_inbox.parquet",
         )
 
+    def __str__(self) -> str:
+        return ", ".join(normpath(path) for path in (*self.paths.values(), self.inbox) if path)
+
     def book(self, spark: SparkSession) -> Book:
         """The delivered tables, read in place with their declared schemas."""
         return Book(lambda entity: spark.read.schema(entity.raw).parquet(self.paths[entity]))

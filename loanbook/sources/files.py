@@ -21,6 +21,10 @@ class Folder:
         """Whether a file or folder of this name exists here."""
         return self._system.exists(self._at(name))
 
+    def size(self) -> int:
+        """The bytes in all files here and in all subfolders."""
+        return self._system.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob pattern."""
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)

@@ -16,6 +16,10 @@ from loanbook.sources.tables import KeyedTable, Table, tables_in
 _LOAD_QUARTER = "load_quarter"
 
 
+class RunConflict(ValueError):
+    """A run can't have the time that it was given."""
+
+
 def run_tag(run_ts: datetime) -> str:
     """The tag of a run's writes. Starting a run again with the same time skips finished ones."""
     return in_utc(run_ts).strftime("%Y%m%dT%H%M%S_%f").removesuffix("_000000")
@@ -48,6 +52,20 @@ class Warehouse:
             self._ensure_raw(entity)
             self.staged(entity).create(entity.staged)
 
+    def begin_run(self, run_ts: datetime, source: str) -> None:
+        """Note that the run of this time loads ``source``, or check that a restarted one still does.
+
+        A reused time would make a run skip its writes, and an earlier one put its payments below the mark.
+        """
+        runs, name = Folder(self.spark, f"{self.root}/runs"), f"{run_tag(run_ts)}.txt"
+        if runs.has(name):
+            if (begun := runs.read_text(name)) != source:
+                raise RunConflict(f"the run of {run_ts} has already begun to load {begun}")
+        elif any(other > name for other in runs.find("*.txt")):
+            raise RunConflict(f"the warehouse has had a later run than {run_ts}")
+        else:
+            runs.write_text(name, source)
+
     def raw(self, entity: Entity) -> Table:
         """Everything ever delivered, unchanged. Payments are partitioned by their load time."""
         partitions = [_LOAD_QUARTER] if entity is PAYMENTS else []

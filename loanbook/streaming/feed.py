@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.schemas import PAYMENTS
-from loanbook.sources.scratch import new_scratch_folder
 from loanbook.sources.tables import Table
 from loanbook.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 COMPACT_LOG_AFTER = 64
 
+_PIECES_PER_BATCH = 4
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -35,24 +36,17 @@ class Feed:
 def replay(warehouse: Warehouse, path: str, batches: int = REPLAY_BATCHES) -> Feed:
     """A feed that plays stored raw payments back in several batches, to backfill a stream.
 
-    A folder of many files is read in place. A single file is first cut up, rows unchanged.
+    A folder of many files is read in place. Too few files are first cut up, rows unchanged.
     """
     rows = warehouse.spark.read.schema(PAYMENTS.raw).parquet(path)
-    if len(rows.inputFiles()) == 1:
-        options = {"maxRecordsPerFile": math.ceil(rows.count() / batches)}
+    if len(rows.inputFiles()) < batches:
+        options = {"maxRecordsPerFile": math.ceil(rows.count() / (batches * _PIECES_PER_BATCH))}
         pieces = Table(warehouse.spark, warehouse.stream_path("replay", "payments"), options=options)
         pieces.replace(rows, tag="replay")
         rows, path = pieces.read(), pieces.folder_of(pieces.commits()[-1])
     return Feed(path, math.ceil(len(rows.inputFiles()) / batches))
 
 
-def fixed_table(rows: DataFrame, key: str) -> Table:
-    """Store rows that stay fixed while a stream runs, so that each batch reads only those of its keys."""
-    table = Table(rows.sparkSession, new_scratch_folder(rows.sparkSession, "lookup"), key)
-    table.replace(rows)
-    return table
-
-
 class PaymentStream(ABC):
     """A stream that folds each batch of raw payments into tables of a warehouse."""
 

@@ -8,7 +8,8 @@ from loanbook.operators.joins import flag_parent
 from loanbook.schemas import COUNT, DAY, PAYMENT_STATUSES, columns
 from loanbook.sources.warehouse import Warehouse
 from loanbook.staging.payments import has_positive_amount, known_installments
-from loanbook.streaming.feed import PaymentStream, fixed_table
+from loanbook.streaming.feed import PaymentStream
+from loanbook.streaming.lookups import FixedTable
 
 
 def _headings() -> dict[str, Column]:
@@ -32,14 +33,14 @@ class LoadQualityStream(PaymentStream):
 
     def __init__(self, warehouse: Warehouse, raw_installments: DataFrame, staged_loans: DataFrame):
         super().__init__(warehouse)
-        self._installment_ids = fixed_table(known_installments(raw_installments), "installment_id")
-        self._loans = fixed_table(staged_loans.select("loan_id", "origination_date"), "loan_id")
+        self._installment_ids = FixedTable(known_installments(raw_installments), "installment_id")
+        self._loans = FixedTable(staged_loans.select("loan_id", "origination_date"), "loan_id")
         self._headings = _headings()
         self.table = warehouse.mart(self.name).create(columns(load_date=DAY, **dict.fromkeys(self._headings, COUNT)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = flag_parent(batch, self._installment_ids.read(only=batch), "installment_id", "has_installment")
-        rows = flag_parent(rows, self._loans.read(only=batch), "loan_id", "has_loan")
+        rows = flag_parent(batch, self._installment_ids.needed_by(batch), "installment_id", "has_installment")
+        rows = flag_parent(rows, self._loans.needed_by(batch), "loan_id", "has_loan")
         counts = rows.select(
             utc_date("loaded_at").alias("load_date"),
             *(F.when(applies, 1).otherwise(0).alias(name) for name, applies in self._headings.items()),

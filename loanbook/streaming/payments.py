@@ -15,7 +15,8 @@ from loanbook.sources.scratch import cached
 from loanbook.sources.tables import Table
 from loanbook.sources.warehouse import Warehouse
 from loanbook.staging.payments import flag_payments, known_installments, latest_versions, payment_versions
-from loanbook.streaming.feed import PaymentStream, fixed_table
+from loanbook.streaming.feed import PaymentStream
+from loanbook.streaming.lookups import FixedTable
 
 
 class StagedPaymentStream(PaymentStream):
@@ -30,7 +31,7 @@ class StagedPaymentStream(PaymentStream):
     def __init__(self, warehouse: Warehouse, raw_installments: DataFrame):
         super().__init__(warehouse)
         self.payments = warehouse.staged(PAYMENTS).create(PAYMENTS.staged)
-        self._installment_ids = fixed_table(known_installments(raw_installments), "installment_id")
+        self._installment_ids = FixedTable(known_installments(raw_installments), "installment_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         together(
@@ -43,7 +44,7 @@ class StagedPaymentStream(PaymentStream):
         return self.payments.read().drop("loaded_at")
 
     def _winners(self, batch: DataFrame) -> DataFrame:
-        offered = payment_versions(batch, self._installment_ids.read(only=batch)).withColumn("is_new", F.lit(True))
+        offered = payment_versions(batch, self._installment_ids.needed_by(batch)).withColumn("is_new", F.lit(True))
         # A replaced version has lost before and loses again, so the stored rows need no merging.
         stored = self.payments.read_unmerged(only=batch).withColumns(
             {"loaded_at": F.col("raw_loaded_at"), "is_new": F.lit(False)}
@@ -63,8 +64,8 @@ class DerivedTableStream(StagedPaymentStream):
         super().__init__(warehouse, raw_installments)
         self.table = self.open_table()
         needed = ("installment_id", "loan_id", "due_date", "installment_status", "total_due")
-        self._installments = fixed_table(staged_installments.select(*needed), "installment_id")
-        checksum = self._installments.read().agg(F.hex(F.bit_xor(F.xxhash64(*needed)))).first()[0]
+        self._installments = FixedTable(staged_installments.select(*needed), "installment_id")
+        checksum = self._installments.rows.agg(F.hex(F.bit_xor(F.xxhash64(*needed)))).first()[0]
         self._recipe = f"installments_{checksum}"
 
     @abstractmethod
@@ -87,14 +88,14 @@ class DerivedTableStream(StagedPaymentStream):
         """Bring the table up to the staged payments as they are now."""
 
         def compute() -> DataFrame:
-            return self.compute(self.payments.read(), self._installments.read())
+            return self.compute(self.payments.read(), self._installments.rows)
 
         def update(tag: str, version: int) -> None:
             added = self.payments.written_since(version).withColumn("sign", F.lit(1))
             removed = self.payments.read(version, only=added).withColumn("sign", F.lit(-1))
             needed = ("sign", "installment_id", "payment_date", "payment_amount", "is_reversed", "is_pending")
             with cached(added.unionByName(removed).select(*needed)) as changes:
-                self.update(changes, self._installments.read(only=changes), tag)
+                self.update(changes, self._installments.needed_by(changes), tag)
 
         keep_in_step(self.table, [self.payments], compute, update, self._recipe)
 

@@ -1,7 +1,7 @@
 """Loading runs on a stored warehouse: refusals, the high-water mark, stops and incremental marts."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,7 +17,7 @@ from loanbook.quality.gate import QualityGateFailed
 from loanbook.schemas import CUSTOMERS, ENTITIES, LOANS, PAYMENTS, SchemaMismatch
 from loanbook.sources.buckets import BUCKETS_SETTING
 from loanbook.sources.deliveries import Delivery
-from loanbook.sources.warehouse import Warehouse
+from loanbook.sources.warehouse import RunConflict, Warehouse
 from tests.support.rows import (
     arrow_table,
     by_key,
@@ -101,6 +101,12 @@ def test_a_stopped_run_is_finished_by_starting_it_again(opened, folder, write):
     assert [opened.quarantine(name).read().count() for name in (KEYLESS_PAYMENTS, REJECTED_LINES)] == [1, 1]
 
 
+@pytest.mark.parametrize("run_ts", [FIRST_RUN, FIRST_RUN - timedelta(microseconds=1)], ids=["reused", "earlier"])
+def test_a_run_time_that_would_lose_rows_is_refused(opened, folder, run_ts):
+    with pytest.raises(RunConflict):
+        load_delivery(opened, Delivery.follow_up(folder), run_ts)
+
+
 def test_published_names_show_the_merged_tables(spark, opened, folder):
     refresh(opened, Delivery.follow_up(folder), NEXT_RUN, NEXT_BOOK_DATE)
     top = spark.sql("SELECT loan_id, city, days_overdue, outstanding FROM top_delinquent_loans")

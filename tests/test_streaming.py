@@ -14,6 +14,7 @@ from loanbook.streaming.alerts import PendingTimeoutStream, ReversalAlertStream
 from loanbook.streaming.balances import LoanBalanceStream
 from loanbook.streaming.feed import Feed, replay
 from loanbook.streaming.jobs import STREAMS
+from loanbook.streaming.lookups import BROADCAST_SETTING
 from loanbook.streaming.payments import StagedPaymentStream
 from tests.support.rows import by_key, frame, installment, loan, payment, raw_book, utc
 from tests.support.sql import assert_same_rows, defined
@@ -41,7 +42,8 @@ def batch(spark):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_newest_loads_first_with_a_replay_and_a_stop(warehouse, folders, books, tmp_path, name):
+def test_newest_loads_first_with_a_replay_and_a_stop(warehouse, folders, books, tmp_path, configure, name):
+    configure({BROADCAST_SETTING: 0})
     definition, last_write = RESULTS[name]
     payments = pq.read_table(f"{folders['awkward']}/raw_payments.parquet").sort_by([("loaded_at", "descending")])
     feed, middle = tmp_path / "feed", len(payments) // 2
@@ -80,7 +82,7 @@ def test_a_tie_across_batches_follows_the_tie_rule(spark, warehouse, batch):
 
 @pytest.mark.parametrize("buckets", [0, 2])
 def test_balances_follow_a_reassigned_payment_and_changed_installments(spark, warehouse, batch, configure, buckets):
-    configure({BUCKETS_SETTING: buckets})
+    configure({BUCKETS_SETTING: buckets, BROADCAST_SETTING: 0})
 
     def start(principal_due: int) -> LoanBalanceStream:
         installments = [installment(principal_due=principal_due), installment("I2", loan_id="L2")]
