@@ -2,13 +2,20 @@
 
 from collections.abc import Sequence
 from hashlib import sha256
+from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanbook.sources.files import Folder
+
 BUCKETS_SETTING = "spark.loanbook.buckets"
 
+# IF NOT EXISTS alone doesn't settle a race between two threads.
+_CATALOG_LOCK = Lock()
+
 
 def configured_buckets(spark: SparkSession) -> int:
     """How many buckets a table with a key gets when it is created; 0, the default, means none."""
@@ -21,21 +28,21 @@ class BucketedFiles:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str], key: str, buckets: int
     ):
-        self._spark, self._key, self._buckets = spark, key, buckets
-        self._name = f"loanbook_{sha256(f'{path} {buckets}'.encode()).hexdigest()[:16]}"
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"""
-            CREATE TABLE IF NOT EXISTS {self._name} ({schema.toDDL()}) USING parquet
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._partition_by, self._key, self._buckets = partition_by, key, buckets
+        layout = f"""
+            ({schema.toDDL()}) USING parquet
             PARTITIONED BY ({", ".join(partition_by)})
             CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS
-            LOCATION '{location}'
-            """
-        )
+            LOCATION {_quoted(self._folder.full_path())}
+        """
+        self._name = f"loanbook_{sha256(layout.encode()).hexdigest()[:16]}"
+        self._declare(f"CREATE TABLE IF NOT EXISTS {self._name} {layout}")
 
     def read(self) -> DataFrame:
         """All rows, including the partitions that other sessions have added."""
-        self._spark.catalog.recoverPartitions(self._name)
+        if folders := self._folder.find("/".join(f"{column}=*" for column in self._partition_by)):
+            self._declare(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {' '.join(map(_partition_at, folders))}")
         return self._spark.table(self._name)
 
     def append(self, rows: DataFrame) -> None:
@@ -43,3 +50,17 @@ class BucketedFiles:
         layout = self._spark.table(self._name).columns
         complete = rows.select(*(name if name in rows.columns else F.lit(None).alias(name) for name in layout))
         complete.repartition(self._buckets, self._key).write.insertInto(self._name)
+
+    def _declare(self, statement: str) -> None:
+        with _CATALOG_LOCK:
+            self._spark.sql(statement)
+
+
+def _partition_at(folder: str) -> str:
+    levels = (level.split("=") for level in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{column} = {_quoted(unquote(value))}' for column, value in levels)})"
+
+
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

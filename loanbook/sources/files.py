@@ -17,6 +17,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """The absolute path, with its file system."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists here."""
         return self._system.exists(self._at(name))

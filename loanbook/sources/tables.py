@@ -189,7 +189,7 @@ class Table:
         if not (buckets := self._definition["buckets"]):
             return None
         partitions = [_COMMIT, *self._partition_by]
-        return BucketedFiles(self.spark, self.path, self._stored_schema, partitions, self.key, buckets)
+        return BucketedFiles(self.spark, self._folder.full_path(), self._stored_schema, partitions, self.key, buckets)
 
     def _live_commits(self, version: int | None = None) -> list[Commit]:
         commits = [commit for commit in self.commits() if version is None or commit.version <= version]
