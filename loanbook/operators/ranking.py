@@ -17,7 +17,8 @@ def top_k_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
-    Spark applies the limit before the shuffle too, so of a hot group each task sends ``k`` rows.
+    For a ``k`` of up to 1,000, Spark applies the limit before the shuffle too, so each task sends
+    only ``k`` rows of a hot group.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     first = rows.withColumn(rank, position).where(F.col(rank) <= k)

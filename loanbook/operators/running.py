@@ -112,6 +112,7 @@ def _scan_in_slices(
     sliced = materialize(
         rows.repartitionByRange(*by, *order)
         .withColumn(_SLICE, F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
         .withColumns({"_row": F.row_number().over(in_slice), "_through": folded(0), "_own": folded(fold.last_row)})
     )
     same_group = [F.col(key).eqNullSafe(F.col("_tail")[key]) for key in by]

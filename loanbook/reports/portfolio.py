@@ -34,7 +34,6 @@ def paid_per_installment(payments: DataFrame, as_of: date | None = None) -> Data
         .agg(
             F.count("*").alias("payment_count"),
             F.sum("payment_amount").alias("paid"),
-            F.max("payment_date").alias("last_payment_date"),
             F.max(F.when(F.col("payment_date") <= as_of_date(as_of), payment)).alias("last_payment"),
         )
     )
@@ -75,9 +74,6 @@ def loan_totals(installments: DataFrame, payments: DataFrame, as_of: date | None
             F.max(F.when(label == "LATE", days_since_due).otherwise(0)).alias("days_overdue"),
             known_total(F.when(label.isin(*UNSETTLED_STATUSES), F.col("balance")).otherwise(0)).alias("outstanding"),
             known_total(F.when(label == "PAID", F.col("total_due")).otherwise(0)).alias("recovered"),
-            F.sum("payment_count").alias("payment_count"),
-            total("paid").alias("paid"),
-            F.max("last_payment_date").alias("last_payment_date"),
             F.max("last_payment").alias("last_payment"),
         )
     )

@@ -26,6 +26,8 @@ DEFAULT_SETTINGS = {
     # A hot key's partition is split once it is this large and twice the median.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Ids compress so well that a megabyte of them is already too much work to leave to one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Hash joins replace sort-merge joins where every measured partition of a side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Parquet is several times smaller than its rows; allow for that before choosing to broadcast it.
