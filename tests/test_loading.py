@@ -157,7 +157,7 @@ def test_an_incremental_refresh_touches_only_old_and_new_days(opened, folder):
         COLLECTIONS: {date(2025, 2, 2), date(2025, 2, 4)},
     }
     for mart, days in touched.items():
-        assert {row.touched_day for row in touched_days(opened, mart, 1, 1).collect()} == days
+        assert {row.day for row in touched_days(opened, mart, 1, 1).collect()} == days
         assert_same_rows(opened.mart(mart.name).read().toArrow(), defined(folder, f"later_{mart.name}"))
 
 
