@@ -270,11 +270,10 @@ class KeyedTable(Table):
         self._add(rows if delete_where is None else rows.withColumn(_DELETED, delete_where), tag)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
-        key = F.col(self.key)
         # Rows that were just deduplicated are already in key order, so this adds no shuffle.
-        once = F.count(key).over(Window.partitionBy(key)) == 1
-        complaint = F.raise_error(F.lit(f"null or repeated {self.key} offered to {self.path}"))
-        return rows.withColumn(self.key, F.when(once, key).otherwise(complaint))
+        counted = rows.withColumn("_copies", F.count(self.key).over(Window.partitionBy(self.key)))
+        once = F.assert_true(F.col("_copies") == 1, f"null or repeated {self.key} offered to {self.path}")
+        return counted.where(once.isNull()).drop("_copies")
 
     def _newest(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
         rows = self._scan(commits, only)
