@@ -108,12 +108,14 @@ def _scan_in_slices(
         frame = in_slice.rowsBetween(_START, last_row)
         return F.struct(*(fold.aggregate(value).over(frame).alias(name) for name, value in values.items()))
 
+    ends_group = F.lead(_SLICE).over(in_slice).isNull()
+    tail = F.when(ends_group, F.struct(*by, folded(0).alias("_through")))
     # Slice bounds come from a sample, so the slices are stored for both readers to agree on them.
     sliced = materialize(
         rows.repartitionByRange(*by, *order)
         .withColumn(_SLICE, F.spark_partition_id())
         .repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
-        .withColumns({"_row": F.row_number().over(in_slice), "_through": folded(0), "_own": folded(fold.last_row)})
+        .withColumns({"_own": folded(fold.last_row), "_group_tail": tail})
     )
     same_group = [F.col(key).eqNullSafe(F.col("_tail")[key]) for key in by]
     continues = [F.col(_SLICE) == F.col("_next_slice"), *same_group]
@@ -124,8 +126,7 @@ def _scan_in_slices(
 
 def _handovers(sliced: DataFrame, by: Sequence[str], names: Sequence[str], fold: _Fold) -> DataFrame:
     """What each slice passes to the next: one row per shuffle partition, whatever the data size."""
-    tail = F.max_by(F.struct(*by, "_through"), F.struct(*by, "_row"))
-    tails = sliced.groupBy(_SLICE).agg(tail.alias("_tail"))
+    tails = sliced.where(F.col("_group_tail").isNotNull()).groupBy(_SLICE).agg(F.max("_group_tail").alias("_tail"))
     so_far = Window.partitionBy(*(f"_tail.{key}" for key in by)).orderBy(_SLICE).rowsBetween(_START, 0)
     earlier = F.struct(*(fold.aggregate(f"_tail._through.{name}").over(so_far).alias(name) for name in names))
     linked = tails.withColumn("_next_slice", F.lead(_SLICE).over(Window.orderBy(_SLICE)))
