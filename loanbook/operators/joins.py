@@ -26,6 +26,7 @@ def lookup(
     """
     first, *others = [on] if isinstance(on, str) else on
     renamed = {key: f"_parent_{key}" for key in (first, *others)}
+    # Taken from the inputs' plans, so that the same join used twice still shares its shuffles.
     suffix = F.lit(f"{hash((children.semanticHash(), parents.semanticHash())) % 16**5:x}")
     matches = [F.concat(first, suffix) == F.concat(renamed[first], suffix)]
     matches += [F.col(key) == F.col(renamed[key]) for key in others]

@@ -30,6 +30,7 @@ class BucketedFiles:
     ):
         self._spark, self._folder = spark, Folder(spark, path)
         self._partition_by, self._key, self._buckets = partition_by, key, buckets
+        self._entered_folders: set[str] = set()
         layout = f"""
             ({schema.toDDL()}) USING parquet
             PARTITIONED BY ({", ".join(partition_by)})
@@ -41,8 +42,10 @@ class BucketedFiles:
 
     def read(self) -> DataFrame:
         """All rows, including the partitions that other sessions have added."""
-        if folders := self._folder.find("/".join(f"{column}=*" for column in self._partition_by)):
-            self._declare(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {' '.join(map(_partition_at, folders))}")
+        folders = self._folder.find("/".join(f"{column}=*" for column in self._partition_by))
+        if new := set(folders) - self._entered_folders:
+            self._declare(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {' '.join(map(_partition_at, new))}")
+            self._entered_folders |= new
         return self._spark.table(self._name)
 
     def append(self, rows: DataFrame) -> None:
