@@ -2,11 +2,12 @@
 
 Each pass gives the nodes a fresh pseudo-random priority and renames every node after the best
 node it is known to reach. That shrinks the graph by a constant factor on average, so even a long
-chain takes a logarithmic number of passes. A task follows chains through all the links it
-happens to hold, which saves most passes once the graph has become small.
+chain takes a logarithmic number of passes. A task follows chains through the bounded number of
+links that it holds, so the passes end once the graph has shrunk to that number.
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,12 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
     """
     edges = _distinct_edges(links)
     renamings = []
-    while not renamings or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, len(renamings), links_in_memory))
+    while True:
+        tasks = max(1, ceil(edges.count() / links_in_memory))
+        leaders = materialize(_leaders(edges.coalesce(tasks), len(renamings), links_in_memory))
         renamings.append(leaders)
+        if tasks == 1:
+            break
         for end in ("left", "right"):
             edges = lookup(edges, leaders.withColumnRenamed("node", end), end)
             edges = edges.drop(end).withColumnRenamed("leader", end)

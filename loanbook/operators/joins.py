@@ -5,6 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_SETTING = "spark.loanbook.broadcastBytes"
+BROADCAST_BYTES = 16 << 20
+# What a row takes in a broadcast hash table besides its values.
+_ROW_OVERHEAD = 32
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcasting if their measured, uncompressed size allows it.
+
+    Larger ones are returned as they are and get a shuffled join. Measuring reads the rows, so they
+    should be stored or cached ones.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD)).first()[0]
+    return F.broadcast(rows) if (size or 0) <= limit else rows
+
 
 def lookup(
     children: DataFrame,
