@@ -5,10 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import credentials, decontamination, mixing
+from loanbook.llm import credentials, decontamination, mixing, near_duplicates, pii, quality, toxicity
+from loanbook.llm.crf import Field
+from loanbook.llm.main_text import extract_main_text
+from loanbook.llm.pii_examples import labelled_examples
+from loanbook.llm.random_indexing import word_vectors
+from loanbook.llm.training import in_fold, labelled_texts
 
 # Dealt to the sources in the order of their names, again and again.
 SOURCE_WEIGHTS = (5, 2, 1)
+# The documents whose labels each classifier never sees: the number of folds, and the one held out.
+TOXICITY_HOLD_OUT = (5, 0)
+QUALITY_HOLD_OUT = (3, 1)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,8 +27,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the sure ones, all spans, and its linked credentials."""
     scanned = credentials.scan_credentials(read_table(spark, folder, "documents"))
-    sure = [part.kind for part in credentials.PARTS if not part.weak]
-    return scanned.select("doc_id", *_span_summary("secret_spans", sure), _count("credentials").alias("n_credentials"))
+    kinds = [part.kind for part in credentials.PARTS if not part.weak]
+    summary = _span_summary("secret_spans", F.filter("secret_spans", lambda span: span.kind.isin(kinds)), kinds)
+    return scanned.select("doc_id", *summary, _count("credentials").alias("n_credentials"))
+
+
+def toxicity_tagger(spark: SparkSession, folder: str) -> Field:
+    """The toxicity tagger, fitted on a folder's labelled documents that aren't held out."""
+    labelled = _training_texts(spark, folder, "toxic", TOXICITY_HOLD_OUT)
+    return toxicity.fit_tagger(toxicity.spans_from_labels(labelled, toxicity.toxic_lexicon(labelled)))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and the offsets of its offending words."""
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), toxicity_tagger(spark, folder))
+    offsets = F.transform("toxic_spans", lambda span: F.concat_ws(":", span.start, span.end))
+    return scored.select(*_prediction(TOXICITY_HOLD_OUT), F.array_join(offsets, ",").alias("spans"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,18 +64,57 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_tagger(spark: SparkSession) -> Field:
+    """The personal-data tagger, fitted on the library's own labelled examples."""
+    return pii.fit_tagger(labelled_examples(spark))
+
+
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what patterns find, and all spans."""
+    found = pii.find_personal_data(read_table(spark, folder, "documents"), personal_data_tagger(spark))
+    matched = F.filter("personal_spans", lambda span: span.method == "pattern")
+    return found.select("doc_id", *_span_summary("personal_spans", matched, [each.kind for each in pii.PATTERNS]))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicates.duplicate_classes(read_table(spark, folder, "documents")).drop("digest")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being of good quality."""
+    documents = read_table(spark, folder, "documents")
+    model = quality.fit_quality(_training_texts(spark, folder, "quality", QUALITY_HOLD_OUT), word_vectors(documents))
+    return quality.score_quality(documents, model).select(*_prediction(QUALITY_HOLD_OUT))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "template_chars")
+
+
+def _training_texts(spark: SparkSession, folder: str, label: str, hold_out: tuple[int, int]) -> DataFrame:
+    labels = read_table(spark, folder, "labels").where(~in_fold(*hold_out))
+    return labelled_texts(read_table(spark, folder, "documents"), labels, label)
+
+
+def _prediction(hold_out: tuple[int, int]) -> list[Column | str]:
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return ["doc_id", in_fold(*hold_out).alias("held_out"), "score", predicted.alias("predicted")]
+
+
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
 
 
-def _span_summary(spans: str, base_kinds: Sequence[str]) -> list[Column]:
-    """A count per kind and one digest for the spans that patterns alone find, then all spans as text."""
+def _span_summary(spans: str, base: Column, kinds: Sequence[str]) -> list[Column]:
+    """A count per kind and one digest for the ``base`` spans, which patterns alone find, then all spans as text."""
 
-    def of(*kinds: str) -> Column:
-        return F.filter(spans, lambda span: span.kind.isin(*kinds))
+    def count_of(kind: str) -> Column:
+        return _count(F.filter(base, lambda span: span.kind == kind)).alias(f"n_{kind}")
 
     def listed(chosen: Column | str) -> Column:
         return F.array_join(F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    counts = [_count(of(kind)).alias(f"n_{kind}") for kind in base_kinds]
-    return [*counts, F.sha2(listed(of(*base_kinds)), 256).alias("base_sha256"), listed(spans).alias("spans")]
+    return [*map(count_of, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans")]
