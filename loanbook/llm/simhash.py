@@ -5,6 +5,7 @@ sums are the fingerprint (Charikar, STOC 2002). Permuted block tables then find
 within a Hamming radius (Manku, Jain and Das Sarma, WWW 2007).
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
@@ -35,12 +36,19 @@ def with_fingerprints(documents: DataFrame, text: str = "text") -> DataFrame:
     A tied vote gives a 0 bit, so null, empty and other wordless texts have the fingerprint 0. Equal
     texts have equal fingerprints, other columns may hold anything, and an empty table stays empty.
     """
+    findings = fingerprints(documents, [digest_of(text).alias("digest")], text)
+    return attach(documents, digest_of(text), findings, fingerprint=_long(0))
+
+
+def fingerprints(documents: DataFrame, keys: Sequence[Column | str], text: str = "text") -> DataFrame:
+    """Like :func:`with_fingerprints` in a single pass, as one row per value of ``keys``, which must identify a text."""
     signs = [F.shiftrightunsigned("hash", bit).bitwiseAND(1) * 2 - 1 for bit in range(BITS)]
     votes = [F.sum(sign * F.col("weight")) for sign in signs]
     bits = [F.when(vote > 0, _long(1 << bit)).otherwise(0) for bit, vote in enumerate(votes)]
     fingerprint = F.aggregate(F.array(*bits), _long(0), lambda packed, bit: packed.bitwiseOR(bit))
-    findings = _weighted_terms(documents, text).groupBy("digest").agg(fingerprint.alias("fingerprint"))
-    return attach(documents, digest_of(text), findings, fingerprint=_long(0))
+    keyed, numbered = documents.select(*keys, text_of(text)), [f"key_{number}" for number in range(len(keys))]
+    voted = _weighted_terms(keyed.toDF(*numbered, "text")).groupBy(*numbered).agg(fingerprint)
+    return voted.toDF(*keyed.columns[:-1], "fingerprint")
 
 
 def hamming_distance(left: Column, right: Column) -> Column:
@@ -89,7 +97,7 @@ def near_fingerprints(
     return listed.select("fingerprint", "copies", F.coalesce(once_each, F.array()).alias("neighbours"))
 
 
-def _weighted_terms(documents: DataFrame, text: str) -> DataFrame:
+def _weighted_terms(texts: DataFrame) -> DataFrame:
     """Each text's distinct words as ``hash`` and ``weight``. Sorting inside the row counts them without a shuffle."""
 
     def ends_run(position: Column) -> Column:
@@ -99,14 +107,14 @@ def _weighted_terms(documents: DataFrame, text: str) -> DataFrame:
         count = end - F.coalesce(F.get("run_ends", index - 1), F.lit(-1))
         return F.struct(F.get("words", end).alias("word"), count.alias("count"))
 
-    words = F.sort_array(matches(F.lower(text_of(text)), WORD))
+    words = F.sort_array(matches(F.lower("text"), WORD))
     damped_count = ((1 + F.ln("count")) * _WEIGHT_STEPS).cast("long")
     weight = damped_count * F.least(F.length("word"), F.lit(_TELLING_LETTERS))
     return (
-        documents.select(digest_of(text).alias("digest"), words.alias("words"))
+        texts.withColumn("words", words)
         .withColumn("run_ends", F.filter(F.sequence(F.lit(0), F.size("words")), ends_run))
-        .select("digest", F.inline(F.transform("run_ends", term)))
-        .select("digest", F.xxhash64("word").alias("hash"), weight.alias("weight"))
+        .select("*", F.inline_outer(F.transform("run_ends", term)))
+        .withColumns({"hash": F.xxhash64("word"), "weight": weight})
     )
 
 
