@@ -20,7 +20,7 @@ HIDDEN_UNITS = 32
 _STEPS = 600
 _ROWS_PER_STEP = 256
 _RATE = 0.01
-_DECAY = 0.003
+_DECAYS = (0.003, 0.03)
 _FOLDS = 4
 _TEMPERATURES = np.geomspace(0.25, 16, 121)
 
@@ -54,7 +54,7 @@ def fit_quality(labelled: DataFrame, vectors: np.ndarray, sample_rows: int = SAM
     """Fit the classifier on at most ``sample_rows`` distinct rows of a table of ``text`` and ``label``, 0 or 1.
 
     Texts are pooled on the executors, and only those few numbers are gathered. The temperature (Guo et al.,
-    ICML 2017) is the one that best fits logits from networks that haven't seen their rows. Rows with a
+    ICML 2017) and the weight decay are those that do best on rows which the network hasn't seen. Rows with a
     null label are skipped. Without any row, the model gives every text 0.5.
     """
     rows = labelled.select(text_of("text").alias("text"), "label").dropna()
@@ -67,7 +67,8 @@ def fit_quality(labelled: DataFrame, vectors: np.ndarray, sample_rows: int = SAM
     sample = drawn.select(F.xxhash64("text", "label").alias("lot"), described, "label").toArrow().sort_by("lot")
     features = unpacked(sample["features"], np.float64)[0].reshape(len(sample), pooled([""], vectors).size)
     labels = sample["label"].to_numpy().astype(np.float64)
-    return QualityModel(vectors, _fit_network(features, labels), _fit_temperature(features, labels))
+    _, temperature, decay = min((*_calibration(features, labels, decay), decay) for decay in _DECAYS)
+    return QualityModel(vectors, _fit_network(features, labels, decay), temperature)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -98,7 +99,7 @@ def _on_pooled(
     return F.arrow_udf(apply, schema)
 
 
-def _fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
+def _fit_network(features: np.ndarray, labels: np.ndarray, decay: float) -> Network:
     """Minimise the cross-entropy, with weight decay, by Adam."""
     random, width = np.random.default_rng(0), features.shape[1]
     layers = [random.normal(0, width**-0.5, (width, HIDDEN_UNITS)), *np.zeros((2, HIDDEN_UNITS)), np.zeros(1)]
@@ -113,7 +114,7 @@ def _fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
         blame = np.outer(errors, layers[2]) * (hidden > 0)
         gradients = [np.einsum("nf,nh->fh", inputs, blame), blame.sum(axis=0), errors @ hidden, errors.sum()]
         for layer, gradient, mean, square in zip(layers, gradients, means, squares):
-            gradient = gradient + _DECAY * layer
+            gradient = gradient + decay * layer
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             rate = _RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
@@ -121,13 +122,14 @@ def _fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
     return network
 
 
-def _fit_temperature(features: np.ndarray, labels: np.ndarray) -> float:
+def _calibration(features: np.ndarray, labels: np.ndarray, decay: float) -> tuple[float, float]:
+    """The least cross-entropy that any temperature gives cross-validated logits, and that temperature."""
     folds, logits = np.arange(len(labels)) % _FOLDS, np.zeros(len(labels))
     for fold in range(_FOLDS):
         unseen = folds == fold
-        logits[unseen] = _fit_network(features[~unseen], labels[~unseen]).activations(features[unseen])[2]
+        logits[unseen] = _fit_network(features[~unseen], labels[~unseen], decay).activations(features[unseen])[2]
     margins = np.where(labels == 1, logits, -logits)
-    return float(min(_TEMPERATURES, key=lambda temperature: np.logaddexp(0, -margins / temperature).sum()))
+    return min((np.logaddexp(0, -margins / temperature).sum(), float(temperature)) for temperature in _TEMPERATURES)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
