@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from loanbook.session import build_session
 from loanbook.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
+from tests.support.costs import event_log_settings
 from tests.support.rows import write_folder
 
 
@@ -22,6 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with clock changes, to expose any result that depends on the zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            **event_log_settings(tmp_path_factory.mktemp("events")),
         },
     )
     session.sparkContext.setLogLevel("OFF")
