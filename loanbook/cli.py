@@ -3,23 +3,27 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
+from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from loanbook.catalog import JOBS
 from loanbook.plans.payment_loads import KeylessPayments, recover_skipped
-from loanbook.plans.refresh import RunOptions, publish, refresh
+from loanbook.plans.refresh import RunOptions, refresh
 from loanbook.quality.gate import QualityGateFailed, validate
-from loanbook.reports.published import sort_report
+from loanbook.reports.provisions import Grade, parse_scale
+from loanbook.reports.published import publish
 from loanbook.schemas import ENTITIES, SchemaMismatch
 from loanbook.session import build_session
 from loanbook.sources.deliveries import Delivery
 from loanbook.sources.warehouse import RunConflict, Warehouse
 from loanbook.staging.layer import open_raw, open_staged
-from loanbook.streaming.feed import Feed
+from loanbook.streaming.feed import BATCH_BYTES, Feed
 from loanbook.streaming.jobs import STREAMS
 
 log = logging.getLogger(__name__)
@@ -79,20 +83,24 @@ def _stream(options: argparse.Namespace) -> None:
     """Fold a feed of payment files into a warehouse, resuming where the stream last stopped."""
     warehouse, book = _warehouse(options), options.book or options.root
     stream = STREAMS[options.name](warehouse, open_raw(warehouse.spark, book), open_staged(warehouse.spark, book))
-    stream.start(Feed(options.feed, options.files_per_batch), options.every).awaitTermination()
+    feed = Feed(options.feed, options.batch_bytes)
+    stream.catch_up(feed)
+    while options.every:
+        time.sleep(options.every)
+        stream.catch_up(feed)
 
 
 def _run(options: argparse.Namespace) -> int:
     """Run one job by name on a warehouse or a delivery."""
     job = JOBS[options.job]
-    given = {name: value for name in ("as_of", "root") if (value := getattr(options, name))}
+    given = {name: value for name in ("as_of", "root", "run_ts", "scale") if (value := getattr(options, name))}
     accepted = inspect.signature(job).parameters.keys()
     if unused := given.keys() - accepted:
         log.error("%s takes no %s", options.job, " or ".join(sorted(unused)))
         return 2
     if "as_of" in accepted:
         given.setdefault("as_of", datetime.now(UTC).date())
-    _deliver(sort_report(options.job, job(build_session(options.master), options.folder, **given)), options)
+    _deliver(job(build_session(options.master), options.folder, **given), options)
     return 0
 
 
@@ -106,6 +114,10 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(options.master), options.root)
 
 
+def _scale(path: str) -> list[Grade]:
+    return parse_scale(Path(path).read_text(encoding="utf-8").splitlines())
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.format(options.format).option("header", True).save(options.output)
@@ -139,8 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--opening", action="store_true", help="the delivery is a whole book, not updates")
     load.add_argument("--restage", action="store_true", help="stage from all raw rows ever delivered")
     load.add_argument("--incremental", action="store_true", help="recompute only the marts' touched days")
-    load.add_argument("--strict", action="store_true", help="refuse the payments if one has no id")
+    load.add_argument("--strict", action="store_true", help="refuse the delivery if a payment has no id")
     load.add_argument("--gate", action="store_true", help="stop before the marts if a quality check fails")
+    load.add_argument("--tolerance", type=Decimal, default=Decimal(0), help="the faulty share that the gate allows")
 
     add(_validate, root)
     add(_recover, root, run_time, output)
@@ -151,13 +164,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=list(STREAMS))
     stream.add_argument("feed", help="the folder that payment files are dropped into")
     stream.add_argument("--book", help="where to look up loans and installments; the warehouse by default")
-    stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--every", help='keep polling at this interval, such as "5 minutes"')
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="how much of the feed a batch takes")
+    stream.add_argument("--every", type=float, metavar="SECONDS", help="keep polling, with this pause in between")
 
     run = add(_run, as_of, output)
     run.add_argument("job", choices=list(JOBS), metavar="job")
     run.add_argument("folder", help="a warehouse or a delivery")
     run.add_argument("--root", help="the warehouse that a storing job writes to")
+    run.add_argument("--run-time", dest="run_ts", type=datetime.fromisoformat, help="UTC; identifies the job's run")
+    run.add_argument("--scale", type=_scale, help="a CSV file of name, from_days, principal_rate, interest_rate")
 
     add(_jobs)
     return parser

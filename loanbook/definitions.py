@@ -2,7 +2,8 @@
 
 Each package keeps them in its ``sql`` folder, one file per result, written for clarity and not
 for speed. A file reads the delivered tables and the other definitions named in its ``-- uses:``.
-There, ``later_<name>`` stands for that definition once the next delivery has been merged.
+There, ``later_<name>`` stands for that definition once the next delivery has been merged, and
+``after_<step>_<name>`` for it after just the merges up to that step, on the same day.
 """
 
 import re
@@ -10,13 +11,12 @@ from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
-_LATER = "later_"
-_AFTER_NEXT_DELIVERY = {
-    "stage_customers": "merge_customers",
-    "stage_loans": "merge_loans",
-    "stage_installments": "merge_installments",
-    "stage_payments": "merge_payments",
-    "report_day": "next_report_day",
+_MERGES = [(f"stage_{entity}", f"merge_{entity}") for entity in ("customers", "loans", "installments", "payments")]
+# For each prefix, the definitions that stand in for others.
+_STAND_INS = {
+    "later_": dict(_MERGES, report_day="next_report_day"),
+    **{f"after_{merge}_": dict(_MERGES[:done]) for done, (_, merge) in enumerate(_MERGES, 1)},
+    "after_recovery_": dict(_MERGES, stage_payments="recovered_payments"),
 }
 
 
@@ -37,8 +37,8 @@ def _assemble(name: str, stand_ins: Mapping[str, str]) -> str:
     def include(part: str) -> None:
         if part in stand_ins:
             ordered[part] = definition(stand_ins[part])
-        elif part.startswith(_LATER):
-            ordered[part] = _assemble(part.removeprefix(_LATER), _AFTER_NEXT_DELIVERY)
+        elif prefix := next(filter(part.startswith, _STAND_INS), None):
+            ordered[part] = _assemble(part.removeprefix(prefix), _STAND_INS[prefix])
         elif part not in ordered:
             text = definition_files()[part].read_text(encoding="utf-8").strip()
             for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses: (.*)$", text, re.MULTILINE))):

@@ -1,25 +1,20 @@
 """Joins from many child rows to their parent, where one parent may own a large share of them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.loanbook.broadcastBytes"
 BROADCAST_BYTES = 16 << 20
+LISTED_KEYS = 200
+
 # What a row takes in a broadcast hash table besides its values.
 _ROW_OVERHEAD = 32
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark rows for broadcasting if their measured, uncompressed size allows it.
-
-    Larger ones are returned as they are and get a shuffled join. Measuring reads the rows, so they
-    should be stored or cached ones.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD)).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit else rows
+# Parquet skips pages by each value of a list this short, but only by the range of a longer one.
+_VALUES_PER_LIST = 10
 
 
 def lookup(
@@ -65,3 +60,56 @@ def flag_parent(children: DataFrame, parents: DataFrame, on: str | Sequence[str]
     """All children, with their parent's columns and a ``flag`` that says whether it exists."""
     joined = lookup(children, parents.withColumn(flag, F.lit(True)), on, "left")
     return joined.withColumn(flag, F.col(flag).isNotNull())
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcasting if their measured, uncompressed size allows it.
+
+    Larger ones are returned as they are and get a shuffled join. Measuring reads the rows, so they
+    should be stored or cached ones.
+    """
+    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD)).first()[0]
+    return F.broadcast(rows) if _may_broadcast(rows, size) else rows
+
+
+class Keys:
+    """The values of a text column of some stored rows, measured once so that tables can be searched for them.
+
+    Up to about ``LISTED_KEYS`` become a filter, by which a scan skips buckets, row groups and pages. More are
+    broadcast if their size allows it, so the table is at least not shuffled. Only beyond that is it.
+    """
+
+    def __init__(self, rows: DataFrame, column: str):
+        values = rows.select(column).dropna()
+        bytes_each = F.octet_length(column) + _ROW_OVERHEAD
+        estimate, size = values.agg(F.approx_count_distinct(column), F.sum(bytes_each)).first()
+        self.column, self._distinct, self._is_small = column, values.distinct(), _may_broadcast(rows, size)
+        self.listed = sorted(value for (value,) in self._distinct.collect()) if estimate <= LISTED_KEYS else None
+
+    def flag(self, rows: DataFrame, keep_layout: bool = False) -> tuple[DataFrame, Column]:
+        """The rows, and a condition on them that says whether theirs is among the keys.
+
+        With ``keep_layout`` the rows' own partitioning is used, and no hot key of theirs is split.
+        """
+        if self.listed is not None:
+            starts = range(0, len(self.listed), _VALUES_PER_LIST)
+            lists = (F.col(self.column).isin(self.listed[start : start + _VALUES_PER_LIST]) for start in starts)
+            return rows, reduce(or_, lists, F.lit(False))
+        name = f"_has_{self.column}"
+        found = (F.broadcast(self._distinct) if self._is_small else self._distinct).withColumn(name, F.lit(True))
+        is_plain = keep_layout or self._is_small
+        joined = rows.join(found, self.column, "left") if is_plain else lookup(rows, found, self.column, "left")
+        return joined, F.col(name).isNotNull()
+
+
+def having_keys(rows: DataFrame, *wanted: Keys, keep_layout: bool = False) -> DataFrame:
+    """The rows that have one of any of these keys, in a single pass over them."""
+    flagged, conditions = rows, []
+    for keys in wanted:
+        flagged, condition = keys.flag(flagged, keep_layout)
+        conditions.append(condition)
+    return flagged.where(reduce(or_, conditions)).select(*rows.columns)
+
+
+def _may_broadcast(rows: DataFrame, size: int | None) -> bool:
+    return (size or 0) <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))

@@ -1,23 +1,36 @@
 """Loading runs as jobs on a folder that holds an opening delivery and the one that follows it.
 
 Each job works on the warehouse at ``root``, by default an empty one in the scratch space. A job
-for the second delivery first makes sure that the opening one is loaded; what a warehouse already
-holds is skipped. For other deliveries and run times use :func:`loanbook.plans.refresh.refresh`.
+for the second delivery first makes sure that the warehouse holds an opening one. A run is known by
+its time ``run_ts``: repeating it changes nothing, and another delivery needs a later time of its own,
+or else is refused with a :class:`~loanbook.sources.warehouse.RunConflict`.
 """
 
+from collections.abc import Sequence
+from datetime import date, datetime
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.book import Book
+from loanbook.functions.money import or_zero, total
 from loanbook.operators.changes import describe_changes, union_all
 from loanbook.periods import BOOK_DATE, FIRST_RUN, NEXT_BOOK_DATE, NEXT_RUN
-from loanbook.plans.landing import REJECTED_LINES, land, raw_totals, read_delivery
-from loanbook.plans.marts import COLLECTIONS, DISBURSEMENTS, DatedMart, rebuild_mart, refresh_mart
+from loanbook.plans.landing import REJECTED_LINES, accept, land, land_accepted, raw_totals
+from loanbook.plans.marts import COLLECTIONS, DISBURSEMENTS, DatedMart, refresh_mart
 from loanbook.plans.payment_loads import backfill_strictly, recover_skipped
-from loanbook.plans.refresh import load_delivery, refresh, staged_changes, update_staging
+from loanbook.plans.refresh import RunOptions, control_totals, load_delivery, refresh, staged_changes, update_staging
 from loanbook.quality import gate
 from loanbook.reports import portfolio
-from loanbook.reports.published import READING_ORDER
+from loanbook.reports.published import (
+    MARTS,
+    READING_ORDER,
+    VIEWS,
+    numbered_lines,
+    publish,
+    published_names,
+    republish,
+)
 from loanbook.schemas import (
     CUSTOMERS,
     ENTITIES,
@@ -25,13 +38,15 @@ from loanbook.schemas import (
     LOANS,
     MASTER_DATA,
     MONEY_DUE,
+    MONEY_TOTAL,
     PAYMENT_INBOX,
     PAYMENTS,
     Entity,
 )
-from loanbook.session import side_by_side
+from loanbook.session import side_by_side, together
 from loanbook.sources.deliveries import Delivery
-from loanbook.sources.warehouse import Warehouse, run_tag
+from loanbook.sources.scratch import materialize
+from loanbook.sources.warehouse import RunConflict, Warehouse, run_tag
 from loanbook.staging.inbox import accepted_lines, normalize_send_times
 from loanbook.staging.layer import stage_book
 
@@ -41,46 +56,63 @@ _SUMMARY_COLUMNS = {
     LOANS: ("origination_date", "loan_status"),
     INSTALLMENTS: ("due_date", "installment_status"),
 }
+# The raw table that an entity's rows are checked against when they are staged.
+_PARENTS = {INSTALLMENTS: LOANS, PAYMENTS: INSTALLMENTS}
+# The share of faulty rows that a review grants a run which the gate has stopped.
+GRANTED_TOLERANCE = Decimal("0.05")
+
 
+def _with_parents(entities: Sequence[Entity]) -> list[Entity]:
+    return [entity for entity in ENTITIES if entity in entities or entity in map(_PARENTS.get, entities)]
 
-class _TwoRuns:
-    """Staging a folder's two deliveries straight from their files, without a raw layer."""
 
-    def __init__(self, spark: SparkSession, folder: str, root: str | None):
-        self.warehouse = Warehouse.at(spark, root)
-        self.opening = read_delivery(spark, Delivery.opening(folder), FIRST_RUN)
-        self.follow_up = read_delivery(spark, Delivery.follow_up(folder), NEXT_RUN)
-        self.both = self.opening.union(self.follow_up)
+def _stage(spark: SparkSession, folder: str, root: str | None, run_ts: datetime, entity: Entity) -> DataFrame:
+    """Stage an opening delivery's rows straight from its files, without landing them."""
+    warehouse = Warehouse.at(spark, root)
+    opening = accept(warehouse, Delivery.opening(folder), run_ts, _with_parents([entity]))
+    update_staging(warehouse, opening, run_ts, [entity], so_far=opening)
+    return warehouse.staged(entity).read()
+
+
+def _opened(spark: SparkSession, folder: str, root: str | None, *entities: Entity) -> Warehouse:
+    """The warehouse, once it holds these entities of the folder's opening delivery or of another one."""
+    warehouse, delivery, needed = Warehouse.at(spark, root), Delivery.opening(folder), _with_parents(entities)
+    is_filled = all(warehouse.staged(entity).version() for entity in entities)
+    if not is_filled or warehouse.source_of(FIRST_RUN) == str(delivery):
+        opening = accept(warehouse, delivery, FIRST_RUN, needed)
+        together(
+            spark,
+            lambda: land_accepted(warehouse, delivery, opening, FIRST_RUN, needed),
+            lambda: update_staging(warehouse, opening, FIRST_RUN, entities, so_far=opening),
+        )
+    elif not all(warehouse.raw(parent).version() for entity, parent in _PARENTS.items() if entity in entities):
+        raise RunConflict(f"{warehouse.root} was staged from another delivery, which hasn't been landed")
+    return warehouse
+
 
-    def stage_opening(self, *entities: Entity) -> Book:
-        update_staging(self.warehouse, self.opening, FIRST_RUN, entities, so_far=self.opening)
-        return self.warehouse.staged_book()
+def _merge_into(warehouse: Warehouse, folder: str, run_ts: datetime, *entities: Entity) -> Warehouse:
+    delivered = land(warehouse, Delivery.follow_up(folder), run_ts, _with_parents(entities))
+    update_staging(warehouse, delivered, run_ts, entities)
+    return warehouse
 
-    def stage_follow_up(self, *entities: Entity) -> Book:
-        update_staging(self.warehouse, self.follow_up, NEXT_RUN, entities, so_far=self.both)
-        return self.warehouse.staged_book()
 
-    def stage_both(self, entity: Entity) -> DataFrame:
-        self.stage_opening(entity)
-        return self.stage_follow_up(entity)[entity]
+def _merged(spark: SparkSession, folder: str, root: str | None, run_ts: datetime, *entities: Entity) -> Warehouse:
+    return _merge_into(_opened(spark, folder, root, *entities), folder, run_ts, *entities)
 
-    def before_and_after(self) -> list[Book]:
-        self.stage_opening(*ENTITIES)
-        self.stage_follow_up(*ENTITIES)
-        return [self.warehouse.staged_book_after(run_ts) for run_ts in (FIRST_RUN, NEXT_RUN)]
 
-    def refresh_incrementally(self, mart: DatedMart) -> DataFrame:
-        table = self.warehouse.mart(mart.name)
-        self.stage_opening(*mart.sources)
-        if not table.version():
-            rebuild_mart(self.warehouse, mart)
-        self.stage_follow_up(*mart.sources)
-        refresh_mart(self.warehouse, mart)
-        before, after = table.read(version=1), table.read()
-        grain = READING_ORDER[mart.name]
-        figures = [name for name in after.columns if name not in grain]
-        compared = describe_changes(before, after, grain, figures, null_keys=True)
-        return compared.select(*after.columns, (F.col("action") != "unchanged").alias("changed"))
+def _refresh_incrementally(
+    spark: SparkSession, folder: str, root: str | None, run_ts: datetime, mart: DatedMart
+) -> DataFrame:
+    warehouse = _opened(spark, folder, root, *mart.sources)
+    if not any(warehouse.staged(entity).version_of(run_tag(run_ts)) for entity in mart.sources):
+        refresh_mart(warehouse, mart)
+    refresh_mart(_merge_into(warehouse, folder, run_ts, *mart.sources), mart)
+    republish(warehouse)
+    table, grain = warehouse.mart(mart.name), READING_ORDER[mart.name]
+    before, after = table.read(table.version() - 1), table.read()
+    figures = [name for name in after.columns if name not in grain]
+    compared = describe_changes(before, after, grain, figures, null_keys=True)
+    return compared.select(*after.columns, (F.col("action") != "unchanged").alias("changed"))
 
 
 def _inbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,48 +145,54 @@ def normalize_load_times(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_send_times(_inbox(spark, folder))
 
 
-def stage_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stage_customers(
+    spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime = FIRST_RUN
+) -> DataFrame:
     """Store one cleaned, flagged row per customer of the opening delivery."""
-    return _TwoRuns(spark, folder, root).stage_opening(CUSTOMERS).customers
+    return _stage(spark, folder, root, run_ts, CUSTOMERS)
 
 
-def stage_loans(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stage_loans(spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime = FIRST_RUN) -> DataFrame:
     """Store one cleaned, flagged row per loan of the opening delivery."""
-    return _TwoRuns(spark, folder, root).stage_opening(LOANS).loans
+    return _stage(spark, folder, root, run_ts, LOANS)
 
 
-def stage_installments(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stage_installments(
+    spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime = FIRST_RUN
+) -> DataFrame:
     """Store one flagged row per installment of the opening delivery that fits its loan."""
-    return _TwoRuns(spark, folder, root).stage_opening(INSTALLMENTS).installments
+    return _stage(spark, folder, root, run_ts, INSTALLMENTS)
 
 
-def stage_payments(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stage_payments(
+    spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime = FIRST_RUN
+) -> DataFrame:
     """Store the latest version of each loadable payment of the opening delivery."""
-    return _TwoRuns(spark, folder, root).stage_opening(PAYMENTS).payments
+    return _stage(spark, folder, root, run_ts, PAYMENTS)
 
 
-def merge_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def merge_customers(
+    spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime = NEXT_RUN
+) -> DataFrame:
     """Upsert the next delivery's customers and return the whole staged table."""
-    return _TwoRuns(spark, folder, root).stage_both(CUSTOMERS)
+    return _merged(spark, folder, root, run_ts, CUSTOMERS).staged(CUSTOMERS).read()
 
 
-def merge_loans(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def merge_loans(spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime = NEXT_RUN) -> DataFrame:
     """Upsert the next delivery's loans and return the whole staged table."""
-    return _TwoRuns(spark, folder, root).stage_both(LOANS)
+    return _merged(spark, folder, root, run_ts, LOANS).staged(LOANS).read()
 
 
-def merge_installments(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def merge_installments(
+    spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime = NEXT_RUN
+) -> DataFrame:
     """Upsert the next delivery's installments and return the whole staged table."""
-    return _TwoRuns(spark, folder, root).stage_both(INSTALLMENTS)
+    return _merged(spark, folder, root, run_ts, INSTALLMENTS).staged(INSTALLMENTS).read()
 
 
-def merge_payments(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def merge_payments(spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime = NEXT_RUN) -> DataFrame:
     """Land the next payments, upsert those above the mark and return the whole staged table."""
-    warehouse = Warehouse.at(spark, root)
-    for delivery, run_ts in ((Delivery.opening(folder), FIRST_RUN), (Delivery.follow_up(folder), NEXT_RUN)):
-        delivered = land(warehouse, delivery, run_ts, [INSTALLMENTS, PAYMENTS])
-        update_staging(warehouse, delivered, run_ts, [PAYMENTS])
-    return warehouse.staged(PAYMENTS).read()
+    return _merged(spark, folder, root, run_ts, PAYMENTS).staged(PAYMENTS).read()
 
 
 def merge_change_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,6 +234,79 @@ def refresh_portfolio(spark: SparkSession, folder: str, root: str | None = None)
     return refresh(Warehouse.at(spark, root), Delivery.opening(folder), FIRST_RUN, BOOK_DATE)
 
 
+def gated_refresh(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    run_ts: datetime = FIRST_RUN,
+    as_of: date = BOOK_DATE,
+    tolerances: Sequence[Decimal] = (Decimal(0), GRANTED_TOLERANCE),
+) -> DataFrame:
+    """Attempt the opening run behind the quality gate at each tolerance, and show what each attempt published."""
+    warehouse, names = Warehouse.at(spark, root), [*MARTS, *VIEWS]
+
+    def attempt(number: int, tolerance: Decimal) -> DataFrame:
+        try:
+            refresh(warehouse, Delivery.opening(folder), run_ts, as_of, RunOptions(gate=True, tolerance=tolerance))
+            blocking = 0
+        except gate.QualityGateFailed as stop:
+            blocking = len(stop.blocking)
+        raw_rows = sum(warehouse.raw(entity).read().count() for entity in ENTITIES)
+        figures = {"exit_status": min(blocking, 1), "blocking_checks": blocking, "raw_rows": raw_rows}
+        published = published_names(warehouse)
+
+        def measured(name: str) -> DataFrame:
+            if name in published:
+                return control_totals({name: spark.table(name)})
+            unknown = {"row_count": F.lit(None).cast("long"), "total_amount": F.lit(None).cast(MONEY_TOTAL)}
+            return spark.range(1).select(F.lit(name).alias("object_name")).withColumns(unknown)
+
+        return union_all(map(measured, names)).select(
+            F.lit(number).cast("long").alias("attempt"),
+            "object_name",
+            *(F.lit(value).cast("long").alias(name) for name, value in figures.items()),
+            F.col("row_count").isNotNull().alias("published"),
+            "row_count",
+            "total_amount",
+        )
+
+    return union_all([materialize(attempt(number, tolerance)) for number, tolerance in enumerate(tolerances, 1)])
+
+
+def ordered_reports(spark: SparkSession, folder: str, root: str | None = None, as_of: date = BOOK_DATE) -> DataFrame:
+    """Publish the opening delivery and hand out both marts and the cohort view with numbered lines."""
+    warehouse = Warehouse.at(spark, root)
+    load_delivery(warehouse, Delivery.opening(folder), FIRST_RUN)
+    return numbered_lines(publish(warehouse, as_of))
+
+
+def live_portfolio_views(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """What a reader finds in the two views, by name, after the opening run, each merge and the recovery."""
+    root = Warehouse.at(spark, root).root
+    merges = (merge_customers, merge_loans, merge_installments, merge_payments)
+    summed = {
+        "cohort_status": (F.col("loan_count"), "total_principal", "total_outstanding"),
+        "top_delinquent_loans": (F.lit(1), "principal_amount", "outstanding"),
+    }
+
+    def reading(step: str, view: str) -> DataFrame:
+        loans, principal, outstanding = summed[view]
+        return spark.table(view).agg(
+            F.lit(step).alias("after_step"),
+            F.lit(view).alias("view_name"),
+            F.count("*").alias("row_count"),
+            or_zero(F.sum(loans)).alias("loan_count"),
+            total(principal).alias("total_principal"),
+            total(outstanding).alias("total_outstanding"),
+        )
+
+    readings = []
+    for step in (refresh_portfolio, *merges, recover_skipped_payments):
+        step(spark, folder, root)
+        readings.append(materialize(union_all(reading(step.__name__, view) for view in VIEWS)))
+    return union_all(readings)
+
+
 def refresh_next_delivery(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Take the next delivery through all layers and return their control totals."""
     warehouse = Warehouse.at(spark, root)
@@ -203,36 +314,49 @@ def refresh_next_delivery(spark: SparkSession, folder: str, root: str | None = N
     return refresh(warehouse, Delivery.follow_up(folder), NEXT_RUN, NEXT_BOOK_DATE)
 
 
-def incremental_collections_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def incremental_collections_refresh(
+    spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime = NEXT_RUN
+) -> DataFrame:
     """Bring the collections mart up to the next delivery by recomputing only the touched days."""
-    return _TwoRuns(spark, folder, root).refresh_incrementally(COLLECTIONS)
+    return _refresh_incrementally(spark, folder, root, run_ts, COLLECTIONS)
 
 
-def incremental_disbursements_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def incremental_disbursements_refresh(
+    spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime = NEXT_RUN
+) -> DataFrame:
     """Bring the disbursements mart up to the next delivery by recomputing only the touched days."""
-    return _TwoRuns(spark, folder, root).refresh_incrementally(DISBURSEMENTS)
+    return _refresh_incrementally(spark, folder, root, run_ts, DISBURSEMENTS)
 
 
-def payment_key_guard(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def payment_key_guard(
+    spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime = FIRST_RUN
+) -> DataFrame:
     """Load payments quarter by quarter, refusing every load that holds one without an id."""
-    runs = _TwoRuns(spark, folder, root)
-    return backfill_strictly(runs.warehouse, runs.opening.payments, runs.opening.installments, FIRST_RUN)
+    warehouse = Warehouse.at(spark, root)
+    opening = accept(warehouse, Delivery.opening(folder), run_ts, _with_parents([PAYMENTS]))
+    return backfill_strictly(warehouse, opening.payments, opening.installments, run_ts)
 
 
-def recover_skipped_payments(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def recover_skipped_payments(
+    spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime = NEXT_RUN
+) -> DataFrame:
     """After the next delivery, backfill the payments that came before their installment."""
-    runs = _TwoRuns(spark, folder, root)
-    runs.stage_both(PAYMENTS)
-    return recover_skipped(runs.warehouse, runs.both.payments, runs.both.installments, NEXT_RUN)
+    warehouse = _merged(spark, folder, root, run_ts, PAYMENTS)
+    raw = warehouse.raw_book()
+    return recover_skipped(warehouse, raw.payments, raw.installments, run_ts)
 
 
-def quality_changes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def quality_changes(
+    spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime = NEXT_RUN
+) -> DataFrame:
     """Which quality checks the next delivery made worse or better."""
-    books = _TwoRuns(spark, folder, root).before_and_after()
+    books = _merged(spark, folder, root, run_ts, *ENTITIES).staged_books_around(run_ts)
     return gate.quality_changes(*side_by_side(spark, lambda book: gate.quality_report(spark, book), books))
 
 
-def delinquency_movements(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def delinquency_movements(
+    spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime = NEXT_RUN
+) -> DataFrame:
     """The loans that the next delivery puts on the collectors' list or takes off it."""
-    before, after = _TwoRuns(spark, folder, root).before_and_after()
+    before, after = _merged(spark, folder, root, run_ts, *ENTITIES).staged_books_around(run_ts)
     return portfolio.delinquency_movements(before, BOOK_DATE, after, NEXT_BOOK_DATE)

@@ -12,6 +12,7 @@ from loanbook.operators.changes import union_all
 from loanbook.schemas import ENTITIES, PAYMENT_INBOX, PAYMENTS, Entity
 from loanbook.session import side_by_side
 from loanbook.sources.deliveries import Delivery, read_checked
+from loanbook.sources.files import Folder
 from loanbook.sources.warehouse import Warehouse, run_tag
 from loanbook.staging.inbox import accepted_lines, rejected_lines
 
@@ -29,15 +30,28 @@ def read_delivery(spark: SparkSession, delivery: Delivery, run_ts: datetime) ->
     return Book(read)
 
 
+def accept(warehouse: Warehouse, delivery: Delivery, run_ts: datetime, entities: Sequence[Entity] = ENTITIES) -> Book:
+    """Begin or resume the run that loads a delivery, unless a file doesn't fit or the time is another's."""
+    delivered = read_delivery(warehouse.spark, delivery, run_ts)
+    side_by_side(warehouse.spark, lambda entity: delivered[entity], entities)
+    sizes = {entity: Folder(warehouse.spark, delivery.path_of(entity)).size() for entity in entities}
+    warehouse.begin_run(run_ts, str(delivery), sizes)
+    return delivered
+
+
 def land(warehouse: Warehouse, delivery: Delivery, run_ts: datetime, entities: Sequence[Entity] = ENTITIES) -> Book:
     """Append a delivery to the raw tables, once per run time, and return its rows as stored.
 
     If any of its files doesn't fit its schema, nothing is appended.
     """
+    return land_accepted(warehouse, delivery, accept(warehouse, delivery, run_ts, entities), run_ts, entities)
+
+
+def land_accepted(
+    warehouse: Warehouse, delivery: Delivery, delivered: Book, run_ts: datetime, entities: Sequence[Entity]
+) -> Book:
+    """:func:`land` for the rows that :func:`accept` has returned."""
     spark, tag = warehouse.spark, run_tag(run_ts)
-    delivered = read_delivery(spark, delivery, run_ts)
-    side_by_side(spark, lambda entity: delivered[entity], entities)
-    warehouse.begin_run(run_ts, str(delivery))
 
     def append(entity: Entity) -> None:
         if entity is PAYMENTS and delivery.inbox:

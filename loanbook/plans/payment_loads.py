@@ -1,16 +1,19 @@
 """Loading raw payments into the staged table: incrementally, strictly, and to repair gaps."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.book import Book
 from loanbook.functions.dates import EPOCH
 from loanbook.functions.money import or_zero
 from loanbook.operators.changes import describe_changes
+from loanbook.operators.joins import Keys, having_keys
 from loanbook.operators.ranking import keep_latest
+from loanbook.reports.published import republish
 from loanbook.schemas import MONEY_TOTAL, PAYMENT_VALUES, PAYMENTS
 from loanbook.session import together
 from loanbook.sources.scratch import materialize
@@ -34,40 +37,64 @@ class KeylessPayments(ValueError):
     """A strict load holds a payment without an id."""
 
 
-def stored_mark(warehouse: Warehouse, run_ts: datetime) -> datetime:
-    """The high-water mark that a run starts from. A run that is started again finds the same one."""
+def stored_mark(warehouse: Warehouse, version: int) -> datetime:
+    """The high-water mark of a version of the staged payments.
+
+    It is saved once it is known, so only rows written since the last saved one are ever read for it.
+    """
+    target, notes = warehouse.staged(PAYMENTS), warehouse.runs
+    saved = (int(name.removesuffix(".mark")) for name in notes.find("*.mark"))
+    known = max((number for number in saved if number <= version), default=0)
+    mark = datetime.fromisoformat(notes.read_text(f"{known}.mark")) if known else EPOCH
+    if known < version:
+        is_latest = version == target.version() and target.knows_changes_since(known)
+        # A payment is only ever replaced by a later load of it, so the mark never falls.
+        mark = max(mark, high_water_mark(target.written_since(known) if is_latest else target.read_unmerged(version)))
+        notes.write_text(f"{version}.mark", mark.isoformat())
+    return mark
+
+
+def starting_mark(warehouse: Warehouse, run_ts: datetime) -> datetime:
+    """The mark that a run starts from. A run that is started again finds the same one."""
     target = warehouse.staged(PAYMENTS)
     own = target.version_of(run_tag(run_ts))
-    version = own - 1 if own else target.version()
-    # A payment is only ever replaced by a later load of it, so replaced rows can't raise the mark.
-    return high_water_mark(target.read_unmerged(version)) if version else EPOCH
+    return stored_mark(warehouse, own - 1 if own else target.version())
+
+
+def require_payment_ids(warehouse: Warehouse, delivered: Book, run_ts: datetime) -> None:
+    """Refuse a delivery, before it is landed, if a payment that would be loaded has no id."""
+    installments = warehouse.raw_book().union(delivered).installments
+    keyless = delivered.payments.where(_is_keyless())
+    offered = loadable_payments(keyless, _installments_of(keyless, installments), starting_mark(warehouse, run_ts))
+    verdict = _judge_loads(offered, by=[]).first()
+    if not verdict.committed:
+        raise KeylessPayments(f"the load holds {verdict.keyless_rows} payments without an id")
 
 
 def set_aside_keyless(warehouse: Warehouse, raw_payments: DataFrame, tag: str) -> None:
     """Put the payments without an id, which can never be staged, in quarantine and report them."""
     table = warehouse.quarantine(KEYLESS_PAYMENTS)
-    table.append(raw_payments.where(F.col(PAYMENTS.key).isNull()), tag)
+    table.append(raw_payments.where(_is_keyless()), tag)
     if count := table.read_tagged(tag).count():
         log.warning("%d payment rows without an id were set aside in %s", count, table.path)
 
 
-def load_payments(warehouse: Warehouse, run_ts: datetime, raw: Book | None = None, strict: bool = False) -> None:
-    """Upsert the payments above the :func:`stored_mark`, from the raw layer or another ``raw`` book.
+def load_payments(warehouse: Warehouse, run_ts: datetime, raw: Book | None = None) -> None:
+    """Upsert the payments above the :func:`starting_mark`, from the raw layer or another ``raw`` book.
 
-    Rows without an id are set aside or, if ``strict``, make the whole load fail unwritten.
+    Rows without an id are set aside.
     """
-    mark, tag = stored_mark(warehouse, run_ts), run_tag(run_ts)
-    payments = raw.payments if raw else warehouse.raw_payments_since(mark)
-    installments = (raw or warehouse.raw_book()).installments
-    if strict:
-        keyless = payments.where(F.col(PAYMENTS.key).isNull())
-        if count := loadable_payments(keyless, known_installments(installments), mark).count():
-            raise KeylessPayments(f"the load holds {count} payments without an id")
-    together(
-        warehouse.spark,
-        lambda: warehouse.staged(PAYMENTS).upsert(stage_payments(payments, installments, run_ts, mark), tag),
-        lambda: set_aside_keyless(warehouse, new_since(payments, mark), tag),
-    )
+    target, mark, tag = warehouse.staged(PAYMENTS), starting_mark(warehouse, run_ts), run_tag(run_ts)
+    payments = new_since(raw.payments if raw else warehouse.raw_payments_since(mark), mark)
+
+    def upsert() -> None:
+        installments = (raw or warehouse.raw_book()).installments
+        # A first load needs nearly all installments, and a later one few.
+        needed = installments if mark == EPOCH else _installments_of(payments, installments)
+        target.upsert(stage_payments(payments, needed, run_ts, mark), tag)
+        stored_mark(warehouse, target.version())
+
+    together(warehouse.spark, upsert, lambda: set_aside_keyless(warehouse, payments, tag))
 
 
 def backfill_strictly(
@@ -84,15 +111,11 @@ def backfill_strictly(
 
     offered = loadable_payments(raw_payments, known_installments(raw_installments))
     offered = offered.withColumn("load_quarter", load_quarter("loaded_at"))
-    keyless = F.count_if(F.col(PAYMENTS.key).isNull())
-    loads = materialize(
-        offered.groupBy("load_quarter").agg(
-            F.count("*").alias("offered_rows"), keyless.alias("keyless_rows"), (keyless == 0).alias("committed")
-        )
-    )
+    loads = materialize(_judge_loads(offered, by=["load_quarter"]))
     accepted = offered.join(F.broadcast(loads.where("committed")), "load_quarter", "left_semi")
     per_load = materialize(keep_latest(accepted, [PAYMENTS.key, "load_quarter"], "loaded_at"))
     target.upsert(flag_payments(latest_versions(per_load.drop("load_quarter")), run_ts), tag)
+    republish(warehouse)
 
     replaced = F.lag("payment_amount").over(Window.partitionBy(PAYMENTS.key).orderBy("load_quarter"))
     growth = (
@@ -124,5 +147,22 @@ def recover_skipped(
     compared = describe_changes(target.read(), reloaded, [PAYMENTS.key], values)
     skipped = materialize(compared.where(F.col("action") != "unchanged"))
     target.upsert(skipped.select(*PAYMENTS.staged.names))
+    republish(warehouse)
     action = F.when(F.col("action") == "inserted", "insert").otherwise("replace")
     return skipped.select(PAYMENTS.key, *values, action.alias("action"))
+
+
+def _is_keyless() -> Column:
+    return F.col(PAYMENTS.key).isNull()
+
+
+def _installments_of(payments: DataFrame, raw_installments: DataFrame) -> DataFrame:
+    return known_installments(having_keys(raw_installments, Keys(payments, "installment_id")))
+
+
+def _judge_loads(offered: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The strict rule: a load is ``committed`` only if none of its offered rows lacks an id."""
+    keyless = F.count_if(_is_keyless())
+    return offered.groupBy(*by).agg(
+        F.count("*").alias("offered_rows"), keyless.alias("keyless_rows"), (keyless == 0).alias("committed")
+    )

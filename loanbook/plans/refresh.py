@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 from loanbook.book import Book
 from loanbook.functions.money import total
 from loanbook.operators.changes import describe_changes, union_all
-from loanbook.plans.landing import land
+from loanbook.plans.landing import land, read_delivery
 from loanbook.plans.marts import DATED_MARTS, rebuild_mart, refresh_mart
-from loanbook.plans.payment_loads import load_payments
+from loanbook.plans.payment_loads import load_payments, require_payment_ids
 from loanbook.quality.gate import require_quality
-from loanbook.reports.published import MARTS, VIEWS, publish_view
+from loanbook.reports.published import publish, republish
 from loanbook.schemas import ENTITIES, MASTER_DATA, PAYMENTS, Entity
 from loanbook.session import side_by_side
 from loanbook.sources.deliveries import Delivery
+from loanbook.sources.tables import COMPACT_AFTER
 from loanbook.sources.warehouse import Warehouse, run_tag
 from loanbook.staging.layer import stage_book
 
@@ -38,14 +40,16 @@ class RunOptions:
     :param restage: stage customers, loans and installments from all raw rows ever delivered,
         where old and new rows compete, and not from this delivery alone
     :param incremental: recompute only the days of the marts that the delivery touches
-    :param strict: refuse the payments if one lacks an id, instead of setting it aside
-    :param gate: check the staged tables, and stop before the marts if any check fails
+    :param strict: refuse the whole delivery, and store none of it, if a payment lacks an id
+    :param gate: check the staged tables, and stop before the marts if any check blocks
+    :param tolerance: the share of its rows that a check of the gate may find at fault without blocking
     """
 
     restage: bool = False
     incremental: bool = False
     strict: bool = False
     gate: bool = False
+    tolerance: Decimal = Decimal(0)
 
 
 DEFAULT_OPTIONS = RunOptions()
@@ -71,15 +75,21 @@ def load_delivery(
 ) -> None:
     """The writes of a :func:`refresh`: raw, then staging, then the marts."""
     warehouse.ensure_tables()
+    if options.strict:
+        require_payment_ids(warehouse, read_delivery(warehouse.spark, delivery, run_ts), run_ts)
     delivered = land(warehouse, delivery, run_ts)
-    update_staging(warehouse, warehouse.raw_book() if options.restage else delivered, run_ts, strict=options.strict)
-    if options.restage:
-        # Every row was just written again, so readers would otherwise merge whole copies.
-        side_by_side(warehouse.spark, lambda entity: warehouse.staged(entity).compact(), MASTER_DATA)
+    update_staging(warehouse, warehouse.raw_book() if options.restage else delivered, run_ts)
+
+    def compact(entity: Entity) -> None:
+        # After restaging, every row was just written again, so readers would otherwise merge whole copies.
+        warehouse.staged(entity).compact(beyond=1 if options.restage and entity in MASTER_DATA else COMPACT_AFTER)
+
+    side_by_side(warehouse.spark, compact, ENTITIES)
     if options.gate:
-        require_quality(warehouse.spark, warehouse.staged_book())
+        require_quality(warehouse.spark, warehouse.staged_book(), options.tolerance)
     update_mart = refresh_mart if options.incremental else rebuild_mart
     side_by_side(warehouse.spark, lambda mart: update_mart(warehouse, mart), DATED_MARTS)
+    republish(warehouse)
 
 
 def update_staging(
@@ -88,7 +98,6 @@ def update_staging(
     run_ts: datetime,
     entities: Sequence[Entity] = ENTITIES,
     so_far: Book | None = None,
-    strict: bool = False,
 ) -> None:
     """Upsert delivered customers, loans and installments, and all raw payments above the mark.
 
@@ -99,21 +108,12 @@ def update_staging(
 
     def update(entity: Entity) -> None:
         if entity is PAYMENTS:
-            load_payments(warehouse, run_ts, so_far, strict)
+            load_payments(warehouse, run_ts, so_far)
         else:
             warehouse.staged(entity).upsert(staged[entity], run_tag(run_ts))
 
     side_by_side(warehouse.spark, update, entities)
-
-
-def publish(warehouse: Warehouse, as_of: date | None = None) -> dict[str, DataFrame]:
-    """Name the warehouse's staged tables, marts and views for SQL in this session."""
-    book = warehouse.staged_book()
-    tables = {f"stage_{entity.name}": book[entity] for entity in ENTITIES}
-    tables |= {name: mart.read() for name in MARTS if (mart := warehouse.mart(name)).exists()}
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return tables | {name: publish_view(name, book, as_of) for name in VIEWS}
+    republish(warehouse)
 
 
 def control_totals(published: dict[str, DataFrame]) -> DataFrame:

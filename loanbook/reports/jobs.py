@@ -3,6 +3,7 @@
 A job that stores its result does so in the warehouse at ``root``, by default a scratch one.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -22,11 +23,18 @@ from loanbook.reports import (
     provisions,
     schedule,
 )
-from loanbook.reports.published import MARTS, publish_view, replace_mart
+from loanbook.reports.published import MARTS, VIEWS, name_rows, publish, replace_mart
+from loanbook.sources.deliveries import read_side_table
 from loanbook.sources.warehouse import Warehouse
 from loanbook.staging.layer import open_raw, open_staged
 
 
+def _publish_view(spark: SparkSession, folder: str, name: str, as_of: date | None) -> DataFrame:
+    if (warehouse := Warehouse(spark, folder)).exists():
+        return publish(warehouse, as_of, [name])[name]
+    return name_rows(spark, name, VIEWS[name](open_staged(spark, folder), as_of))
+
+
 def daily_disbursements(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store the mart of principal lent per day, city, segment and product."""
     rows = MARTS["daily_disbursements"](open_staged(spark, folder))
@@ -41,12 +49,12 @@ def daily_collections(spark: SparkSession, folder: str, root: str | None = None)
 
 def cohort_status(spark: SparkSession, folder: str, as_of: date | None = BOOK_DATE) -> DataFrame:
     """Publish the view of the open portfolio by cohort, segment and delinquency."""
-    return publish_view("cohort_status", open_staged(spark, folder), as_of)
+    return _publish_view(spark, folder, "cohort_status", as_of)
 
 
 def top_delinquent_loans(spark: SparkSession, folder: str, as_of: date | None = BOOK_DATE) -> DataFrame:
     """Publish the view of the ten most overdue loans."""
-    return publish_view("top_delinquent_loans", open_staged(spark, folder), as_of)
+    return _publish_view(spark, folder, "top_delinquent_loans", as_of)
 
 
 def installment_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,9 +132,25 @@ def loans_granted_in_arrears(spark: SparkSession, folder: str, as_of: date | Non
     return arrears.loans_granted_in_arrears(open_staged(spark, folder), as_of)
 
 
-def regulatory_provisions(spark: SparkSession, folder: str, as_of: date | None = BOOK_DATE) -> DataFrame:
+def regulatory_provisions(
+    spark: SparkSession,
+    folder: str,
+    as_of: date | None = BOOK_DATE,
+    scale: Sequence[provisions.Grade] = provisions.CONSUMER_SCALE,
+) -> DataFrame:
     """Each open loan's risk category and loss provision."""
-    return provisions.regulatory_provisions(open_staged(spark, folder), as_of)
+    return provisions.regulatory_provisions(open_staged(spark, folder), as_of, scale)
+
+
+def secured_provisions(spark: SparkSession, folder: str, as_of: date | None = BOOK_DATE) -> DataFrame:
+    """Each open loan's provision under the supervisor's grades, allowing for its collateral."""
+    appraisals, rules = (read_side_table(spark, folder, name) for name in ("collateral_appraisals", "risk_grades"))
+    return provisions.secured_provisions(open_staged(spark, folder), appraisals, rules, as_of)
+
+
+def early_payoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """The principal that each loan repays ahead of plan, and the months and interest that this saves it."""
+    return schedule.early_payoffs(open_staged(spark, folder).loans, read_side_table(spark, folder, "loan_prepayments"))
 
 
 def amortization_schedule(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -1,17 +1,19 @@
 """Risk grades and loss provisions for the supervisor."""
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.book import Book
 from loanbook.functions.dates import as_of_date, days_between
 from loanbook.functions.money import floor_at_zero, or_zero, total
 from loanbook.operators.joins import lookup
+from loanbook.operators.ranking import keep_first
 from loanbook.reports.portfolio import installments_with_paid
 from loanbook.schemas import MONEY_TOTAL
 from loanbook.sources.scratch import materialize
@@ -39,6 +41,14 @@ CONSUMER_SCALE = (
 )
 
 
+def parse_scale(lines: Iterable[str]) -> list[Grade]:
+    """A scale from CSV lines whose header names the fields of a :class:`Grade`."""
+    return [
+        Grade(row["name"], int(row["from_days"]), Decimal(row["principal_rate"]), Decimal(row["interest_rate"]))
+        for row in csv.DictReader(lines)
+    ]
+
+
 def regulatory_provisions(
     book: Book, as_of: date | None = None, scale: Sequence[Grade] = CONSUMER_SCALE
 ) -> DataFrame:
@@ -48,6 +58,9 @@ def regulatory_provisions(
     and is the worst one for a loan in default. ``risk_category``, which sets the rates, is the
     worst own category among the borrower's open loans.
     """
+    scale = sorted(scale, key=lambda grade: grade.from_days)
+    if not scale or scale[0].from_days != 0:
+        raise ValueError("a scale must begin at 0 days past due")
     step_by_days = sum((F.col("days_past_due") >= grade.from_days).cast("int") for grade in scale[1:])
     own_step = F.when(F.col("loan_status") == "DEFAULT", len(scale) - 1).otherwise(step_by_days)
     graded = materialize(_exposures(book, as_of).withColumn("own_step", own_step))
@@ -78,6 +91,56 @@ def regulatory_provisions(
     )
 
 
+def collateral_cover(appraisals: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Per loan, the number and value of the assets that secure it on a day.
+
+    An asset is as its latest usable appraisal up to that day leaves it, of two on one day the one filed
+    later. That appraisal may release it, with a value of 0, or pledge it to another loan.
+    """
+    usable = appraisals.dropna(subset=["collateral_id"]).where(F.col("appraised_value") >= 0)
+    known = usable.where(F.col("appraised_on") <= as_of_date(as_of))
+    latest = keep_first(known, ["collateral_id"], [F.desc("appraised_on"), F.desc("appraisal_id")])
+    pledged = latest.where(F.col("appraised_value") > 0).groupBy("loan_id")
+    return pledged.agg(F.count("*").alias("asset_count"), total("appraised_value").alias("collateral_value"))
+
+
+def secured_provisions(book: Book, appraisals: DataFrame, rules: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Every valid open loan's provision under the supervisor's ``rules``, at a lower rate where collateral covers it.
+
+    The exposure is unpaid principal and unpaid interest due. Its band is the highest that the loan's days
+    past due reach, and of two rules for a band the later holds. A loan below every band has no grade or provision.
+    """
+    exposure = (F.col("principal_outstanding") + F.col("interest_outstanding")).cast(MONEY_TOTAL)
+    loans = materialize(_exposures(book, as_of).select("loan_id", "days_past_due", exposure.alias("exposure")))
+    rule = F.struct("min_days_late", "rule_id", "grade", "secured_rate", "unsecured_rate")
+    # One row per band and per different number of days, which the calendar bounds.
+    steps = rules.groupBy(F.col("min_days_late").alias("days_past_due")).agg(F.max(rule).alias("rule"))
+    days = steps.join(loans.select("days_past_due").distinct(), "days_past_due", "full")
+    bands = days.withColumn("rule", F.max("rule").over(Window.orderBy("days_past_due")))
+
+    secured = F.least("exposure", or_zero("collateral_value"))
+    provision = _share(secured, "rule.secured_rate") + _share(F.col("exposure") - secured, "rule.unsecured_rate")
+    return (
+        loans.join(F.broadcast(bands), "days_past_due")
+        .join(collateral_cover(appraisals, as_of), "loan_id", "left")
+        .select(
+            "loan_id",
+            "days_past_due",
+            "rule.grade",
+            "exposure",
+            or_zero("asset_count").alias("asset_count"),
+            or_zero("collateral_value").alias("collateral_value"),
+            secured.alias("secured_exposure"),
+            F.round(provision, 2).cast(MONEY_TOTAL).alias("provision"),
+        )
+    )
+
+
+def _share(amount: Column, rate: str) -> Column:
+    # Narrow factors keep the product exact.
+    return amount.cast("decimal(24,2)") * F.col(rate).cast("decimal(12,9)")
+
+
 def _exposures(book: Book, as_of: date | None) -> DataFrame:
     """Per open loan: principal not yet repaid, billed or not, and interest due but unpaid."""
     day = as_of_date(as_of)

@@ -1,13 +1,23 @@
-"""The analytics layer: two stored marts and two views that are computed when they are read."""
+"""The analytics layer: two stored marts and two views that are computed when they are read.
 
+A name stands for the files that its tables had when it was given. Whatever writes to a warehouse
+therefore calls :func:`republish`, and readers by name always see the last finished write.
+"""
+
+from collections.abc import Iterable, Mapping
 from datetime import date
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanbook.book import Book
+from loanbook.operators.changes import union_all
+from loanbook.operators.running import Running
 from loanbook.reports.collections import daily_collections
 from loanbook.reports.disbursements import DISBURSEMENT_GRAIN, daily_disbursements
 from loanbook.reports.portfolio import cohort_status, top_delinquent_loans
+from loanbook.schemas import ENTITIES
+from loanbook.sources.scratch import materialize
 from loanbook.sources.warehouse import Warehouse
 
 MARTS = {
@@ -15,6 +25,7 @@ MARTS = {
     "daily_collections": lambda book: daily_collections(book.payments, book.installments),
 }
 VIEWS = {"cohort_status": cohort_status, "top_delinquent_loans": top_delinquent_loans}
+STAGED = {f"stage_{entity.name}": entity for entity in ENTITIES}
 
 # Stored tables keep no order; this is the one in which people read each report.
 READING_ORDER = {
@@ -23,22 +34,79 @@ READING_ORDER = {
     "cohort_status": ("cohort", "segment", "portfolio_status"),
     "top_delinquent_loans": ("ranking",),
 }
+# The reports that are handed out with numbered lines, and the count and amount that sum up a line.
+_LINE_FIGURES = {
+    "daily_disbursements": ("loan_count", "total_disbursed"),
+    "daily_collections": ("payment_count", "total_collected"),
+    "cohort_status": ("loan_count", "total_outstanding"),
+}
+# Per session and name, the warehouse's root and the day that the name stands for.
+_ORIGINS: WeakKeyDictionary[SparkSession, dict[str, tuple[str, date | None]]] = WeakKeyDictionary()
 
 
 def replace_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Replace a stored mart in full and return what is now stored."""
+    """Replace a stored mart in full and return what is now stored, in its reading order."""
     mart = warehouse.mart(name)
     mart.replace(rows)
-    return mart.read()
+    republish(warehouse)
+    return sort_report(name, mart.read())
+
+
+def publish(
+    warehouse: Warehouse, as_of: date | None = None, names: Iterable[str] | None = None
+) -> dict[str, DataFrame]:
+    """Name the warehouse's staged tables, marts and views, or some of them, for SQL in this session."""
+    if names is None:
+        names = [*STAGED, *(name for name in MARTS if warehouse.mart(name).exists()), *VIEWS]
+    spark, book, published = warehouse.spark, warehouse.staged_book(), {}
+    for name in names:
+        if name in VIEWS:
+            rows = VIEWS[name](book, as_of)
+        else:
+            rows = book[STAGED[name]] if name in STAGED else warehouse.mart(name).read()
+        published[name] = name_rows(spark, name, rows)
+        _ORIGINS[spark][name] = (warehouse.root, as_of)
+    return published
+
+
+def name_rows(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Name any rows for SQL in this session, in their reading order. Nothing is stored."""
+    _ORIGINS.setdefault(spark, {}).pop(name, None)
+    sort_report(name, rows).createOrReplaceTempView(name)
+    return spark.table(name)
 
 
-def publish_view(name: str, book: Book, as_of: date | None = None) -> DataFrame:
-    """Name one of the :data:`VIEWS` for SQL in this session. No rows are stored."""
-    rows = VIEWS[name](book, as_of)
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+def published_names(warehouse: Warehouse) -> dict[str, date | None]:
+    """The names that stand for this warehouse in its session, each with the day that it describes."""
+    origins = dict(_ORIGINS.get(warehouse.spark, {}))
+    return {name: as_of for name, (root, as_of) in origins.items() if root == warehouse.root}
+
+
+def republish(warehouse: Warehouse) -> None:
+    """Point the :func:`published_names`, if there are any, at the warehouse's tables as they are now."""
+    days = published_names(warehouse)
+    for as_of in set(days.values()):
+        publish(warehouse, as_of, [name for name in days if days[name] == as_of])
 
 
 def sort_report(name: str, rows: DataFrame) -> DataFrame:
     """A report in its reading order, if it has one."""
     return rows.orderBy(*READING_ORDER[name]) if name in READING_ORDER else rows
+
+
+def numbered_lines(published: Mapping[str, DataFrame]) -> DataFrame:
+    """The lines of both marts and the cohort view in one layout, each report numbered in its reading order."""
+
+    def lines(name: str, count: str, amount: str) -> DataFrame:
+        period, *groups = READING_ORDER[name]
+        figures = (F.col(count).alias("item_count"), F.col(amount).alias("amount"))
+        named = F.col(period).alias("cohort" if name in VIEWS else "day")
+        return published[name].select(F.lit(name).alias("report_name"), named, *groups, *figures)
+
+    groups = ["city", "segment", "product_type", "portfolio_status"]
+    rows = materialize(union_all(lines(name, *figures) for name, figures in _LINE_FIGURES.items()))
+    # Cities and products are free text, so a report may be too long to number in one task.
+    numbered = Running(sliced=True).sums(rows, ["report_name"], ["day", "cohort", *groups], line_number=F.lit(1))
+    period = F.coalesce(F.col("day").cast("string"), "cohort").alias("period")
+    key = ["report_name", "line_number"]
+    return numbered.select(*key, period, *groups, "item_count", "amount").orderBy(*key)

@@ -3,13 +3,13 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions.dates import as_of_date, month_cohort, month_start
-from loanbook.functions.money import known_total, monthly_interest, or_zero, total
+from loanbook.functions.dates import as_of_date, month_cohort, month_number, month_start
+from loanbook.functions.money import floor_at_zero, known_total, monthly_interest, or_zero, total
 from loanbook.operators.partitioning import spread
-from loanbook.schemas import MAX_TERM_MONTHS, MONEY
+from loanbook.schemas import MAX_TERM_MONTHS, MONEY, MONEY_TOTAL
 from loanbook.staging.validity import valid_only
 
 BILLING_TOLERANCE = Decimal("1.00")
@@ -103,3 +103,48 @@ def expected_collections(loans: DataFrame, installments: DataFrame, as_of: date
         )
     )
     return totals.withColumn("due_month", month_cohort("due_month"))
+
+
+def early_payoffs(loans: DataFrame, prepayments: DataFrame) -> DataFrame:
+    """Per loan with prepayments: the principal that they repay, how much sooner it ends and the interest lost.
+
+    A positive prepayment counts if it falls between origination and the last due date, and takes effect with
+    the first installment due on or after it. Planned principal stays as it is, so the replayed balance is
+    the planned one less all prepaid so far, but never below 0. What a balance can't take is excess.
+    """
+    day, start = F.col("prepaid_on"), F.col("origination_date")
+    sums = F.sum("prepayment_count").alias("prepayment_count"), total("prepaid").alias("prepaid")
+    positive = prepayments.where(F.col("prepaid_amount") > 0).withColumnRenamed("prepaid_amount", "prepaid")
+    # One row per loan and calendar day at most, however many prepayments a loan has.
+    per_day = positive.withColumn("prepayment_count", F.lit(1)).groupBy("loan_id", day).agg(*sums)
+    months = month_number(day) - month_number(start)
+    number = F.greatest(months + (day > F.add_months(start, months)).cast("int"), F.lit(1)).cast("long")
+    terms = ("loan_id", "origination_date", "principal_amount", "annual_rate", "term_months", "is_valid")
+    prepaying = (
+        per_day.join(plannable_loans(loans), "loan_id")
+        .where((day >= start) & (number <= F.col("term_months")))
+        .groupBy(*terms, number.alias("number"))
+        .agg(*sums)
+        .groupBy(*terms)
+        .agg(*sums, F.map_from_entries(F.collect_list(F.struct("number", "prepaid"))).alias("by_installment"))
+    )
+
+    extra = or_zero(F.try_element_at("by_installment", "installment_number"))
+    earlier = Window.partitionBy("loan_id").orderBy("installment_number").rowsBetween(Window.unboundedPreceding, -1)
+    opening = floor_at_zero(F.col("opening_balance") - or_zero(F.sum(extra).over(earlier).cast(MONEY_TOTAL)))
+    left = floor_at_zero(F.col("replayed") - F.col("principal_due"))
+    repaid, paid_off = total(F.least(extra, left)), extra >= left
+    interest = monthly_interest(F.col("replayed"), F.col("annual_rate"))
+    return (
+        planned_installments(prepaying)
+        .withColumn("replayed", opening.cast(MONEY))
+        .groupBy("loan_id", "prepayment_count")
+        .agg(
+            repaid.alias("principal_prepaid"),
+            (total(extra) - repaid).cast(MONEY_TOTAL).alias("excess_prepaid"),
+            F.min(F.when(paid_off, F.col("due_date"))).alias("payoff_date"),
+            (F.count_if(paid_off) - 1).alias("months_saved"),
+            total("interest_due").alias("planned_interest"),
+            total(F.col("interest_due") - interest).alias("interest_lost"),
+        )
+    )

@@ -56,12 +56,16 @@ def require_schema(found: T.StructType, declared: T.StructType, source: str) ->
 
 @dataclass(frozen=True, eq=False, repr=False)
 class Entity:
-    """A kind of record. ``amount`` names the raw column that money totals are taken from."""
+    """A kind of record. ``amount`` names the raw column that money totals are taken from.
+
+    If a daily mart sums these records, ``dated_by`` names the date by whose month they are stored.
+    """
 
     name: str
     raw: T.StructType
     staged: T.StructType
     amount: str
+    dated_by: str | None = None
 
     @property
     def key(self) -> str:
@@ -125,6 +129,7 @@ LOANS = Entity(
     raw=columns(**_LOAN),
     staged=columns(**_LOAN, loan_cohort=TEXT, is_valid=FLAG, loaded_at=INSTANT),
     amount="principal_amount",
+    dated_by="origination_date",
 )
 INSTALLMENTS = Entity(
     "installments",
@@ -144,6 +149,7 @@ PAYMENTS = Entity(
         loaded_at=INSTANT,
     ),
     amount="payment_amount",
+    dated_by="payment_date",
 )
 
 ENTITIES = (CUSTOMERS, LOANS, INSTALLMENTS, PAYMENTS)
@@ -154,3 +160,17 @@ MASTER_DATA = (CUSTOMERS, LOANS, INSTALLMENTS)
 PAYMENT_VALUES = tuple(_PAYMENT)[1:]
 
 PAYMENT_INBOX = columns(line_id=COUNT, **dict.fromkeys(_PAYMENT, TEXT), sent_at=TEXT, sent_zone=TEXT)
+
+# Tables from other desks, by the name of their files. They belong to no delivery and are read in place.
+SIDE_TABLES = {
+    "loan_prepayments": columns(prepayment_id=COUNT, loan_id=TEXT, prepaid_on=DAY, prepaid_amount=MONEY),
+    "risk_grades": columns(rule_id=COUNT, grade=TEXT, min_days_late=COUNT, unsecured_rate=RATE, secured_rate=RATE),
+    "collateral_appraisals": columns(
+        appraisal_id=COUNT,
+        collateral_id=COUNT,
+        loan_id=TEXT,
+        collateral_type=TEXT,
+        appraised_on=DAY,
+        appraised_value=MONEY,
+    ),
+}

@@ -11,6 +11,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+
 # These can only be given while a session is being built.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,6 +36,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "4",
     # The default encoding has no statistics, so a filter on load time could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The alerts' state has an entry for every payment, so it belongs on disk and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Tables have few partitions, so a task can write to all of them without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }

@@ -6,10 +6,30 @@ from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from loanbook.book import Book
-from loanbook.schemas import CUSTOMERS, ENTITIES, INSTALLMENTS, LOANS, Entity, SchemaMismatch, require_schema
+from loanbook.schemas import (
+    CUSTOMERS,
+    ENTITIES,
+    INSTALLMENTS,
+    LOANS,
+    SIDE_TABLES,
+    Entity,
+    SchemaMismatch,
+    require_schema,
+)
+from loanbook.sources.files import Folder
+
+# For each type, a value so far out that a file's statistics nearly always rule it out.
+_STAND_INS = {
+    "string": r"'\U0010FFFF'",
+    "long": "-9223372036854775807L",
+    "decimal": "-999999999BD",
+    "date": "DATE '9876-05-04'",
+    "timestamp": "TIMESTAMP '9876-05-04 00:00:00Z'",
+}
 
 
 @dataclass(frozen=True)
@@ -39,15 +59,25 @@ class Delivery:
     def __str__(self) -> str:
         return ", ".join(normpath(path) for path in (*self.paths.values(), self.inbox) if path)
 
+    def path_of(self, entity: Entity) -> str:
+        """The file or folder that holds an entity's rows."""
+        return self.paths.get(entity, self.inbox)
+
     def book(self, spark: SparkSession) -> Book:
         """The delivered tables, read in place with their declared schemas."""
         return Book(lambda entity: spark.read.schema(entity.raw).parquet(self.paths[entity]))
 
 
+def read_side_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the ``SIDE_TABLES``, which lies in a delivery's or a warehouse's folder."""
+    return read_checked(spark, f"{folder}/{name}.parquet", SIDE_TABLES[name])
+
+
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files with a declared schema, refusing them if their own columns or types differ.
+    """Read files with a declared schema, refusing all if the columns or types of any one differ.
 
-    A plain read would fill a missing column with nulls and ignore an extra one.
+    A plain read would fill a missing column with nulls and ignore an extra one. The files' footers are
+    read by the executors.
     """
     try:
         found = spark.read.option("mergeSchema", True).parquet(path).schema
@@ -56,4 +86,28 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
             raise
         raise SchemaMismatch(f"{path}: its files disagree on a column's type") from error
     require_schema(found, schema, path)
+    if not Folder(spark, path).is_file() and (lacking := _missing_from_some_file(spark, path, schema)):
+        raise SchemaMismatch(f"{path}: {', '.join(lacking)} missing from some of its files")
     return spark.read.schema(schema).parquet(path)
+
+
+def _missing_from_some_file(spark: SparkSession, path: str, schema: StructType) -> list[str]:
+    """The columns that a file with rows lacks, although the merged schema has them.
+
+    Spark fills a column that a file lacks with its declared default. So with stand-ins as defaults, more
+    rows hold one than without. Filtering on them lets every complete file be skipped after its footer.
+    """
+    stand_ins = {field.name: _STAND_INS[field.dataType.typeName()] for field in schema}
+    holds = {name: f"`{name}` = {value}" for name, value in stand_ins.items()}
+
+    def holders(declared: StructType) -> dict[str, int]:
+        rows = spark.read.schema(declared).parquet(path).where(" OR ".join(holds.values()))
+        return rows.agg(*(F.count_if(F.expr(test)).alias(name) for name, test in holds.items())).first().asDict()
+
+    def with_default(field: StructField) -> StructField:
+        default = f"CAST({stand_ins[field.name]} AS {field.dataType.simpleString()})"
+        return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": default})
+
+    filled = holders(StructType(list(map(with_default, schema))))
+    genuine = holders(schema) if any(filled.values()) else filled
+    return [name for name in schema.names if filled[name] > genuine[name]]

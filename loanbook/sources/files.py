@@ -6,6 +6,11 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. What it already holds is never changed."""
 
@@ -25,14 +30,17 @@ class Folder:
         """Whether a file or folder of this name exists here."""
         return self._system.exists(self._at(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self._system.isFile(self._hadoop_path(self.path))
+
     def size(self) -> int:
-        """The bytes in all files here and in all subfolders."""
+        """The bytes in all files here and in all subfolders, or in the file if the path names one."""
         return self._system.getContentSummary(self._hadoop_path(self.path)).getLength()
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob pattern."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        found = self._system.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
+        found = self._system.globStatus(self._hadoop_path(f"{literal_glob(self.path)}/{pattern}")) or []
         depth = pattern.count("/") + 1
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 

@@ -13,20 +13,21 @@ Each table takes one writer at a time. No file is ever removed; see :meth:`Table
 import json
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanbook.functions.dates import month_number
 from loanbook.operators.changes import upsert
-from loanbook.operators.joins import with_parent
+from loanbook.operators.joins import Keys, having_keys
 from loanbook.operators.ranking import keep_first
-from loanbook.schemas import FLAG, TEXT, column_types, columns, require_schema
+from loanbook.schemas import COUNT, TEXT, column_types, columns, require_schema
 from loanbook.sources.buckets import BucketedFiles, configured_buckets
 from loanbook.sources.files import Folder
 
@@ -37,8 +38,10 @@ COMPACT_AFTER = 16
 _DEFINITION_FILE = "_table.json"
 _MARKER_FILE = "_COMMITTED"
 _COMMIT = "commit"
-_DELETED = "_deleted"
+_MONTH = "month"
 _FULL, _CHANGES, _COMPACTED = "full", "changes", "compacted"
+# Files are sorted by key, so with small pages Parquet's own statistics narrow a search to few rows.
+_SEARCHABLE = {"parquet.page.row.count.limit": "1000"}
 
 
 class ConcurrentWrite(RuntimeError):
@@ -65,9 +68,8 @@ class Commit:
 class Table:
     """A typed table that is appended to or replaced.
 
-    :param key: the column that rows are looked up by, and bucketed by if the session asks for buckets
-    :param compact_after: how many writes readers may have to combine before they are made into one
-    :param options: for the Parquet writer
+    :param key: the column that rows are looked up and sorted by, and bucketed by if the session asks for buckets
+    :param dated_by: a date column by whose month a new table is partitioned
     """
 
     def __init__(
@@ -77,16 +79,14 @@ class Table:
         key: str | None = None,
         *,
         partition_by: Sequence[str] = (),
-        compact_after: int | None = None,
-        options: Mapping[str, str | int] | None = None,
+        dated_by: str | None = None,
     ):
         self.spark = spark
         self.key = key
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._partition_by = list(partition_by)
-        self._compact_after = compact_after
-        self._options = dict(options or {})
+        self._dated_by = dated_by
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -96,7 +96,8 @@ class Table:
         """Create the table unless it exists; an existing one must have this schema."""
         if not self.exists():
             buckets = configured_buckets(self.spark) if self.key else 0
-            definition = {"schema": columns(**column_types(schema)).jsonValue(), "buckets": buckets}
+            declared = columns(**column_types(schema)).jsonValue()
+            definition = {"schema": declared, "buckets": buckets, "dated_by": self._dated_by}
             self._folder.write_text(_DEFINITION_FILE, json.dumps(definition))
         require_schema(schema, self.schema, f"rows for {self.path}")
         return self
@@ -136,11 +137,8 @@ class Table:
         written = map(Commit.at, self._folder.find(f"{_COMMIT}=*"))
         return [self.folder_of(commit) for commit in written if commit.version <= current and commit not in live]
 
-    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current or an earlier version's rows, optionally only for the keys that occur in ``only``.
-
-        Later writes don't affect the result.
-        """
+    def read(self, version: int | None = None, only: Keys | None = None) -> DataFrame:
+        """The current or an earlier version's rows, optionally ``only`` for some keys, as they are now."""
         return self._scan(self._live_commits(version), only).select(*self.schema.names)
 
     def read_tagged(self, tag: str) -> DataFrame:
@@ -161,7 +159,10 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows as they are, once per tag, creating the table if need be."""
-        self.create(rows.schema)._add(rows, tag)
+        if self.create(rows.schema).version_of(tag):
+            log.info("skipped %s, which already holds the rows of %s", self.path, tag)
+        else:
+            self._write(self._checked(rows), _CHANGES, tag)
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Replace all rows, unless the last write has this tag. ``rows`` may be derived from the table."""
@@ -169,9 +170,9 @@ class Table:
         if not tag or tag != self.last_tag():
             self._write(self._checked(rows), _FULL, tag)
 
-    def compact(self) -> None:
-        """Write the current rows as one full copy under the last tag, which makes later reads plain scans."""
-        if len(self._live_commits()) > 1:
+    def compact(self, beyond: int = 1) -> None:
+        """Make one full copy, under the last tag, if readers have more than ``beyond`` writes to combine."""
+        if len(self._live_commits()) > beyond:
             self._write(self.read(), _COMPACTED, self.last_tag())
 
     @cached_property
@@ -180,15 +181,19 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return json.loads(self._folder.read_text(_DEFINITION_FILE))
 
+    @property
+    def _month_columns(self) -> list[str]:
+        return [_MONTH] if self._definition.get("dated_by") else []
+
     @property
     def _stored_schema(self) -> StructType:
-        return columns(**column_types(self.schema), **{_DELETED: FLAG, _COMMIT: TEXT})
+        return columns(**column_types(self.schema), **{_COMMIT: TEXT}, **dict.fromkeys(self._month_columns, COUNT))
 
     @cached_property
     def _bucketed(self) -> BucketedFiles | None:
         if not (buckets := self._definition["buckets"]):
             return None
-        partitions = [_COMMIT, *self._partition_by]
+        partitions = [_COMMIT, *self._partition_by, *self._month_columns]
         return BucketedFiles(self.spark, self._folder.full_path(), self._stored_schema, partitions, self.key, buckets)
 
     def _live_commits(self, version: int | None = None) -> list[Commit]:
@@ -199,38 +204,37 @@ class Table:
     def _changes_since(self, version: int) -> list[Commit]:
         return [commit for commit in self.commits() if commit.version > version and commit.kind == _CHANGES]
 
-    def _scan(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit], only: Keys | None = None) -> DataFrame:
         if not commits:
             nothing = [f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}" for field in self._stored_schema]
             return self.spark.range(1).selectExpr(*nothing).limit(0)
-        keys = None if only is None else only.select(self.key).distinct()
         if self._bucketed:
             rows = self._bucketed.read().where(F.col(_COMMIT).isin([commit.name for commit in commits]))
-            return rows if keys is None else rows.join(keys, self.key, "left_semi")
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
-        rows = reader.parquet(*map(self.folder_of, commits))
-        return rows if keys is None else with_parent(rows, keys, self.key)
+        else:
+            reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
+            rows = reader.parquet(*map(self.folder_of, commits))
+        return rows if only is None else having_keys(rows, only, keep_layout=self._bucketed is not None)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _add(self, rows: DataFrame, tag: str) -> None:
-        if self.version_of(tag):
-            log.info("skipped %s, which already holds the rows of %s", self.path, tag)
-        else:
-            self._write(self._checked(rows), _CHANGES, tag)
-        if self._compact_after and len(self._live_commits()) > self._compact_after:
-            self.compact()
-
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
         if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
             raise ValueError(f"a tag holds only letters, digits, _ and -, not {tag!r}")
         version = self.version() + 1
         commit = Commit(version, kind, tag, f"{version:08d}.{kind}.{tag}.{uuid4().hex[:8]}")
+        partitions = [*self._partition_by, *self._month_columns]
+        if self._month_columns:
+            rows = rows.withColumn(_MONTH, month_number(self._definition["dated_by"]))
         if self._bucketed:
             self._bucketed.append(rows.withColumn(_COMMIT, F.lit(commit.name)))
+        elif self.key:
+            # Without rebalancing, every task would leave a small file in every month.
+            gathered = rows.hint("rebalance", _MONTH) if self._month_columns else rows
+            writer = gathered.sortWithinPartitions(*partitions, self.key).write.options(**_SEARCHABLE)
+            writer.partitionBy(*partitions).parquet(self.folder_of(commit))
         else:
-            rows.write.options(**self._options).partitionBy(*self._partition_by).parquet(self.folder_of(commit))
+            rows.write.partitionBy(*partitions).parquet(self.folder_of(commit))
         if self.version() >= version:
             raise ConcurrentWrite(f"{self.path} was changed by another writer")
         self._folder.touch(f"{_COMMIT}={commit.name}/{_MARKER_FILE}")
@@ -240,34 +244,31 @@ class KeyedTable(Table):
     """A table with one row per key. A null or repeated key fails a write and changes nothing.
 
     An upsert writes only the rows it is given, so its cost follows the delivery and not the
-    table. Readers lay those changes over the last full copy, and after ``compact_after``
-    upserts a new full copy is written.
+    table. Readers lay those changes over the last full copy, until :meth:`compact` makes a new one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, compact_after: int = COMPACT_AFTER):
-        super().__init__(spark, path, key, compact_after=compact_after)
+    def read(self, version: int | None = None, only: Keys | None = None) -> DataFrame:
+        return self._merged(self._live_commits(version), only).select(*self.schema.names)
 
-    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        commits = self._live_commits(version)
-        if only is not None or len(commits) <= 1:
-            return self._visible(self._newest(commits, only))
-        return self._visible(upsert(self._scan(commits[:1]), self._newest(commits[1:]), self.key))
+    def read_months(self, months: Collection[int | None]) -> DataFrame:
+        """The current rows of at least these months, given by their number or as None for the null date."""
+        rows = self._merged(self._live_commits())
+        if self._month_columns:
+            dated = F.col(_MONTH).isin([month for month in months if month is not None])
+            rows = rows.where(dated | F.col(_MONTH).isNull() if None in months else dated)
+        return rows.select(*self.schema.names)
 
-    def read_unmerged(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """Like :meth:`read`, but a plain scan that may also hold rows since replaced or deleted."""
+    def read_unmerged(self, version: int | None = None, only: Keys | None = None) -> DataFrame:
+        """Like :meth:`read`, but a plain scan that may also hold rows since replaced."""
         return super().read(version, only)
 
     def written_since(self, version: int) -> DataFrame:
         """The current rows that were inserted or replaced after a version."""
-        return self._visible(self._newest(self._changes_since(version)))
+        return self._newest(self._changes_since(version)).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, tag: str = "", delete_where: Column | None = None) -> None:
-        """Replace matched rows whole and insert the others, once per tag, creating the table if need be.
-
-        Rows for which ``delete_where`` is true remove their key instead.
-        """
-        self.create(rows.schema)
-        self._add(rows if delete_where is None else rows.withColumn(_DELETED, delete_where), tag)
+    def upsert(self, rows: DataFrame, tag: str = "") -> None:
+        """Replace matched rows whole and insert the others, once per tag, creating the table if need be."""
+        self.append(rows, tag)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         # Rows that were just deduplicated are already in key order, so this adds no shuffle.
@@ -275,13 +276,15 @@ class KeyedTable(Table):
         once = F.assert_true(F.col("_copies") == 1, f"null or repeated {self.key} offered to {self.path}")
         return counted.where(once.isNull()).drop("_copies")
 
-    def _newest(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
+    def _merged(self, commits: Sequence[Commit], only: Keys | None = None) -> DataFrame:
+        if only is not None or len(commits) <= 1:
+            return self._newest(commits, only)
+        return upsert(self._scan(commits[:1]), self._newest(commits[1:]), self.key)
+
+    def _newest(self, commits: Sequence[Commit], only: Keys | None = None) -> DataFrame:
         rows = self._scan(commits, only)
         return keep_first(rows, [self.key], [F.desc(_COMMIT)]) if len(commits) > 1 else rows
 
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.coalesce(_DELETED, F.lit(False))).select(*self.schema.names)
-
 
 def tables_in(spark: SparkSession, root: str, pattern: str) -> list[Table]:
     """The tables whose folders, below ``root``, match a glob pattern."""

@@ -1,5 +1,6 @@
 """The warehouse: raw, staging, analytics and quarantine tables under one root folder."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from typing import Self
 
@@ -52,19 +53,34 @@ class Warehouse:
             self._ensure_raw(entity)
             self.staged(entity).create(entity.staged)
 
-    def begin_run(self, run_ts: datetime, source: str) -> None:
+    def source_of(self, run_ts: datetime) -> str | None:
+        """What the run of this time has begun to load, if there is such a run."""
+        name = f"{run_tag(run_ts)}.txt"
+        return self.runs.read_text(name) if self.runs.has(name) else None
+
+    def begin_run(self, run_ts: datetime, source: str, sizes: Mapping[Entity, int]) -> None:
         """Note that the run of this time loads ``source``, or check that a restarted one still does.
 
         A reused time would make a run skip its writes, and an earlier one put its payments below the mark.
+        The ``sizes`` of the entities' files tell a restart from a new delivery that was put in the same place.
         """
-        runs, name = Folder(self.spark, f"{self.root}/runs"), f"{run_tag(run_ts)}.txt"
-        if runs.has(name):
-            if (begun := runs.read_text(name)) != source:
-                raise RunConflict(f"the run of {run_ts} has already begun to load {begun}")
-        elif any(other > name for other in runs.find("*.txt")):
-            raise RunConflict(f"the warehouse has had a later run than {run_ts}")
-        else:
-            runs.write_text(name, source)
+        runs, tag, begun = self.runs, run_tag(run_ts), self.source_of(run_ts)
+        if begun is None:
+            if any(other > f"{tag}.txt" for other in runs.find("*.txt")):
+                raise RunConflict(f"the warehouse has had a later run than {run_ts}")
+            runs.write_text(f"{tag}.txt", source)
+        elif begun != source:
+            raise RunConflict(f"the run of {run_ts} has already begun to load {begun}")
+        for entity, size in sizes.items():
+            if not runs.has(name := f"{tag}.{entity.name}.size"):
+                runs.write_text(name, str(size))
+            elif runs.read_text(name) != str(size):
+                raise RunConflict(f"the delivered {entity.name} have changed since the run of {run_ts} began")
+
+    @property
+    def runs(self) -> Folder:
+        """Where runs leave notes for their restarts and their successors."""
+        return Folder(self.spark, f"{self.root}/runs")
 
     def raw(self, entity: Entity) -> Table:
         """Everything ever delivered, unchanged. Payments are partitioned by their load time."""
@@ -73,7 +89,7 @@ class Warehouse:
 
     def staged(self, entity: Entity) -> KeyedTable:
         """One cleaned and flagged row per id."""
-        return KeyedTable(self.spark, f"{self.root}/staging/{entity.name}", entity.key)
+        return KeyedTable(self.spark, f"{self.root}/staging/{entity.name}", entity.key, dated_by=entity.dated_by)
 
     def mart(self, name: str) -> Table:
         """A stored report."""
@@ -116,17 +132,17 @@ class Warehouse:
         """The staged tables as they are now."""
         return Book(lambda entity: self.staged(entity).read())
 
-    def staged_book_after(self, run_ts: datetime) -> Book:
-        """The staged tables as an earlier run left them."""
+    def staged_books_around(self, run_ts: datetime) -> tuple[Book, Book]:
+        """The staged tables as an earlier run found them and as it left them."""
 
-        def read(entity: Entity) -> DataFrame:
+        def read(entity: Entity, step: int) -> DataFrame:
             table = self.staged(entity)
             version = table.version_of(run_tag(run_ts))
-            if version is None or not table.knows_changes_since(version):
+            if version is None or not table.knows_changes_since(version + step):
                 raise LookupError(f"{table.path} holds no run of {run_ts}")
-            return table.read(version)
+            return table.read(version + step)
 
-        return Book(read)
+        return Book(lambda entity: read(entity, -1)), Book(lambda entity: read(entity, 0))
 
     def _ensure_raw(self, entity: Entity) -> Table:
         partitions = {_LOAD_QUARTER: DAY} if entity is PAYMENTS else {}

@@ -1,7 +1,7 @@
 """Tables kept current from a stream of payment loads.
 
-A correction may come months after its payment, so no watermark could ever expire state, and Spark's
-stateful operators would also switch off the adaptive execution that splits hot keys. These streams
-therefore keep their state in the warehouse's tables and none in executor memory. Their results
-don't depend on how rows are ordered or cut into batches, on replays or on restarts.
+A correction may come months after its payment, so no stream has a watermark. The alerts keep each
+payment's course in Spark's state store. The other streams share the staged payments with the batch
+loads, and search that table for just a batch's keys. Results don't depend on how rows are ordered or
+cut into batches, on replays or on restarts.
 """

@@ -1,122 +1,109 @@
 """Alerts on the course of single payments: reversed after confirmation, or pending too long.
 
-Each stream logs the status events that matter to it, and after a batch judges again the payments
-that the batch mentions. A late row can therefore correct an alert as well as raise one.
+Spark's state store holds a summary of every payment: a first load time, and the different load times
+of the rows that may follow it. A batch updates only the summaries of its own payments, and those are
+judged again. There is no watermark, so a late row can correct an alert as well as raise one.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import EPOCH, MICROS_PER_HOUR, micros_between, to_instant
 from loanbook.operators.changes import drop_null_keys, upsert
-from loanbook.operators.joins import lookup
-from loanbook.schemas import COUNT, INSTANT, MONEY, PAYMENT_STATUSES, TEXT, columns
+from loanbook.operators.joins import Keys
+from loanbook.schemas import COUNT, FLAG, INSTANT, MONEY, TEXT, columns
 from loanbook.sources.scratch import cached
-from loanbook.sources.tables import KeyedTable
+from loanbook.sources.tables import Table
 from loanbook.sources.warehouse import Warehouse
 from loanbook.staging.payments import has_positive_amount, high_water_mark, new_since
 from loanbook.streaming.feed import PaymentStream
 
 PENDING_LIMIT = timedelta(hours=72)
 
-EVENTS = columns(payment_id=TEXT, loaded_at=INSTANT, payment_amount=MONEY, payment_status=TEXT)
+REVERSED_AMOUNTS = columns(payment_id=TEXT, reversed_at=INSTANT, reversed_amount=MONEY)
 REVERSALS = columns(
     payment_id=TEXT, confirmed_at=INSTANT, reversed_at=INSTANT, reversed_amount=MONEY, hours_to_reversal=COUNT
 )
-PENDING_SPELLS = columns(payment_id=TEXT, pending_since=INSTANT, resolved_at=INSTANT, outcome=TEXT)
+PENDING_SPELLS = columns(payment_id=TEXT, pending_since=INSTANT, resolved_at=INSTANT, outcome=TEXT, is_overdue=FLAG)
 
 _MICROSECOND = timedelta(microseconds=1)
 
 
 def status_events(raw_payments: DataFrame) -> DataFrame:
     """The raw rows that can say something about a payment: with an id, an amount and a load time."""
-    return new_since(drop_null_keys(raw_payments, "payment_id")).where(has_positive_amount()).select(*EVENTS.names)
-
-
-def _with_status(events: DataFrame, *statuses: str) -> DataFrame:
-    return events.where(F.col("payment_status").isin(*statuses))
-
-
-def _first_seen(events: DataFrame, status: str, name: str) -> DataFrame:
-    return _with_status(events, status).groupBy("payment_id").agg(F.min("loaded_at").alias(name))
-
-
-def reversals(events: DataFrame) -> DataFrame:
-    """Per payment, its first confirmation and the first reversal that was loaded after it."""
-    confirmed = _first_seen(events, "CONFIRMED", "confirmed_at")
-    later = lookup(
-        _with_status(events, "REVERSED"), confirmed, "payment_id", where=F.col("loaded_at") > F.col("confirmed_at")
-    )
-    first = later.groupBy("payment_id", "confirmed_at").agg(
-        F.min("loaded_at").alias("reversed_at"),
-        F.min_by("payment_amount", F.struct("loaded_at", -F.col("payment_amount"))).alias("reversed_amount"),
-    )
-    hours = F.call_function("div", micros_between("reversed_at", "confirmed_at"), F.lit(MICROS_PER_HOUR))
-    return first.withColumn("hours_to_reversal", hours)
-
-
-def pending_spells(events: DataFrame) -> DataFrame:
-    """Per payment that was ever pending: since when, and when and how that ended, if it has."""
-    resolves = (F.col("payment_status") != "PENDING") & (F.col("loaded_at") >= F.col("pending_since"))
-    spells = (
-        lookup(_with_status(events, *PAYMENT_STATUSES), _first_seen(events, "PENDING", "pending_since"), "payment_id")
-        .groupBy("payment_id", "pending_since")
-        .agg(F.min(F.when(resolves, F.struct("loaded_at", "payment_status"))).alias("ending"))
-    )
-    return spells.select(
-        "payment_id",
-        "pending_since",
-        F.col("ending.loaded_at").alias("resolved_at"),
-        F.coalesce("ending.payment_status", F.lit("PENDING")).alias("outcome"),
-    )
-
-
-class _EventLog:
-    """Status events, partitioned by status so that the rare ones are found without a full scan."""
-
-    def __init__(self, stream: PaymentStream, statuses: Sequence[str], watched_status: str):
-        self._table = stream.private_log("events", "payment_id", partition_by=["payment_status"]).create(EVENTS)
-        self._statuses, self._watched_status = statuses, watched_status
-
-    @contextmanager
-    def record(self, batch: DataFrame, tag: str) -> Iterator[DataFrame]:
-        """Log a batch. Gives all events of those of its payments that ever had the watched status."""
-        events = _with_status(status_events(batch), *self._statuses)
-        # However often a load repeats a payment, it leaves one event per status.
-        merged = events.groupBy("payment_id", "loaded_at", "payment_status").agg(
-            F.max("payment_amount").alias("payment_amount")
-        )
-        self._table.append(merged, tag)
-        watched = _with_status(self._table.read(only=events), self._watched_status)
-        with cached(watched.select("payment_id")) as payments:
-            yield self._table.read(only=payments)
+    return new_since(drop_null_keys(raw_payments, "payment_id")).where(has_positive_amount())
+
+
+def _if_status(value: Column, *statuses: str) -> Column:
+    return F.when(F.col("payment_status").isin(*statuses), value)
+
+
+@contextmanager
+def _updated(summaries: DataFrame) -> Iterator[DataFrame]:
+    """A batch's summaries, computed once, since every use of the batch would update the state anew."""
+    with cached(summaries) as rows:
+        # Spark turns adaptive execution off in the stream's own session, for the sake of its stateful step.
+        settings, adaptive = rows.sparkSession.conf, "spark.sql.adaptive.enabled"
+        before = settings.get(adaptive)
+        settings.set(adaptive, True)
+        try:
+            yield rows
+        finally:
+            settings.set(adaptive, before)
 
 
 class ReversalAlertStream(PaymentStream):
-    """Keeps one alert per payment that was reversed after it had been confirmed."""
+    """Keeps one alert per payment that was reversed after it had been confirmed.
+
+    The amounts of reversals are summed up under keys of their own, one per payment and load. A payment's
+    summary therefore grows with the number of its loads at most, never with that of its rows.
+    """
 
     name = "reversal_alerts"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._log = _EventLog(self, ("CONFIRMED", "REVERSED"), watched_status="REVERSED")
+        self._amounts = Table(warehouse.spark, self.own_path("amounts"), "payment_id").create(REVERSED_AMOUNTS)
         self.alerts = warehouse.keyed_mart(self.name, "payment_id").create(REVERSALS)
 
+    def summarize(self, payments: DataFrame) -> DataFrame:
+        time = F.col("loaded_at")
+        reversal = _if_status(time, "REVERSED")
+        events = status_events(payments).withColumn("load", F.explode(F.array_distinct(F.array(F.lit(None), reversal))))
+        return events.groupBy("payment_id", "load").agg(
+            F.min(_if_status(time, "CONFIRMED")).alias("confirmed_at"),
+            F.collect_set(reversal).alias("reversals"),
+            F.max("payment_amount").alias("amount"),
+        )
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         tag = self.batch_tag(batch_id)
-        with self._log.record(batch, tag) as events:
-            self.alerts.upsert(reversals(events), tag)
+        reversed_at = F.array_min(F.filter("reversals", lambda time: time > F.col("confirmed_at")))
+        hours = F.call_function("div", micros_between("reversed_at", "confirmed_at"), F.lit(MICROS_PER_HOUR))
+        with _updated(batch.where(F.size("reversals") > 0).withColumn("reversed_at", reversed_at)) as summaries:
+            loads = summaries.where(F.col("load").isNotNull()).select("payment_id", "load", "amount")
+            self._amounts.append(loads.toDF(*REVERSED_AMOUNTS.names).hint("rebalance"), tag)
+            raised = summaries.where(F.col("reversed_at").isNotNull())
+            alerts = (
+                raised.join(self._amounts.read(only=Keys(raised, "payment_id")), ["payment_id", "reversed_at"])
+                .groupBy("payment_id", "confirmed_at", "reversed_at")
+                .agg(F.max("reversed_amount").alias("reversed_amount"))
+            )
+            self.alerts.upsert(alerts.withColumn("hours_to_reversal", hours).hint("rebalance", "payment_id"), tag)
+
+    def growing_tables(self) -> list[Table]:
+        return [self._amounts, self.alerts]
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
 class PendingTimeoutStream(PaymentStream):
-    """Keeps one alert per payment that was pending for longer than ``limit``.
+    """Keeps one row per payment that was ever pending, which is an alert if that lasted longer than ``limit``.
 
     The clock is the latest load time seen in any payment, so a payment can time out in silence.
     An alert is withdrawn if a late row shows that its payment was resolved in time after all.
@@ -127,32 +114,41 @@ class PendingTimeoutStream(PaymentStream):
     def __init__(self, warehouse: Warehouse, limit: timedelta = PENDING_LIMIT):
         super().__init__(warehouse)
         self._limit = limit
-        self._log = _EventLog(self, PAYMENT_STATUSES, watched_status="PENDING")
-        self._spells = KeyedTable(warehouse.spark, warehouse.stream_path(self.name, "spells"), "payment_id")
-        self.alerts = warehouse.keyed_mart(self.name, "payment_id").create(PENDING_SPELLS)
+        self.spells = warehouse.keyed_mart(self.name, "payment_id").create(PENDING_SPELLS)
+
+    def summarize(self, payments: DataFrame) -> DataFrame:
+        ending = _if_status(F.struct("loaded_at", "payment_status"), "CONFIRMED", "REVERSED")
+        return status_events(payments).groupBy("payment_id").agg(
+            F.min(_if_status(F.col("loaded_at"), "PENDING")).alias("pending_since"),
+            F.collect_set(ending).alias("endings"),
+            F.max("loaded_at").alias("last_seen"),
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        tag = self.batch_tag(batch_id)
-        with self._log.record(batch, tag) as events:
-            self._spells.upsert(pending_spells(events), tag)
-
-        before = self.clock()
-        now = max(before, high_water_mark(status_events(batch), "loaded_at"))
-        expiring = self._spells.read().where(
-            F.col("resolved_at").isNull()
-            & (F.col("pending_since") >= to_instant(before - self._limit))
-            & (F.col("pending_since") < to_instant(now - self._limit))
-        )
-        waited = micros_between(F.coalesce("resolved_at", to_instant(now)), "pending_since")
-        self.alerts.upsert(
-            upsert(expiring, self._spells.read_tagged(tag), "payment_id"),
-            tag=f"{tag}-{(now - EPOCH) // _MICROSECOND}",
-            delete_where=waited <= self._limit // _MICROSECOND,
-        )
+        since = F.col("pending_since")
+        ending = F.array_min(F.filter("endings", lambda event: event.loaded_at >= since))
+        ended = {"resolved_at": ending.loaded_at, "outcome": F.coalesce(ending.payment_status, F.lit("PENDING"))}
+        with _updated(batch.withColumns(ended).drop("endings")) as summaries:
+            before = self.clock()
+            now = max(before, high_water_mark(summaries, "last_seen"))
+            changed = summaries.where(since.isNotNull()).drop("last_seen")
+            judged = upsert(self._expiring(before, now), changed, "payment_id")
+            waited = micros_between(F.coalesce("resolved_at", to_instant(now)), since)
+            tag = f"{self.batch_tag(batch_id)}-{(now - EPOCH) // _MICROSECOND}"
+            self.spells.upsert(judged.withColumn("is_overdue", waited > self._limit // _MICROSECOND), tag)
 
     def clock(self) -> datetime:
         """The time up to which alerts have been raised. It is saved with them, in their tag."""
-        return EPOCH + int(self.alerts.last_tag().rpartition("-")[2] or 0) * _MICROSECOND
+        return EPOCH + int(self.spells.last_tag().rpartition("-")[2] or 0) * _MICROSECOND
+
+    def growing_tables(self) -> list[Table]:
+        return [self.spells]
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.spells.read().where("is_overdue").drop("is_overdue")
+
+    def _expiring(self, before: datetime, now: datetime) -> DataFrame:
+        """At least the open spells that pass the limit as the clock moves on. The filter reaches the scan."""
+        began = F.col("pending_since").between(to_instant(before - self._limit), to_instant(now - self._limit))
+        candidates = self.spells.read_unmerged().where(F.col("resolved_at").isNull() & began)
+        return self.spells.read(only=Keys(candidates, "payment_id")).drop("is_overdue")

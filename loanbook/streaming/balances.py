@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.money import floor_at_zero, known_total, or_zero, total
 from loanbook.operators.changes import union_all
-from loanbook.operators.joins import lookup
+from loanbook.operators.joins import Keys, lookup
 from loanbook.schemas import UNSETTLED_STATUSES
 from loanbook.sources.derived import keep_in_step
 from loanbook.sources.tables import Table
@@ -63,7 +63,7 @@ class LoanBalanceStream(DerivedTableStream):
         self.balances = warehouse.keyed_mart(self.name, "loan_id")
 
     def open_table(self) -> Table:
-        return self.private_log("ledger", "loan_id")
+        return Table(self.warehouse.spark, self.own_path("ledger"), "loan_id")
 
     def compute(self, payments: DataFrame, installments: DataFrame) -> DataFrame:
         postings = _postings(payments.withColumn("sign", F.lit(1)), installments)
@@ -76,10 +76,14 @@ class LoanBalanceStream(DerivedTableStream):
         super().follow_payments()
 
         def sum_up_touched_loans(tag: str, version: int) -> None:
-            self.balances.upsert(_balances(self.table.read(only=self.table.written_since(version))), tag)
+            touched = Keys(self.table.written_since(version), "loan_id")
+            self.balances.upsert(_balances(self.table.read(only=touched)), tag)
 
         keep_in_step(self.balances, [self.table], lambda: _balances(self.table.read()), sum_up_touched_loans)
 
+    def growing_tables(self) -> list[Table]:
+        return [self.payments, self.table, self.balances]
+
     def result(self) -> DataFrame:
         self.follow_payments()
         return self.balances.read()

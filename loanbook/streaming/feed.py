@@ -1,50 +1,62 @@
 """The payment feed, and the frame that every stream over it shares."""
 
 import math
+import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from loanbook.reports.published import republish
 from loanbook.schemas import PAYMENTS
-from loanbook.sources.tables import Table
+from loanbook.sources.files import Folder, literal_glob
+from loanbook.sources.tables import COMPACT_AFTER, Table
 from loanbook.sources.warehouse import Warehouse
 
-REPLAY_BATCHES = 3
-COMPACT_LOG_AFTER = 64
+BATCH_BYTES = 8 << 30
+PIECE_ROWS = 5_000_000
 
-_PIECES_PER_BATCH = 4
+# However small a playback is, it comes in at least this many pieces, and a batch takes at most this share.
+_PIECES = 12
+_BATCH_SHARE = 0.4
+# By default Spark ignores a new file whose time stamp is a week behind that of the newest.
+_ANY_AGE = "365000d"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which Parquet files of raw payments are dropped."""
+    """A folder into which Parquet files of raw payments are dropped.
+
+    A batch takes whole files up to ``batch_bytes``, but at least one.
+    """
 
     path: str
-    files_per_batch: int | None = None
+    batch_bytes: int = BATCH_BYTES
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The folder's files as a stream with the declared schema."""
         reader = spark.readStream.schema(PAYMENTS.raw)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        return reader.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge=_ANY_AGE).parquet(self.path)
 
 
-def replay(warehouse: Warehouse, path: str, batches: int = REPLAY_BATCHES) -> Feed:
-    """A feed that plays stored raw payments back in several batches, to backfill a stream.
+def replay(warehouse: Warehouse, path: str, batch_bytes: int = BATCH_BYTES) -> Feed:
+    """A feed that plays a file or folder of raw payments back in several bounded batches, to backfill a stream.
 
-    A folder of many files is read in place. Too few files are first cut up, rows unchanged.
+    A batch can't split a file. So each file that the warehouse hasn't seen is first cut into pieces, rows
+    unchanged and exactly once, and the feed is always the same folder of pieces.
     """
-    rows = warehouse.spark.read.schema(PAYMENTS.raw).parquet(path)
-    if len(rows.inputFiles()) < batches:
-        options = {"maxRecordsPerFile": math.ceil(rows.count() / (batches * _PIECES_PER_BATCH))}
-        pieces = Table(warehouse.spark, warehouse.stream_path("replay", "payments"), options=options)
-        pieces.replace(rows, tag="replay")
-        rows, path = pieces.read(), pieces.folder_of(pieces.commits()[-1])
-    return Feed(path, math.ceil(len(rows.inputFiles()) / batches))
+    spark, pieces = warehouse.spark, warehouse.stream_path("replay", "pieces")
+    rows = spark.read.schema(PAYMENTS.raw).parquet(path).count()
+    # A stream can't be given a single file, but it can be given a pattern that matches one.
+    parent, name = posixpath.split(literal_glob(path))
+    cutting = Feed(f"{parent}/{{{name}}}", batch_bytes).read(spark).writeStream.trigger(availableNow=True)
+    cutting.start(
+        pieces,
+        format="parquet",
+        checkpointLocation=warehouse.stream_path("replay", "progress"),
+        maxRecordsPerFile=min(PIECE_ROWS, math.ceil(rows / _PIECES)),
+    ).awaitTermination()
+    return Feed(pieces, min(batch_bytes, math.ceil(Folder(spark, pieces).size() * _BATCH_SHARE)))
 
 
 class PaymentStream(ABC):
@@ -55,6 +67,10 @@ class PaymentStream(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    def summarize(self, payments: DataFrame) -> DataFrame:
+        """What :meth:`apply` gets its batches of: the payments, or the updated rows of an aggregation of them."""
+        return payments
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch in. After a stop at any point, the same batch can be applied again."""
@@ -63,26 +79,30 @@ class PaymentStream(ABC):
     def result(self) -> DataFrame:
         """The table that the stream keeps current."""
 
-    def start(self, feed: Feed, every: str | None = None) -> StreamingQuery:
-        """Resume from the saved progress. It ends with the feed, or polls it ``every`` interval."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            feed.read(self.warehouse.spark)
-            .writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", self.warehouse.stream_path(self.name, "progress"))
-            .trigger(**trigger)
-            .start()
-        )
+    def growing_tables(self) -> list[Table]:
+        """The tables that get a further write from each batch, and so need compacting now and then."""
+        return []
 
     def catch_up(self, feed: Feed) -> DataFrame:
-        """Process all files that the stream hasn't seen, then return its result."""
-        self.start(feed).awaitTermination()
+        """Resume from the saved progress, process all files that the stream hasn't seen, and return its result.
+
+        Tables are compacted afterwards if that is due, never during a batch.
+        """
+
+        def apply_and_publish(batch: DataFrame, batch_id: int) -> None:
+            self.apply(batch, batch_id)
+            republish(self.warehouse)
+
+        writer = self.summarize(feed.read(self.warehouse.spark)).writeStream.foreachBatch(apply_and_publish)
+        writer = writer.outputMode("update").trigger(availableNow=True)
+        writer.start(checkpointLocation=self.own_path("progress")).awaitTermination()
+        for table in self.growing_tables():
+            table.compact(beyond=COMPACT_AFTER)
         return self.result()
 
-    def private_log(self, name: str, key: str, partition_by: Sequence[str] = ()) -> Table:
-        """A table of the stream's own, which each batch appends to and looks keys up in."""
-        path = self.warehouse.stream_path(self.name, name)
-        return Table(self.warehouse.spark, path, key, partition_by=partition_by, compact_after=COMPACT_LOG_AFTER)
+    def own_path(self, name: str) -> str:
+        """Where the stream keeps its progress or a table of its own."""
+        return self.warehouse.stream_path(self.name, name)
 
     def batch_tag(self, batch_id: int) -> str:
         """The tag under which a batch is written, and by which a replay of it is known."""

@@ -1,7 +1,7 @@
 """Each stream as a job that plays back the raw payments of a folder's opening delivery.
 
 Tables and progress go to the warehouse at ``root``, by default an empty one in the scratch space.
-To follow a live feed, start the stream's class on a :class:`~loanbook.streaming.feed.Feed`.
+To follow a live feed without copying it, let the stream's class catch up with a :class:`~loanbook.streaming.feed.Feed`.
 """
 
 from collections.abc import Callable

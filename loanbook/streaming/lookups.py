@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.operators.joins import Keys
 from loanbook.sources.files import Folder
 from loanbook.sources.scratch import new_scratch_folder
 from loanbook.sources.tables import Table
@@ -23,5 +24,6 @@ class FixedTable:
         self._is_small = Folder(spark, self._table.path).size() <= limit
 
     def needed_by(self, batch: DataFrame) -> DataFrame:
-        """The rows to join a batch to: all of them if their files are small, or else those of its keys."""
-        return F.broadcast(self.rows) if self._is_small else self._table.read(only=batch)
+        """The rows to join a batch to: those of its keys, or all if the keys are many and the files small."""
+        keys = Keys(batch, self._table.key)
+        return F.broadcast(self.rows) if keys.listed is None and self._is_small else self._table.read(only=keys)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.operators.changes import union_all
+from loanbook.operators.joins import Keys
 from loanbook.plans.payment_loads import set_aside_keyless
 from loanbook.reports.collections import collection_entries, collection_totals, daily_collections
 from loanbook.schemas import PAYMENTS
@@ -43,10 +44,13 @@ class StagedPaymentStream(PaymentStream):
     def result(self) -> DataFrame:
         return self.payments.read().drop("loaded_at")
 
+    def growing_tables(self) -> list[Table]:
+        return [self.payments]
+
     def _winners(self, batch: DataFrame) -> DataFrame:
         offered = payment_versions(batch, self._installment_ids.needed_by(batch)).withColumn("is_new", F.lit(True))
         # A replaced version has lost before and loses again, so the stored rows need no merging.
-        stored = self.payments.read_unmerged(only=batch).withColumns(
+        stored = self.payments.read_unmerged(only=Keys(batch, PAYMENTS.key)).withColumns(
             {"loaded_at": F.col("raw_loaded_at"), "is_new": F.lit(False)}
         )
         # As the last column, ``is_new`` is the last tie-break: an equal stored row stays.
@@ -92,7 +96,7 @@ class DerivedTableStream(StagedPaymentStream):
 
         def update(tag: str, version: int) -> None:
             added = self.payments.written_since(version).withColumn("sign", F.lit(1))
-            removed = self.payments.read(version, only=added).withColumn("sign", F.lit(-1))
+            removed = self.payments.read(version, only=Keys(added, PAYMENTS.key)).withColumn("sign", F.lit(-1))
             needed = ("sign", "installment_id", "payment_date", "payment_amount", "is_reversed", "is_pending")
             with cached(added.unionByName(removed).select(*needed)) as changes:
                 self.update(changes, self._installments.needed_by(changes), tag)

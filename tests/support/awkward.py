@@ -25,6 +25,12 @@ DATE_TEXTS = [" 2025-10-03 ", "2025-02-30", "03/10/2025", "1899-12-31", "1900-01
 AMOUNT_TEXTS = [" 55 ", "55.5", "-0", "1,100.00", "1e3", "55.555", "55.", ".5", "+5", "\u0665", LARGEST, "1" * 17, " "]
 SEND_TIMES = ["2025-10-26 02:30:00", "2025-10-05 02:15:00", "2025-10-15 24:00:00", "1969-12-31 23:59:59", "soon", ""]
 ZONES = ["UTC", "Europe/Madrid", "Australia/Lord_Howe", "Asia/Kathmandu", "utc", "CET", "Mars/Base", ""]
+RISK_GRADES = [
+    (1, "A", 0, "0.01", "0"),
+    (2, "B", 31, "0.2", "0.1"),
+    (3, "E", 181, "1", "0.5"),
+    (4, "C", 31, "0.333333333", "0.05"),
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -40,6 +46,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         tables[f"raw_{name}s"], tables[f"{name}_updates"] = maker.deliver(records)
     tables["raw_payments"], later = maker.deliver(payments)
     tables["payment_inbox"] = [maker.as_text(2 * number, payment) for number, payment in enumerate(later)]
+    tables["loan_prepayments"] = [maker.prepayment(number, maker.skewed(loans)) for number in range(300)]
+    tables["collateral_appraisals"] = [maker.appraisal(number) for number in range(200)]
+    tables["risk_grades"] = RISK_GRADES
     return tables
 
 
@@ -117,6 +126,16 @@ class _Maker(Random):
             )
         return found
 
+    def prepayment(self, number: int, loan: dict) -> tuple:
+        day = loan["origination_date"] + timedelta(self.choice([-1, 0, 1, 28, 29, 30, 31, 61, 89, 92, 200, 800]))
+        amount = self.mostly(self.choice(["0.01", "50", "100", "200"]), "0", "-5", None, LARGEST)
+        return number, self.mostly(loan["loan_id"], "L404", None), self.mostly(day, None), amount
+
+    def appraisal(self, number: int) -> tuple:
+        asset, loan = self.mostly(self.skewed(range(70)), None), self.mostly(self.skewed(self.loan_ids), "L404", None)
+        value = self.mostly(self.choice(["0", "120.55", "5000"]), "-1", None, LARGEST)
+        return number, asset, loan, "VEHICLE", self.mostly(self.choice(RECENT_STARTS), None), value
+
     def deliver(self, records: list[dict]) -> tuple[list[dict], list[dict]]:
         """Spread records over the two deliveries, with copies, altered versions and holes."""
         opening, later = [], []

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from loanbook.book import Book
-from loanbook.schemas import CUSTOMERS, ENTITIES, INSTALLMENTS, LOANS, PAYMENT_INBOX
+from loanbook.schemas import CUSTOMERS, ENTITIES, INSTALLMENTS, LOANS, PAYMENT_INBOX, SIDE_TABLES
 from loanbook.staging.layer import stage_book
 
 FILES = {
@@ -21,6 +21,7 @@ FILES = {
     "loan_updates": LOANS.raw,
     "installment_updates": INSTALLMENTS.raw,
     "payment_inbox": PAYMENT_INBOX,
+    **SIDE_TABLES,
 }
 
 
@@ -111,7 +112,7 @@ def staged_book(spark: SparkSession, **records: list[dict]) -> Book:
 
 
 def write_folder(folder: Path, **records: list[dict]) -> str:
-    """Write the files of both deliveries; those that aren't named have no rows."""
+    """Write the files of both deliveries and the side tables; those that aren't named have no rows."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in FILES.items():
         pq.write_table(arrow_table(schema, records.get(name, [])), folder / f"{name}.parquet")

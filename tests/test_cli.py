@@ -57,6 +57,26 @@ def test_a_report_is_shown_in_reading_order(run, folder, capsys):
     assert shown.index("2024-12") < shown.index("2025-01") and "14.0" in shown
 
 
+def test_provisions_follow_a_scale_from_a_file(run, folder, tmp_path):
+    scale, output = tmp_path / "scale.csv", tmp_path / "provisions"
+    scale.write_text("name,from_days,principal_rate,interest_rate\nbad,10,0.5,1\nok,0,0,0\n")
+    options = ("--as-of", "2025-03-01", "--scale", scale, "--output", output)
+    assert run("run", "regulatory_provisions", folder, *options) == 0
+    rows = pq.read_table(output).to_pylist()
+    assert {row["loan_id"]: (row["own_category"], row["provision"]) for row in rows} == {
+        "L1": ("bad", 600),
+        "L2": ("ok", 600),
+    }
+
+
+def test_a_gated_run_exits_with_1_until_a_tolerance_is_granted(run, tmp_path):
+    loans = [loan(), loan("L2", term_months=361)]
+    records = {"raw_customers": [customer()], "raw_installments": [installment()], "raw_payments": [payment()]}
+    flawed = write_folder(tmp_path / "flawed", raw_loans=loans, **records)
+    command = ("refresh", tmp_path / "warehouse", flawed, "--opening", "--gate", "--run-time", "2025-10-01")
+    assert (run(*command), run(*command, "--tolerance", "0.5")) == (1, 0)
+
+
 def test_an_option_that_a_job_does_not_take_is_an_error(run, folder):
     assert run("run", "loan_suite", folder, "--as-of", "2025-03-01") == 2
 

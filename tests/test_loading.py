@@ -2,21 +2,24 @@
 
 import shutil
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from loanbook.catalog import JOBS
-from loanbook.periods import FIRST_RUN, NEXT_BOOK_DATE, NEXT_RUN
+from loanbook.functions.dates import EPOCH
+from loanbook.periods import BOOK_DATE, FIRST_RUN, NEXT_BOOK_DATE, NEXT_RUN
 from loanbook.plans.landing import REJECTED_LINES, land
 from loanbook.plans.marts import COLLECTIONS, DISBURSEMENTS, refresh_mart, touched_days
-from loanbook.plans.payment_loads import KEYLESS_PAYMENTS, KeylessPayments, load_payments, recover_skipped
+from loanbook.plans.payment_loads import KEYLESS_PAYMENTS, KeylessPayments, recover_skipped
 from loanbook.plans.refresh import RunOptions, load_delivery, refresh, update_staging
 from loanbook.quality.gate import QualityGateFailed
+from loanbook.reports.published import READING_ORDER, publish
 from loanbook.schemas import CUSTOMERS, ENTITIES, LOANS, PAYMENTS, SchemaMismatch
 from loanbook.sources.buckets import BUCKETS_SETTING
-from loanbook.sources.deliveries import Delivery
+from loanbook.sources.deliveries import Delivery, read_checked
 from loanbook.sources.warehouse import RunConflict, Warehouse
 from tests.support.rows import (
     arrow_table,
@@ -26,7 +29,6 @@ from tests.support.rows import (
     installment,
     loan,
     payment,
-    raw_book,
     write_folder,
 )
 from tests.support.sql import assert_same_rows, defined
@@ -77,8 +79,10 @@ def opened(opening_root, warehouse) -> Warehouse:
         lambda loans: [loans.append_column("branch", pa.array(["north"]))],
         lambda loans: [loans.set_column(0, "loan_id", pa.array([1]))],
         lambda loans: [loans, loans.set_column(0, "loan_id", pa.array([1]))],
+        lambda loans: [loans, loans.drop_columns("principal_amount")],
+        lambda loans: [loans.append_column("branch", pa.array(["north"])), loans],
     ],
-    ids=["missing", "extra", "mistyped", "mixed"],
+    ids=["missing", "extra", "mistyped", "mixed", "missing from one of two", "extra in one of two"],
 )
 def test_a_delivery_with_a_misfit_file_lands_nothing(warehouse, folder, tmp_path, spoil):
     (tmp_path / "loans").mkdir()
@@ -89,6 +93,18 @@ def test_a_delivery_with_a_misfit_file_lands_nothing(warehouse, folder, tmp_path
     assert not any(warehouse.raw(entity).exists() for entity in ENTITIES)
 
 
+def test_each_file_must_have_each_column_whatever_the_values(spark, tmp_path):
+    far_out = payment("\U0010ffff", payment_amount=-999999999, payment_date="9876-05-04", payment_channel=None)
+    payments = arrow_table(PAYMENTS.raw, [payment(), far_out])
+    pq.write_table(payments, tmp_path / "whole.parquet")
+    pq.write_table(payments.select(payments.column_names[::-1]), tmp_path / "other.parquet")
+    assert read_checked(spark, str(tmp_path), PAYMENTS.raw).count() == 4
+    for column in ("payment_id", "payment_date", "payment_amount", "loaded_at"):
+        pq.write_table(payments.drop_columns(column), tmp_path / "other.parquet")
+        with pytest.raises(SchemaMismatch, match=f": {column} missing from some"):
+            read_checked(spark, str(tmp_path), PAYMENTS.raw)
+
+
 @pytest.mark.parametrize("write", ["raw/payments", "staging/payments", KEYLESS_PAYMENTS, "daily_collections"])
 def test_a_stopped_run_is_finished_by_starting_it_again(opened, folder, write):
     def run():
@@ -128,11 +144,52 @@ def test_a_payment_below_the_mark_stays_out_until_it_is_recovered(opened, folder
     assert opened.staged(PAYMENTS).read().count() == 3
 
 
-def test_a_strict_load_with_a_keyless_payment_stores_nothing(spark, warehouse):
-    warehouse.ensure_tables()
+def test_a_strict_load_with_a_keyless_payment_stores_nothing_and_stops_no_later_one(opened, tmp_path):
+    def load(run_ts, *lines: dict) -> None:
+        delivery = Delivery.follow_up(write_folder(tmp_path / str(run_ts.day), payment_inbox=list(lines)))
+        load_delivery(opened, delivery, run_ts, RunOptions(strict=True))
+
     with pytest.raises(KeylessPayments):
-        load_payments(warehouse, FIRST_RUN, raw_book(spark, payments=[payment(), payment(None)]), strict=True)
-    assert warehouse.staged(PAYMENTS).version() == 0
+        load(NEXT_RUN, inbox_line(1), inbox_line(2, payment_id=None))
+    assert opened.staged(PAYMENTS).version() == opened.raw(PAYMENTS).version() == 1
+    load(NEXT_RUN + timedelta(1), inbox_line(3))
+    assert by_key(opened.staged(PAYMENTS).read(), "loan_id").keys() == {"to be reversed", "untouched", "P3"}
+
+
+def test_another_delivery_is_merged_under_its_own_time_or_refused(spark, warehouse, tmp_path):
+    second = write_folder(tmp_path / "second", raw_loans=[loan()], loan_updates=[loan("L2")])
+    third = write_folder(tmp_path / "third", installment_updates=[installment("I2", loan_id="L2")])
+    JOBS["merge_installments"](spark, second, warehouse.root)
+    for job in ("merge_installments", "stage_installments", "merge_customers"):
+        with pytest.raises(RunConflict):
+            JOBS[job](spark, third, warehouse.root)
+    merged = JOBS["merge_installments"](spark, third, warehouse.root, NEXT_RUN + timedelta(1))
+    assert by_key(merged, "loan_id") == {"I2": "L2"}
+
+
+def test_a_new_delivery_in_the_place_of_an_old_one_is_no_restart(spark, warehouse, tmp_path):
+    JOBS["merge_customers"](spark, write_folder(tmp_path / "drop"), warehouse.root)
+    with pytest.raises(RunConflict, match="have changed"):
+        JOBS["merge_customers"](spark, write_folder(tmp_path / "drop", customer_updates=[customer()]), warehouse.root)
+
+
+def test_views_follow_a_merge_and_a_recovery_called_on_their_own(spark, opened, folder):
+    def seen_after(job: str) -> tuple:
+        JOBS[job](spark, folder, opened.root)
+        return spark.sql("SELECT city, outstanding FROM top_delinquent_loans").first()
+
+    publish(opened, BOOK_DATE)
+    assert seen_after("merge_customers") == ("Southtown", 40)
+    assert seen_after("merge_installments") == ("Southtown", 150)
+    assert seen_after("merge_payments") == ("Southtown", 210)
+    assert seen_after("recover_skipped_payments") == ("Southtown", 100)
+
+
+@pytest.mark.parametrize("job", [*READING_ORDER, "ordered_reports"])
+def test_reports_come_back_in_reading_order(spark, folders, job):
+    rows = JOBS[job](spark, folders["awkward"]).toArrow()
+    order = [(name, "ascending") for name in READING_ORDER.get(job, ("report_name", "line_number"))]
+    assert len(rows) > 1 and rows == rows.sort_by(order, null_placement="at_start")
 
 
 def test_a_strict_backfill_stores_only_the_committed_loads(spark, warehouse, tmp_path):
@@ -150,6 +207,19 @@ def test_a_failed_gate_leaves_the_marts_as_they_were(opened, tmp_path):
     assert opened.mart(DISBURSEMENTS.name).read().count() == 2
 
 
+def test_a_stopped_gate_opens_at_exactly_the_share_of_faulty_rows(opened, tmp_path):
+    flawed = write_folder(tmp_path / "delivery", loan_updates=[loan("L3", term_months=361), loan("L4")])
+
+    def attempt(tolerance: str) -> None:
+        load_delivery(opened, Delivery.follow_up(flawed), NEXT_RUN, RunOptions(gate=True, tolerance=Decimal(tolerance)))
+
+    with pytest.raises(QualityGateFailed, match="loans: range on term_months: 1 of 4 rows"):
+        attempt("0.249999999999999999999999999999999")
+    attempt("0.25")
+    assert opened.raw(LOANS).read().count() == 4
+    assert sum(by_key(opened.mart(DISBURSEMENTS.name).read(), "loan_count").values()) == 4
+
+
 def test_an_incremental_refresh_touches_only_old_and_new_days(opened, folder):
     load_delivery(opened, Delivery.follow_up(folder), NEXT_RUN, RunOptions(incremental=True))
     touched = {
@@ -157,7 +227,7 @@ def test_an_incremental_refresh_touches_only_old_and_new_days(opened, folder):
         COLLECTIONS: {date(2025, 2, 2), date(2025, 2, 4)},
     }
     for mart, days in touched.items():
-        assert {row.day for row in touched_days(opened, mart, 1, 1).collect()} == days
+        assert {EPOCH.date() + timedelta(day) for day in touched_days(opened, mart, 1, 1)} == days
         assert_same_rows(opened.mart(mart.name).read().toArrow(), defined(folder, f"later_{mart.name}"))
 
 

@@ -1,13 +1,18 @@
 """Streams give the same tables however rows arrive, and through stops, restarts and replays."""
 
+import os
+import shutil
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from loanbook.catalog import JOBS
 from loanbook.plans.payment_loads import KEYLESS_PAYMENTS
 from loanbook.schemas import PAYMENTS
+from loanbook.session import side_by_side
 from loanbook.sources.buckets import BUCKETS_SETTING
 from loanbook.staging.layer import open_raw, open_stored, stage_book
 from loanbook.streaming.alerts import PendingTimeoutStream, ReversalAlertStream
@@ -16,7 +21,7 @@ from loanbook.streaming.feed import Feed, replay
 from loanbook.streaming.jobs import STREAMS
 from loanbook.streaming.lookups import BROADCAST_SETTING
 from loanbook.streaming.payments import StagedPaymentStream
-from tests.support.rows import by_key, frame, installment, loan, payment, raw_book, utc
+from tests.support.rows import arrow_table, by_key, frame, installment, loan, payment, raw_book, utc
 from tests.support.sql import assert_same_rows, defined
 from tests.support.stops import stop_at
 
@@ -41,6 +46,19 @@ def batch(spark):
     return lambda *payments: frame(spark, PAYMENTS.raw, payments)
 
 
+@pytest.fixture
+def drop(tmp_path):
+    """Add a file of payments to a feed, and give that feed."""
+    (folder := tmp_path / "feed").mkdir()
+    numbers = count()
+
+    def add(*payments: dict) -> Feed:
+        pq.write_table(arrow_table(PAYMENTS.raw, payments), folder / f"{next(numbers)}.parquet")
+        return Feed(str(folder))
+
+    return add
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_newest_loads_first_with_a_replay_and_a_stop(warehouse, folders, books, tmp_path, configure, name):
     configure({BROADCAST_SETTING: 0})
@@ -68,10 +86,30 @@ def test_a_single_file_is_played_back_whole_in_several_batches(spark, warehouse,
     path = f"{folders['awkward']}/raw_payments.parquet"
     feed = replay(warehouse, path)
     played = spark.read.parquet(feed.path)
-    assert len(played.inputFiles()) > feed.files_per_batch
+    assert 2 * feed.batch_bytes < sum(piece.stat().st_size for piece in Path(feed.path).glob("*.parquet"))
     assert_same_rows(played.toArrow(), pq.read_table(path))
 
 
+def test_every_stream_job_resumes_as_its_feed_grows_from_one_file_to_four(spark, folders, tmp_path):
+    payments = pq.read_table(f"{folders['awkward']}/raw_payments.parquet")
+    folder = shutil.copytree(folders["awkward"], tmp_path / "the book", ignore=shutil.ignore_patterns("raw_payments.*"))
+    so_far = shutil.copytree(folder, tmp_path / "so far")
+    (feed := folder / "raw_payments.parquet").mkdir()
+    quarter = len(payments) // 4 + 1
+
+    def check(job: str) -> None:
+        rows = JOBS[job](spark.newSession(), str(folder), str(tmp_path / job))
+        assert_same_rows(rows.toArrow(), defined(str(so_far), job))
+
+    for numbers in ([0], [1], [2, 3]):
+        for number in numbers:
+            pq.write_table(payments.slice(number * quarter, quarter), feed / f"{number}.parquet")
+            # Each file claims to be a month older than the one before.
+            os.utime(feed / f"{number}.parquet", (0, 1.7e9 - number * 3e6))
+        pq.write_table(pq.read_table(feed), so_far / "raw_payments.parquet")
+        side_by_side(spark, check, [job for job, _ in RESULTS.values()])
+
+
 def test_a_tie_across_batches_follows_the_tie_rule(spark, warehouse, batch):
     stream = StagedPaymentStream(warehouse, raw_book(spark).installments)
     stream.apply(batch(payment("P1", payment_amount=20), payment("P2", payment_amount=20), payment(None)), 0)
@@ -97,7 +135,7 @@ def test_balances_follow_a_reassigned_payment_and_changed_installments(spark, wa
 
 
 @pytest.mark.parametrize("buckets", [0, 2])
-def test_a_late_confirmation_raises_and_then_corrects_a_reversal_alert(warehouse, batch, configure, buckets):
+def test_a_late_confirmation_raises_and_then_corrects_a_reversal_alert(warehouse, drop, configure, buckets):
     configure({BUCKETS_SETTING: buckets})
     stream = ReversalAlertStream(warehouse)
     steps = [
@@ -105,12 +143,11 @@ def test_a_late_confirmation_raises_and_then_corrects_a_reversal_alert(warehouse
         ([payment(loaded_at="2025-03-02")], {"P1": (utc("2025-03-09"), 168)}),
         ([payment(loaded_at="2025-03-01 00:00:01")], {"P1": (utc("2025-03-02"), 23)}),
     ]
-    for batch_id, (payments, alerts) in enumerate(steps):
-        stream.apply(batch(*payments), batch_id)
-        assert by_key(stream.result(), "reversed_at", "hours_to_reversal") == alerts
+    for payments, alerts in steps:
+        assert by_key(stream.catch_up(drop(*payments)), "reversed_at", "hours_to_reversal") == alerts
 
 
-def test_a_pending_payment_times_out_in_silence_until_a_late_row_clears_it(warehouse, batch):
+def test_a_pending_payment_times_out_in_silence_until_a_late_row_clears_it(warehouse, drop):
     steps = [
         (payment(payment_status="PENDING", loaded_at="2025-03-01"), {}),
         (payment("other", loaded_at="2025-03-04"), {}),
@@ -118,7 +155,5 @@ def test_a_pending_payment_times_out_in_silence_until_a_late_row_clears_it(wareh
         (payment(payment_status="REVERSED", loaded_at="2025-03-05"), {"P1": "REVERSED"}),
         (payment(loaded_at="2025-03-04"), {}),
     ]
-    for batch_id, (row, alerts) in enumerate(steps):
-        stream = PendingTimeoutStream(warehouse)
-        stream.apply(batch(row), batch_id)
-        assert by_key(stream.result(), "outcome") == alerts
+    for row, alerts in steps:
+        assert by_key(PendingTimeoutStream(warehouse).catch_up(drop(row)), "outcome") == alerts

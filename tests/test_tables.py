@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from loanbook.operators.joins import Keys
 from loanbook.schemas import SchemaMismatch
 from loanbook.sources.buckets import BUCKETS_SETTING
 from loanbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_root
@@ -22,7 +23,7 @@ def rows(spark):
 @pytest.fixture(params=[0, 3], ids=["plain", "bucketed"])
 def keyed(request, spark, tmp_path, configure) -> KeyedTable:
     configure({BUCKETS_SETTING: request.param})
-    return KeyedTable(spark, tmp_path / "it's a table", "id", compact_after=3)
+    return KeyedTable(spark, tmp_path / "it's a table", "id")
 
 
 def content(table: Table, **selection) -> dict:
@@ -30,9 +31,10 @@ def content(table: Table, **selection) -> dict:
 
 
 def test_appends_repeat_unless_they_are_tagged(spark, tmp_path, rows):
-    table = Table(spark, tmp_path, compact_after=2)
+    table = Table(spark, tmp_path)
     for tag in ("", "", "monday", "monday"):
         table.append(rows(a=1), tag)
+        table.compact(beyond=2)
     assert table.read().count() == 3
     assert table.read_tagged("monday").count() == 1
 
@@ -69,17 +71,19 @@ def test_a_write_that_another_overtakes_is_left_unfinished(spark, tmp_path, rows
     assert content(Table(spark, tmp_path)) == {"a": 2}
 
 
-def test_upserts_replace_insert_and_delete_through_a_compaction(keyed, rows):
+def test_upserts_replace_and_insert_through_a_compaction(keyed, rows):
     keyed.upsert(rows(a=1, b=1, c=1), "first")
     keyed.upsert(rows(b=None, d=2), "second")
-    keyed.upsert(rows(c=0, d=3), "third", delete_where=F.col("value") == 0)
-    assert content(keyed) == {"a": 1, "b": None, "d": 3}
-    assert content(keyed, only=rows(("d", 0), ("d", 0), ("c", 0), (None, 0))) == {"d": 3}
+    keyed.upsert(rows(d=3), "third")
+    keyed.compact(beyond=3)
+    assert content(keyed) == {"a": 1, "b": None, "c": 1, "d": 3}
+    assert content(keyed, only=Keys(rows(("d", 0), ("d", 0), ("e", 0), (None, 0)), "id")) == {"d": 3}
     assert keyed.superseded() == []
 
     keyed.upsert(rows(a=4), "fourth")
+    keyed.compact(beyond=3)
     keyed.upsert(rows(a=1), "first")
-    assert content(keyed) == {"a": 4, "b": None, "d": 3}
+    assert content(keyed) == {"a": 4, "b": None, "c": 1, "d": 3}
     assert content(keyed, version=2) == {"a": 1, "b": None, "c": 1, "d": 2}
     assert by_key(keyed.written_since(2), "value") == {"a": 4, "d": 3}
     assert by_key(keyed.read_tagged(keyed.last_tag()), "value") == {"a": 4}
