@@ -7,9 +7,17 @@ from loanbook.audit.payments import cash_reconciliation, payment_history, suspec
 from loanbook.book import Book
 from loanbook.quality.cross_checks import temporal_consistency
 from loanbook.quality.gate import quality_changes, quality_gate, quality_report, validate
-from loanbook.quality.rules import check_between, check_in_set, check_not_null, check_row_count, check_unique, run_suite
+from loanbook.quality.rules import (
+    Rule,
+    check_between,
+    check_in_set,
+    check_not_null,
+    check_row_count,
+    check_unique,
+    run_suite,
+)
 from loanbook.quality.spellings import city_spellings
-from loanbook.schemas import CUSTOMERS, INSTALLMENTS
+from loanbook.schemas import CUSTOMERS, INSTALLMENTS, LOANS
 from tests.support.rows import by_key, customer, frame, installment, loan, payment, raw_book, staged_book, utc
 
 
@@ -25,11 +33,19 @@ def test_each_kind_of_rule_counts_its_violations(spark):
         check_between("n", 0): 0,
         check_between("n", 0, 5, strict_min=True): 2,
         check_not_null("absent"): None,
+        check_between("code", 0): None,
+        check_in_set("n", ["one"]): None,
+        Rule("odd", "n", lambda value: value.getField("nothing")): None,
     }
     outcomes = run_suite(table, "suite", list(expected)).select("passed", "rows_checked", "violations").collect()
     assert outcomes == [(violations == 0, 6, violations) for violations in expected.values()]
 
 
+def test_no_rules_give_no_rows(spark):
+    outcomes = run_suite(frame(spark, "n int", [(1,)]), "suite", [])
+    assert outcomes.isEmpty() and outcomes.columns[-1] == "violations"
+
+
 def test_a_sound_book_passes_the_gate(spark):
     assert validate(spark, staged_book(spark)).collect() == [(37, 0, 4, 0, 0)]
 
@@ -54,6 +70,13 @@ def test_a_suite_that_cannot_run_is_one_failure_and_stops_no_other(spark):
     assert quality_gate(report).collect() == [(29, 1, 4, 0, 1)]
 
 
+def test_one_cross_check_that_cannot_run_does_not_stop_those_it_shares_a_join_with(spark):
+    sound = staged_book(spark)
+    report = quality_report(spark, sound.with_table(LOANS, sound.loans.drop("origination_date")))
+    assert by_key(report.where("NOT passed"), "check_name") == {"loans": "not_null", "temporal": "suite_error"}
+    assert report.where("suite = 'integrity'").count() == 3
+
+
 def test_samples_hold_the_ten_least_ids_and_counts_hold_all(spark):
     early = [payment(f"P{number}", payment_date="2025-01-14") for number in range(12)]
     fine = [payment("A", payment_date="2025-01-15"), payment("B", payment_date=None), payment("C", loan_id="L9")]
