@@ -1,7 +1,9 @@
 """Forecasting daily collections from what falls due and how recent bills were paid."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,26 +20,36 @@ LAG_RANGE = (-21, 45)
 
 
 def collections_forecast(
-    installments: DataFrame, payments: DataFrame, cutoffs: Sequence[date], as_of: date | None = None
+    installments: DataFrame,
+    payments: DataFrame,
+    cutoffs: Sequence[date],
+    as_of: date | None = None,
+    learning_days: int = LEARNING_DAYS,
 ) -> DataFrame:
     """Forecast the cash of the four weeks after each cutoff, using no cash dated after it.
 
-    The weeks before a cutoff show what share of a bill arrives at each lag from its due date, by
+    The ``learning_days`` up to a cutoff show what share of a bill arrives at each lag from its due date, by
     weekday and size of bill. Those shares are applied to the bills around each coming day. Cash
     that no bill explains is forecast at its weekday's mean. For days up to ``as_of`` the actual
     amount is given too, which makes an early cutoff a backtest.
     """
+    span = (1 - learning_days, HORIZON_DAYS)
+
+    def near_a_cutoff(column: str, before: int, after: int) -> Column:
+        periods = ((cutoff + timedelta(before), cutoff + timedelta(after)) for cutoff in cutoffs)
+        return reduce(or_, (F.col(column).between(*period) for period in periods))
+
     size = F.when(F.col("total_due") > 0, F.floor(F.log10("total_due")))
     lag = F.datediff("payment_date", "due_date")
     explained = size.isNotNull() & lag.between(*LAG_RANGE)
     cash = (
-        applied_payments(payments, installments)
+        applied_payments(payments.where(near_a_cutoff("payment_date", *span)), installments)
         .withColumns({"size": F.when(explained, size), "lag": F.when(explained, lag)})
         .groupBy(F.col("payment_date").alias("day"), "size", "lag")
         .agg(F.sum("payment_amount").alias("cash"))
     )
     bills = (
-        installments.where(size.isNotNull())
+        installments.where(size.isNotNull() & near_a_cutoff("due_date", span[0] - LAG_RANGE[1], span[1] - LAG_RANGE[0]))
         .groupBy("due_date", size.alias("size"))
         .agg(F.sum("total_due").cast("double").alias("billed"))
         .withColumn("lag", F.explode(F.sequence(*map(F.lit, LAG_RANGE))))
@@ -46,7 +58,6 @@ def collections_forecast(
 
     cutoff, day = F.col("cutoff_date"), F.col("day")
     each_cutoff = F.explode(F.lit(sorted(set(cutoffs)))).alias("cutoff_date")
-    span = (1 - LEARNING_DAYS, HORIZON_DAYS)
     near_cutoff = union_all([cash, bills]).select("*", each_cutoff).where(F.datediff(day, cutoff).between(*span))
     # Every day bills one unit of unexplained cash, which also gives quiet days their row.
     calendar = (

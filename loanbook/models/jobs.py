@@ -1,32 +1,59 @@
-"""The models as jobs on a folder, which is either a warehouse or an opening delivery."""
+"""The models as jobs on a folder, which is either a warehouse or an opening delivery.
+
+A score's quality on rows that it didn't learn from is stored in the warehouse at ``root``, by default a scratch one.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.models import default_risk, forecast, fraud, late_payment, payer_types
-from loanbook.models.scoring import log_quality
+from loanbook.models.scoring import record_quality
+from loanbook.operators.changes import union_all
 from loanbook.periods import BOOK_DATE, CREDIT_SCORE_SPLIT, FORECAST_BACKTEST, LATE_SCORE_SPLIT
+from loanbook.sources.warehouse import Warehouse
 from loanbook.staging.layer import open_raw, open_staged
 
+DEFAULT_RISK_QUALITY, LATE_PAYMENT_QUALITY = "default_risk_quality", "late_payment_quality"
+
 
-def default_risk_scores(spark: SparkSession, folder: str, train_before: date = CREDIT_SCORE_SPLIT) -> DataFrame:
-    """Each loan's probability of default at origination. Logs the quality on later loans."""
+def default_risk_scores(
+    spark: SparkSession, folder: str, train_before: date = CREDIT_SCORE_SPLIT, root: str | None = None
+) -> DataFrame:
+    """Each loan's probability of default at origination. Stores the quality on later loans."""
     book = open_staged(spark, folder)
     scores = default_risk.default_risk_scores(book.loans, book.customers, train_before)
-    log_quality("default risk score", default_risk.default_risk_quality(scores))
+    record_quality(Warehouse.at(spark, root).mart(DEFAULT_RISK_QUALITY), default_risk.default_risk_quality(scores))
     return scores
 
 
 def late_payment_scores(
-    spark: SparkSession, folder: str, score_from: date = LATE_SCORE_SPLIT, as_of: date | None = BOOK_DATE
+    spark: SparkSession,
+    folder: str,
+    score_from: date = LATE_SCORE_SPLIT,
+    as_of: date | None = BOOK_DATE,
+    root: str | None = None,
 ) -> DataFrame:
-    """Each recent or coming installment's probability of being paid late. Logs the quality."""
+    """Each recent or coming installment's probability of being paid late. Stores the quality."""
     scores = late_payment.late_payment_scores(open_staged(spark, folder), score_from, as_of)
-    log_quality("late payment score", late_payment.late_payment_quality(scores))
+    record_quality(Warehouse.at(spark, root).mart(LATE_PAYMENT_QUALITY), late_payment.late_payment_quality(scores))
     return scores
 
 
+def model_quality(
+    spark: SparkSession, folder: str, as_of: date | None = BOOK_DATE, root: str | None = None
+) -> DataFrame:
+    """How well the default and late-payment scores rank and match outcomes that they didn't learn from."""
+    warehouse = Warehouse.at(spark, root)
+    default_risk_scores(spark, folder, root=warehouse.root)
+    late_payment_scores(spark, folder, as_of=as_of, root=warehouse.root)
+    tables = {"default_risk": DEFAULT_RISK_QUALITY, "late_payment": LATE_PAYMENT_QUALITY}
+    return union_all(
+        warehouse.mart(name).read().select(F.lit(model).alias("model"), "*") for model, name in tables.items()
+    )
+
+
 def payer_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Customers grouped into four types by how they pay."""
     return payer_types.payer_clusters(open_staged(spark, folder))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.money import or_zero, ratio
+from loanbook.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -85,8 +86,9 @@ def score_quality(scored: DataFrame, probability: str, outcome: str) -> DataFram
     )
 
 
-def log_quality(score: str, quality: DataFrame) -> None:
-    """Log a :func:`score_quality` row, as a warning if the score ranks no better than chance."""
-    figures = quality.first().asDict()
+def record_quality(table: Table, quality: DataFrame) -> None:
+    """Store a :func:`score_quality` row and log it, as a warning if the score ranks no better than chance."""
+    table.replace(quality)
+    figures = table.read().first().asDict()
     useless = figures["roc_auc"] is not None and figures["roc_auc"] <= 0.5
-    log.log(logging.WARNING if useless else logging.INFO, "%s on rows it didn't learn from: %s", score, figures)
+    log.log(logging.WARNING if useless else logging.INFO, "quality on unseen rows, in %s: %s", table.path, figures)

@@ -163,6 +163,11 @@ class TestOddBooks:
         assert all(0 <= probability <= 1 for probability in scores.values())
         assert "roc_auc" in caplog.text
 
+    def test_the_quality_of_both_scores_is_stored(self, spark, warehouse, folders, book):
+        examples = by_key(JOBS["model_quality"](spark, folders[book], root=warehouse.root), "examples")
+        assert examples == {name: warehouse.mart(f"{name}_quality").read().first().examples for name in examples}
+        assert [count > 0 for count in examples.values()] == [book != "empty"] * 2
+
     def test_every_recent_installment_is_scored(self, spark, folders, book):
         valid = {row["loan_id"] for row in defined(folders[book], "stage_loans").to_pylist() if row["is_valid"]}
         outcomes = {
