@@ -5,28 +5,21 @@ from pyspark.sql import functions as F
 
 from loanbook.book import Book
 from loanbook.functions.dates import EPOCH
-from loanbook.functions.money import total
+from loanbook.functions.money import or_zero, total
 from loanbook.functions.text import names_where
-from loanbook.operators.changes import drop_null_keys, union_all
+from loanbook.operators.changes import union_all
 from loanbook.operators.joins import flag_parent, lookup, with_parent
+from loanbook.operators.ranking import of_winner
 from loanbook.schemas import CUSTOMERS, ENTITIES, INSTALLMENTS, LOANS, PAYMENTS, Entity
 from loanbook.staging.customers import current_customers, customer_conditions
 from loanbook.staging.installments import (
     current_installments,
     fits_loan,
     installment_conditions,
-    installments_within_term,
     loan_terms,
 )
-from loanbook.staging.layer import stage_book
 from loanbook.staging.loans import current_loans, loan_conditions
-from loanbook.staging.payments import (
-    has_positive_amount,
-    is_effective,
-    known_installments,
-    loaded_after,
-    payment_versions,
-)
+from loanbook.staging.payments import has_positive_amount, known_installments, loaded_after
 from loanbook.staging.validity import is_valid
 
 
@@ -111,36 +104,54 @@ def duplicate_key_conflicts(raw: Book) -> DataFrame:
 def layer_reconciliation(raw: Book) -> DataFrame:
     """Rows and money per entity and fate: dropped, superseded, excluded or usable.
 
-    It is kept like a ledger. Every raw row starts out as dropped, and each step of staging that it
-    survives moves it from one fate to the next.
+    Each raw row is marked with whether it passes the filters and whether it would be usable. One
+    aggregation per id then gives its winner's fate, and all its other rows are superseded.
     """
-    staged = stage_book(raw)
-    passing = {
-        CUSTOMERS: drop_null_keys(raw.customers, CUSTOMERS.key),
-        LOANS: drop_null_keys(raw.loans, LOANS.key),
-        INSTALLMENTS: installments_within_term(raw.installments, raw.loans),
-        PAYMENTS: payment_versions(raw.payments, known_installments(raw.installments)),
-    }
-    billed = flag_parent(staged.payments, staged.installments.select("installment_id"), "installment_id", "is_billed")
-    kept = {entity: staged[entity] for entity in ENTITIES}
-    kept[PAYMENTS] = billed.withColumn("is_valid", is_effective() & F.col("is_billed"))
-
-    def postings(entity: Entity) -> list[DataFrame]:
-        def post(fate: str, sign: int, where: Column | None = None) -> Column:
-            rows = F.count("*") if where is None else F.count_if(where)
-            return F.struct(F.lit(entity.name), F.lit(fate), rows * sign, total(entity.amount, where) * sign)
-
-        usable = F.col("is_valid")
-        steps = [
-            (raw[entity], [post("dropped", 1)]),
-            (passing[entity], [post("dropped", -1), post("superseded", 1)]),
-            (kept[entity], [post("superseded", -1), post("usable", 1, usable), post("excluded", 1, _fails(usable))]),
+    terms = loan_terms(raw.loans)
+    fitting, misfits = (
+        lookup(raw.installments, terms, "loan_id", how, where=fits_loan()) for how in ("left_semi", "left_anti")
+    )
+    installments = union_all([fitting.withColumn("fits", F.lit(True)), misfits])
+    known = installments.groupBy("installment_id").agg(F.max("fits").alias("is_billed"))
+    payments = flag_parent(raw.payments, known, "installment_id", "is_known")
+    loadable = has_positive_amount() & F.col("is_known") & loaded_after(EPOCH)
+
+    def latest(day: str) -> Column:
+        return F.struct(F.col(day).isNull(), -F.unix_date(day))
+
+    return union_all(
+        [
+            _fates(CUSTOMERS, raw.customers, F.lit(True), latest("created_at"), is_valid(customer_conditions())),
+            _fates(LOANS, raw.loans, F.lit(True), latest("origination_date"), is_valid(loan_conditions())),
+            _fates(INSTALLMENTS, installments, F.col("fits"), F.col("due_date"), is_valid(installment_conditions())),
+            _fates(PAYMENTS, payments, loadable, -F.unix_micros("loaded_at"), _is_cash() & F.col("is_billed")),
         ]
-        return [rows.agg(F.array(*moves).alias("moves")) for rows, moves in steps]
+    )
+
+
+def _is_cash() -> Column:
+    return ~F.col("payment_status").isin("REVERSED", "PENDING")
 
-    ledger = union_all(step for entity in ENTITIES for step in postings(entity))
-    return (
-        ledger.select(F.inline("moves").alias("entity", "fate", "rows", "amount"))
-        .groupBy("entity", "fate")
-        .agg(F.sum("rows").alias("row_count"), total("amount").alias("total_amount"))
+
+def _fates(entity: Entity, rows: DataFrame, passes: Column, precedence: Column, usable: Column) -> DataFrame:
+    outcome = F.struct(usable.alias("usable"), F.col(entity.amount).alias("amount"))
+    # All dropped rows fall into the group of the null id.
+    per_id = rows.groupBy(F.when(passes, F.col(entity.key)).alias("id")).agg(
+        F.count("*").alias("rows"),
+        total(entity.amount).alias("amount"),
+        of_winner(outcome, precedence, entity.raw.names[1:]).alias("winner"),
+    )
+    staged, one, winning = F.col("id").isNotNull(), F.lit(1), or_zero("winner.amount")
+    fates = {
+        "dropped": (~staged, F.col("rows"), F.col("amount")),
+        "superseded": (staged, F.col("rows") - 1, F.col("amount") - winning),
+        "excluded": (staged & _fails(F.col("winner.usable")), one, winning),
+        "usable": (staged & F.col("winner.usable"), one, winning),
+    }
+    totals = [
+        F.struct(F.lit(entity.name), F.lit(fate), or_zero(F.sum(F.when(applies, count))), total(amount, applies))
+        for fate, (applies, count, amount) in fates.items()
+    ]
+    return per_id.agg(F.array(*totals).alias("fates")).select(
+        F.inline("fates").alias("entity", "fate", "row_count", "total_amount")
     )

@@ -44,5 +44,11 @@ def keep_earliest(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return keep_first(rows, keys, [F.asc_nulls_first(time), *_tie_break(rows, [*keys, time])])
 
 
+def of_winner(value: Column, precedence: Column, columns: Sequence[str]) -> Column:
+    """Aggregate: a value of the row with the least ``precedence``, with the tie rule of :func:`keep_latest`."""
+    nulls_last = (part for name in columns for part in (F.col(name).isNull(), F.col(name)))
+    return F.min_by(value, F.struct(precedence, *nulls_last))
+
+
 def _tie_break(rows: DataFrame, decided: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in rows.columns if name not in decided]

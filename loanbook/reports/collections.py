@@ -15,23 +15,34 @@ from loanbook.reports.cash import applied_payments, daily_cash_per_installment,
 from loanbook.reports.disbursements import disbursed_loans, loans_with_customer
 from loanbook.schemas import MONEY_TOTAL
 from loanbook.sources.scratch import materialize
-from loanbook.staging.payments import flag_payments, is_effective, known_installments, payment_versions
+from loanbook.staging.payments import (
+    effective_payments,
+    flag_payments,
+    is_effective,
+    known_installments,
+    payment_versions,
+)
 
 GRACE_DAYS = 30
 
 
 def collection_entries(payments: DataFrame, installments: DataFrame, sign: Column | None = None) -> DataFrame:
-    """What each payment adds to the collections mart; a ``sign`` of -1 takes it back instead."""
+    """What each installment's payments of a day add to the collections mart; a ``sign`` of -1 takes one back.
+
+    Summing first leaves no hot installment, so a plain join can use the installments' own layout.
+    """
     count, amount = F.lit(1), F.col("payment_amount")
     if sign is not None:
         count, amount = sign, F.when(sign < 0, -amount).otherwise(amount)
-    return applied_payments(payments, installments).select(
+    sums = F.sum(count).alias("payment_count"), F.sum(amount).alias("total_collected")
+    per_day = effective_payments(payments).groupBy("installment_id", "payment_date").agg(*sums)
+    return per_day.join(installments.select("installment_id", "due_date"), "installment_id").select(
         F.col("payment_date").alias("collection_date"),
-        count.alias("payment_count"),
-        amount.alias("total_collected"),
-        F.when(~is_late(), amount).alias("on_time_collected"),
-        F.when(is_late(), amount).alias("late_collected"),
-        F.when(is_late(), count).otherwise(0).alias("late_payment_count"),
+        "payment_count",
+        "total_collected",
+        F.when(~is_late(), F.col("total_collected")).alias("on_time_collected"),
+        F.when(is_late(), F.col("total_collected")).alias("late_collected"),
+        F.when(is_late(), F.col("payment_count")).otherwise(0).alias("late_payment_count"),
     )
 
 

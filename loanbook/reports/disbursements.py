@@ -26,21 +26,28 @@ def disbursed_loans(loans: DataFrame, customers: DataFrame) -> DataFrame:
     return loans_with_customer(valid_only(loans), valid_only(customers))
 
 
-def disbursement_totals(loans: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The number of loans and the sum, mean, least and greatest principal of each group."""
-    return loans.groupBy(*by).agg(
-        F.count("*").alias("loan_count"),
-        total("principal_amount").alias("total_disbursed"),
-        ratio(F.sum("principal_amount"), F.count("*")).alias("avg_disbursed"),
-        F.min("principal_amount").alias("min_disbursed"),
-        F.max("principal_amount").alias("max_disbursed"),
+def disbursement_totals(entries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The number of loans and the sum, mean, least and greatest principal of each group, from finer such rows."""
+    return entries.groupBy(*by).agg(
+        F.sum("loan_count").alias("loan_count"),
+        total("total_disbursed").alias("total_disbursed"),
+        ratio(F.sum("total_disbursed"), F.sum("loan_count")).alias("avg_disbursed"),
+        F.min("min_disbursed").alias("min_disbursed"),
+        F.max("max_disbursed").alias("max_disbursed"),
     )
 
 
 def daily_disbursements(loans: DataFrame, customers: DataFrame) -> DataFrame:
-    """Principal lent per day, city, segment and product."""
-    lent = disbursed_loans(loans, customers).withColumnRenamed("origination_date", "disbursement_date")
-    return disbursement_totals(lent, DISBURSEMENT_GRAIN)
+    """Principal lent per day, city, segment and product.
+
+    Loans are first summed per customer, day and product, so a plain join can use the customers' own layout.
+    """
+    amounts = dict.fromkeys(["total_disbursed", "min_disbursed", "max_disbursed"], F.col("principal_amount"))
+    entry = {"disbursement_date": F.col("origination_date"), "loan_count": F.lit(1), **amounts}
+    entries = valid_only(loans).withColumns(entry)
+    lent = disbursement_totals(entries, ["customer_id", "disbursement_date", "product_type"])
+    borrowers = valid_only(customers).select("customer_id", "city", "segment")
+    return disbursement_totals(lent.join(borrowers, "customer_id"), DISBURSEMENT_GRAIN)
 
 
 def disbursement_cube(loans: DataFrame, customers: DataFrame) -> DataFrame:

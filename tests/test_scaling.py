@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.catalog import JOBS
-from loanbook.operators.joins import lookup, with_parent
+from loanbook.operators.joins import BROADCAST_SETTING, Keys, lookup, with_parent
 from loanbook.operators.running import HOT_GROUP_SETTING
+from loanbook.periods import FIRST_RUN
+from loanbook.plans.marts import DATED_MARTS
+from loanbook.plans.refresh import update_staging
+from loanbook.quality.cross_checks import all_cross_checks
 from loanbook.schemas import PAYMENTS
 from loanbook.sources.buckets import BUCKETS_SETTING
 from loanbook.sources.tables import KeyedTable
-from loanbook.staging.layer import open_raw, open_staged
+from loanbook.staging.layer import open_raw, open_staged, open_stored
 from loanbook.staging.payments import new_since
 from tests.support.rows import utc
 from tests.support.sql import assert_same_rows, defined
@@ -86,15 +90,43 @@ def test_the_mark_prunes_partitions_and_reaches_the_scan(spark, warehouse, folde
 
 
 def test_a_bucketed_table_is_merged_and_searched_without_shuffling_it(spark, tmp_path, configure):
-    configure({BUCKETS_SETTING: 5})
-    table, rows = KeyedTable(spark, tmp_path, "id"), spark.range(20).select(F.col("id").cast("string"))
+    configure({BUCKETS_SETTING: 5, BROADCAST_SETTING: 0})
+    table, rows = KeyedTable(spark, tmp_path, "id"), spark.range(2000).select(F.col("id").cast("string"))
     for _ in range(3):
         table.upsert(rows)
     assert "Exchange" not in plan_of(table.read())
-    search = plan_of(table.read(only=rows))
+    search = plan_of(table.read(only=Keys(rows, "id")))
     assert "Bucketed: true" in search and "Exchange" not in search.partition("FileScan")[0]
 
 
+@pytest.mark.parametrize("mart", DATED_MARTS, ids=lambda mart: mart.name)
+def test_a_mart_joins_its_bucketed_parents_where_they_lie(spark, warehouse, folders, configure, mart):
+    configure({BUCKETS_SETTING: 4})
+    raw = open_raw(spark, folders["awkward"])
+    update_staging(warehouse, raw, FIRST_RUN, mart.sources, so_far=raw)
+    plan = plan_of(mart.compute(warehouse.staged_book()))
+    parents_side = re.split(r"FileScan.*\n", plan, maxsplit=1)[1]
+    assert "Bucketed: true" in parents_side and "Exchange" not in parents_side
+
+
+def test_the_forecast_filters_payments_before_it_joins_them(spark, warehouse, folders):
+    raw = open_raw(spark, folders["awkward"])
+    update_staging(warehouse, raw, FIRST_RUN, so_far=raw)
+    plan = plan_of(JOBS["collections_forecast"](spark, warehouse.root))
+    assert re.search(r"PushedFilters: \[[^\n]*GreaterThanOrEqual\(payment_date", plan)
+
+
+def test_the_cross_checks_join_payments_to_loans_once(spark, folders):
+    report = all_cross_checks(open_stored(spark, folders["sample"]))
+    report.collect()
+    executed = plan_of(report).partition("Initial Plan")[0]
+    assert len(re.findall(r"Join\b", executed)) == 3
+
+
+def test_reconciling_the_layers_reads_the_payments_once(spark, folders):
+    assert plan_of(JOBS["layer_reconciliation"](spark, folders["sample"])).count("raw_payments.parquet") == 1
+
+
 @pytest.mark.parametrize(
     "job", ["loan_statement", "payment_waterfall", "payment_history", "suspected_double_payments", "customer_exposure"]
 )
