@@ -120,13 +120,11 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
 
 def _small_buckets(distinct: DataFrame, radius: int, key_blocks: int, bucket_size: int) -> DataFrame:
     """Fingerprints in buckets (``mask``, ``key``) of bounded size, such that any two near ones share one."""
-    spark = distinct.sparkSession
     crowded, masks, settled = distinct.withColumn("mask", _long(0)), [0], []
     while masks:
-        choices = [(mask, finer) for mask in masks for finer in _finer_masks(mask, radius, 1 if mask else key_blocks)]
-        listed = ", ".join(f"({mask}L, {_signed(finer)}L)" for mask, finer in choices)
-        tables = F.broadcast(spark.sql(f"VALUES {listed} AS tables(mask, finer)"))
-        entries = crowded.join(tables, "mask").select("fingerprint", "copies", F.col("finer").alias("mask"))
+        finer = {mask: _finer_masks(mask, radius, 1 if mask else key_blocks) for mask in masks}
+        tables = F.create_map(*(part for mask in masks for part in (_long(mask), F.array(*map(_long, finer[mask])))))
+        entries = crowded.select("fingerprint", "copies", F.explode(tables[F.col("mask")]).alias("mask"))
         if settled:
             entries = entries.distinct()
         entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
