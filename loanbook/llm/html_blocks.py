@@ -23,7 +23,8 @@ _CLOSED_BY_SIBLING = frozenset("a dd dt li option p td th tr".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 _MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
 _STATE_WORDS = frozenset("category has no tag with without".split())

@@ -55,7 +55,7 @@ class Repeats:
 
 
 def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats(), shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Each page's ``page_id``, ``url`` and main ``text``, with the ``template_chars`` that repeats marked as boilerplate.
+    """Each page's ``page_id``, ``url`` and main ``text``, and the ``template_chars`` that repeats removed.
 
     Blocks are joined by line feeds in page order. A host with more than ``shard_bytes`` of HTML is dealt
     at random into shards of about that size, each with its own suffix array. The rules are shares of

@@ -40,7 +40,7 @@ def duplicate_classes(
     band_samples: int = BAND_SAMPLES,
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
-    """One row per document: its ``doc_id`` and text ``digest``, ``class_id``, ``class_size`` and whether to ``keep`` it.
+    """Per document: its ``doc_id``, text ``digest``, ``class_id``, ``class_size`` and whether to ``keep`` it.
 
     Two texts are linked if the weighted Jaccard similarity of their lower-cased word shingles is at
     least ``threshold``, and a class is all that links connect. With the default bands, a link at 0.8 is
@@ -56,9 +56,8 @@ def duplicate_classes(
         raise ValueError("the threshold must be above 0 and at most 1, and shingles and bands can't be empty")
     least = threshold - _TOLERANCE
     texts = documents.select("doc_id", digest_of(text).alias("digest"), text_of(text).alias("text"))
-    rows = materialize(
-        texts.select("doc_id", "digest", F.length("text").alias("n_chars"), F.monotonically_increasing_id().alias("row"))
-    )
+    numbered = texts.withColumns({"n_chars": F.length("text"), "row": F.monotonically_increasing_id()})
+    rows = materialize(numbered.drop("text"))
     n_texts, n_chars = rows.select("digest", "n_chars").distinct().agg(F.count("*"), F.sum("n_chars")).first()
     vectors = materialize(tfidf_vectors(texts.drop("doc_id"), n_texts, n_chars or 0, shingle_words, least))
     labels = _class_labels(vectors, _buckets(vectors, bands, band_samples), least, tile_shingles)

@@ -82,7 +82,7 @@ _CUE_CLASSES = np.append(owners_of(Tokens(_CUE_WORDS).counts) + 1, 0)
 _SHAPE_WINDOWS = ((0, 0), (-1, -1), (1, 1), (-1, 0), (0, 1), (-2, 0), (-1, 1), (0, 2), (-4, 0), (-2, 2), (0, 4), (0, 6))
 _CHARS_PER_STEP = 2_000
 _STEPS = 600
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("method", pa.string())]))
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "method": pa.string()}))
 
 Span = tuple[int, int, int]
 

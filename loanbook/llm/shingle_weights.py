@@ -34,7 +34,8 @@ def tfidf_vectors(texts: DataFrame, n_texts: int, n_chars: int, shingle_words: i
     so they are merged into one entry, which changes no similarity. A text is left out if less than the
     share ``min_shared`` of its weight remains, since that share bounds its similarity to any other.
 
-    Returns per ``digest`` the packed ``keys`` and ``weights``, their ``size``, and the ``total`` and ``private`` weight.
+    Returns per ``digest`` the packed ``keys`` and ``weights``, their ``size``, and the ``total`` and the
+    ``private`` weight.
     """
     blocks = max(shuffle_partitions(texts.sparkSession), ceil(n_chars / BLOCK_CHARS))
 
