@@ -1,6 +1,7 @@
 """The few folder operations that tables need, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -67,9 +68,9 @@ class Folder:
         finally:
             stream.close()
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Make a subfolder with a random name. It, and nothing else, is removed when Spark exits."""
+    def new_temporary_folder(self, prefix: str) -> tuple[str, Callable[[], object]]:
+        """Make a subfolder with a random name. Gives its path, and a way to remove it before Spark exits and does."""
         name = f"{prefix}-{uuid4().hex}"
         self._system.mkdirs(self._at(name))
         self._system.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+        return f"{self.path}/{name}", lambda: self._system.delete(self._at(name), True)

@@ -2,8 +2,9 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from loanbook.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPES: WeakKeyDictionary[SparkSession, list[ExitStack]] = WeakKeyDictionary()
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named in ``spark.checkpoint.dir``.
@@ -26,8 +29,24 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An empty folder in the scratch space, which lasts as long as the Spark application."""
-    return Folder(spark, scratch_root(spark)).new_temporary_folder(f"loanbook-{purpose}")
+    """An empty folder in the scratch space. It lasts as long as its :func:`scratch_scope` or the application."""
+    path, remove = Folder(spark, scratch_root(spark)).new_temporary_folder(f"loanbook-{purpose}")
+    if scopes := _SCOPES.get(spark):
+        scopes[-1].callback(remove)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the session makes during a block when it ends, so a long session piles up none.
+
+    Results must be written or collected inside the block.
+    """
+    scopes = _SCOPES.setdefault(spark, [])
+    with ExitStack() as scope:
+        scopes.append(scope)
+        scope.callback(scopes.remove, scope)
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

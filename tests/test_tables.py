@@ -1,6 +1,7 @@
 """Stored tables, plain and bucketed, and the scratch space."""
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from loanbook.operators.joins import Keys
 from loanbook.schemas import SchemaMismatch
 from loanbook.sources.buckets import BUCKETS_SETTING
-from loanbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_root
+from loanbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_root, scratch_scope
 from loanbook.sources.tables import ConcurrentWrite, KeyedTable, Table
 from tests.support.rows import by_key, frame
 from tests.support.stops import stop_at
@@ -124,6 +125,14 @@ def test_materialized_rows_lie_in_the_scratch_space(spark, rows):
     assert files and all(scratch_root(spark).removeprefix("file:").lstrip("/") in file for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark, rows):
+    earlier = materialize(rows(a=1))
+    with scratch_scope(spark):
+        files = [Path(file.removeprefix("file:")) for file in materialize(earlier).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.parent.exists() for file in files) and earlier.count() == 1
+
+
 def test_a_cluster_needs_a_shared_scratch_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert scratch_root(SimpleNamespace(conf={CHECKPOINT_SETTING: "/shared"}, sparkContext=cluster)) == "/shared"
