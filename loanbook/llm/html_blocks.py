@@ -28,6 +28,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
 _STATE_WORDS = frozenset("category has no tag with without".split())
+# Containers that are nested deeper share the slot around them.
+_DEEPEST_SLOT = 32
 
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -39,28 +41,33 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+")
 
 
-class Block(NamedTuple):
-    """A block's ``text``, its ``zone``, a hash of the containers around it, and its characters inside links."""
-
-    text: str
-    zone: int
-    slot: int
-    link_chars: int
+class Element(NamedTuple):
+    """An element's ``name`` and ``zone``, and its ``path``: the slot of each container down to it.
 
+    A slot is a hash of a container's tag and classes and of the slot around it, so it is the same on all pages
+    of a template. ``is_sealed`` says that nothing inside can be the article, whatever it is called.
+    """
 
-class _Element(NamedTuple):
     name: str
     zone: int
-    slot: int
-    # Whether it is furniture by its tag, which nothing inside can undo, and not only by a word in its class.
+    path: tuple[int, ...]
+    parent_path: tuple[int, ...]
     is_sealed: bool
 
 
+class Block(NamedTuple):
+    """A block's ``text``, the element that is its ``holder``, and its characters inside links."""
+
+    text: str
+    holder: Element
+    link_chars: int
+
+
 class BlockReader:
     """Reads pages, and remembers what it has made of their tags, which a host's pages mostly share."""
 
     def __init__(self):
-        self._elements: dict[tuple, _Element] = {}
+        self._elements: dict[tuple, Element] = {}
 
     def blocks(self, html: str) -> list[Block]:
         """The non-empty blocks in page order, with references decoded and white space made single spaces.
@@ -68,7 +75,7 @@ class BlockReader:
         A ``<br>`` is white space inside its block. End tags that close nothing are ignored.
         """
         pieces = _MARKUP.split(f"<html>{html}")
-        stack, opened = [_Element("", UNMARKED, 0, False)], Counter()
+        stack, opened = [Element("", UNMARKED, (0,), (), False)], Counter()
         blocks, held, link_chars, holder = [], [], 0, stack[0]
         for at in range(1, len(pieces), 5):
             _, closing, name, attributes, following = pieces[at : at + 5]
@@ -95,17 +102,17 @@ class BlockReader:
         return blocks + _block(held, holder, link_chars)
 
 
-def _block(held: list[str], holder: _Element, link_chars: int) -> list[Block]:
+def _block(held: list[str], holder: Element, link_chars: int) -> list[Block]:
     text = " ".join("".join(held).split())
-    return [Block(text, holder.zone, holder.slot, link_chars)] if text else []
+    return [Block(text, holder, link_chars)] if text else []
 
 
-def _is_open_sibling(stack: list[_Element], name: str) -> bool:
+def _is_open_sibling(stack: list[Element], name: str) -> bool:
     outwards = (element.name for element in reversed(stack))
     return next(outer for outer in outwards if outer == name or outer not in _INLINE) == name
 
 
-def _element(parent: _Element, name: str, attributes: str) -> _Element:
+def _element(parent: Element, name: str, attributes: str) -> Element:
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     phrases = [re.findall("[a-z]+", label) for label in labels if name not in ("html", "body")]
@@ -116,12 +123,15 @@ def _element(parent: _Element, name: str, attributes: str) -> _Element:
 
     if is_sealed or is_page_header or name == "form" or not _FURNITURE_WORDS.isdisjoint(words):
         zone = FURNITURE
-    elif name == "article" and parent.zone != FURNITURE:
-        zone = ARTICLE
+    elif name == "article":
+        # Inside furniture it is a teaser, unless a wrapper of the whole page merely has an unlucky class.
+        zone = UNMARKED if parent.zone == FURNITURE else ARTICLE
     elif name == "main" or name not in _INLINE and parent.zone != FURNITURE and not _MAIN_WORDS.isdisjoint(words):
         zone = max(parent.zone, MAIN)
     else:
         zone = parent.zone
     is_container = name not in _INLINE and (name not in _RUNNING_TEXT or "class" in values)
-    slot = crc32(" ".join([name, *sorted(words)]).encode(), parent.slot) if is_container else parent.slot
-    return _Element(name, zone, slot, is_sealed)
+    path = parent.path
+    if is_container and len(path) < _DEEPEST_SLOT:
+        path += (crc32(" ".join([name, *sorted(words)]).encode(), path[-1]),)
+    return Element(name, zone, path, parent.path, is_sealed)

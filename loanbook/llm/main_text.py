@@ -12,8 +12,10 @@ the markup itself rules it out. That is needed for what never repeats, such as r
 everything on a host with one page.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.arrays import bounded_slices, offsets_of, owners_of
 from loanbook.llm.frames import text_of
-from loanbook.llm.html_blocks import ARTICLE, FURNITURE, Block, BlockReader
+from loanbook.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, BlockReader
 from loanbook.llm.suffix_array import sharing_pages
 from loanbook.operators.joins import broadcast_if_small, lookup
 from loanbook.sources.scratch import materialize
@@ -109,8 +111,9 @@ def _template_blocks(pages: list[tuple[Block, ...]], repeats: Repeats) -> np.nda
     blocks = [block for page in pages for block in page]
     if not blocks:
         return np.zeros(0, bool)
-    texts, zones, slots, _ = zip(*blocks)
-    zone, slot = np.array(zones), pd.factorize(np.array(slots))[0]
+    texts, holders, _ = zip(*blocks)
+    zone = np.array([holder.zone for holder in holders])
+    slot = pd.factorize(np.array([holder.path[-1] for holder in holders]))[0]
     words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
     n_words = pc.list_value_length(words).to_numpy()
     # Each block begins with a token for its slot, so a row of short menu items is one long run.
@@ -135,6 +138,19 @@ def _template_blocks(pages: list[tuple[Block, ...]], repeats: Repeats) -> np.nda
 
 def _main_text(blocks: list[Block]) -> str:
     """Of the blocks that are no boilerplate by repeats, those in the zone that is most surely the article."""
-    prose = [block for block in blocks if block.zone == ARTICLE or 2 * block.link_chars <= len(block.text)]
-    surest = max((block.zone for block in prose), default=FURNITURE)
-    return "\n".join(block.text for block in prose if block.zone == surest != FURNITURE)
+    prose = [block for block in blocks if block.holder.zone == ARTICLE or 2 * block.link_chars <= len(block.text)]
+    surest = max((block.holder.zone for block in prose), default=FURNITURE)
+    kept = [block for block in prose if block.holder.zone == surest != FURNITURE]
+    return "\n".join(block.text for block in (_on_main_branch(kept) if surest == UNMARKED else kept))
+
+
+def _on_main_branch(blocks: list[Block]) -> list[Block]:
+    """Where the markup names no article: the title, and the slot whose children hold most text.
+
+    What lies within that slot or directly in one around it belongs to it, but not what lies in a slot beside it.
+    """
+    chars = Counter()
+    for block in blocks:
+        chars[block.holder.parent_path] += len(block.text)
+    fullest = max(chars, key=chars.get)
+    return [block for block in blocks if all(map(eq, block.holder.path, fullest)) or block.holder.name == "h1"]

@@ -71,6 +71,10 @@ def test_markup_decides_on_a_host_of_one_page(spark):
         f"{furniture}<div><h1>T</h1><p>one</div>{comments}<div><a href=/>home</a></div>": "T\none",
         "<P>a\n\t b&nbsp;&amp;amp; <B>c</B>d&#x1F600;&#233;<br>e": "a b &amp; cd😀é e",
         "<p>a<p> </p><p title='x>y'>&lt;p&gt;": "a\n<p>",
+        "<h1>T</h1><div class=x><p>the long story<div>a caption</div></div><div class=y><p>me too": (
+            "T\nthe long story\na caption"
+        ),
+        "<div class=sidebar-layout><article><p>story</article><div>aside</div></div>": "story",
         "<form><main><p>kept <span hidden>not</span>whole</main></form>": "kept whole",
         '<body class="sidebar"><div class="has-sidebar"><p>1 < 2</i></div><p>cut <a href="': "1 < 2\ncut",
         "<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>": "a\nb\nc\nd",
