@@ -26,6 +26,8 @@ THRESHOLD = 0.5
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _CHARS_PER_STEP = 20_000
 _STEPS = 600
+# Later digits of a score depend on the texts that share its chunk.
+_DIGITS = 10
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RESULT = pa.struct([("score", pa.float64()), ("toxic_spans", pa.list_(pa.struct([*_SPAN, ("score", pa.float64())])))])
 
@@ -39,13 +41,14 @@ def toxic_lexicon(labelled: DataFrame, precision: float = 0.8, max_words: int =
     """
     is_toxic = F.col("label") == 1
     preceding = F.slice(F.array_prepend("words", ""), 1, F.size("words"))
-    uses = (
+    words = materialize(
         labelled.select("label", matches(F.lower(text_of("text")), WORD).alias("words"))
         .select("label", F.inline(F.arrays_zip(F.col("words").alias("word"), preceding.alias("before"))))
         .groupBy("word", F.when(is_toxic, F.xxhash64("before")).alias("toxic_context"))
         .agg(F.count_if(~is_toxic).alias("clean"))
+        .groupBy("word")
+        .agg(F.count("toxic_context").alias("toxic"), F.sum("clean").alias("clean"))
     )
-    words = materialize(uses.groupBy("word").agg(F.count("toxic_context").alias("toxic"), F.sum("clean").alias("clean")))
     n_words, all_toxic, all_clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return []
@@ -138,10 +141,10 @@ def _tag(texts: list[str], field: crf.Field) -> list[tuple]:
     tokens = Tokens(texts)
     marginals, _ = crf.forward_backward(field.emissions(_features(tokens)), field.transitions, tokens.counts)
     toxic = marginals[:, 1].clip(0, 1 - 1e-12)
-    scores = np.abs(np.expm1(np.bincount(tokens.owner, np.log1p(-(toxic**2)), len(texts))))
+    scores = np.abs(np.expm1(np.bincount(tokens.owner, np.log1p(-(toxic**2)), len(texts)))).round(_DIGITS)
     spans = [[] for _ in texts]
     for owner, run, start, end in tokens.runs(toxic >= THRESHOLD):
-        spans[owner].append((start, end, toxic[run].max()))
+        spans[owner].append((start, end, toxic[run].max().round(_DIGITS)))
     return list(zip(scores, spans))
 
 
