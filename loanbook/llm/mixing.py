@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.frames import digest_of, matches, quotient, text_of
-from loanbook.operators.joins import broadcast_if_small
+from loanbook.operators.joins import broadcast_if_small, lookup
 from loanbook.operators.partitioning import shuffle_partitions
 from loanbook.operators.running import HOT_GROUP_ROWS, Running
 from loanbook.sources.scratch import materialize
@@ -51,10 +51,13 @@ class Mix:
         """The mix itself: pieces of the planned ``documents``, to be read by ``slot`` and then ``position``."""
         cut = F.struct("slot", "position", "source", "epoch", "first_word", "n_words", "size")
         cuts = self.pieces.groupBy("row", "doc_id", "digest").agg(F.collect_list(cut).alias("cuts"))
-        identity = F.struct("doc_id", "digest").alias("identity")
+        identity = F.concat_ws(":", "digest", "doc_id").alias("identity")
+        wanted = cuts.select(identity, "doc_id", "cuts")
         contents = documents.select("doc_id", digest_of("text").alias("digest"), text_of("text").alias("text"))
-        distinct = contents.select(identity, "text").dropDuplicates(["identity"])
-        joined = cuts.select(identity, "doc_id", "cuts").join(distinct, "identity")
+        distinct = contents.groupBy(identity).agg(F.first("text").alias("text"), (F.count("*") > 1).alias("repeats"))
+        # Texts are joined where they were gathered. Only those of repeated rows move again, to be split if hot.
+        once, repeated = distinct.where("NOT repeats"), distinct.where("repeats")
+        joined = wanted.join(once, "identity").unionByName(lookup(wanted, repeated, "identity"))
 
         def with_text(piece: Column) -> Column:
             part = F.array_join(F.slice("words", piece.first_word.cast("int") + 1, piece.n_words.cast("int")), "")
