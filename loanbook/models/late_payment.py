@@ -16,7 +16,6 @@ from loanbook.sources.scratch import materialize
 from loanbook.staging.validity import valid_only
 
 NOTICE_DAYS = 21
-RECENT_DAYS = 120
 
 _EVENT_COUNTS = ("fallen_due", "missed", "cured")
 
@@ -61,16 +60,13 @@ def _installment_outcomes(book: Book, as_of: date | None) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    def late_log_odds(late: str, fallen_due: str) -> Column:
-        return F.log((F.col(late) + 0.5) / (F.col(fallen_due) - F.col(late) + 2))
-
+    missed = F.col("missed")
     quiet_days = F.datediff("notice_day", F.coalesce("last_settled", "origination_date"))
     return {
         "rate_points": clamp(F.col("annual_rate"), 0, 0.5) * 20,
         "log_term": F.log2(clamp(F.col("term_months"), 1, 120)),
         "log_burden": clamp(F.log2("burden"), -7, 1) + 3,
-        "lifetime_odds": late_log_odds("missed", "fallen_due"),
-        "recent_odds": late_log_odds("recently_missed", "recently_due"),
+        "lifetime_odds": F.log((missed + 0.5) / (F.col("fallen_due") - missed + 2)),
         "experience": F.log1p(clamp(F.col("fallen_due"), 0, 100)),
         "in_arrears": F.col("still_open") > 0,
         "open_installments": clamp(F.col("still_open"), 0, 4),
@@ -109,10 +105,8 @@ def _track_records(installments: DataFrame) -> DataFrame:
         .where(F.col("day").isNotNull())
         .groupBy("customer_id", "day")
         .agg(F.max("is_notice").alias("is_notice"), *(F.sum(name).alias(name) for name in _EVENT_COUNTS))
-        .withColumn("day_number", F.unix_date("day"))
     )
-    timeline = Window.partitionBy("customer_id").orderBy("day_number")
-    recent = timeline.rangeBetween(-RECENT_DAYS, 0)
+    timeline = Window.partitionBy("customer_id").orderBy("day")
     records = days.select(
         "customer_id",
         F.col("day").alias("notice_day"),
@@ -120,8 +114,6 @@ def _track_records(installments: DataFrame) -> DataFrame:
         F.sum("fallen_due").over(timeline).alias("fallen_due"),
         F.sum("missed").over(timeline).alias("missed"),
         F.sum(F.col("missed") - F.col("cured")).over(timeline).alias("still_open"),
-        F.sum("fallen_due").over(recent).alias("recently_due"),
-        F.sum("missed").over(recent).alias("recently_missed"),
     )
     return records.where("is_notice").drop("is_notice")
 

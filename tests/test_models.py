@@ -67,9 +67,10 @@ def test_training_without_both_outcomes_gives_every_loan_their_share(spark, stat
     assert set(by_key(scores, "default_probability").values()) == {share}
 
 
-def test_the_late_score_ranks_later_installments(large_book):
-    scores = late_payment_scores(large_book, LATE_SCORE_SPLIT, BOOK_DATE).toArrow().to_pandas()
-    seasoned = scores[scores.due_date <= date(2025, 8, 31)]
+@pytest.mark.parametrize("score_from, as_of", [(date(2025, 2, 1), date(2025, 5, 31)), (LATE_SCORE_SPLIT, BOOK_DATE)])
+def test_the_late_score_ranks_later_installments(large_book, score_from, as_of):
+    scores = late_payment_scores(large_book, score_from, as_of).toArrow().to_pandas()
+    seasoned = scores[scores.due_date <= as_of - timedelta(30)]
     assert roc_auc(seasoned.late_probability, seasoned.was_late) >= 0.66
 
 
