@@ -138,7 +138,10 @@ class Table:
         return [self.folder_of(commit) for commit in written if commit.version <= current and commit not in live]
 
     def read(self, version: int | None = None, only: Keys | None = None) -> DataFrame:
-        """The current or an earlier version's rows, optionally ``only`` for some keys, as they are now."""
+        """The current or an earlier version's rows, optionally ``only`` for some keys.
+
+        Later writes don't affect the result.
+        """
         return self._scan(self._live_commits(version), only).select(*self.schema.names)
 
     def read_tagged(self, tag: str) -> DataFrame:

@@ -65,17 +65,16 @@ class Warehouse:
         The ``sizes`` of the entities' files tell a restart from a new delivery that was put in the same place.
         """
         runs, tag, begun = self.runs, run_tag(run_ts), self.source_of(run_ts)
-        if begun is None:
-            if any(other > f"{tag}.txt" for other in runs.find("*.txt")):
-                raise RunConflict(f"the warehouse has had a later run than {run_ts}")
-            runs.write_text(f"{tag}.txt", source)
-        elif begun != source:
+        if begun not in (None, source):
             raise RunConflict(f"the run of {run_ts} has already begun to load {begun}")
-        for entity, size in sizes.items():
-            if not runs.has(name := f"{tag}.{entity.name}.size"):
-                runs.write_text(name, str(size))
-            elif runs.read_text(name) != str(size):
-                raise RunConflict(f"the delivered {entity.name} have changed since the run of {run_ts} began")
+        notes = {"txt": source} | {f"{entity.name}.size": str(size) for entity, size in sizes.items()}
+        new = [kind for kind in notes if not runs.has(f"{tag}.{kind}")]
+        if any(other > f"{tag}.{kind}" for kind in new for other in runs.find(f"*.{kind}")):
+            raise RunConflict(f"the warehouse has had a later run than {run_ts}")
+        if any(runs.read_text(f"{tag}.{kind}") != notes[kind] for kind in notes if kind not in new):
+            raise RunConflict(f"the delivered files have changed since the run of {run_ts} began")
+        for kind in new:
+            runs.write_text(f"{tag}.{kind}", notes[kind])
 
     @property
     def runs(self) -> Folder:

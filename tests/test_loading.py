@@ -167,6 +167,13 @@ def test_another_delivery_is_merged_under_its_own_time_or_refused(spark, warehou
     assert by_key(merged, "loan_id") == {"I2": "L2"}
 
 
+def test_a_run_cannot_take_up_an_entity_that_a_later_run_has_loaded(opened, folder):
+    land(opened, Delivery.follow_up(folder), NEXT_RUN, [CUSTOMERS])
+    land(opened, Delivery.follow_up(folder), NEXT_RUN + timedelta(1), [PAYMENTS])
+    with pytest.raises(RunConflict, match="later run"):
+        land(opened, Delivery.follow_up(folder), NEXT_RUN, [PAYMENTS])
+
+
 def test_a_new_delivery_in_the_place_of_an_old_one_is_no_restart(spark, warehouse, tmp_path):
     JOBS["merge_customers"](spark, write_folder(tmp_path / "drop"), warehouse.root)
     with pytest.raises(RunConflict, match="have changed"):
