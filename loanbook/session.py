@@ -39,6 +39,8 @@ DEFAULT_SETTINGS = {
     # The alerts' state has an entry for every payment, so it belongs on disk and not in the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A table's months are listed sooner one by one than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Tables have few partitions, so a task can write to all of them without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }

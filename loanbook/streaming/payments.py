@@ -48,9 +48,12 @@ class StagedPaymentStream(PaymentStream):
         return [self.payments]
 
     def _winners(self, batch: DataFrame) -> DataFrame:
-        offered = payment_versions(batch, self._installment_ids.needed_by(batch)).withColumn("is_new", F.lit(True))
+        installment_ids, keys = together(
+            self.warehouse.spark, lambda: self._installment_ids.needed_by(batch), lambda: Keys(batch, PAYMENTS.key)
+        )
+        offered = payment_versions(batch, installment_ids).withColumn("is_new", F.lit(True))
         # A replaced version has lost before and loses again, so the stored rows need no merging.
-        stored = self.payments.read_unmerged(only=Keys(batch, PAYMENTS.key)).withColumns(
+        stored = self.payments.read_unmerged(only=keys).withColumns(
             {"loaded_at": F.col("raw_loaded_at"), "is_new": F.lit(False)}
         )
         # As the last column, ``is_new`` is the last tie-break: an equal stored row stays.
