@@ -9,7 +9,7 @@ that could pass for a marker or a ``<|special|>`` token, and of anything already
 """
 
 import os
-import re
+from base64 import b64decode
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -18,19 +18,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
-from loanbook.llm.arrays import CHUNK_BYTES, bounded_slices
+from loanbook.llm.arrays import CHUNK_BYTES, bounded_slices, offsets_of
 from loanbook.llm.frames import quotient, text_of
-from loanbook.operators.partitioning import shuffle_partitions
+from loanbook.operators.partitioning import spread
 from loanbook.operators.running import Running, per_group
 
 OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>"
 PART_CHARS = 250_000
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
+# Where byte-level vocabularies commonly cut text before they merge its bytes. White space is also cut every
+# 65,536 characters, as a far longer run would overflow the matcher's stack.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
 
 _AFTER_BRACKET = r"(?=\\*+(?:/?turn>|says>|\|))"
-_ENCODED = {"token_ids": pa.int32(), "token_starts": pa.int32(), "token_ends": pa.int32(), "loss_mask": pa.bool_()}
+# These take the ids after the vocabulary's own.
+_SPECIAL_TOKENS = ("<|endoftext|>", OPEN, SAYS, CLOSE)
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
 def escape(text: Column) -> Column:
@@ -45,17 +50,18 @@ def unescape(text: Column) -> Column:
 
 def format_conversations(
     turns: DataFrame,
-    tokenizer_file: str | None = None,
+    vocabulary_file: str | None = None,
+    split_pattern: str = SPLIT_PATTERN,
     trained_roles: Sequence[str] = ("assistant",),
     train_on_close: bool = False,
     part_chars: int = PART_CHARS,
 ) -> DataFrame:
     """Render and encode a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part``, the ``formatted`` text, and per token its id, its start and end in code
-    points and the ``loss_mask``. That is true for the texts of the ``trained_roles``, and with
-    ``train_on_close`` for their closing marker. ``tokenizer_file`` is a JSON file of the ``tokenizers``
-    library, by default the byte-level one in the folder named by ``TOKENIZER_DIR``.
+    Returns ``conv_id``, ``part``, ``is_last``, the ``formatted`` text, and per token its id, its start and end
+    in code points and the ``loss_mask``. That is true for the texts of the ``trained_roles``, and with
+    ``train_on_close`` for their closing marker. ``vocabulary_file`` holds byte-level ranks for ``tiktoken``,
+    by default those in the folder named by ``TOKENIZER_DIR``.
 
     So that no task must hold a giant conversation, it goes on in a further ``part`` at the first turn
     that starts beyond each ``part_chars``. Markers end tokens, so the parts' tokens in order are exactly
@@ -65,21 +71,20 @@ def format_conversations(
     rows are repeated turns, and all rows with a null id are one conversation. Other columns are
     ignored, and an empty table gives no rows.
     """
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    vocabulary = turns.sparkSession.sparkContext.broadcast(_chat_tokenizer(path).to_str())
+    path = Path(vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
+    vocabulary = turns.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        encoder = None
         for batch in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(vocabulary.value)
+            encoder = encoder or _Encoder(vocabulary.value, split_pattern)
             for rows in bounded_slices(pc.binary_length(batch["formatted"]).to_numpy(), CHUNK_BYTES):
-                yield _encoded(batch[rows], tokenizer)
+                yield encoder.encoded(batch[rows])
 
-    rendered = _rendered(turns, trained_roles, train_on_close, part_chars)
-    # Encoding costs far more than the size of its input suggests to adaptive execution.
-    dealt = rendered.repartition(shuffle_partitions(turns.sparkSession), "conv_id", "part")
+    parts = f"conv_id {dict(turns.dtypes)['conv_id']}, part long, is_last boolean, formatted string"
     tokens = "token_ids array<int>, token_starts array<int>, token_ends array<int>, loss_mask array<boolean>"
-    return dealt.mapInArrow(encode, f"conv_id {dict(turns.dtypes)['conv_id']}, part long, formatted string, {tokens}")
+    return _rendered(turns, trained_roles, train_on_close, part_chars).mapInArrow(encode, f"{parts}, {tokens}")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -107,28 +112,20 @@ def trained_text() -> Column:
     return F.array_join(F.zip_with(edges("token_starts", -1), edges("token_ends", 1), stretch), "")
 
 
-def _chat_tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-    tokenizer.add_special_tokens([OPEN, SAYS, CLOSE])
-    for token in tokenizer.get_added_tokens_decoder().values():
-        if token.special and not re.match(f"<{_AFTER_BRACKET}", token.content):
-            raise ValueError(f"texts could forge the special token {token.content} of {path}")
-    # A post-processor may trim white space off the offsets.
-    tokenizer.post_processor = None
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _rendered(turns: DataFrame, trained_roles: Sequence[str], train_on_close: bool, part_chars: int) -> DataFrame:
     """Each part's ``formatted`` text and the sorted edges of its ``trained`` spans: start, end, start and so on."""
 
     def in_parts(rows: DataFrame, running: Running) -> DataFrame:
         length = F.length("role") + F.length("text") + len(f"{OPEN}{SAYS}{CLOSE}\n")
-        placed = running.sums(rows, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"], end=length)
+        # Encoding costs far more than the size of its input suggests to adaptive execution.
+        dealt = rows if running.sliced else spread(rows, "conv_id")
+        placed = running.sums(dealt, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"], end=length)
+        counted_down = running.sums(placed, ["conv_id"], [F.desc("end")], turns_left=F.lit(1))
         start = F.col("end") - length
-        parts = placed.groupBy("conv_id", quotient(start, part_chars).alias("part"))
-        return parts.agg(F.sort_array(F.collect_list(F.struct(start.alias("start"), "role", "text"))).alias("turns"))
+        return counted_down.groupBy("conv_id", quotient(start, part_chars).alias("part")).agg(
+            (F.min("turns_left") == 1).alias("is_last"),
+            F.sort_array(F.collect_list(F.struct(start.alias("start"), "role", "text"))).alias("turns"),
+        )
 
     def written(turn: Column) -> Column:
         return F.concat(F.lit(OPEN), turn.role, F.lit(SAYS), turn.text, F.lit(f"{CLOSE}\n"))
@@ -142,21 +139,37 @@ def _rendered(turns: DataFrame, trained_roles: Sequence[str], train_on_close: bo
     return per_group(escaped, ["conv_id"], in_parts).select(
         "conv_id",
         "part",
+        "is_last",
         F.array_join(F.transform("turns", written), "").alias("formatted"),
         F.flatten(F.transform(trained, span)).alias("trained"),
     )
 
 
-def _encoded(batch: pa.RecordBatch, tokenizer: Tokenizer) -> pa.RecordBatch:
-    rows = []
-    for text, edges in zip(batch["formatted"].to_pylist(), batch["trained"].to_pylist()):
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        starts, ends = np.array(encoding.offsets, np.int32).reshape(-1, 2).T.copy()
-        mask = np.zeros(len(starts), bool)
+class _Encoder:
+    """A byte-level tokenizer that also tells which characters each token touches."""
+
+    def __init__(self, ranks: dict[bytes, int], split_pattern: str):
+        special = {token: rank for rank, token in enumerate(_SPECIAL_TOKENS, max(ranks.values()) + 1)}
+        self._encoding = Encoding("chat", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens=special)
+        # Per id: the characters that begin in the token, and whether it begins inside one.
+        self._characters, self._continues = np.zeros((2, self._encoding.n_vocab), np.int32)
+        for token, rank in [*ranks.items(), *((token.encode(), rank) for token, rank in special.items())]:
+            self._characters[rank] = len(token.translate(None, _CONTINUATION_BYTES))
+            self._continues[rank] = token[0] in _CONTINUATION_BYTES
+
+    def encoded(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Rendered rows with their tokens instead of their trained spans."""
+        columns = zip(*map(self._tokens, batch["formatted"].to_pylist(), batch["trained"].to_pylist()))
+        result = batch.drop_columns("trained")
+        for name, rows in zip(("token_ids", "token_starts", "token_ends", "loss_mask"), columns):
+            bounds = offsets_of(np.array(list(map(len, rows))))
+            result = result.append_column(name, pa.ListArray.from_arrays(bounds, np.concatenate(rows)))
+        return result
+
+    def _tokens(self, text: str, edges: list[int]) -> tuple[np.ndarray, ...]:
+        ids = self._encoding.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        ends = np.cumsum(self._characters[ids], dtype=np.int32)
+        starts, mask = ends - self._characters[ids] - self._continues[ids], np.zeros(len(ids), bool)
         for first, beyond in zip(ends.searchsorted(edges[::2], "right"), starts.searchsorted(edges[1::2])):
             mask[first:beyond] = True
-        rows.append((np.array(encoding.ids, np.int32), starts, ends, mask))
-    result = batch.drop_columns("trained")
-    for (name, element), values in zip(_ENCODED.items(), zip(*rows)):
-        result = result.append_column(name, pa.array(values, pa.list_(element)))
-    return result
+        return ids, starts, ends, mask

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanbook.llm.chat import CLOSE, DEFAULT_TOKENIZER, OPEN, SAYS, format_conversations, read_turns, trained_text
+from loanbook.llm.chat import CLOSE, OPEN, SAYS, format_conversations, read_turns, trained_text
 from loanbook.operators.running import HOT_GROUP_SETTING
 from tests.llm.support import cluttered
 from tests.support.rows import frame, records_of
@@ -19,7 +19,9 @@ FRAGMENTS = [OPEN, SAYS, CLOSE, "<|endoftext|>", "<\\", "/turn>", "hi", "$1", *"
 
 @pytest.fixture(scope="module")
 def tokenizer() -> Tokenizer:
-    loaded = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    """The same vocabulary in another library."""
+    loaded = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    loaded.post_processor = None
     loaded.add_special_tokens([OPEN, SAYS, CLOSE])
     return loaded
 
@@ -43,6 +45,8 @@ def test_texts_full_of_control_strings_come_back_exactly(spark, tokenizer):
         assert [tuple(turn.values()) for turn in row["turns"]] == own
         assert row["trained"] == "".join(text for role, text in own if role == "assistant")
         assert tokenizer.decode(row["token_ids"], skip_special_tokens=False) == row["formatted"]
+        encoding = tokenizer.encode(row["formatted"])
+        assert (row["token_ids"], list(zip(row["token_starts"], row["token_ends"]))) == (encoding.ids, encoding.offsets)
         special = tokenizer.get_added_tokens_decoder()
         assert [special[each].content for each in row["token_ids"] if each in special] == [OPEN, SAYS, CLOSE] * len(own)
 
@@ -60,11 +64,16 @@ def test_the_parts_of_a_giant_conversation_are_its_whole_encoding(spark, configu
     (whole,) = formatted(spark, turns)
     configure({HOT_GROUP_SETTING: 50, "spark.sql.adaptive.coalescePartitions.enabled": False})
     parts = sorted(formatted(spark, turns, part_chars=1000), key=lambda row: row["part"])
-    assert len(parts) > 10
+    assert len(parts) > 10 and [part for part in parts if part["is_last"]] == parts[-1:]
     for name in ("formatted", "token_ids", "loss_mask", "trained"):
         assert [item for part in parts for item in part[name]] == list(whole[name])
 
 
+def test_a_very_long_run_of_white_space_is_encoded(spark):
+    (row,) = formatted(spark, [(1, 0, "assistant", "\n" * 1_100_000 + "end")])
+    assert row["trained"] == "\n" * 1_100_000 + "end"
+
+
 def test_odd_rows(spark):
     turns = [(None, None, "user", "last"), (None, 1, None, None), *[(None, 0, "assistant", text) for text in "bab"]]
     (row,) = formatted(spark, turns)
