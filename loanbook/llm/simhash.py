@@ -8,6 +8,7 @@ within a Hamming radius (Manku, Jain and Das Sarma, WWW 2007).
 from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from loanbook.sources.scratch import materialize
 
 BITS = 64
 RADIUS = 3
-KEY_BLOCKS = 2
 BUCKET_SIZE = 256
 
 # Letters beyond these don't make a word any rarer.
@@ -62,7 +62,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def near_fingerprints(
-    fingerprinted: DataFrame, radius: int = RADIUS, key_blocks: int = KEY_BLOCKS, bucket_size: int = BUCKET_SIZE
+    fingerprinted: DataFrame, radius: int = RADIUS, key_blocks: int | None = None, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
     """For each distinct ``fingerprint``, its number of ``copies`` and all its ``neighbours`` within ``radius`` bits.
 
@@ -70,14 +70,18 @@ def near_fingerprints(
     documents. The bits are cut into ``radius + key_blocks`` blocks, so two near fingerprints agree on
     ``key_blocks`` of them, and there is a table for every such choice. A bucket of more than
     ``bucket_size`` fingerprints is split into tables over its remaining bits in the same way. These two
-    parameters change the cost and never the result; raise ``key_blocks`` to 3 beyond a billion texts.
+    parameters change the cost and never the result. By default, keys are just long enough that
+    unrelated fingerprints seldom share one.
 
     Null fingerprints are left out, other columns are ignored, and an empty table gives no rows.
     """
-    if not (0 <= radius and 1 <= key_blocks <= BITS - radius and bucket_size >= 2**radius):
+    if not (0 <= radius and 1 <= (key_blocks or 1) <= BITS - radius and bucket_size >= 2**radius):
         raise ValueError("the blocks must fit in 64 bits, and a bucket must hold at least 2 ** radius fingerprints")
     present = fingerprinted.select("fingerprint").dropna()
     distinct = materialize(present.groupBy("fingerprint").agg(F.count("*").alias("copies")))
+    if not key_blocks:
+        key_bits = distinct.count().bit_length()
+        key_blocks = max(1, ceil(radius * key_bits / (BITS - key_bits)))
 
     def is_neighbour(other: Column) -> Column:
         return hamming_distance(other.fingerprint, F.col("fingerprint")).between(1, radius)
