@@ -4,8 +4,8 @@ A batch is its sequences' tokens end to end, with the ``counts`` of tokens per s
 outside any span, and each sequence is read as if such a token stood before and after it.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -44,27 +44,31 @@ def feature_rows(*templates: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    examples: Sequence[Example], n_tags: int, steps: int, rate: float = 0.5, penalty: float = 0.1, seed: int = 0
+    examples: Iterable[Example], n_tags: int, steps: int, rate: float = 0.5, penalty: float = 0.1, seed: int = 0
 ) -> Field:
     """Maximise the conditional likelihood, less a ``penalty`` on squared weights, by AdaGrad.
 
     A step takes one example. All are taken equally often, for at least ``steps`` steps and three times.
     """
-    seen = [pd.unique(example.features.ravel()) for example in examples]
-    known = pd.Index(pd.unique(np.concatenate([np.zeros(0, np.uint64), *seen])))
+    # Each example is held with small numbers for its features, and with their hashes only once each.
+    numbered = [_numbered(example) for example in examples]
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(own for _, own in numbered)])
+    hashes.sort()
+    firsts = np.flatnonzero(changes(hashes))
+    known, holders = hashes[firsts], np.diff(firsts, append=len(hashes))
+    del hashes
+    numbered = [(example, known.searchsorted(own).astype(np.int32)) for example, own in numbered]
+
     weights, transitions = np.zeros((len(known) + 1, n_tags), np.float32), np.zeros((n_tags, n_tags))
     transitions[:, 1:] = -_SPAN_COST
-    field = Field(known, weights, transitions)
-    used = [known.get_indexer(features) for features in seen]
-    # Each example pays its share of a feature's penalty, so a step touches only its own features.
-    holders = np.bincount(np.concatenate([[len(known)], *used]))
     weight_squares, transition_squares = np.full(weights.shape, 0.01, np.float32), np.full(transitions.shape, 0.01)
-    passes = max(3, -(-steps // max(len(examples), 1)))
-    for number in np.random.default_rng(seed).permutation(np.tile(np.arange(len(examples)), passes)):
-        example, rows = examples[number], used[number]
-        local = pd.factorize(example.features.ravel())[0].reshape(example.features.shape)
+    passes = max(3, -(-steps // max(len(numbered), 1)))
+    for number in np.random.default_rng(seed).permutation(np.tile(np.arange(len(numbered)), passes)):
+        example, rows = numbered[number]
+        local = example.features.astype(np.int64)
         emissions = weights[rows].take(local, axis=0).sum(axis=0)
         tag_errors, transition_errors = _errors(emissions, transitions, example)
+        # Each example pays its share of a feature's penalty, so a step touches only its own features.
         gradient = penalty * weights[rows] / holders[rows, None]
         for tag, errors in enumerate(tag_errors.T):
             gradient[:, tag] += np.bincount(local.ravel(), np.tile(errors, len(local)), len(rows))
@@ -72,7 +76,7 @@ def fit(
         weights[rows] -= rate * gradient / np.sqrt(weight_squares[rows])
         transition_squares += transition_errors**2
         transitions -= rate * transition_errors / np.sqrt(transition_squares)
-    return field
+    return Field(pd.Index(known), weights, transitions)
 
 
 def forward_backward(
@@ -115,6 +119,12 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray)
     return tags
 
 
+def _numbered(example: Example) -> tuple[Example, np.ndarray]:
+    numbers, hashes = pd.factorize(example.features.ravel())
+    small = numbers.astype(np.min_scalar_type(len(hashes))).reshape(example.features.shape)
+    return replace(example, features=small), hashes
+
+
 def _best_paths(emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray) -> np.ndarray:
     first, last = _ends(counts)
     best = _with_borders(emissions, transitions, first, last)

@@ -98,12 +98,14 @@ def fit_tagger(tagged: DataFrame, sample_chars: int = SAMPLE_CHARS) -> crf.Field
     rows = tagged.select(text_of("text").alias("text"), F.coalesce("spans", F.array()).alias("spans"))
     drawn = bounded_sample(rows, F.length("text") + 1, sample_chars // 2, by=F.size("spans") > 0)
     sample = sorted(drawn.select(F.xxhash64("text", "spans"), "text", "spans").collect())
-    examples = []
-    for part in bounded_slices(np.array([len(row.text) for row in sample]), _CHARS_PER_STEP):
+
+    def example(part: slice) -> crf.Example:
         tokens = Tokens([row.text for row in sample[part]])
         tags = tokens.tags_from([[(1, span.start, span.end) for span in row.spans] for row in sample[part]])
-        examples.append(crf.Example(_features(tokens), tags, tokens.counts))
-    return crf.fit(examples, n_tags=2, steps=_STEPS)
+        return crf.Example(_features(tokens), tags, tokens.counts)
+
+    parts = bounded_slices(np.array([len(row.text) for row in sample]), _CHARS_PER_STEP)
+    return crf.fit(map(example, parts), n_tags=2, steps=_STEPS)
 
 
 def score_toxicity(documents: DataFrame, tagger: crf.Field, text: str = "text") -> DataFrame:
