@@ -1,6 +1,8 @@
 """Small numpy and Arrow helpers for the code that runs inside tasks."""
 
+import ctypes
 from collections.abc import Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +62,15 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Whole texts, a few at a time, so that working memory doesn't depend on Spark's batch size."""
     for rows in bounded_slices(pc.binary_length(texts).to_numpy() + 1, CHUNK_BYTES):
         yield texts[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and each would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call, and only it needs it.
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:

@@ -14,6 +14,8 @@ from loanbook.llm.arrays import changes, offsets_of, owners_of
 
 # Before training, each token in a span costs this much, so what a field hasn't seen stays outside.
 _SPAN_COST = 7.0
+# Most features never take part in an error. Leaving them out keeps the field that each task loads small.
+_NEGLIGIBLE_WEIGHT = 0.005
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,8 @@ def fit(
         weights[rows] -= rate * gradient / np.sqrt(weight_squares[rows])
         transition_squares += transition_errors**2
         transitions -= rate * transition_errors / np.sqrt(transition_squares)
-    return Field(pd.Index(known), weights, transitions)
+    matters = np.abs(weights[:-1]).max(axis=1) >= _NEGLIGIBLE_WEIGHT
+    return Field(pd.Index(known[matters]), weights[np.append(matters, True)], transitions)
 
 
 def forward_backward(

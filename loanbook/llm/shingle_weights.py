@@ -49,7 +49,9 @@ def tfidf_vectors(texts: DataFrame, n_texts: int, n_chars: int, shingle_words: i
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
         holders, _ = arrays.unpacked(answers.sort_by("range")["holders"], np.float32)
-        return _vectors(block["digest"], _Shingles(block, shingle_words), holders, n_texts, min_shared)
+        vectors = _vectors(block["digest"], _Shingles(block, shingle_words), holders, n_texts, min_shared)
+        arrays.release_memory()
+        return vectors
 
     words = (
         texts.mapInArrow(_hashed_words, "digest string, words binary")
@@ -77,6 +79,7 @@ def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             tokens = Tokens(chunk["text"].to_pylist())
             words = arrays.packed(tokens.hashes().astype(np.uint32), tokens.counts)
             yield pa.record_batch({"digest": chunk["digest"], "words": words})
+        arrays.release_memory()
 
 
 class _Shingles:
