@@ -41,7 +41,9 @@ def test_a_small_edit_moves_a_fingerprint_little(spark):
     assert distance(original, edited) <= 3 and distance(original, unrelated) > 16
 
 
-@pytest.mark.parametrize("radius, key_blocks, bucket_size", [(3, None, 256), (3, 2, 256), (3, 3, 100), (2, 1, 60), (0, 1, 1)])
+@pytest.mark.parametrize(
+    "radius, key_blocks, bucket_size", [(3, None, 256), (3, 2, 256), (3, 3, 100), (2, 1, 60), (0, 1, 1)]
+)
 def test_tables_find_exactly_what_comparing_all_pairs_finds(spark, radius, key_blocks, bucket_size):
     random = Random(7)
     centres = [random.getrandbits(64) for _ in range(4)]
