@@ -1,7 +1,7 @@
 """Keeping intermediate rows, in ways that survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from weakref import WeakKeyDictionary
@@ -54,10 +54,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and gives later plans the true size and column pruning.
     """
-    spark = rows.sparkSession
+    return _stored(rows, new_scratch_folder(rows.sparkSession, "rows"))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what a step returns, and remove the scratch folders that it made on the way."""
     folder = new_scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope(spark):
+        return _stored(step(), folder)
 
 
 @contextmanager
@@ -72,3 +76,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

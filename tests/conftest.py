@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loanbook.session import build_session
+from loanbook.sources.scratch import CHECKPOINT_SETTING
 from loanbook.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.costs import event_log_settings
@@ -20,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            CHECKPOINT_SETTING: tmp_path_factory.mktemp("scratch").as_uri(),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with clock changes, to expose any result that depends on the zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanbook.operators.joins import Keys
 from loanbook.schemas import SchemaMismatch
 from loanbook.sources.buckets import BUCKETS_SETTING
-from loanbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_root, scratch_scope
+from loanbook.sources.scratch import CHECKPOINT_SETTING, materialize, materialize_step, scratch_root, scratch_scope
 from loanbook.sources.tables import ConcurrentWrite, KeyedTable, Table
 from tests.support.rows import by_key, frame
 from tests.support.stops import stop_at
@@ -133,6 +133,18 @@ def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark, rows):
     assert files and not any(file.parent.exists() for file in files) and earlier.count() == 1
 
 
+def test_a_step_leaves_only_its_result_in_the_scratch_space(spark, rows):
+    working_files = []
+
+    def step():
+        working = materialize(rows(a=1, b=2))
+        working_files.extend(Path(file.removeprefix("file:")) for file in working.inputFiles())
+        return working.where("value = 2")
+
+    assert by_key(materialize_step(spark, step), "value") == {"b": 2}
+    assert working_files and not any(file.parent.exists() for file in working_files)
+
+
 def test_a_cluster_needs_a_shared_scratch_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert scratch_root(SimpleNamespace(conf={CHECKPOINT_SETTING: "/shared"}, sparkContext=cluster)) == "/shared"
