@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm import decontamination, jobs, mixing, near_duplicates, pii, toxicity
 from loanbook.session import build_session
-from loanbook.sources.scratch import materialize
+from loanbook.sources.scratch import materialize_step
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,12 +54,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a folder's ``documents`` through all stages, each written as Parquet and read back for the next.
 
+    A stage's output is removed once the next one's is stored, so the scratch space never holds more than two.
     Null or repeated ids, further columns and an empty table pass through every stage.
     """
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+
+    def output_of(stages: list) -> DataFrame:
+        if not stages:
+            return jobs.read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return materialize_step(spark, lambda: last(spark, output_of(earlier), sf_dir))
+
+    return output_of(STAGES)
 
 
 if __name__ == "__main__":

@@ -14,7 +14,8 @@ import pytest
 import corpus_pipeline
 from loanbook.definitions import definition
 from loanbook.llm import jobs
-from loanbook.sources.scratch import materialize
+from loanbook.sources.files import Folder
+from loanbook.sources.scratch import materialize, scratch_root
 from tests.llm.support import ODD_TEXTS, cluttered, corpus, prose
 from tests.support.costs import logged_events
 from tests.support.rows import by_key, frame, records_of
@@ -72,8 +73,11 @@ def test_each_stage_acts_on_its_planted_cases_and_leaves_the_rest_alone(spark, f
     assert words == pytest.approx({source: total * weight / 13 for source, weight in weights.items()}, abs=1)
 
 
-def test_empty_tables_pass_through_the_pipeline(spark, tmp_path):
+def test_empty_tables_pass_through_the_pipeline_and_only_its_result_is_left(spark, tmp_path):
+    scratch = Folder(spark, scratch_root(spark))
+    before = set(scratch.find("loanbook-*"))
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, corpus(spark, []), [], [])).isEmpty()
+    assert len(set(scratch.find("loanbook-*")) - before) == 1 and (tmp_path / "documents.parquet").exists()
 
 
 def test_contamination_is_what_its_definition_says(spark, folder, sample_data):
