@@ -24,6 +24,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS = 20
 BAND_SAMPLES = 5
+# Shingles that less than this share of the texts hold are all equally rare.
+RARE_SHARE = 0.05
 # Comparisons are cut into tiles whose two sides have about this many shingles each.
 TILE_SHINGLES = 200_000
 
@@ -39,27 +41,33 @@ def duplicate_classes(
     bands: int = BANDS,
     band_samples: int = BAND_SAMPLES,
     tile_shingles: int = TILE_SHINGLES,
+    rare_share: float = RARE_SHARE,
 ) -> DataFrame:
     """Per document: its ``doc_id``, text ``digest``, ``class_id``, ``class_size`` and whether to ``keep`` it.
 
     Two texts are linked if the weighted Jaccard similarity of their lower-cased word shingles is at
     least ``threshold``, and a class is all that links connect. With the default bands, a link at 0.8 is
-    missed once in 2,800 times and one at 0.9 once in 57 million. Exact copies count once towards a
-    shingle's frequency, so they don't devalue their own words. The row with the least id is kept, and
+    missed once in 2,800 times and one at 0.9 once in 57 million. The row with the least id is kept, and
     that id names the class.
 
+    Only shingles in more than the share ``rare_share`` of the distinct texts lose weight by their frequency.
+    At 0, an edit would weigh the more the larger the corpus is, and a text's own words the less the more
+    near copies it has, so that the largest groups would be the hardest to find.
+
     A text shorter than a shingle is one shingle. Null and empty texts are copies of each other, and other
     wordless texts only of equal ones. Null ids lose to all others, and of rows with equal ids exactly one
     is kept. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or min(shingle_words, bands, band_samples) < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and shingles and bands can't be empty")
+    if not 0 <= rare_share <= 1:
+        raise ValueError("the share of texts up to which a shingle is rare must be from 0 to 1")
     least = threshold - _TOLERANCE
     texts = documents.select("doc_id", digest_of(text).alias("digest"), text_of(text).alias("text"))
     numbered = texts.withColumns({"n_chars": F.length("text"), "row": F.monotonically_increasing_id()})
     rows = materialize(numbered.drop("text"))
     n_texts, n_chars = rows.select("digest", "n_chars").distinct().agg(F.count("*"), F.sum("n_chars")).first()
-    vectors = materialize(tfidf_vectors(texts.drop("doc_id"), n_texts, n_chars or 0, shingle_words, least))
+    vectors = materialize(tfidf_vectors(texts.drop("doc_id"), n_texts, n_chars or 0, shingle_words, least, rare_share))
     labels = _class_labels(vectors, _buckets(vectors, bands, band_samples), least, tile_shingles)
 
     members = _labelled(rows, labels)

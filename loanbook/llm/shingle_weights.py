@@ -26,13 +26,16 @@ _SENT = np.dtype((np.uint8, 6))
 _REMEMBERED_TEXTS = 100_000
 
 
-def tfidf_vectors(texts: DataFrame, n_texts: int, n_chars: int, shingle_words: int, min_shared: float) -> DataFrame:
+def tfidf_vectors(
+    texts: DataFrame, n_texts: int, n_chars: int, shingle_words: int, min_shared: float, rare_share: float
+) -> DataFrame:
     """Sparse vectors for a table of ``digest`` and ``text``, of which there are ``n_texts`` distinct with ``n_chars``.
 
-    A shingle weighs its count in the text times ``1 + ln((1 + n_texts) / (1 + texts that hold it))``. A text
-    with fewer words than a shingle is one shingle. Shingles that no other text holds can match nothing,
-    so they are merged into one entry, which changes no similarity. A text is left out if less than the
-    share ``min_shared`` of its weight remains, since that share bounds its similarity to any other.
+    A shingle weighs its count in the text times ``1 + ln((1 + n_texts) / (1 + holders))``, where ``holders``
+    is the number of texts that hold it, but at least the share ``rare_share`` of all. A text with fewer
+    words than a shingle is one shingle. Shingles that no other text holds can match nothing, so they are
+    merged into one entry, which changes no similarity. A text is left out if less than the share
+    ``min_shared`` of its weight remains, since that share bounds its similarity to any other.
 
     Returns per ``digest`` the packed ``keys`` and ``weights``, their ``size``, and the ``total`` and the
     ``private`` weight.
@@ -49,7 +52,8 @@ def tfidf_vectors(texts: DataFrame, n_texts: int, n_chars: int, shingle_words: i
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
         holders, _ = arrays.unpacked(answers.sort_by("range")["holders"], np.float32)
-        vectors = _vectors(block["digest"], _Shingles(block, shingle_words), holders, n_texts, min_shared)
+        rarity = 1 + np.log((1 + n_texts) / (1 + np.maximum(holders, rare_share * n_texts)))
+        vectors = _vectors(block["digest"], _Shingles(block, shingle_words), holders, rarity, min_shared)
         arrays.release_memory()
         return vectors
 
@@ -114,9 +118,9 @@ def _answer(questions: pa.Table) -> pa.Table:
 
 
 def _vectors(
-    digests: pa.ChunkedArray, shingles: _Shingles, holders: np.ndarray, n_texts: int, min_shared: float
+    digests: pa.ChunkedArray, shingles: _Shingles, holders: np.ndarray, rarity: np.ndarray, min_shared: float
 ) -> pa.Table:
-    weights = shingles.times * (1 + np.log((1 + n_texts) / (1 + holders)))[shingles.key]
+    weights = shingles.times * rarity[shingles.key]
     is_shared = (holders > 1)[shingles.key]
     total = np.bincount(shingles.owner, weights, len(digests)).astype(np.float64)
     private = np.bincount(shingles.owner, weights * ~is_shared, len(digests)).astype(np.float64)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanbook.llm.near_duplicates import drop_duplicates, duplicate_classes
+from loanbook.llm.near_duplicates import RARE_SHARE, drop_duplicates, duplicate_classes
 from loanbook.llm.weighted_sampling import weighted_samples
 from loanbook.operators.joins import BROADCAST_SETTING
 from tests.llm.support import ODD_TEXTS, cluttered, column, corpus, prose
@@ -23,13 +23,14 @@ def edited(text: str, random: Random, edits: int) -> str:
     return " ".join(words)
 
 
-def classes_by_comparing_all_pairs(texts: list[str]) -> list[int]:
+def classes_by_comparing_all_pairs(texts: list[str], rare_share: float) -> list[int]:
     def shingles(words: list[str]) -> Counter:
         return Counter(tuple(words[first : first + 5]) for first in range(max(len(words) - 4, 1)))
 
     counts = {text: shingles(text.lower().split()) for text in texts}
     holders = Counter(shingle for own in counts.values() for shingle in own)
-    rarity = {shingle: 1 + log((1 + len(counts)) / (1 + n)) for shingle, n in holders.items()}
+    rare = rare_share * len(counts)
+    rarity = {shingle: 1 + log((1 + len(counts)) / (1 + max(n, rare))) for shingle, n in holders.items()}
     weights = [Counter({shingle: n * rarity[shingle] for shingle, n in counts[text].items()}) for text in texts]
     classes = list(range(len(texts)))
     for (left, a), (right, b) in combinations(enumerate(weights), 2):
@@ -46,8 +47,10 @@ def test_samples_collide_as_often_as_weighted_jaccard_says():
     assert (first == second).mean() == pytest.approx(3.3 / 8.9, abs=0.025) and (first == reordered).all()
 
 
-@pytest.mark.parametrize("tile_shingles, broadcast_bytes", [(200_000, 1 << 20), (1500, 0)])
-def test_classes_agree_with_comparing_all_pairs(spark, configure, tile_shingles, broadcast_bytes):
+@pytest.mark.parametrize(
+    "tile_shingles, broadcast_bytes, rare_share", [(200_000, 1 << 20, 0), (1500, 0, 0), (1500, 1 << 20, RARE_SHARE)]
+)
+def test_classes_agree_with_comparing_all_pairs(spark, configure, tile_shingles, broadcast_bytes, rare_share):
     configure({BROADCAST_SETTING: broadcast_bytes, "spark.sql.autoBroadcastJoinThreshold": -1})
     random = Random(1)
     popular, passage, family = prose(random, 150), prose(random, 60), [prose(random, 120)]
@@ -56,11 +59,22 @@ def test_classes_agree_with_comparing_all_pairs(spark, configure, tile_shingles,
     texts = family + [edited(popular, random, random.randint(0, 3)) for _ in range(100)]
     texts += [f"{passage} {prose(random, 50)}" for _ in range(40)] + ["ka " * n for n in (40, 44, 90)]
     random.shuffle(texts)
-    expected = classes_by_comparing_all_pairs(texts)
-    found = sorted(duplicate_classes(corpus(spark, texts), tile_shingles=tile_shingles).drop("digest").collect())
+    expected = classes_by_comparing_all_pairs(texts, rare_share)
+    classes = duplicate_classes(corpus(spark, texts), tile_shingles=tile_shingles, rare_share=rare_share)
+    found = sorted(classes.drop("digest").collect())
     assert found == [(doc_id, own, expected.count(own), doc_id == own) for doc_id, own in enumerate(expected)]
 
 
+def test_many_near_copies_do_not_devalue_their_own_words_but_a_common_footer_links_nothing(spark):
+    random = Random(3)
+    words, footer = prose(random, 84).split(), prose(random, 100)
+    # One new word leaves 75 of 85 shingles shared, and the footer 96 of 116.
+    copies = [" ".join([*words[:40], f"edit{number}", *words[41:]]) for number in range(150)]
+    others = [f"{prose(random, 10)} {footer}" for _ in range(850)] + [prose(random, 10) for _ in range(2000)]
+    found = column(duplicate_classes(corpus(spark, copies + others)), "class_id")
+    assert found == [0] * 150 + list(range(150, 3000))
+
+
 def test_very_long_texts_are_compared_whole_and_a_tie_with_the_threshold_links(spark):
     random = Random(2)
     start = prose(random, 60_000)
