@@ -10,11 +10,17 @@ A block is boilerplate if such runs cover it and
 The slot that holds the host's articles is exempt from the second rule. What remains is kept, unless
 the markup itself rules it out. That is needed for what never repeats, such as reader comments and
 everything on a host with one page.
+
+Hosts too large for one task are held in shards. Their runs and slots are summed over all shards before any
+block is judged, so the rules see the whole host at any size.
 """
 
+import json
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 from operator import eq
 
 import numpy as np
@@ -23,10 +29,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from loanbook.llm.arrays import bounded_slices, offsets_of, owners_of
-from loanbook.llm.frames import text_of
-from loanbook.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, BlockReader
+from loanbook.llm.arrays import bounded_slices, offsets_of, owners_of, release_memory, scramble
+from loanbook.llm.frames import attach, text_of
+from loanbook.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, BlockReader, Element
+from loanbook.llm.shared_runs import RUN_COUNTS, ShardRuns, run_totals
 from loanbook.llm.suffix_array import sharing_pages
 from loanbook.operators.joins import broadcast_if_small, lookup
 from loanbook.sources.scratch import materialize
@@ -36,6 +44,11 @@ SHARD_BYTES = 4 << 20
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 # What a page counts towards its shard besides its HTML, which bounds a shard's rows too.
 _PAGE_OVERHEAD = 256
+_SUMS = ("blocks", "repeated", "words", "wide_words", "weight")
+_RULES = ("in_articles", "are_copies", "in_template")
+_PAGE = pa.struct([("number", pa.int64()), ("host", pa.string()), ("digest", pa.string())])
+_TALLY = pa.struct({"host": pa.string()} | dict.fromkeys(["slot", "zone", "number", "place", *_SUMS], pa.int64()))
+_MARKED = pa.schema([("shard", pa.int64()), ("marks", pa.binary()), ("tallies", pa.list_(_TALLY))])
 
 
 @dataclass(frozen=True)
@@ -59,9 +72,8 @@ class Repeats:
 def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats(), shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Each page's ``page_id``, ``url`` and main ``text``, and the ``template_chars`` that repeats removed.
 
-    Blocks are joined by line feeds in page order. A host with more than ``shard_bytes`` of HTML is dealt
-    at random into shards of about that size, each with its own suffix array. The rules are shares of
-    pages, which any such shard shows as well as the whole host.
+    Blocks are joined by line feeds in page order. Every page is compared with all pages of its host.
+    ``shard_bytes`` is about how much HTML a task works on at once, and doesn't affect the result.
 
     Null and empty HTML give an empty text, and broken or very long HTML is read to its end. Pages whose
     URL is null or has no host are one host. Pages with equal blocks count as one, so copies and repeated
@@ -72,70 +84,233 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats(), shard_byte
     rows = pages.select("page_id", "url", text_of("html").alias("html"), host.alias("host"))
     shards = F.ceil(F.sum(F.octet_length("html") + _PAGE_OVERHEAD) / shard_bytes).alias("shards")
     large_hosts = materialize(rows.groupBy("host").agg(shards).where("shards > 1"))
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-    dealt = lookup(rows, broadcast_if_small(large_hosts), "host", "left").withColumn("shard", shard).drop("shards")
+    sized = lookup(rows, broadcast_if_small(large_hosts), "host", "left")
+    small, large = (sized.where(f"shards IS {state}").drop("shards") for state in ("NULL", "NOT NULL"))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Only rows that are equal throughout can overfill a shard, and they need not meet.
-        held = []
-        for batch in batches:
-            for part in bounded_slices(pc.binary_length(batch["html"]).to_numpy(), shard_bytes):
-                held.append(batch[part])
-                if sum(piece.nbytes for piece in held) > 3 * shard_bytes:
-                    yield _extracted(pa.concat_batches(held), repeats)
-                    held = []
-        if held:
-            yield _extracted(pa.concat_batches(held), repeats)
+    def extract(host_pages: pa.Table) -> pa.Table:
+        distinct, numbers = _distinct_pages(host_pages)
+        blocks = [page for _, page in distinct]
+        found = _extracted(blocks, _template_blocks(blocks, repeats), numbers)
+        return pa.table({name: host_pages[name] for name in ("page_id", "url")} | found)
+
+    def extract_judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_extracted_shard, _each_shard(batches))
 
     types = dict(rows.dtypes)
     schema = f"page_id {types['page_id']}, url {types['url']}, text string, template_chars long"
-    return dealt.groupBy("host", "shard").applyInArrow(extract, schema)
+    texts = small.groupBy("host").applyInArrow(extract, schema)
+    if not (n_shards := large_hosts.agg(F.sum("shards")).first()[0]):
+        return texts
+    judged = _judged_shards(_stored_shards(large, shard_bytes), repeats, n_shards)
+    return texts.unionByName(judged.mapInArrow(extract_judged, schema))
+
+
+class _Layout:
+    """The blocks of some pages, end to end. Each block is a token for its slot and then its words."""
+
+    def __init__(self, pages: Sequence[Sequence[Block]]):
+        blocks, sizes = [block for page in pages for block in page], np.array(list(map(len, pages)))
+        self.page = owners_of(sizes)
+        self.place = np.arange(len(blocks)) - offsets_of(sizes)[self.page]
+        self.zone = np.array([block.holder.zone for block in blocks], np.int64)
+        self.slot = np.array([block.holder.path[-1] for block in blocks], np.int64)
+        words = pc.ascii_split_whitespace(pa.array([block.text for block in blocks], pa.large_string()))
+        self.words = words.flatten().dictionary_encode()
+        self.n_words = pc.list_value_length(words).to_numpy().astype(np.int64)
 
+    def stream(self, words: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens and their pages. With the slots among them, a row of short menu items is one long run."""
+        return np.insert(words, offsets_of(self.n_words)[:-1], slots), np.repeat(self.page, self.n_words + 1)
 
-def _extracted(pages: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
+    def covered(self, sharing: np.ndarray, n_pages: np.ndarray, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
+        """Which blocks are repeated, and which are host-wide. ``n_pages`` has the size of each page's host."""
+        n_tokens = self.n_words + 1
+
+        def covered_on(least: np.ndarray | int) -> np.ndarray:
+            covered = np.add.reduceat(sharing >= least, offsets_of(n_tokens)[:-1], dtype=np.int64)
+            return covered >= repeats.covered * n_tokens
+
+        most_pages = np.maximum(repeats.host_pages, repeats.host_share * n_pages)
+        return covered_on(2), covered_on(np.repeat(most_pages[self.page], n_tokens))
+
+    def weight(self, repeated: np.ndarray) -> np.ndarray:
+        """The articles are where most words of their own are, or failing those, most words at all."""
+        return self.n_words * np.where(repeated, 1, 10)
+
+
+def _distinct_pages(rows: pa.Table | pa.RecordBatch) -> tuple[list[tuple[str, tuple[Block, ...]]], list[int]]:
+    """The host and blocks of each distinct page, and each row's number among them."""
     reader, distinct = BlockReader(), {}
-    numbers = [distinct.setdefault(tuple(reader.blocks(html.as_py())), len(distinct)) for html in pages["html"]]
-    verdicts = iter(_template_blocks(list(distinct), repeats).tolist())
+    read = ((host.as_py(), tuple(reader.blocks(html.as_py()))) for host, html in zip(rows["host"], rows["html"]))
+    numbers = [distinct.setdefault(page, len(distinct)) for page in read]
+    return list(distinct), numbers
+
+
+def _extracted(pages: Sequence[Sequence[Block]], template: np.ndarray, numbers: list[int]) -> dict[str, pa.Array]:
+    verdicts = iter(template.tolist())
     texts, template_chars = [], []
-    for blocks in distinct:
+    for blocks in pages:
         judged = list(zip(blocks, verdicts))
         texts.append(_main_text([block for block, is_template in judged if not is_template]))
         template_chars.append(sum(len(block.text) for block, is_template in judged if is_template))
     found = {"text": pa.array(texts, pa.string()), "template_chars": pa.array(template_chars, pa.int64())}
-    kept = {name: pages[name] for name in ("page_id", "url")}
-    return pa.record_batch(kept | {name: values.take(numbers) for name, values in found.items()})
+    return {name: values.take(numbers) for name, values in found.items()}
 
 
 def _template_blocks(pages: list[tuple[Block, ...]], repeats: Repeats) -> np.ndarray:
-    """For the blocks of a host's distinct pages, end to end, whether repeats make them boilerplate."""
-    blocks = [block for page in pages for block in page]
-    if not blocks:
+    """For the blocks of all a host's distinct pages, end to end, whether repeats make them boilerplate."""
+    if not any(pages):
         return np.zeros(0, bool)
-    texts, holders, _ = zip(*blocks)
-    zone = np.array([holder.zone for holder in holders])
-    slot = pd.factorize(np.array([holder.path[-1] for holder in holders]))[0]
-    words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-    n_words = pc.list_value_length(words).to_numpy()
-    # Each block begins with a token for its slot, so a row of short menu items is one long run.
-    stream = np.insert(words.flatten().dictionary_encode().indices.to_numpy(), offsets_of(n_words)[:-1], -1 - slot)
-    page, n_tokens = owners_of(np.array(list(map(len, pages)))), n_words + 1
-    sharing = sharing_pages(stream, np.repeat(page, n_tokens), repeats.run_tokens)
-
-    def covered_on(n_pages: float) -> np.ndarray:
-        covered = np.add.reduceat(sharing >= n_pages, offsets_of(n_tokens)[:-1], dtype=np.int64)
-        return covered >= repeats.covered * n_tokens
-
-    repeated, host_wide = covered_on(2), covered_on(max(repeats.host_pages, repeats.host_share * len(pages)))
-    marked = zone == zone.max()
-    # The articles are where most words of their own are, or failing those, most words at all.
-    in_articles = slot == np.bincount(slot, marked * n_words * np.where(repeated, 0.1, 1)).argmax()
-    in_articles |= zone == ARTICLE
+    layout = _Layout(pages)
+    slot = np.unique(layout.slot, return_inverse=True)[1]
+    sharing = sharing_pages(*layout.stream(layout.words.indices.to_numpy(), -1 - slot), repeats.run_tokens)
+    repeated, host_wide = layout.covered(sharing, np.full(len(pages), len(pages)), repeats)
+    marked = layout.zone == layout.zone.max()
+    weight = marked * np.bincount(slot, marked * layout.weight(repeated))[slot]
+    # Of slots that weigh the same, the one that comes earliest in a page holds the articles.
+    in_articles = (slot == slot[np.lexsort((slot, layout.place, -weight))[0]]) | (layout.zone == ARTICLE)
     # Where the articles themselves are mostly host-wide, the pages are near copies of one.
-    are_copies = np.average(host_wide, weights=in_articles * n_words) >= repeats.slot_share
+    are_copies = np.average(host_wide, weights=in_articles * layout.n_words) >= repeats.slot_share
     in_template = (np.bincount(slot, repeated) >= repeats.slot_share * np.bincount(slot))[slot]
+    return _is_template(repeated, host_wide, in_articles, are_copies, in_template)
+
+
+def _is_template(
+    repeated: np.ndarray,
+    host_wide: np.ndarray,
+    in_articles: np.ndarray,
+    are_copies: np.ndarray,
+    in_template: np.ndarray,
+) -> np.ndarray:
     return np.where(in_articles, host_wide & ~are_copies, host_wide | repeated & in_template)
 
 
+def _stored_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
+    """A row per shard of pages, which are parsed where they are read and so may be of several hosts."""
+
+    def shard_of(pages: pa.RecordBatch) -> pa.RecordBatch:
+        distinct, numbers = _distinct_pages(pages)
+        lines = [json.dumps(page).encode() for page in distinct]
+        listed = [(number, host, sha256(lines[number]).hexdigest()[:32]) for number, (host, _) in enumerate(distinct)]
+        kept = {name: pa.ListArray.from_arrays([0, len(pages)], pages[name]) for name in ("page_id", "url")}
+        found = {"numbers": [numbers], "pages": pa.array([listed], pa.list_(_PAGE))}
+        return pa.record_batch(kept | found | {"blocks": [zlib.compress(b"\n".join(lines), 4)]})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_slices(pc.binary_length(batch["html"]).to_numpy() + _PAGE_OVERHEAD, shard_bytes):
+                yield shard_of(batch[part])
+            release_memory()
+
+    types = dict(rows.dtypes)
+    schema = (
+        f"page_id array<{types['page_id']}>, url array<{types['url']}>, numbers array<long>, "
+        "pages array<struct<number: long, host: string, digest: string>>, blocks binary"
+    )
+    return materialize(rows.mapInArrow(cut, schema).withColumn("shard", F.monotonically_increasing_id()))
+
+
+def _judged_shards(shards: DataFrame, repeats: Repeats, n_ranges: int) -> DataFrame:
+    """The shards, with the ``marks`` of their blocks and the ``rules`` for their slots, both from whole hosts."""
+
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _each_shard(batches):
+            hosts, pages = _pages_of(shard)
+            runs = _runs_of(_Layout(pages), hosts, repeats)
+            yield runs.counts(shard["shard"].as_py(), _field(shard["census"], "is_counted"), n_ranges)
+
+    def mark(own: pa.Table, totals: pa.Table) -> pa.Table:
+        (shard,) = _each_shard(own.to_batches())
+        return pa.Table.from_pylist([_marked_shard(shard, totals, repeats)], _MARKED)
+
+    key, absent = F.col("shard"), F.lit(None)
+    counted = attach(shards.select("shard", "blocks"), key, _census(shards), census=absent)
+    totals = run_totals(counted.mapInArrow(count_runs, RUN_COUNTS))
+    paired = counted.groupBy("shard").cogroup(totals.groupBy("shard"))
+    marked = materialize(paired.applyInArrow(mark, from_arrow_schema(_MARKED)))
+    rules = _slot_rules(marked.select("shard", F.inline("tallies")), repeats)
+    verdicts = marked.select("shard", "marks").join(rules, "shard", "left")
+    return attach(shards.drop("pages"), key, verdicts, marks=absent, rules=F.array())
+
+
+def _census(shards: DataFrame) -> DataFrame:
+    """For each shard's pages, the distinct pages of their host, and whether this is the copy that counts."""
+    held = shards.select("shard", F.inline("pages"))
+    distinct = held.groupBy("digest", "host").agg(F.min("shard").alias("first"))
+    sizes = distinct.groupBy("host").agg(F.count("*").alias("n_pages"))
+    pages = lookup(lookup(held, distinct.drop("host"), "digest"), sizes, "host")
+    flagged = pages.withColumn("is_counted", F.col("shard") == F.col("first"))
+    return _per_shard(flagged, "census", "is_counted", "n_pages")
+
+
+def _marked_shard(shard: dict[str, pa.Scalar], totals: pa.Table, repeats: Repeats) -> dict:
+    """Tallies per host, slot and zone, and for each block its tally and whether it is repeated and host-wide."""
+    hosts, pages = _pages_of(shard)
+    layout = _Layout(pages)
+    sharing = _runs_of(layout, hosts, repeats).sharing_pages(totals)
+    repeated, host_wide = layout.covered(sharing, _field(shard["census"], "n_pages"), repeats)
+    names, host = np.unique(hosts, return_inverse=True)
+    keys = {"host": host[layout.page], "slot": layout.slot, "zone": layout.zone}
+    values = (1, repeated.astype(np.int64), layout.n_words, layout.n_words * host_wide, layout.weight(repeated))
+    groups = pd.DataFrame(keys | dict(zip(_SUMS, values), place=layout.place)).groupby(list(keys), as_index=False)
+    sums = groups.agg(dict.fromkeys(_SUMS, "sum") | {"place": "min"}).to_dict("records")
+    tallies = [tally | {"number": number, "host": names[tally["host"]]} for number, tally in enumerate(sums)]
+    marks = np.array([groups.ngroup(), repeated, host_wide], np.int32)
+    return {"shard": shard["shard"].as_py(), "marks": zlib.compress(marks.tobytes()), "tallies": tallies}
+
+
+def _slot_rules(tallies: DataFrame, repeats: Repeats) -> DataFrame:
+    """What :func:`_template_blocks` concludes about slots, for each shard's tallies, from their sums per host."""
+    sums = [F.sum(name).alias(name) for name in _SUMS]
+    zones = materialize(tallies.groupBy("host", "slot", "zone").agg(F.min("place").alias("place"), *sums))
+    rank = F.struct(-F.col("zone"), -F.col("weight"), "place", "slot")
+    articles = zones.groupBy("host").agg(F.min_by("slot", rank).alias("article_slot"))
+    in_articles = (F.col("slot") == F.col("article_slot")) | (F.col("zone") == ARTICLE)
+    are_copies = (F.sum("wide_words") / F.sum("words") >= repeats.slot_share).alias("are_copies")
+    hosts = lookup(zones, articles, "host").where(in_articles).groupBy("host", "article_slot").agg(are_copies)
+    in_template = (F.sum("repeated") >= repeats.slot_share * F.sum("blocks")).alias("in_template")
+    slots = zones.groupBy("host", "slot").agg(in_template)
+    ruled = lookup(lookup(tallies, hosts, "host"), slots, ["host", "slot"]).withColumn("in_articles", in_articles)
+    return _per_shard(ruled, "rules", *_RULES)
+
+
+def _extracted_shard(shard: dict[str, pa.Scalar]) -> pa.RecordBatch:
+    tally, repeated, host_wide = np.frombuffer(zlib.decompress(shard["marks"].as_py()), np.int32).reshape(3, -1)
+    template = _is_template(repeated > 0, host_wide > 0, *(_field(shard["rules"], name)[tally] for name in _RULES))
+    found = _extracted(_pages_of(shard)[1], template, shard["numbers"].as_py())
+    return pa.record_batch({name: shard[name].values for name in ("page_id", "url")} | found)
+
+
+def _per_shard(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+    return rows.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("number", *fields))).alias(name))
+
+
+def _each_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield {name: batch[name][row] for name in batch.schema.names}
+        release_memory()
+
+
+def _field(items: pa.ListScalar, name: str) -> np.ndarray:
+    return items.values.field(name).to_numpy(zero_copy_only=False)
+
+
+def _pages_of(shard: dict[str, pa.Scalar]) -> tuple[np.ndarray, list[list[Block]]]:
+    def block(text: str, holder: list, link_chars: int) -> Block:
+        name, zone, path, parent_path, is_sealed = holder
+        return Block(text, Element(name, zone, tuple(path), tuple(parent_path), is_sealed), link_chars)
+
+    hosts, pages = zip(*map(json.loads, zlib.decompress(shard["blocks"].as_py()).split(b"\n")))
+    return np.array(hosts, object), [[block(*fields) for fields in page] for page in pages]
+
+
+def _runs_of(layout: _Layout, hosts: np.ndarray, repeats: Repeats) -> ShardRuns:
+    vocabulary = pd.util.hash_array(layout.words.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    stream, page = layout.stream(vocabulary[layout.words.indices.to_numpy()], scramble(layout.slot.astype(np.uint64)))
+    return ShardRuns(stream, page, pd.util.hash_array(hosts, categorize=False), repeats.run_tokens)
+
+
 def _main_text(blocks: list[Block]) -> str:
     """Of the blocks that are no boilerplate by repeats, those in the zone that is most surely the article."""
     prose = [block for block in blocks if block.holder.zone == ARTICLE or 2 * block.link_chars <= len(block.text)]

@@ -41,6 +41,11 @@ def sharing_pages(stream: np.ndarray, page: np.ndarray, run_tokens: int) -> np.n
     n_pages = page.max(initial=0) + 1
     starting = np.zeros(len(stream), np.int32)
     starting[suffixes] = np.bincount(pd.unique(interval * n_pages + page[suffixes]) // n_pages)[interval]
+    return most_through(starting, run_tokens)
+
+
+def most_through(starting: np.ndarray, run_tokens: int) -> np.ndarray:
+    """For each token, the greatest count of a run through it, given the count of the run ``starting`` at each."""
     covering = starting.copy()
     for distance in range(1, run_tokens):
         np.maximum(covering[distance:], starting[:-distance], out=covering[distance:])

@@ -49,6 +49,36 @@ def test_repeats_alone_remove_a_template_that_the_markup_does_not_name(spark, sh
     assert texts_of(spark, pages, shard_bytes=shard_bytes) == ["\n".join(article) for article in articles]
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 3_000])
+def test_an_advert_on_only_two_pages_goes_whatever_the_size_of_shards(spark, shard_bytes):
+    random = Random(5)
+    adverts, articles = [prose(random, 12) for _ in range(30)], [prose(random, 60) for _ in range(60)]
+    pages = [f'<main><p>{text}</p><div class="r">{adverts[n % 30]}</div></main>' for n, text in enumerate(articles)]
+    assert texts_of(spark, pages, shard_bytes=shard_bytes) == articles
+
+
+def test_shards_count_copies_once_and_keep_hosts_apart(spark):
+    random = Random(6)
+    notice, story, common = prose(random, 15), prose(random, 80), [prose(random, 12) for _ in range(25)]
+
+    def box(name: str) -> str:
+        return f"<div class={name}>{random.choice([prose(random, 12), random.choice(common)])}</div>"
+
+    hosts = {
+        "mixed": [f"<main>{box('q')}{box('r')}{box('s')}{notice * (n % 5 < 3)}</main>" for n in range(40)],
+        "articles": [f"<article><p>{notice}<p>{prose(random, 40)}</article>{box('q')}" for _ in range(12)],
+        "copies": [f"<main id={n}><p>{common[n % 3] * 3}</p><div class=r>{common[3 + n % 3]}</div>" for n in range(30)],
+        "near": [f"<p>{story}<p>{n}" for n in range(12)],
+        "tied": [f"<main><div class=q>{common[n % 4]}</div><div class=r>{common[4 + n % 3]}</div>" for n in range(12)],
+        "blank": [None, ""] * 20 + ["short"],
+        "small": [f"<p>{notice}"],
+    }
+    rows = [(n, f"https://{host}.example/{n}", html) for host, pages in hosts.items() for n, html in enumerate(pages)]
+    pages = frame(spark, PAGES, rows).coalesce(3)
+    whole, sharded = (sorted(extract_main_text(pages, shard_bytes=size).collect()) for size in (1 << 20, 2_000))
+    assert sharded == whole and len(whole) == len(rows)
+
+
 def test_a_notice_inside_every_article_goes(spark):
     random = Random(2)
     notice, articles = prose(random, 15), [prose(random, 50) for _ in range(8)]
