@@ -1,16 +1,15 @@
 """A quality classifier: pooled random-indexing vectors, a two-layer network and a calibrating temperature."""
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.arrays import packed, text_chunks, unpacked
-from loanbook.llm.frames import text_of
-from loanbook.llm.random_indexing import pooled
+from loanbook.llm.arrays import packed, unpacked
+from loanbook.llm.frames import attach, digest_of, text_of
+from loanbook.llm.random_indexing import WordVectors, pooled
 from loanbook.llm.training import bounded_sample
 from loanbook.operators.partitioning import spread
 
@@ -45,12 +44,12 @@ class Network:
 class QualityModel:
     """The word ``vectors``, the ``network`` on their pooled values, and what its logits are divided by."""
 
-    vectors: np.ndarray
+    vectors: WordVectors
     network: Network
     temperature: float
 
 
-def fit_quality(labelled: DataFrame, vectors: np.ndarray, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
+def fit_quality(labelled: DataFrame, vectors: WordVectors, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit the classifier on at most ``sample_rows`` distinct rows of a table of ``text`` and ``label``, 0 or 1.
 
     Texts are pooled on the executors, and only those few numbers are gathered. The temperature (Guo et al.,
@@ -63,9 +62,9 @@ def fit_quality(labelled: DataFrame, vectors: np.ndarray, sample_rows: int = SAM
     def as_binary(features: np.ndarray) -> pa.Array:
         return packed(features, np.ones(len(features), np.int64))
 
-    described = _on_pooled(labelled, vectors, as_binary, "binary")("text").alias("features")
-    sample = drawn.select(F.xxhash64("text", "label").alias("lot"), described, "label").toArrow().sort_by("lot")
-    features = unpacked(sample["features"], np.float64)[0].reshape(len(sample), pooled([""], vectors).size)
+    keyed = drawn.select(F.struct(F.xxhash64("text", "label").alias("lot"), "label").alias("key"), "text")
+    sample = pooled(keyed, vectors, as_binary, "binary").select("key.*", "value").toArrow().sort_by("lot")
+    features = unpacked(sample["value"], np.float64)[0].reshape(len(sample), vectors.n_features)
     labels = sample["label"].to_numpy().astype(np.float64)
     _, temperature, decay = min((*_calibration(features, labels, decay), decay) for decay in _DECAYS)
     return QualityModel(vectors, _fit_network(features, labels, decay), temperature)
@@ -82,21 +81,9 @@ def score_quality(documents: DataFrame, model: QualityModel, text: str = "text")
     def probabilities(features: np.ndarray) -> pa.Array:
         return pa.array(_sigmoid(network.activations(features)[2] / temperature).round(9))
 
-    return documents.withColumn("score", _on_pooled(documents, model.vectors, probabilities, "double")(text_of(text)))
-
-
-def _on_pooled(
-    rows: DataFrame, vectors: np.ndarray, result: Callable[[np.ndarray], pa.Array], schema: str
-) -> Callable[[Column | str], Column]:
-    # The table of vectors has a fixed size.
-    shared = rows.sparkSession.sparkContext.broadcast(vectors)
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for chunk in text_chunks(texts):
-                yield result(pooled(chunk.to_pylist(), shared.value))
-
-    return F.arrow_udf(apply, schema)
+    keyed = documents.select(digest_of(text).alias("key"), text_of(text).alias("text"))
+    scores = pooled(keyed, model.vectors, probabilities, "double").groupBy("key").agg(F.min("value").alias("score"))
+    return attach(documents, digest_of(text), scores, score=F.lit(None))
 
 
 def _fit_network(features: np.ndarray, labels: np.ndarray, decay: float) -> Network:

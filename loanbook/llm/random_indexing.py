@@ -1,98 +1,261 @@
 """Word vectors by random indexing (Kanerva, Kristoferson and Holst, CogSci 2000), and pooling them per text.
 
 Every token has a fixed, sparse, random index vector. Its context vector is the sum of the index
-vectors of its neighbours throughout the corpus. Tokens are hashed into a fixed number of rows,
-so the table has the same small size for any corpus.
+vectors of its neighbours throughout the corpus. Tokens are told apart by their 64-bit hashes, and the
+sums stay in a Spark table, cut into ranges of hashes. Each shard of texts fetches those of its own words.
 """
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.arrays import changes, offsets_of, scramble, text_chunks
+from loanbook.llm.arrays import CHUNK_BYTES, bounded_slices, changes, offsets_of, release_memory, scramble, unpacked
 from loanbook.llm.frames import text_of
 from loanbook.llm.tokens import Tokens
+from loanbook.operators.partitioning import spread
+from loanbook.sources.scratch import materialize
 
-ROWS = 1 << 15
 DIMENSIONS = 32
 WINDOW = 2
+RANGE_BYTES = 8 << 20
 
 # An index vector is the sum of these, each at a random place.
 _INDEX_SIGNS = (1, -1, 1, -1)
 _POOLED_AT_ONCE = 1 << 11
+_SUMMED_AT_ONCE = 1 << 16
+# A task begins a new shard once it holds this many tokens, or this many words with a vector each.
+_SHARD_TOKENS = 1 << 22
+_SHARD_WORDS = 1 << 20
+_FETCHED_AT_ONCE = 1 << 18
+
+
+@dataclass(frozen=True)
+class WordVectors:
+    """The ``contexts`` of all words, a row for each of ``n_ranges``, and the direction that they have in ``common``."""
+
+    contexts: DataFrame
+    n_ranges: int
+    common: np.ndarray
+
+    @property
+    def n_features(self) -> int:
+        """How many numbers :func:`pooled` makes of a text."""
+        return 2 * len(self.common) + 1 + WINDOW
+
+
+class _Shard(NamedTuple):
+    """Some texts' ``keys`` and ``counts`` of tokens, and their ``tokens`` end to end as places in ``words``."""
+
+    keys: pa.Array
+    counts: np.ndarray
+    tokens: np.ndarray
+    words: np.ndarray
 
 
 def word_vectors(
-    documents: DataFrame, text: str = "text", rows: int = ROWS, dimensions: int = DIMENSIONS, window: int = WINDOW
-) -> np.ndarray:
-    """A unit vector per row of tokens, from the ``window`` neighbours on either side in all the texts.
+    documents: DataFrame,
+    text: str = "text",
+    dimensions: int = DIMENSIONS,
+    window: int = WINDOW,
+    range_bytes: int = RANGE_BYTES,
+) -> WordVectors:
+    """A unit vector for every distinct token, from the ``window`` neighbours on either side in all the texts.
 
-    Tasks add up whole numbers, so the result doesn't depend on partitioning. What all contexts have in
-    common is taken out, and a token's own index vector is added, so that unseen tokens differ too.
+    Tasks add up whole numbers, so the result depends neither on partitioning nor on ``range_bytes``, the text
+    for which there is one range. What all contexts have in common is taken out, and a token's own index vector
+    is added, so that unseen tokens differ too.
     """
 
     def context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, places = np.zeros(rows * dimensions, np.int64), _index_places(rows, dimensions)
-        for batch in batches:
-            for chunk in text_chunks(batch["text"]):
-                tokens = Tokens(chunk.to_pylist(), symbols=True)
-                row = _rows_of(tokens, rows)
-                for distance in range(1, window + 1):
-                    together = tokens.owner[distance:] == tokens.owner[:-distance]
-                    left, right = row[:-distance][together], row[distance:][together]
-                    for sign, place in zip(_INDEX_SIGNS, places):
-                        np.add.at(sums, left * dimensions + place[right], np.int64(sign))
-                        np.add.at(sums, right * dimensions + place[left], np.int64(sign))
-        table = sums.reshape(rows, dimensions)
-        used = np.flatnonzero(table.any(axis=1))
-        yield pa.record_batch([used, *table[used].T], names=["row", *names])
-
-    names = [f"d{dimension}" for dimension in range(dimensions)]
-    schema = ", ".join(f"{name} long" for name in ["row", *names])
-    partial = documents.select(text_of(text).alias("text")).mapInArrow(context_sums, schema)
-    summed = partial.groupBy("row").agg(*map(F.sum, names)).toArrow()
-    contexts = np.zeros((rows, dimensions))
-    contexts[summed["row"].to_numpy()] = np.column_stack([column.to_numpy() for column in summed.columns[1:]])
-
-    common = _unit(contexts.sum(axis=0))
-    index = np.zeros((rows, dimensions))
-    for sign, place in zip(_INDEX_SIGNS, _index_places(rows, dimensions)):
-        index[np.arange(rows), place] += sign
-    return _unit(_unit(contexts - np.outer(contexts @ common, common)) + _unit(index)).astype(np.float32)
-
-
-def pooled(texts: list[str], vectors: np.ndarray) -> np.ndarray:
-    """A row per text, of zeros if it has no token.
-
-    It holds the mean and the standard deviation of the tokens' vectors, and measures of monotony that don't
-    depend on which words repeat: the length of that mean, and the mean cosine with each of the last few tokens.
+        for shard in _shards(batches):
+            if parts := _by_range(shard.words, n_ranges):
+                sums = _context_sums(shard, dimensions, window)
+                rows = [(number, shard.words[part].tobytes(), _deflated(sums[part])) for number, part in parts]
+                del sums
+                yield pa.record_batch(list(map(list, zip(*rows))), names=["range", "words", "sums"])
+
+    def added(rows: pa.Table) -> pa.Table:
+        listed, sizes = unpacked(rows["words"], np.uint64)
+        words, places = np.unique(listed, return_inverse=True)
+        sums = np.zeros((len(words), dimensions), np.int64)
+        for own, partial in zip(np.split(places, offsets_of(sizes)[1:-1]), rows["sums"]):
+            sums[own] += _inflated(partial).reshape(-1, dimensions)
+        found = {"words": [words.tobytes()], "sums": [_deflated(sums)], "total": [sums.sum(axis=0)]}
+        return pa.table({"range": rows["range"][:1]} | found)
+
+    texts = documents.select(F.lit(0).alias("key"), text_of(text).alias("text"))
+    n_ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // range_bytes + 1
+    schema = "range long, words binary, sums binary"
+    partials = spread(texts.mapInArrow(context_sums, schema), "range")
+    contexts = materialize(partials.groupBy("range").applyInArrow(added, f"{schema}, total array<long>"))
+    total = contexts.agg(*(F.sum(F.col("total")[dimension]) for dimension in range(dimensions))).first()
+    return WordVectors(contexts.drop("total"), n_ranges, _unit(np.array([value or 0 for value in total], float)))
+
+
+def pooled(texts: DataFrame, vectors: WordVectors, result: Callable[[np.ndarray], pa.Array], schema: str) -> DataFrame:
+    """For each row of ``key`` and ``text``, the key and the ``value`` of type ``schema`` that ``result`` gives it.
+
+    ``result`` gets a row of numbers per text, of zeros if it has no token. It holds the mean and the standard
+    deviation of the tokens' vectors, and measures of monotony that don't depend on which words repeat: the length
+    of that mean, and the mean cosine with each of the last few tokens.
     """
-    tokens = Tokens(texts, symbols=True)
-    row, lags = _rows_of(tokens, len(vectors)), np.arange(1, WINDOW + 1)
-    first_of_text = offsets_of(tokens.counts)[tokens.owner]
-    sums = [np.zeros((len(texts), width)) for width in (vectors.shape[1], vectors.shape[1], WINDOW)]
-    for first in range(0, len(tokens), _POOLED_AT_ONCE):
-        part = np.arange(first, min(first + _POOLED_AT_ONCE, len(tokens)))
+    key_type, common = dict(texts.dtypes)["key"], vectors.common
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts, tokens, words in _shards(batches):
+            # Numbering the words by frequency makes the tokens compress well.
+            ranks = np.argsort(np.argsort(-np.bincount(tokens))).astype(np.int32)
+            numbers = {"counts": counts, "ranks": ranks, "tokens": ranks[tokens]}
+            listed = {"keys": pa.ListArray.from_arrays([0, len(keys)], keys), "words": [words.tobytes()]}
+            yield pa.record_batch(listed | {name: [_deflated(values)] for name, values in numbers.items()})
+
+    def pool(shard: pa.Table, fetched: pa.Table) -> pa.Table:
+        words, ranks = unpacked(shard["words"], np.uint64)[0], _inflated(shard["ranks"][0])
+        table, part = np.zeros((len(words), len(common)), np.float32), slice(0, 0)
+        for sums in fetched.sort_by("range")["sums"]:
+            contexts = _inflated(sums).reshape(-1, len(common))
+            part = slice(part.stop, part.stop + len(contexts))
+            table[ranks[part]] = _vectors(words[part], contexts, common)
+        values = map(result, _features(table, _inflated(shard["tokens"][0]), _inflated(shard["counts"][0])))
+        return pa.table({"key": shard["keys"][0].values, "value": pa.concat_arrays(list(values))})
+
+    stored = f"keys array<{key_type}>, words binary, counts binary, ranks binary, tokens binary"
+    encoded = texts.select("key", text_of("text").alias("text")).mapInArrow(encode, stored)
+    shards = materialize(encoded.withColumn("shard", F.monotonically_increasing_id()))
+    own, fetched = (spread(rows, "shard").groupBy("shard") for rows in (shards, _fetched(shards, vectors)))
+    return own.cogroup(fetched).applyInArrow(pool, f"key {key_type}, value {schema}")
+
+
+def _fetched(shards: DataFrame, vectors: WordVectors) -> DataFrame:
+    """For each ``shard`` and ``range``, the context ``sums`` of the shard's words, which are 0 for unseen ones."""
+    n_ranges, dimensions = vectors.n_ranges, len(vectors.common)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, listed in zip(batch["shard"].to_pylist(), batch["words"]):
+                words = np.frombuffer(listed.as_py(), np.uint64)
+                if rows := [(shard, number, words[part].tobytes()) for number, part in _by_range(words, n_ranges)]:
+                    yield pa.record_batch(list(map(list, zip(*rows))), names=["shard", "range", "words"])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        words = pd.Index(unpacked(known["words"], np.uint64)[0])
+        # A word that isn't found gets the place -1, and so the zeros.
+        sums = np.concatenate([*map(_inflated, known["sums"]), np.zeros(dimensions, np.int64)]).reshape(-1, dimensions)
+        found = [_deflated(sums[words.get_indexer(np.frombuffer(own.as_py(), np.uint64))]) for own in asked["words"]]
+        return asked.select(["shard", "range"]).append_column("sums", pa.array(found, pa.binary()))
+
+    # Where far more text is pooled than the vectors were made from, several copies of a range share the work.
+    n_words = (shards.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // 8
+    n_copies = n_words // (n_ranges * _FETCHED_AT_ONCE) + 1
+    asked = shards.select("shard", "words").mapInArrow(ask, "shard long, range long, words binary")
+    asked = asked.withColumn("copy", F.pmod(F.hash("shard"), F.lit(n_copies)))
+    known = vectors.contexts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+    paired = asked.groupBy("range", "copy").cogroup(known.groupBy("range", "copy"))
+    return paired.applyInArrow(answer, "shard long, range long, sums binary")
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
+    """A task's rows of ``key`` and ``text`` in shards, whose words are sorted."""
+
+    def take_held() -> _Shard:
+        keys, counts, tokens, words = zip(*held)
+        held.clear()
+        distinct, places = np.unique(np.concatenate(words), return_inverse=True)
+        places, starts = places.astype(np.int32), offsets_of(np.array(list(map(len, words))))
+        renumbered = np.concatenate([places[start + own] for start, own in zip(starts, tokens)])
+        return _Shard(pa.concat_arrays(keys), np.concatenate(counts), renumbered, distinct)
+
+    held = []
+    for batch in batches:
+        for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy() + 1, CHUNK_BYTES):
+            tokens = Tokens(batch["text"][rows].to_pylist(), symbols=True)
+            places, words = pd.factorize(tokens.hashes())
+            held.append(_Shard(pa.concat_arrays([batch["key"][rows]]), tokens.counts, places.astype(np.int32), words))
+            n_tokens = sum(len(part.tokens) + len(part.counts) for part in held)
+            if n_tokens >= _SHARD_TOKENS or sum(len(part.words) for part in held) >= _SHARD_WORDS:
+                yield take_held()
+                release_memory()
+    if held:
+        yield take_held()
+    release_memory()
+
+
+def _by_range(words: np.ndarray, n_ranges: int) -> list[tuple[int, slice]]:
+    """The number of each range that holds some of these sorted hashes, and where they are."""
+    numbers, starts = np.unique((words >> np.uint64(33)).astype(np.int64) * n_ranges >> 31, return_index=True)
+    return list(zip(numbers.tolist(), map(slice, starts, [*starts[1:], len(words)])))
+
+
+def _context_sums(shard: _Shard, dimensions: int, window: int) -> np.ndarray:
+    sums, places = np.zeros(len(shard.words) * dimensions, np.int64), _index_places(shard.words, dimensions)
+    owners = np.repeat(np.arange(len(shard.counts), dtype=np.int32), shard.counts)
+    for first in range(0, len(shard.tokens), _SUMMED_AT_ONCE):
+        for distance in range(1, window + 1):
+            part = slice(first, first + _SUMMED_AT_ONCE + distance)
+            row, owner = shard.tokens[part].astype(np.int64), owners[part]
+            together = owner[distance:] == owner[:-distance]
+            left, right = row[:-distance][together], row[distance:][together]
+            for sign, place in zip(_INDEX_SIGNS, places):
+                np.add.at(sums, left * dimensions + place[right], np.int64(sign))
+                np.add.at(sums, right * dimensions + place[left], np.int64(sign))
+    return sums.reshape(-1, dimensions)
+
+
+def _vectors(words: np.ndarray, contexts: np.ndarray, common: np.ndarray) -> np.ndarray:
+    index = np.zeros(contexts.shape)
+    for sign, place in zip(_INDEX_SIGNS, _index_places(words, len(common))):
+        index[np.arange(len(words)), place] += sign
+    return _unit(_unit(contexts - np.outer((contexts * common).sum(axis=1), common)) + _unit(index))
+
+
+def _features(vectors: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    offsets = offsets_of(counts)
+    for texts in bounded_slices(counts + 1, _SUMMED_AT_ONCE):
+        yield _pooled(vectors, tokens[offsets[texts.start] : offsets[texts.stop]], counts[texts])
+
+
+def _pooled(vectors: np.ndarray, row: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    owner, lags = np.repeat(np.arange(len(counts)), counts), np.arange(1, WINDOW + 1)
+    first_of_text = offsets_of(counts)[owner]
+    sums = [np.zeros((len(counts), width)) for width in (vectors.shape[1], vectors.shape[1], WINDOW)]
+    for first in range(0, len(row), _POOLED_AT_ONCE):
+        part = np.arange(first, min(first + _POOLED_AT_ONCE, len(row)))
         own, earlier = vectors[row[part]], part[:, None] - lags
         cosines = np.einsum("nd,nld->nl", own, vectors[row[earlier.clip(0)]]) * (earlier >= first_of_text[part, None])
-        starts = np.flatnonzero(changes(tokens.owner[part]))
+        starts = np.flatnonzero(changes(owner[part]))
         for total, values in zip(sums, (own, np.square(own, dtype=np.float64), cosines)):
-            total[tokens.owner[part[starts]]] += np.add.reduceat(values.astype(np.float64), starts)
-    mean, mean_square, echoes = (total / np.maximum(tokens.counts, 1)[:, None] for total in sums)
+            total[owner[part[starts]]] += np.add.reduceat(values.astype(np.float64), starts)
+    mean, mean_square, echoes = (total / np.maximum(counts, 1)[:, None] for total in sums)
     deviation = np.sqrt(np.maximum(mean_square - mean**2, 0).round(12))
     return np.column_stack([mean, deviation, np.linalg.norm(mean, axis=1), echoes])
 
 
-def _rows_of(tokens: Tokens, rows: int) -> np.ndarray:
-    return (tokens.hashes() % np.uint64(rows)).astype(np.int64)
+def _index_places(words: np.ndarray, dimensions: int) -> np.ndarray:
+    lots = scramble(words + np.arange(len(_INDEX_SIGNS), dtype=np.uint64)[:, None])
+    return (lots % np.uint64(dimensions)).astype(np.int16)
+
+
+def _deflated(values: np.ndarray) -> bytes:
+    """Whole numbers, mostly small, without loss: the sign goes to the lowest bit, and like bytes go together."""
+    folded = ((values << 1) ^ (values >> 8 * values.itemsize - 1)).ravel()
+    narrow = folded.astype(np.min_scalar_type(folded.max(initial=0)))
+    planes, coder = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T, zlib.compressobj(strategy=zlib.Z_RLE)
+    return bytes([narrow.itemsize]) + coder.compress(planes.tobytes()) + coder.flush()
 
 
-def _index_places(rows: int, dimensions: int) -> np.ndarray:
-    lots = scramble(np.arange(len(_INDEX_SIGNS) * rows, dtype=np.uint64))
-    return (lots % np.uint64(dimensions)).astype(np.int16).reshape(-1, rows)
+def _inflated(deflated: pa.Scalar) -> np.ndarray:
+    data = deflated.as_py()
+    planes = np.frombuffer(zlib.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    folded = np.column_stack(list(planes)).ravel().view(f"u{data[0]}")
+    return ((folded >> 1) ^ -(folded & 1)).view(f"i{data[0]}").astype(np.int64)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

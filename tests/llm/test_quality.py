@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,14 +42,34 @@ def scores_and_labels(spark, model, held_out) -> tuple[np.ndarray, np.ndarray]:
     return np.array(column(score_quality(corpus(spark, texts), model), "score")), np.array(labels)
 
 
+def vectors_of(spark, words: list[str], vectors) -> np.ndarray:
+    texts, width = corpus(spark, words).withColumnRenamed("doc_id", "key"), len(vectors.common)
+    means = pooled(texts, vectors, lambda features: pa.array(features[:, :width].tolist()), "array<double>")
+    return np.array(means.toArrow().sort_by("key")["value"].to_pylist())
+
+
 def test_words_in_like_contexts_get_like_vectors_under_any_partitioning(spark):
     random = Random(2)
     texts = [prose(random, 60) for _ in range(50)]
     texts += ["one red cat ran off", "one red dog ran off", "we ate pie at noon"]
     vectors = word_vectors(corpus(spark, texts), dimensions=64)
-    cat, dog, pie = pooled(["cat", "dog", "pie"], vectors)[:, :64]
+    cat, dog, pie = vectors_of(spark, ["cat", "dog", "pie"], vectors)
     assert cat @ dog > abs(cat @ pie) + 0.2
-    assert np.array_equal(vectors, word_vectors(corpus(spark, texts).repartition(5), dimensions=64))
+    words, again = " ".join(texts).split(), word_vectors(corpus(spark, texts).repartition(5), dimensions=64)
+    assert np.array_equal(vectors_of(spark, [*words, "unseen"], vectors), vectors_of(spark, [*words, "unseen"], again))
+
+
+def test_vectors_are_the_same_over_many_ranges_of_words(spark):
+    texts = [text for text, _ in examples(8, 40)]
+    words, documents = [*sorted(set(" ".join(texts).split())), "unseen"], corpus(spark, texts)
+    one, many = (word_vectors(documents, range_bytes=size) for size in (1 << 20, 20))
+    assert np.array_equal(vectors_of(spark, words, one), vectors_of(spark, words, many))
+
+
+def test_every_word_of_a_large_vocabulary_has_its_own_vector(spark):
+    words = [f"w{number}" for number in range(40_000)]
+    vectors = word_vectors(corpus(spark, [" ".join(words)]))
+    assert len(np.unique(vectors_of(spark, words, vectors), axis=0)) == len(words)
 
 
 def test_held_out_texts_get_their_labels(spark, model):
