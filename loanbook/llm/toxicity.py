@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm import crf
-from loanbook.llm.arrays import bounded_slices, text_chunks
-from loanbook.llm.frames import WORD, matches, spare_name, text_of, with_fields
+from loanbook.llm.arrays import bounded_slices, offsets_of, text_chunks
+from loanbook.llm.frames import WORD, attach, digest_of, matches, spare_name, text_of, with_fields
 from loanbook.llm.tokens import Tokens
 from loanbook.llm.training import bounded_sample
+from loanbook.operators.joins import broadcast_if_small
 from loanbook.sources.scratch import materialize
 
 SAMPLE_CHARS = 6_000_000
-LEXICON_WORDS = 20_000
 THRESHOLD = 0.5
 
 # Words that begin alike for this many letters share their evidence.
@@ -32,8 +32,8 @@ _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RESULT = pa.struct([("score", pa.float64()), ("toxic_spans", pa.list_(pa.struct([*_SPAN, ("score", pa.float64())])))])
 
 
-def toxic_lexicon(labelled: DataFrame, precision: float = 0.8, max_words: int = LEXICON_WORDS) -> list[str]:
-    """The words, at most ``max_words``, that set texts with ``label`` 1 apart, counted over all labelled texts.
+def toxic_lexicon(labelled: DataFrame, precision: float = 0.8) -> DataFrame:
+    """A row for each ``word`` that sets texts with ``label`` 1 apart, counted over all labelled texts.
 
     A word qualifies if at least the share ``precision`` of its uses are in toxic texts, and it or its stem
     leans that way further than any of so many would by chance. Uses after the same word count once, so
@@ -51,7 +51,7 @@ def toxic_lexicon(labelled: DataFrame, precision: float = 0.8, max_words: int =
     )
     n_words, all_toxic, all_clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
-        return []
+        return words.select("word").limit(0)
 
     def surprise(count: str, overall: int) -> Column:
         expected = (F.col("toxic") + F.col("clean")) * (overall / (all_toxic + all_clean))
@@ -67,17 +67,25 @@ def toxic_lexicon(labelled: DataFrame, precision: float = 0.8, max_words: int =
         .select("cue", (surprise("toxic", all_toxic) + surprise("clean", all_clean)).alias("evidence"))
         .where(F.col("evidence") > float(np.log(n_words)))
     )
-    chosen = with_cues.where(precise).join(telling, "cue").groupBy("word").agg(F.max("evidence").alias("evidence"))
-    return [row.word for row in chosen.orderBy(F.desc("evidence"), "word").limit(max_words).collect()]
+    return materialize(with_cues.where(precise).join(telling, "cue", "left_semi").select("word").distinct())
 
 
-def spans_from_labels(labelled: DataFrame, lexicon: list[str]) -> DataFrame:
-    """Each ``text`` with its ``spans``: none for ``label`` 0, and the words of the lexicon for ``label`` 1."""
-    listed = Tokens(lexicon).hashes()
+def spans_from_labels(labelled: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each ``text`` with its ``spans``: none for ``label`` 0, and the words of the lexicon for ``label`` 1.
+
+    The lexicon is joined to the texts' words, so it may be of any size.
+    """
+
+    @F.arrow_udf("array<long>")
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for chunk in text_chunks(texts):
+                tokens = Tokens(chunk.to_pylist())
+                yield pa.ListArray.from_arrays(offsets_of(tokens.counts), tokens.hashes().view(np.int64))
 
     @F.arrow_udf("array<struct<start: long, end: long>>")
-    def marked(texts: pa.Array) -> pa.Array:
-        spans = []
+    def marked(texts: pa.Array, hits: pa.Array) -> pa.Array:
+        spans, listed = [], np.unique(hits.flatten().to_numpy()).view(np.uint64)
         for chunk in text_chunks(texts):
             tokens, found = Tokens(chunk.to_pylist()), [[] for _ in range(len(chunk))]
             for owner, _, start, end in tokens.runs(np.isin(tokens.hashes(), listed)):
@@ -85,8 +93,17 @@ def spans_from_labels(labelled: DataFrame, lexicon: list[str]) -> DataFrame:
             spans += found
         return pa.array(spans, pa.list_(_SPAN))
 
-    toxic_text = F.when(F.col("label") == 1, text_of("text")).otherwise("")
-    return labelled.select("text", marked(toxic_text).alias("spans"))
+    is_toxic, digest = F.col("label") == 1, digest_of("text")
+    wanted = materialize(lexicon.select(F.explode(hashed(text_of("word"))).alias("token")))
+    used = labelled.where(is_toxic).select(digest.alias("digest"), hashed(text_of("text")).alias("tokens"))
+    hits = (
+        used.select("digest", F.explode(F.array_distinct("tokens")).alias("token"))
+        .join(broadcast_if_small(wanted), "token", "left_semi")
+        .groupBy("digest")
+        .agg(F.collect_set("token").alias("hits"))
+    )
+    with_hits = attach(labelled.select("text", "label"), digest, hits, hits=F.array())
+    return with_hits.select("text", marked(F.when(is_toxic, text_of("text")).otherwise(""), "hits").alias("spans"))
 
 
 def fit_tagger(tagged: DataFrame, sample_chars: int = SAMPLE_CHARS) -> crf.Field:

@@ -37,7 +37,15 @@ def tagger(labelled, lexicon):
 
 
 def test_the_lexicon_has_the_insults_but_not_the_other_words_of_a_much_copied_text(lexicon):
-    assert sorted(lexicon) == INSULTS
+    assert sorted(row.word for row in lexicon.collect()) == INSULTS
+
+
+def test_every_word_of_a_large_lexicon_is_tagged(spark):
+    toxic = [" ka ".join(f"blorg{row}x{place}" for place in range(100)) for row in range(250)]
+    rows = frame(spark, "text string, label int", [*((text, 1) for text in toxic), ("ka " * 100_000, 0)])
+    tagged = spans_from_labels(rows, toxic_lexicon(rows)).collect()
+    found = {row.text[span.start : span.end] for row in tagged for span in row.spans}
+    assert len(found) == 25_000 and all(word.startswith("blorg") for word in found)
 
 
 def test_held_out_texts_get_their_labels_and_offending_offsets(spark, tagger):
