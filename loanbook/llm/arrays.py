@@ -1,6 +1,7 @@
 """Small numpy and Arrow helpers for the code that runs inside tasks."""
 
 import ctypes
+import zlib
 from collections.abc import Iterator
 from contextlib import suppress
 
@@ -84,3 +85,29 @@ def unpacked(column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) ->
     """The values and counts that :func:`packed` was given."""
     counts = pc.binary_length(column).to_numpy().astype(np.int64) // np.dtype(dtype).itemsize
     return np.frombuffer(b"".join(column.to_pylist()), dtype), counts
+
+
+def deflated(values: np.ndarray) -> bytes:
+    """Whole numbers, mostly small, without loss: the sign goes to the lowest bit, and like bytes go together."""
+    folded = ((values << 1) ^ (values >> 8 * values.itemsize - 1)).ravel()
+    narrow = folded.astype(np.min_scalar_type(folded.max(initial=0)))
+    planes, coder = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T, zlib.compressobj(strategy=zlib.Z_RLE)
+    return bytes([narrow.itemsize]) + coder.compress(planes.tobytes()) + coder.flush()
+
+
+def inflated(stored: pa.Scalar) -> np.ndarray:
+    """The numbers that :func:`deflated` was given, in one dimension."""
+    data = stored.as_py()
+    planes = np.frombuffer(zlib.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    folded = np.column_stack(list(planes)).ravel().view(f"u{data[0]}")
+    return ((folded >> 1) ^ -(folded & 1)).view(f"i{data[0]}").astype(np.int64)
+
+
+def deflated_steps(values: np.ndarray) -> bytes:
+    """Ascending 64-bit numbers as the steps between them, which are the smaller the more numbers there are."""
+    return deflated(np.diff(values.view(np.int64), prepend=0))
+
+
+def inflated_steps(stored: pa.Scalar) -> np.ndarray:
+    """The numbers that :func:`deflated_steps` was given, as signed ones."""
+    return np.cumsum(inflated(stored))

@@ -1,6 +1,7 @@
 """A quality classifier: pooled random-indexing vectors, a two-layer network and a calibrating temperature."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,16 @@ from loanbook.llm.arrays import packed, unpacked
 from loanbook.llm.frames import attach, digest_of, text_of
 from loanbook.llm.random_indexing import WordVectors, pooled
 from loanbook.llm.training import bounded_sample
+from loanbook.operators.changes import union_all
 from loanbook.operators.partitioning import spread
+from loanbook.sources.files import reads_at_least
+from loanbook.sources.scratch import materialize_step
 
 SAMPLE_ROWS = 10_000
 HIDDEN_UNITS = 32
+ONE_PASS_BYTES = 64 << 20
 
+_PASSES = 3
 _STEPS = 600
 _ROWS_PER_STEP = 256
 _RATE = 0.01
@@ -70,19 +76,29 @@ def fit_quality(labelled: DataFrame, vectors: WordVectors, sample_rows: int = SA
     return QualityModel(vectors, _fit_network(features, labels, decay), temperature)
 
 
-def score_quality(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
+def score_quality(
+    documents: DataFrame, model: QualityModel, text: str = "text", one_pass_bytes: int = ONE_PASS_BYTES
+) -> DataFrame:
     """Add each text's ``score``, the calibrated probability of label 1.
 
     Null and empty texts pool to zeros and are scored like any other. Only the text is read, so repeated
     rows get equal scores and other columns may hold anything. An empty table stays empty.
+
+    Tokens wait in the scratch space while their vectors are fetched. From ``one_pass_bytes`` of files on, the
+    texts are therefore scored in a few passes, each of which frees its space for the next.
     """
     network, temperature = model.network, model.temperature
+    passes = _PASSES if reads_at_least(documents, one_pass_bytes) else 1
 
     def probabilities(features: np.ndarray) -> pa.Array:
         return pa.array(_sigmoid(network.activations(features)[2] / temperature).round(9))
 
-    keyed = documents.select(digest_of(text).alias("key"), text_of(text).alias("text"))
-    scores = pooled(keyed, model.vectors, probabilities, "double").groupBy("key").agg(F.min("value").alias("score"))
+    def scored(number: int) -> DataFrame:
+        own = documents.where(F.pmod(F.xxhash64(text_of(text)), F.lit(passes)) == number)
+        keyed = own.select(digest_of(text).alias("key"), text_of(text).alias("text"))
+        return pooled(keyed, model.vectors, probabilities, "double").groupBy("key").agg(F.min("value").alias("score"))
+
+    scores = union_all(materialize_step(documents.sparkSession, partial(scored, number)) for number in range(passes))
     return attach(documents, digest_of(text), scores, score=F.lit(None))
 
 

@@ -2,10 +2,10 @@
 
 Every token has a fixed, sparse, random index vector. Its context vector is the sum of the index
 vectors of its neighbours throughout the corpus. Tokens are told apart by their 64-bit hashes, and the
-sums stay in a Spark table, cut into ranges of hashes. Each shard of texts fetches those of its own words.
+sums stay in a Spark table, cut into ranges of hashes. The vectors of the most widespread words are
+broadcast as well, and each shard of texts fetches the sums of all its other words.
 """
 
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,18 +14,32 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.arrays import CHUNK_BYTES, bounded_slices, changes, offsets_of, release_memory, scramble, unpacked
+from loanbook.llm.arrays import (
+    CHUNK_BYTES,
+    bounded_slices,
+    changes,
+    deflated,
+    deflated_steps,
+    inflated,
+    inflated_steps,
+    offsets_of,
+    release_memory,
+    scramble,
+    unpacked,
+)
 from loanbook.llm.frames import text_of
 from loanbook.llm.tokens import Tokens
-from loanbook.operators.partitioning import spread
-from loanbook.sources.scratch import materialize
+from loanbook.operators.partitioning import shuffle_partitions, spread
+from loanbook.sources.scratch import materialize_by
 
 DIMENSIONS = 32
 WINDOW = 2
 RANGE_BYTES = 8 << 20
+WIDESPREAD_WORDS = 1 << 18
 
 # An index vector is the sum of these, each at a random place.
 _INDEX_SIGNS = (1, -1, 1, -1)
@@ -39,11 +53,15 @@ _FETCHED_AT_ONCE = 1 << 18
 
 @dataclass(frozen=True)
 class WordVectors:
-    """The ``contexts`` of all words, a row for each of ``n_ranges``, and the direction that they have in ``common``."""
+    """The ``contexts`` of all words, a row for each of ``n_ranges``, and the direction that they have in ``common``.
+
+    ``widespread`` repeats, for the words that most shards hold, their sorted hashes and their finished vectors.
+    """
 
     contexts: DataFrame
     n_ranges: int
     common: np.ndarray
+    widespread: Broadcast
 
     @property
     def n_features(self) -> int:
@@ -66,38 +84,61 @@ def word_vectors(
     dimensions: int = DIMENSIONS,
     window: int = WINDOW,
     range_bytes: int = RANGE_BYTES,
+    widespread_words: int = WIDESPREAD_WORDS,
 ) -> WordVectors:
     """A unit vector for every distinct token, from the ``window`` neighbours on either side in all the texts.
 
     Tasks add up whole numbers, so the result depends neither on partitioning nor on ``range_bytes``, the text
     for which there is one range. What all contexts have in common is taken out, and a token's own index vector
-    is added, so that unseen tokens differ too.
+    is added, so that unseen tokens differ too. Up to ``widespread_words`` vectors are broadcast, which changes none.
     """
 
     def context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
             if parts := _by_range(shard.words, n_ranges):
                 sums = _context_sums(shard, dimensions, window)
-                rows = [(number, shard.words[part].tobytes(), _deflated(sums[part])) for number, part in parts]
+                rows = [(number, deflated_steps(shard.words[part]), deflated(sums[part])) for number, part in parts]
                 del sums
                 yield pa.record_batch(list(map(list, zip(*rows))), names=["range", "words", "sums"])
 
     def added(rows: pa.Table) -> pa.Table:
-        listed, sizes = unpacked(rows["words"], np.uint64)
-        words, places = np.unique(listed, return_inverse=True)
+        listed = [inflated_steps(own).view(np.uint64) for own in rows["words"]]
+        sizes = np.array(list(map(len, listed)))
+        words, places, shards = np.unique(np.concatenate(listed), return_inverse=True, return_counts=True)
         sums = np.zeros((len(words), dimensions), np.int64)
         for own, partial in zip(np.split(places, offsets_of(sizes)[1:-1]), rows["sums"]):
-            sums[own] += _inflated(partial).reshape(-1, dimensions)
-        found = {"words": [words.tobytes()], "sums": [_deflated(sums)], "total": [sums.sum(axis=0)]}
-        return pa.table({"range": rows["range"][:1]} | found)
+            sums[own] += inflated(partial).reshape(-1, dimensions)
+        found = {"words": [words.tobytes()], "sums": [deflated(sums)], "total": [sums.sum(axis=0)]}
+        widespread = np.sort(np.lexsort((-np.abs(sums).sum(axis=1), -shards))[: widespread_words // n_ranges])
+        return pa.table({"range": rows["range"][:1]} | found | {"widespread": [deflated_steps(widespread)]})
 
     texts = documents.select(F.lit(0).alias("key"), text_of(text).alias("text"))
     n_ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // range_bytes + 1
     schema = "range long, words binary, sums binary"
     partials = spread(texts.mapInArrow(context_sums, schema), "range")
-    contexts = materialize(partials.groupBy("range").applyInArrow(added, f"{schema}, total array<long>"))
+    summed = partials.groupBy("range").applyInArrow(added, f"{schema}, total array<long>, widespread binary")
+    contexts = materialize_by(summed, "range", shuffle_partitions(documents.sparkSession))
     total = contexts.agg(*(F.sum(F.col("total")[dimension]) for dimension in range(dimensions))).first()
-    return WordVectors(contexts.drop("total"), n_ranges, _unit(np.array([value or 0 for value in total], float)))
+    common = _unit(np.array([value or 0 for value in total], float))
+    return WordVectors(contexts.drop("total", "widespread"), n_ranges, common, _widespread(contexts, common))
+
+
+def _widespread(contexts: DataFrame, common: np.ndarray) -> Broadcast:
+    """The words that each range has picked as its share of the most widespread, with their vectors."""
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, listed, sums, widespread in zip(*batch.columns):
+                picked = inflated_steps(widespread)
+                words = np.frombuffer(listed.as_py(), np.uint64)[picked]
+                vectors = _vectors(words, inflated(sums).reshape(-1, len(common))[picked], common).astype(np.float32)
+                found = {"range": [number.as_py()], "words": [words.tobytes()], "vectors": [vectors.tobytes()]}
+                yield pa.record_batch(found)
+
+    finished = contexts.drop("total").mapInArrow(finish, "range long, words binary, vectors binary")
+    ranges = finished.toArrow().sort_by("range")
+    vectors = unpacked(ranges["vectors"], np.float32)[0].reshape(-1, len(common))
+    return contexts.sparkSession.sparkContext.broadcast((unpacked(ranges["words"], np.uint64)[0], vectors))
 
 
 def pooled(texts: DataFrame, vectors: WordVectors, result: Callable[[np.ndarray], pa.Array], schema: str) -> DataFrame:
@@ -107,35 +148,45 @@ def pooled(texts: DataFrame, vectors: WordVectors, result: Callable[[np.ndarray]
     deviation of the tokens' vectors, and measures of monotony that don't depend on which words repeat: the length
     of that mean, and the mean cosine with each of the last few tokens.
     """
-    key_type, common = dict(texts.dtypes)["key"], vectors.common
+    key_type, common, widespread = dict(texts.dtypes)["key"], vectors.common, vectors.widespread
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at_hand = pd.Index(widespread.value[0])
         for keys, counts, tokens, words in _shards(batches):
             # Numbering the words by frequency makes the tokens compress well.
             ranks = np.argsort(np.argsort(-np.bincount(tokens))).astype(np.int32)
-            numbers = {"counts": counts, "ranks": ranks, "tokens": ranks[tokens]}
-            listed = {"keys": pa.ListArray.from_arrays([0, len(keys)], keys), "words": [words.tobytes()]}
-            yield pa.record_batch(listed | {name: [_deflated(values)] for name, values in numbers.items()})
+            places = at_hand.get_indexer(words)
+            rare = places < 0
+            numbers = {"counts": counts, "tokens": ranks[tokens], "ranks": ranks[rare]}
+            numbers |= {"widespread_steps": np.diff(places[~rare], prepend=0), "widespread_ranks": ranks[~rare]}
+            listed = {"keys": pa.ListArray.from_arrays([0, len(keys)], keys), "words": [words[rare].tobytes()]}
+            yield pa.record_batch(listed | {name: [deflated(values)] for name, values in numbers.items()})
 
     def pool(shard: pa.Table, fetched: pa.Table) -> pa.Table:
-        words, ranks = unpacked(shard["words"], np.uint64)[0], _inflated(shard["ranks"][0])
-        table, part = np.zeros((len(words), len(common)), np.float32), slice(0, 0)
+        words, ranks = unpacked(shard["words"], np.uint64)[0], inflated(shard["ranks"][0])
+        places = inflated_steps(shard["widespread_steps"][0])
+        table, part = np.zeros((len(words) + len(places), len(common)), np.float32), slice(0, 0)
+        table[inflated(shard["widespread_ranks"][0])] = widespread.value[1][places]
         for sums in fetched.sort_by("range")["sums"]:
-            contexts = _inflated(sums).reshape(-1, len(common))
+            contexts = inflated(sums).reshape(-1, len(common))
             part = slice(part.stop, part.stop + len(contexts))
             table[ranks[part]] = _vectors(words[part], contexts, common)
-        values = map(result, _features(table, _inflated(shard["tokens"][0]), _inflated(shard["counts"][0])))
+        values = map(result, _features(table, inflated(shard["tokens"][0]), inflated(shard["counts"][0])))
         return pa.table({"key": shard["keys"][0].values, "value": pa.concat_arrays(list(values))})
 
-    stored = f"keys array<{key_type}>, words binary, counts binary, ranks binary, tokens binary"
+    stored = (
+        f"keys array<{key_type}>, words binary, counts binary, tokens binary, ranks binary, "
+        "widespread_steps binary, widespread_ranks binary"
+    )
     encoded = texts.select("key", text_of("text").alias("text")).mapInArrow(encode, stored)
-    shards = materialize(encoded.withColumn("shard", F.monotonically_increasing_id()))
-    own, fetched = (spread(rows, "shard").groupBy("shard") for rows in (shards, _fetched(shards, vectors)))
-    return own.cogroup(fetched).applyInArrow(pool, f"key {key_type}, value {schema}")
+    buckets = shuffle_partitions(texts.sparkSession)
+    shards = materialize_by(encoded.withColumn("shard", F.monotonically_increasing_id()), "shard", buckets)
+    paired = shards.groupBy("shard").cogroup(_fetched(shards, vectors).groupBy("shard"))
+    return paired.applyInArrow(pool, f"key {key_type}, value {schema}")
 
 
 def _fetched(shards: DataFrame, vectors: WordVectors) -> DataFrame:
-    """For each ``shard`` and ``range``, the context ``sums`` of the shard's words, which are 0 for unseen ones."""
+    """For each ``shard`` and ``range``, the context ``sums`` of the shard's rarer words, which are 0 for unseen ones."""
     n_ranges, dimensions = vectors.n_ranges, len(vectors.common)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,17 +199,19 @@ def _fetched(shards: DataFrame, vectors: WordVectors) -> DataFrame:
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         words = pd.Index(unpacked(known["words"], np.uint64)[0])
         # A word that isn't found gets the place -1, and so the zeros.
-        sums = np.concatenate([*map(_inflated, known["sums"]), np.zeros(dimensions, np.int64)]).reshape(-1, dimensions)
-        found = [_deflated(sums[words.get_indexer(np.frombuffer(own.as_py(), np.uint64))]) for own in asked["words"]]
+        sums = np.concatenate([*map(inflated, known["sums"]), np.zeros(dimensions, np.int64)]).reshape(-1, dimensions)
+        found = [deflated(sums[words.get_indexer(np.frombuffer(own.as_py(), np.uint64))]) for own in asked["words"]]
         return asked.select(["shard", "range"]).append_column("sums", pa.array(found, pa.binary()))
 
     # Where far more text is pooled than the vectors were made from, several copies of a range share the work.
     n_words = (shards.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // 8
     n_copies = n_words // (n_ranges * _FETCHED_AT_ONCE) + 1
     asked = shards.select("shard", "words").mapInArrow(ask, "shard long, range long, words binary")
-    asked = asked.withColumn("copy", F.pmod(F.hash("shard"), F.lit(n_copies)))
-    known = vectors.contexts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
-    paired = asked.groupBy("range", "copy").cogroup(known.groupBy("range", "copy"))
+    known, by = vectors.contexts, ["range"]
+    if n_copies > 1:
+        asked = asked.withColumn("copy", F.pmod(F.hash("shard"), F.lit(n_copies)))
+        known, by = known.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))), ["range", "copy"]
+    paired = asked.groupBy(*by).cogroup(known.groupBy(*by))
     return paired.applyInArrow(answer, "shard long, range long, sums binary")
 
 
@@ -243,20 +296,5 @@ def _index_places(words: np.ndarray, dimensions: int) -> np.ndarray:
     return (lots % np.uint64(dimensions)).astype(np.int16)
 
 
-def _deflated(values: np.ndarray) -> bytes:
-    """Whole numbers, mostly small, without loss: the sign goes to the lowest bit, and like bytes go together."""
-    folded = ((values << 1) ^ (values >> 8 * values.itemsize - 1)).ravel()
-    narrow = folded.astype(np.min_scalar_type(folded.max(initial=0)))
-    planes, coder = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T, zlib.compressobj(strategy=zlib.Z_RLE)
-    return bytes([narrow.itemsize]) + coder.compress(planes.tobytes()) + coder.flush()
-
-
-def _inflated(deflated: pa.Scalar) -> np.ndarray:
-    data = deflated.as_py()
-    planes = np.frombuffer(zlib.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    folded = np.column_stack(list(planes)).ravel().view(f"u{data[0]}")
-    return ((folded >> 1) ^ -(folded & 1)).view(f"i{data[0]}").astype(np.int64)
-
-
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-6)

@@ -11,6 +11,7 @@ from loanbook.llm.quality import fit_quality, score_quality
 from loanbook.llm.random_indexing import pooled, word_vectors
 from loanbook.llm.training import bounded_sample, labelled_texts
 from tests.llm.support import cluttered, column, corpus, prose, results_on_odd_rows
+from tests.support.costs import costs
 from tests.support.rows import frame
 
 LABELLED = "text string, label int"
@@ -72,6 +73,22 @@ def test_every_word_of_a_large_vocabulary_has_its_own_vector(spark):
     assert len(np.unique(vectors_of(spark, words, vectors), axis=0)) == len(words)
 
 
+def test_broadcast_and_fetched_vectors_are_the_same(spark):
+    texts = [text for text, _ in examples(9, 40)]
+    none, some = (word_vectors(corpus(spark, texts), widespread_words=count) for count in (0, 50))
+    assert np.array_equal(vectors_of(spark, [*texts, "unseen"], none), vectors_of(spark, [*texts, "unseen"], some))
+
+
+def test_scoring_shuffles_no_tokens_and_is_the_same_in_several_passes(spark, model):
+    random = Random(10)
+    documents = corpus(spark, [prose(random, 10_000) for _ in range(12)]).localCheckpoint()
+    with costs(spark) as spent:
+        scores = score_quality(documents, model).select("doc_id", "score").collect()
+    assert spent["bytes_shuffled"] < 30_000
+    in_passes = score_quality(documents, model, one_pass_bytes=0).select("doc_id", "score").collect()
+    assert sorted(in_passes) == sorted(scores)
+
+
 def test_held_out_texts_get_their_labels(spark, model):
     scores, labels = scores_and_labels(spark, model, examples(3, 200))
     assert ((scores >= 0.5) == labels).mean() >= 0.97

@@ -41,7 +41,7 @@ def logged_events(spark: SparkSession) -> Iterator[list[dict]]:
 
 @contextmanager
 def costs(spark: SparkSession) -> Iterator[Counter]:
-    """A counter that holds the block's ``rows_read``, ``bytes_read`` and ``rows_shuffled`` once it has ended."""
+    """A counter that holds the block's rows and bytes, ``_read`` and ``_shuffled``, once it has ended."""
     spent = Counter()
     with logged_events(spark) as events:
         yield spent
@@ -49,3 +49,4 @@ def costs(spark: SparkSession) -> Iterator[Counter]:
         spent["rows_read"] += task["Input Metrics"]["Records Read"]
         spent["bytes_read"] += task["Input Metrics"]["Bytes Read"]
         spent["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        spent["bytes_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
