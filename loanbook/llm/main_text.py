@@ -34,10 +34,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from loanbook.llm.arrays import bounded_slices, offsets_of, owners_of, release_memory, scramble
 from loanbook.llm.frames import attach, text_of
 from loanbook.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, BlockReader, Element
-from loanbook.llm.shared_runs import RUN_COUNTS, ShardRuns, run_totals
+from loanbook.llm.shared_runs import FILLED_CELLS, RUN_COUNTS, Cells, ShardRuns, cells_for, run_totals, shared_cells
 from loanbook.llm.suffix_array import sharing_pages
 from loanbook.operators.joins import broadcast_if_small, lookup
-from loanbook.sources.scratch import materialize
+from loanbook.operators.partitioning import shuffle_partitions
+from loanbook.sources.scratch import materialize, materialize_by
 
 SHARD_BYTES = 4 << 20
 
@@ -101,7 +102,7 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats(), shard_byte
     texts = small.groupBy("host").applyInArrow(extract, schema)
     if not (n_shards := large_hosts.agg(F.sum("shards")).first()[0]):
         return texts
-    judged = _judged_shards(_stored_shards(large, shard_bytes), repeats, n_shards)
+    judged = _judged_shards(_stored_shards(large, shard_bytes), repeats, cells_for(n_shards, shard_bytes))
     return texts.unionByName(judged.mapInArrow(extract_judged, schema))
 
 
@@ -207,17 +208,24 @@ def _stored_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
         f"page_id array<{types['page_id']}>, url array<{types['url']}>, numbers array<long>, "
         "pages array<struct<number: long, host: string, digest: string>>, blocks binary"
     )
-    return materialize(rows.mapInArrow(cut, schema).withColumn("shard", F.monotonically_increasing_id()))
+    shards = rows.mapInArrow(cut, schema).withColumn("shard", F.monotonically_increasing_id())
+    return materialize_by(shards, "shard", shuffle_partitions(rows.sparkSession))
 
 
-def _judged_shards(shards: DataFrame, repeats: Repeats, n_ranges: int) -> DataFrame:
+def _judged_shards(shards: DataFrame, repeats: Repeats, cells: Cells) -> DataFrame:
     """The shards, with the ``marks`` of their blocks and the ``rules`` for their slots, both from whole hosts."""
 
-    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs_in(shard: dict[str, pa.Scalar]) -> ShardRuns:
+        hosts, pages = _pages_of(shard)
+        return _runs_of(_Layout(pages), hosts, repeats)
+
+    def fill_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _each_shard(batches):
-            hosts, pages = _pages_of(shard)
-            runs = _runs_of(_Layout(pages), hosts, repeats)
-            yield runs.counts(shard["shard"].as_py(), _field(shard["census"], "is_counted"), n_ranges)
+            yield runs_in(shard).filled(shard["shard"].as_py(), cells)
+
+    def count_runs(own: pa.Table, shared: pa.Table) -> pa.Table:
+        (shard,) = _each_shard(own.to_batches())
+        return runs_in(shard).counts(shard["shard"].as_py(), _field(shard["census"], "is_counted"), cells, shared)
 
     def mark(own: pa.Table, totals: pa.Table) -> pa.Table:
         (shard,) = _each_shard(own.to_batches())
@@ -225,7 +233,8 @@ def _judged_shards(shards: DataFrame, repeats: Repeats, n_ranges: int) -> DataFr
 
     key, absent = F.col("shard"), F.lit(None)
     counted = attach(shards.select("shard", "blocks"), key, _census(shards), census=absent)
-    totals = run_totals(counted.mapInArrow(count_runs, RUN_COUNTS))
+    shared = shared_cells(shards.select("shard", "blocks").mapInArrow(fill_cells, FILLED_CELLS))
+    totals = run_totals(counted.groupBy("shard").cogroup(shared.groupBy("shard")).applyInArrow(count_runs, RUN_COUNTS))
     paired = counted.groupBy("shard").cogroup(totals.groupBy("shard"))
     marked = materialize(paired.applyInArrow(mark, from_arrow_schema(_MARKED)))
     rules = _slot_rules(marked.select("shard", F.inline("tallies")), repeats)
@@ -247,7 +256,7 @@ def _marked_shard(shard: dict[str, pa.Scalar], totals: pa.Table, repeats: Repeat
     """Tallies per host, slot and zone, and for each block its tally and whether it is repeated and host-wide."""
     hosts, pages = _pages_of(shard)
     layout = _Layout(pages)
-    sharing = _runs_of(layout, hosts, repeats).sharing_pages(totals)
+    sharing = _runs_of(layout, hosts, repeats).sharing_pages(_field(shard["census"], "is_counted"), totals)
     repeated, host_wide = layout.covered(sharing, _field(shard["census"], "n_pages"), repeats)
     names, host = np.unique(hosts, return_inverse=True)
     keys = {"host": host[layout.page], "slot": layout.slot, "zone": layout.zone}

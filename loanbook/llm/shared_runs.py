@@ -1,17 +1,53 @@
 """Counting the pages that share each run of tokens, where they are too many for one suffix array.
 
-Each shard lists its runs by a 64-bit hash, with the number of its pages that hold them. The lists are cut
-into ranges of hashes, and one task adds up a range. However common a run is, a shard sends it once.
+A run is known by a 64-bit hash. Most runs are in one shard only, and a few bits are enough to show that: the
+hashes are dealt into cells, and each shard first lists just the cells that it fills. Only for cells that other
+shards fill too does it list the whole hashes, with the number of its pages that hold them. Both lists are cut
+into ranges of cells, and one task adds up a range. However common a run is, a shard sends it once.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loanbook.llm.arrays import changes, combine, packed, scramble, unpacked
+from loanbook.llm.arrays import (
+    changes,
+    combine,
+    deflated,
+    deflated_steps,
+    inflated,
+    inflated_steps,
+    offsets_of,
+    packed,
+    scramble,
+    unpacked,
+)
 from loanbook.llm.suffix_array import most_through
 
-RUN_COUNTS = "shard long, range long, runs binary, pages binary"
+FILLED_CELLS = "shard long, range long, cells binary"
+RUN_COUNTS = "shard long, range long, places binary, runs binary, pages binary"
+
+# With some ten bytes to a token, about one run in twenty shares its cell by chance.
+_CELLS_PER_BYTE = 2
+_SHARDS_PER_RANGE = 4
+
+
+class Cells(NamedTuple):
+    """All hashes in ascending order, cut into ``n_ranges`` of ``per_range`` cells."""
+
+    n_ranges: int
+    per_range: int
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash's cell."""
+        return (hashes // np.uint64(2**64 // (self.n_ranges * self.per_range) + 1)).astype(np.int64)
+
+
+def cells_for(n_shards: int, shard_bytes: int) -> Cells:
+    """Enough cells for the runs of so many shards. Fewer would send more hashes but find the same."""
+    return Cells(n_shards // _SHARDS_PER_RANGE + 1, _SHARDS_PER_RANGE * _CELLS_PER_BYTE * shard_bytes)
 
 
 class ShardRuns:
@@ -31,29 +67,69 @@ class ShardRuns:
         self._hashes, self._run = hashes[begins], np.cumsum(begins) - 1
         self._n_tokens, self._run_tokens = len(stream), run_tokens
 
-    def counts(self, shard: int, is_counted: np.ndarray, n_ranges: int) -> pa.RecordBatch:
-        """The shard's rows of ``RUN_COUNTS``. Pages that aren't counted list their runs too, but add nothing."""
-        holds = changes(self._run, self._page) & is_counted[self._page]
-        pages = np.bincount(self._run[holds], minlength=len(self._hashes)).astype(np.int32)
-        ranges, sizes = np.unique((self._hashes >> np.uint64(33)).astype(np.int64) * n_ranges >> 31, return_counts=True)
-        columns = [np.full(len(ranges), shard, np.int64), ranges, packed(self._hashes, sizes), packed(pages, sizes)]
-        return pa.record_batch(columns, names=["shard", "range", "runs", "pages"])
+    def filled(self, shard: int, cells: Cells) -> pa.RecordBatch:
+        """The shard's rows of ``FILLED_CELLS``."""
+        own = cells.of(self._hashes)
+        own = own[changes(own)]
+        ranges, sizes = np.unique(own // cells.per_range, return_counts=True)
+        listed = pa.array(map(deflated_steps, _parts(own % cells.per_range, sizes)), pa.binary())
+        return pa.record_batch({"shard": np.full(len(ranges), shard, np.int64), "range": ranges, "cells": listed})
+
+    def counts(self, shard: int, is_counted: np.ndarray, cells: Cells, shared: pa.Table) -> pa.Table:
+        """The shard's rows of ``RUN_COUNTS``, from its rows of :func:`shared_cells`.
 
-    def sharing_pages(self, totals: pa.Table) -> np.ndarray:
+        Pages that aren't counted list their runs too, but add nothing.
+        """
+        own = cells.of(self._hashes)
+        is_shared = np.concatenate([np.zeros(0, np.int64), *map(inflated, shared.sort_by("range")["is_shared"])])
+        places = np.flatnonzero(is_shared[np.cumsum(changes(own)) - 1])
+        ranges, sizes = np.unique(own[places] // cells.per_range, return_counts=True)
+        listed = {
+            "places": pa.array(map(deflated_steps, _parts(places, sizes)), pa.binary()),
+            "runs": packed(self._hashes[places], sizes),
+            "pages": pa.array(map(deflated, _parts(self._own_pages(is_counted)[places], sizes)), pa.binary()),
+        }
+        return pa.table({"shard": np.full(len(ranges), shard, np.int64), "range": ranges} | listed)
+
+    def sharing_pages(self, is_counted: np.ndarray, totals: pa.Table) -> np.ndarray:
         """For each token, the most pages that share a run through it, from the shard's rows of :func:`run_totals`."""
-        starting = np.zeros(self._n_tokens, np.int64)
-        if len(self._hashes):
-            starting[self._starts] = unpacked(totals.sort_by("range")["pages"], np.int64)[0][self._run]
+        pages, starting = self._own_pages(is_counted), np.zeros(self._n_tokens, np.int64)
+        for places, summed in zip(totals["places"], totals["pages"]):
+            pages[inflated_steps(places)] = inflated(summed)
+        starting[self._starts] = pages[self._run]
         return most_through(starting, self._run_tokens)
 
+    def _own_pages(self, is_counted: np.ndarray) -> np.ndarray:
+        holds = changes(self._run, self._page) & is_counted[self._page]
+        return np.bincount(self._run[holds], minlength=len(self._hashes))
+
+
+def shared_cells(filled: DataFrame) -> DataFrame:
+    """For each row of ``FILLED_CELLS``, its ``shard`` and ``range``, and whether each cell ``is_shared`` by shards."""
+
+    def compared(rows: pa.Table) -> pa.Table:
+        listed = list(map(inflated_steps, rows["cells"]))
+        cells = np.sort(np.concatenate(listed))
+        # The last is beyond all cells, so that every search ends on an entry.
+        repeated = np.append(cells[~changes(cells)], cells[-1] + 1)
+        flags = [deflated((repeated[np.searchsorted(repeated, own)] == own).astype(np.int8)) for own in listed]
+        return rows.select(["shard", "range"]).append_column("is_shared", pa.array(flags, pa.binary()))
+
+    return filled.groupBy("range").applyInArrow(compared, "shard long, range long, is_shared binary")
+
 
 def run_totals(counts: DataFrame) -> DataFrame:
-    """For each row of ``RUN_COUNTS``, its ``shard`` and ``range``, and the ``pages`` of its runs in all shards."""
+    """For each row of ``RUN_COUNTS``, its ``shard`` and ``places``, and the ``pages`` of its runs in all shards."""
 
     def summed(rows: pa.Table) -> pa.Table:
         hashes, sizes = unpacked(rows["runs"], np.uint64)
         run = np.unique(hashes, return_inverse=True)[1]
-        totals = np.bincount(run, unpacked(rows["pages"], np.int32)[0]).astype(np.int64)
-        return rows.select(["shard", "range"]).append_column("pages", packed(totals[run], sizes))
+        totals = np.bincount(run, np.concatenate(list(map(inflated, rows["pages"])))).astype(np.int64)
+        pages = pa.array(map(deflated, _parts(totals[run], sizes)), pa.binary())
+        return rows.select(["shard", "places"]).append_column("pages", pages)
+
+    return counts.groupBy("range").applyInArrow(summed, "shard long, places binary, pages binary")
+
 
-    return counts.groupBy("range").applyInArrow(summed, "shard long, range long, pages binary")
+def _parts(values: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, offsets_of(sizes)[1:])[:-1]

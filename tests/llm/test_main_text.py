@@ -9,6 +9,7 @@ import pytest
 from loanbook.llm.main_text import extract_main_text
 from loanbook.llm.suffix_array import sharing_pages
 from tests.llm.support import cluttered, prose
+from tests.support.costs import costs
 from tests.support.rows import by_key, frame
 
 PAGES = "page_id long, url string, html string"
@@ -79,6 +80,16 @@ def test_shards_count_copies_once_and_keep_hosts_apart(spark):
     assert sharded == whole and len(whole) == len(rows)
 
 
+def test_shards_shuffle_neither_their_text_nor_a_hash_for_every_word(spark):
+    random = Random(7)
+    articles = [prose(random, 5_000) for _ in range(30)]
+    rows = [(n, f"https://a.example/{n}", f"<article><p>{text}</article>") for n, text in enumerate(articles)]
+    pages = frame(spark, PAGES, rows).localCheckpoint()
+    with costs(spark) as spent:
+        assert by_key(extract_main_text(pages, shard_bytes=200_000), "text") == dict(enumerate(articles))
+    assert spent["bytes_shuffled"] < 4 * 30 * 5_000
+
+
 def test_a_notice_inside_every_article_goes(spark):
     random = Random(2)
     notice, articles = prose(random, 15), [prose(random, 50) for _ in range(8)]
