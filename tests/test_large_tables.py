@@ -19,6 +19,7 @@ SOUND_ROWS, FILLER_BYTES = 200, 16_000
 # Each job shuffles less than this many times the filler of one table.
 COPIES = {
     "live_portfolio_views": 3,
+    "stream_loan_balances": 1,
 }
 # Their last digits depend on the order in which the solver meets the rows.
 FITTED = ("model_quality", "late_payment_scores")
