@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.book import Book
@@ -10,6 +10,8 @@ from loanbook.functions.dates import as_of_date
 from loanbook.functions.money import ratio
 from loanbook.models.scoring import clamp, score_quality, with_probability
 from loanbook.operators.joins import lookup
+from loanbook.operators.partitioning import spread
+from loanbook.operators.running import Running, per_group
 from loanbook.reports.arrears import installment_arrears
 from loanbook.reports.disbursements import loans_with_customer
 from loanbook.sources.scratch import materialize
@@ -17,7 +19,7 @@ from loanbook.staging.validity import valid_only
 
 NOTICE_DAYS = 21
 
-_EVENT_COUNTS = ("fallen_due", "missed", "cured")
+_EVENT_COUNTS = ("falls_due", "misses", "cures")
 
 
 def late_payment_scores(book: Book, score_from: date, as_of: date | None = None) -> DataFrame:
@@ -27,8 +29,7 @@ def late_payment_scores(book: Book, score_from: date, as_of: date | None = None)
     the model learns: it sees the installments whose outcome was known when the first score was.
     """
     installments = materialize(_installment_outcomes(book, as_of))
-    with_record = lookup(installments, _track_records(installments), ["customer_id", "notice_day"])
-    examples = materialize(lookup(with_record, _last_settlements(installments), ["loan_id", "notice_day"]))
+    examples = materialize(per_group(installments, ["customer_id"], _with_track_records))
 
     due = F.col("due_date")
     prepaid = F.coalesce(F.col("settled_date") <= F.col("notice_day"), F.lit(False))
@@ -75,47 +76,42 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _last_settlements(installments: DataFrame) -> DataFrame:
-    """The day on which each loan had ``last_settled`` an installment, by each of its notice days."""
-    days = (
-        installments.unpivot("loan_id", ["notice_day", "settled_date"], "event", "day")
-        .groupBy("loan_id", F.col("day").alias("notice_day"))
-        .agg(F.max(F.when(F.col("event") == "settled_date", F.col("day"))).alias("settled"))
-    )
-    timeline = Window.partitionBy("loan_id").orderBy("notice_day")
-    return days.select("loan_id", "notice_day", F.max("settled").over(timeline).alias("last_settled"))
-
+def _with_track_records(installments: DataFrame, running: Running) -> DataFrame:
+    """Each installment with what was known by the end of its notice day.
 
-def _track_records(installments: DataFrame) -> DataFrame:
-    """What was known of each customer's payment habits by the end of each of their notice days."""
+    That is its customer's payment habits, and the day on which its loan had ``last_settled`` an installment.
+    It travels along the customer's timeline with its own notice, so nothing has to be joined back.
+    """
 
-    def event(day: str, is_notice: bool = False, **counts: Column) -> Column:
+    def event(day: str, is_notice: bool = False, settles: bool = False, **counts: Column) -> Column:
         figures = (counts.get(name, F.lit(0)).alias(name) for name in _EVENT_COUNTS)
-        return F.struct(F.col(day).alias("day"), F.lit(is_notice).alias("is_notice"), *figures)
+        kind = F.lit(is_notice).alias("is_notice"), F.lit(settles).alias("settles")
+        return F.struct(F.col(day).alias("day"), *kind, *figures)
 
     missed = F.col("was_late").eqNullSafe(True).cast("int")
     events = F.array(
         event("notice_day", is_notice=True),
-        event("due_date", fallen_due=F.col("was_late").isNotNull().cast("int"), missed=missed),
-        F.when(missed == 1, event("settled_date", cured=missed)),
+        event("due_date", falls_due=F.col("was_late").isNotNull().cast("int"), misses=missed),
+        event("settled_date", settles=True, cures=missed),
     )
-    # One row per customer and calendar day, so even a huge customer fits one window.
-    days = (
-        installments.select("customer_id", F.inline(events))
+    loan, order = ["customer_id", "loan_id"], ["day", "is_notice", "lot"]
+    carried = F.when(F.col("is_notice"), F.struct(*installments.drop(*loan).columns)).alias("installment")
+    timeline = (
+        (installments if running.sliced else spread(installments, "customer_id"))
+        .select("*", F.inline(events))
         .where(F.col("day").isNotNull())
-        .groupBy("customer_id", "day")
-        .agg(F.max("is_notice").alias("is_notice"), *(F.sum(name).alias(name) for name in _EVENT_COUNTS))
+        # The lot lets slices cut through a hot customer's busiest day.
+        .withColumn("lot", F.hash("installment_id"))
+        .select(*loan, *order, "settles", *_EVENT_COUNTS, carried)
     )
-    timeline = Window.partitionBy("customer_id").orderBy("day")
-    records = days.select(
-        "customer_id",
-        F.col("day").alias("notice_day"),
-        "is_notice",
-        F.sum("fallen_due").over(timeline).alias("fallen_due"),
-        F.sum("missed").over(timeline).alias("missed"),
-        F.sum(F.col("missed") - F.col("cured")).over(timeline).alias("still_open"),
+    misses, cures = F.col("misses"), F.col("cures")
+    habits = running.sums(
+        timeline, ["customer_id"], order, fallen_due=F.col("falls_due"), missed=misses, still_open=misses - cures
     )
-    return records.where("is_notice").drop("is_notice")
+    remaining = habits.where("is_notice OR settles").drop(*_EVENT_COUNTS)
+    records = running.previous(remaining, loan, order, last_settled=F.when(F.col("settles"), F.col("day")))
+    known = ("fallen_due", "missed", "still_open", "last_settled")
+    return records.where("is_notice").select(*loan, "installment.*", *known)
 
 
 def late_payment_quality(scores: DataFrame) -> DataFrame:

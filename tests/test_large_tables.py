@@ -21,6 +21,7 @@ COPIES = {
     "live_portfolio_views": 3,
     "stream_loan_balances": 1,
     "refresh_next_delivery": 1,
+    "model_quality": 1,
 }
 # Their last digits depend on the order in which the solver meets the rows.
 FITTED = ("model_quality", "late_payment_scores")
