@@ -26,6 +26,7 @@ COPIES = {
     "quality_changes": 1,
     "stream_daily_collections": 1,
     "incremental_collections_refresh": 1,
+    "gated_refresh": 1,
 }
 # Their last digits depend on the order in which the solver meets the rows.
 FITTED = ("model_quality", "late_payment_scores")
