@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from loanbook.book import Book
 from loanbook.functions.dates import days_between, utc_date
 from loanbook.functions.text import names_where
-from loanbook.operators.changes import drop_null_keys
+from loanbook.operators.changes import drop_null_keys, union_all
 from loanbook.operators.joins import flag_parent
+from loanbook.operators.sieves import is_large, may_repeat, sieve
 from loanbook.reports.disbursements import loans_with_customer
 from loanbook.schemas import PAYMENT_STATUSES
 from loanbook.sources.scratch import materialize
@@ -40,37 +41,55 @@ SEVERITY = {
 def payment_signs(book: Book, raw_payments: DataFrame) -> DataFrame:
     """Every staged payment, with a flag for each sign in :data:`SEVERITY`."""
     amount, paid_on = F.col("payment_amount"), F.col("payment_date")
-    twin_key = ["installment_id", "payment_date", "payment_amount"]
-    twins = effective_payments(book.payments).groupBy(*twin_key).count().where(F.col("count") > 1)
     bills = book.installments.select("installment_id", "total_due", F.col("loan_id").alias("billed_loan_id"))
     borrowed = loans_with_customer(book.loans, book.customers, "left")
     loans = borrowed.select("loan_id", "origination_date", "monthly_income")
 
-    payments = book.payments.join(_edits(raw_payments), "payment_id", "left")
-    payments = flag_parent(payments, twins, twin_key, "has_twin")
-    payments = flag_parent(payments, bills, "installment_id", "is_billed")
-    payments = flag_parent(payments, loans, "loan_id", "has_loan")
-
-    days_until_load = days_between(utc_date("raw_loaded_at"), paid_on)
-    signs = {
-        "exceeds_bill": amount > F.col("total_due") * 1.5,
-        "exceeds_income": (F.col("monthly_income") > 0) & (amount > F.col("monthly_income") * INCOME_MULTIPLE),
-        "same_day_twin": F.col("has_twin") & is_effective(),
-        "undated": paid_on.isNull(),
-        "before_origination": paid_on < F.col("origination_date"),
+    # Each sign is settled as soon as it can be, so that later shuffles carry a flag and not its inputs.
+    payments = _with_signs(
+        _flag_twins(book.payments),
+        same_day_twin=F.col("has_twin") & is_effective(),
         # A gateway east of UTC can be a day ahead in good faith.
-        "dated_after_load": days_until_load < -1,
-        "backdated": days_between(utc_date("first_loaded_at"), paid_on) > BACKDATED_DAYS,
-        "wrong_loan": F.col("loan_id") != F.col("billed_loan_id"),
-        "unknown_loan": ~F.col("has_loan"),
-        "unbilled_installment": ~F.col("is_billed"),
-        "unknown_status": ~F.col("payment_status").isin(*PAYMENT_STATUSES),
-        "reversed": F.col("is_reversed"),
-        "reinstated": F.col("was_reversed") & is_effective(),
+        dated_after_load=days_between(utc_date("raw_loaded_at"), paid_on) < -1,
+        unknown_status=~F.col("payment_status").isin(*PAYMENT_STATUSES),
+    )
+    payments = _with_signs(
+        flag_parent(payments, bills, "installment_id", "is_billed"),
+        exceeds_bill=amount > F.col("total_due") * 1.5,
+        wrong_loan=F.col("loan_id") != F.col("billed_loan_id"),
+        unbilled_installment=~F.col("is_billed"),
+    )
+    payments = _with_signs(
+        flag_parent(payments, loans, "loan_id", "has_loan"),
+        exceeds_income=(F.col("monthly_income") > 0) & (amount > F.col("monthly_income") * INCOME_MULTIPLE),
+        before_origination=paid_on < F.col("origination_date"),
+        unknown_loan=~F.col("has_loan"),
+    )
+    payments = _with_signs(
+        payments.join(_edits(raw_payments), "payment_id", "left"),
+        undated=paid_on.isNull(),
+        backdated=days_between("first_loaded_on", paid_on) > BACKDATED_DAYS,
+        reversed=F.col("is_reversed"),
+        reinstated=F.col("was_reversed") & is_effective(),
         **{name: F.col(name) for name in ("amount_edited", "date_edited", "reassigned")},
-    }
-    flags = (signs[name].eqNullSafe(True).alias(name) for name in SEVERITY)
-    return payments.select("payment_id", "loan_id", "installment_id", paid_on, amount, *flags)
+    )
+    return payments.select("payment_id", "loan_id", "installment_id", paid_on, amount, *SEVERITY)
+
+
+def _with_signs(payments: DataFrame, **signs: Column) -> DataFrame:
+    return payments.withColumns({name: sign.eqNullSafe(True) for name, sign in signs.items()})
+
+
+def _flag_twins(payments: DataFrame) -> DataFrame:
+    """Add ``has_twin``: whether several effective payments have this one's installment, date and amount."""
+    key = ["installment_id", "payment_date", "payment_amount"]
+    twins = effective_payments(payments).groupBy(*key).count().where(F.col("count") > 1).drop("count")
+    if not is_large(payments):
+        return flag_parent(payments, twins, key, "has_twin")
+    twins = materialize(twins)
+    doubtful = sieve(twins, *key)
+    checked = flag_parent(payments.where(doubtful), twins, key, "has_twin")
+    return checked.unionByName(payments.where(~doubtful).withColumn("has_twin", F.lit(False)))
 
 
 def _edits(raw_payments: DataFrame) -> DataFrame:
@@ -79,17 +98,21 @@ def _edits(raw_payments: DataFrame) -> DataFrame:
     def varies(value: Column | str) -> Column:
         return F.min(value) != F.max(value)
 
-    return (
-        drop_null_keys(raw_payments, "payment_id")
-        .groupBy("payment_id")
-        .agg(
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.bool_or(F.col("payment_status") == "REVERSED").alias("was_reversed"),
+    def compared(versions: DataFrame) -> DataFrame:
+        return versions.groupBy("payment_id").agg(
+            F.min("first_loaded_on").alias("first_loaded_on"),
+            F.bool_or("was_reversed").alias("was_reversed"),
             varies("payment_amount").alias("amount_edited"),
             varies("payment_date").alias("date_edited"),
             varies(F.xxhash64("installment_id")).alias("reassigned"),
         )
-    )
+
+    own = {"first_loaded_on": utc_date("loaded_at"), "was_reversed": F.col("payment_status") == "REVERSED"}
+    versions = drop_null_keys(raw_payments, "payment_id").withColumns(own)
+    if not is_large(versions):
+        return compared(versions)
+    repeated = may_repeat(versions, "payment_id")
+    return union_all([compared(versions.where(repeated)), versions.where(~repeated).select("payment_id", *own)])
 
 
 def payment_fraud_scores(book: Book, raw_payments: DataFrame) -> DataFrame:
