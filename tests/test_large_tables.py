@@ -30,6 +30,7 @@ COPIES = {
     "payment_fraud_scores": 1,
     "refresh_portfolio": 1,
     "delinquency_movements": 1,
+    "ordered_reports": 1,
 }
 # Their last digits depend on the order in which the solver meets the rows.
 FITTED = ("model_quality", "late_payment_scores")
