@@ -31,6 +31,7 @@ COPIES = {
     "refresh_portfolio": 1,
     "delinquency_movements": 1,
     "ordered_reports": 1,
+    "incremental_payments": 1,
 }
 # Their last digits depend on the order in which the solver meets the rows.
 FITTED = ("model_quality", "late_payment_scores")
