@@ -32,6 +32,7 @@ COPIES = {
     "delinquency_movements": 1,
     "ordered_reports": 1,
     "incremental_payments": 1,
+    "recover_skipped_payments": 3,
 }
 # Their last digits depend on the order in which the solver meets the rows.
 FITTED = ("model_quality", "late_payment_scores")
