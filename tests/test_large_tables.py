@@ -34,6 +34,7 @@ COPIES = {
     "incremental_payments": 1,
     "recover_skipped_payments": 3,
     "payment_waterfall": 1,
+    "cohort_totals": 1,
 }
 # Their last digits depend on the order in which the solver meets the rows.
 FITTED = ("model_quality", "late_payment_scores")
