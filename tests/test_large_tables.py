@@ -35,6 +35,7 @@ COPIES = {
     "recover_skipped_payments": 3,
     "payment_waterfall": 1,
     "cohort_totals": 1,
+    "loan_statement": 1,
 }
 # Their last digits depend on the order in which the solver meets the rows.
 FITTED = ("model_quality", "late_payment_scores")
