@@ -37,6 +37,7 @@ COPIES = {
     "cohort_totals": 1,
     "loan_statement": 1,
     "installment_suite": 1,
+    "orphan_rows": 1,
 }
 # Their last digits depend on the order in which the solver meets the rows.
 FITTED = ("model_quality", "late_payment_scores")
