@@ -89,7 +89,7 @@ def unpacked(column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) ->
 
 def deflated(values: np.ndarray) -> bytes:
     """Whole numbers, mostly small, without loss: the sign goes to the lowest bit, and like bytes go together."""
-    folded = ((values << 1) ^ (values >> 8 * values.itemsize - 1)).ravel()
+    folded = ((values << 1) ^ (values >> 8 * values.itemsize - 1)).ravel().view(f"u{values.itemsize}")
     narrow = folded.astype(np.min_scalar_type(folded.max(initial=0)))
     planes, coder = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T, zlib.compressobj(strategy=zlib.Z_RLE)
     return bytes([narrow.itemsize]) + coder.compress(planes.tobytes()) + coder.flush()

@@ -80,8 +80,8 @@ def test_broadcast_and_fetched_vectors_are_the_same(spark):
 
 
 def test_scoring_shuffles_no_tokens_and_is_the_same_in_several_passes(spark, model):
-    random = Random(10)
-    documents = corpus(spark, [prose(random, 10_000) for _ in range(12)]).localCheckpoint()
+    random, known = Random(10), " ".join(text for text, _ in examples(1, 300)).split()
+    documents = corpus(spark, [" ".join(random.choices(known, k=10_000)) for _ in range(12)]).localCheckpoint()
     with costs(spark) as spent:
         scores = score_quality(documents, model).select("doc_id", "score").collect()
     assert spent["bytes_shuffled"] < 30_000
