@@ -14,15 +14,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.frames import attach, digest_of, matches, spare_name, text_of
+from loanbook.llm.frames import attach, digest_of, spare_name, text_of
 from loanbook.operators.joins import broadcast_if_small
 from loanbook.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words consist of ASCII letters and digits, and everything beyond ASCII.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # Long texts are scanned in overlapping pieces, so that no row holds more than about this many words.
 _PIECE_WORDS = 1024
 # The sieve is a bitmap of at most this many 64-bit rows, whatever the size of the benchmark.
@@ -54,7 +54,7 @@ def find_contamination(
         F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
         F.sort_array(F.collect_set("item_id")).alias("leaked_items"),
     )
-    counted = documents.withColumn("n_words", F.regexp_count(text_of(text), F.lit(_WORD)).cast("long"))
+    counted = documents.withColumn("n_words", F.size(_words(text)).cast("long"))
     return attach(counted, digest_of(text), findings, hit_words=F.array(), leaked_items=F.array())
 
 
@@ -112,7 +112,9 @@ def _occurrences(
 
 
 def _words(text: str) -> Column:
-    return matches(F.translate(text_of(text), ascii_uppercase, ascii_lowercase), _WORD)
+    # Splitting at a plain space needs no regular expression, which costs several times as much per character.
+    spaced = F.translate(text_of(text), ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _shingle(words: str, position: str, width: int) -> Column:

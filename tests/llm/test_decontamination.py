@@ -1,5 +1,6 @@
 """Benchmark decontamination against a brute-force search."""
 
+import re
 from math import ceil
 from random import Random
 
@@ -62,3 +63,14 @@ def test_odd_rows_and_items(spark):
     items = items_of(spark, (1, "a b"), (1, "a b"), (None, "d"), (2, None), (3, ""), (4, "?"))
     found = results_on_odd_rows(spark, lambda rows: find_contamination(rows, items), "leaked_items", "a b c d")
     assert found == dict.fromkeys(ODD_TEXTS, []) | {"a b c d": [1]}
+
+
+def test_words_are_cut_at_every_separator_without_matching_a_pattern(spark, tmp_path, capsys):
+    texts = [f"{mark}A{mark}{mark}b{mark}" for mark in map(chr, [*range(130), 0xA0, 0x2003, 0x1F600])]
+    corpus(spark, texts).write.parquet(path := str(tmp_path / "texts"))
+    found = find_contamination(spark.read.parquet(path), items_of(spark, (1, "a b")))
+    words = {text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()) for text in texts}
+    expected = {text: (len(cut), [0, 1] if cut == ["a", "b"] else []) for text, cut in words.items()}
+    assert {row["text"]: (row["n_words"], row["hit_words"]) for row in records_of(found)} == expected
+    found.explain()
+    assert "regexp_" not in capsys.readouterr().out
