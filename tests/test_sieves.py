@@ -53,3 +53,22 @@ def test_a_bad_key_in_a_bulk_write_leaves_the_table_as_it_was(spark, tmp_path, o
     with pytest.raises(Exception, match="null or repeated id"):
         table.upsert(frame(spark, "id string, value int", offered))
     assert table.read().collect() == [("0", 0)]
+
+
+def long_keys(spark, count: int):
+    return numbered(spark, count).withColumn("id", F.sha2("id", 256)).coalesce(2)
+
+
+def test_repeats_are_found_by_shuffling_a_few_bytes_per_key(spark):
+    rows = long_keys(spark, 100_000).union(long_keys(spark, 500))
+    with costs(spark) as spent:
+        repeated = may_repeat(rows, "id")
+    assert long_keys(spark, 500).where(repeated).count() == 500 and rows.where(repeated).count() < 2_000
+    assert spent["bytes_shuffled"] < 6 * 100_000
+
+
+def test_a_hot_key_is_caught_without_shuffling_its_copies(spark):
+    rows = numbered(spark, 500_000).withColumn("id", F.lit("hot")).coalesce(1)
+    with costs(spark) as spent:
+        repeated = may_repeat(rows, "id")
+    assert rows.where(~repeated).isEmpty() and spent["bytes_shuffled"] < 1_000
