@@ -1,12 +1,61 @@
 """How much the steps that large jobs share write and shuffle. All ids are made up for the test."""
 
+from collections.abc import Callable
+from datetime import date
+from hashlib import shake_128
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from loanbook.book import Book
 from loanbook.catalog import JOBS
+from loanbook.operators.sieves import LARGE_BYTES, LARGE_SETTING
+from loanbook.quality import cross_checks
+from loanbook.schemas import ENTITIES
+from loanbook.staging.layer import open_stored
+from tests.support.awkward import awkward_tables
+from tests.support.costs import costs
+from tests.support.rows import installment, loan, payment, write_folder
+from tests.support.sql import assert_same_rows
+
+
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory) -> str:
+    """Odd rows, and settled loans whose installments and payments have ids long enough to show in any shuffle."""
+    tables = awkward_tables(seed=1)
+    for name in (f"sound{number}" for number in range(200)):
+        billed, paid = (shake_128(f"{name}{size}".encode()).hexdigest(size) for size in (4_000, 16_000))
+        tables["raw_loans"].append(loan(name, origination_date=date(2020, 1, 1)))
+        tables["raw_installments"].append(installment(billed, loan_id=name, installment_status="PAID"))
+        tables["raw_payments"].append(payment(paid, loan_id=name, installment_id=billed))
+    return write_folder(tmp_path_factory.mktemp("long_ids"), **tables)
+
+
+@pytest.fixture(scope="module")
+def book(spark, folder) -> Book:
+    stored = open_stored(spark, folder)
+    return Book({entity: stored[entity] for entity in ENTITIES}.get)
+
+
+@pytest.fixture
+def share_shuffled(spark, configure) -> Callable[[Callable[[], DataFrame]], float]:
+    """The bytes that a step shuffles for large tables, as a share of the plain way's. Both must give the same rows."""
+
+    def compare(step: Callable[[], DataFrame]) -> float:
+        found, shuffled = [], []
+        for limit in (0, LARGE_BYTES * 100):
+            configure({LARGE_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1})
+            with costs(spark) as spent:
+                found.append(step().toArrow())
+            shuffled.append(spent["bytes_shuffled"])
+        assert len(found[0])
+        assert_same_rows(*found)
+        return shuffled[0] / shuffled[1]
+
+    return compare
 
 
 def scratch_files(rows: DataFrame) -> list[pq.ParquetFile]:
@@ -21,3 +70,7 @@ def codecs(files: list[pq.ParquetFile]) -> set[str]:
 def test_late_payment_examples_are_stored_compactly(spark, folders):
     files = scratch_files(JOBS["late_payment_scores"](spark, folders["sample"]))
     assert codecs(files) == {"ZSTD"} and "notice_day" not in files[0].schema.names
+
+
+def test_only_payments_of_doubtful_loans_are_joined_for_the_gate(book, share_shuffled):
+    assert share_shuffled(lambda: cross_checks.all_cross_checks(book)) < 0.4
