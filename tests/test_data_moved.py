@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from loanbook.book import Book
 from loanbook.catalog import JOBS
 from loanbook.operators.sieves import LARGE_BYTES, LARGE_SETTING
+from loanbook.periods import BOOK_DATE
 from loanbook.quality import cross_checks
+from loanbook.reports.published import VIEWS
 from loanbook.schemas import ENTITIES
 from loanbook.staging.layer import open_stored
 from tests.support.awkward import awkward_tables
@@ -74,3 +76,8 @@ def test_late_payment_examples_are_stored_compactly(spark, folders):
 
 def test_only_payments_of_doubtful_loans_are_joined_for_the_gate(book, share_shuffled):
     assert share_shuffled(lambda: cross_checks.all_cross_checks(book)) < 0.4
+
+
+@pytest.mark.parametrize("view", VIEWS)
+def test_views_leave_the_cash_of_settled_installments_where_it_is(book, share_shuffled, view):
+    assert share_shuffled(lambda: VIEWS[view](book, BOOK_DATE)) < 0.4
