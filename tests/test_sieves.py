@@ -72,3 +72,10 @@ def test_a_hot_key_is_caught_without_shuffling_its_copies(spark):
     with costs(spark) as spent:
         repeated = may_repeat(rows, "id")
     assert rows.where(~repeated).isEmpty() and spent["bytes_shuffled"] < 1_000
+
+
+def test_a_bulk_write_is_checked_without_shuffling_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "id")
+    with costs(spark) as spent:
+        table.upsert(long_keys(spark, 100_000))
+    assert table.read().count() == 100_000 and spent["bytes_shuffled"] < 6 * 100_000
