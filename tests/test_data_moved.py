@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from loanbook.book import Book
 from loanbook.catalog import JOBS
+from loanbook.operators.changes import possibly_changed
 from loanbook.operators.sieves import LARGE_BYTES, LARGE_SETTING
 from loanbook.periods import BOOK_DATE
 from loanbook.quality import cross_checks
@@ -20,7 +21,7 @@ from loanbook.schemas import ENTITIES
 from loanbook.staging.layer import open_stored
 from tests.support.awkward import awkward_tables
 from tests.support.costs import costs
-from tests.support.rows import installment, loan, payment, write_folder
+from tests.support.rows import frame, installment, loan, payment, write_folder
 from tests.support.sql import assert_same_rows
 
 
@@ -81,3 +82,12 @@ def test_only_payments_of_doubtful_loans_are_joined_for_the_gate(book, share_shu
 @pytest.mark.parametrize("view", VIEWS)
 def test_views_leave_the_cash_of_settled_installments_where_it_is(book, share_shuffled, view):
     assert share_shuffled(lambda: VIEWS[view](book, BOOK_DATE)) < 0.4
+
+
+def test_a_null_that_moves_to_another_column_is_a_change(spark):
+    before, after = (frame(spark, "a string, b string", [row]) for row in [("x", None), (None, "x")])
+    assert possibly_changed(before, after, ["a", "b"]).collect() == [(None, "x")]
+
+
+def test_recovery_does_not_shuffle_unchanged_payments(spark, folder, share_shuffled):
+    assert share_shuffled(lambda: JOBS["recover_skipped_payments"](spark, folder)) < 0.25
