@@ -30,6 +30,11 @@ def _is_charge() -> Column:
     return F.col("entry_type") == "charge"
 
 
+def _flagged(entries: DataFrame) -> DataFrame:
+    """Entries with ``is_payment`` for their type, which sorts the same way and takes less room than text."""
+    return entries.withColumn("is_payment", ~_is_charge()).drop("entry_type")
+
+
 def loan_statement(installments: DataFrame, payments: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each loan's dated charges and payments up to a day, in order, with a running balance."""
     amount = F.col("amount")
@@ -51,8 +56,8 @@ def payment_waterfall(installments: DataFrame, payments: DataFrame) -> DataFrame
     """Each loan's cash, reapplied to its oldest debts first. What is left has no installment."""
     # A last debt of each loan, without id or end, takes whatever cash is left.
     surplus = installments.select("loan_id", F.lit("charge").alias("entry_type")).distinct()
-    entries = union_all([ledger_entries(installments, payments).where(F.col("amount") > 0), surplus])
-    return per_group(materialize(entries), ["loan_id"], _allocate)
+    entries = _flagged(union_all([ledger_entries(installments, payments).where(F.col("amount") > 0), surplus]))
+    return per_group(materialize(entries, compact=True), ["loan_id"], _allocate)
 
 
 def _allocate(entries: DataFrame, running: Running) -> DataFrame:
@@ -62,15 +67,15 @@ def _allocate(entries: DataFrame, running: Running) -> DataFrame:
     other kind to have begun. So one walk along the line finds each overlap once, without pairing
     payments with debts.
     """
-    oldest_first = ["entry_type", F.asc_nulls_last("entry_date"), F.asc_nulls_last("entry_id")]
-    amount = F.col("amount")
+    oldest_first = ["is_payment", F.asc_nulls_last("entry_date"), F.asc_nulls_last("entry_id")]
+    amount, is_debt = F.col("amount"), ~F.col("is_payment")
     summed = running.sums(
-        entries, ["loan_id"], oldest_first, owed=F.when(_is_charge(), amount), paid=F.when(~_is_charge(), amount)
+        entries, ["loan_id"], oldest_first, owed=F.when(is_debt, amount), paid=F.when(~is_debt, amount)
     )
-    reach = F.when(_is_charge(), F.col("owed")).otherwise(F.col("paid"))
+    reach = F.when(is_debt, F.col("owed")).otherwise(F.col("paid"))
     placed = summed.select(
         "loan_id",
-        "entry_type",
+        "is_payment",
         "entry_id",
         (reach - or_zero(amount)).alias("start"),
         F.when(amount.isNotNull(), reach).alias("end"),
@@ -80,12 +85,12 @@ def _allocate(entries: DataFrame, running: Running) -> DataFrame:
     walked = running.previous(
         placed,
         ["loan_id"],
-        ["start", "entry_type"],
-        last_debt=F.when(_is_charge(), own),
-        last_payment=F.when(~_is_charge(), own),
+        ["start", "is_payment"],
+        last_debt=F.when(is_debt, own),
+        last_payment=F.when(~is_debt, own),
     )
-    debt = F.when(_is_charge(), own).otherwise(F.col("last_debt"))
-    payment = F.when(_is_charge(), F.col("last_payment")).otherwise(own)
+    debt = F.when(is_debt, own).otherwise(F.col("last_debt"))
+    payment = F.when(is_debt, F.col("last_payment")).otherwise(own)
     overlap = F.least(debt["end"], payment["end"]) - F.col("start")
     return walked.where(payment.isNotNull() & (overlap > 0)).select(
         payment["entry_id"].alias("payment_id"),

@@ -91,3 +91,9 @@ def test_a_null_that_moves_to_another_column_is_a_change(spark):
 
 def test_recovery_does_not_shuffle_unchanged_payments(spark, folder, share_shuffled):
     assert share_shuffled(lambda: JOBS["recover_skipped_payments"](spark, folder)) < 0.25
+
+
+@pytest.mark.parametrize("job", ["payment_waterfall"])
+def test_ledger_entries_are_stored_compactly(spark, folders, job):
+    files = scratch_files(JOBS[job](spark, folders["sample"]))
+    assert codecs(files) == {"ZSTD"} and "entry_type" not in files[0].schema.names
