@@ -43,13 +43,15 @@ def loan_statement(installments: DataFrame, payments: DataFrame, as_of: date | N
         .where(F.col("entry_date") <= as_of_date(as_of))
         .withColumn("amount", F.when(_is_charge(), amount).otherwise(-amount))
     )
-    return per_group(materialize(entries), ["loan_id"], _number_lines)
+    return per_group(materialize(_flagged(entries), compact=True), ["loan_id"], _number_lines)
 
 
 def _number_lines(entries: DataFrame, running: Running) -> DataFrame:
-    order = ["entry_date", "entry_type", "entry_id"]
+    order = ["entry_date", "is_payment", "entry_id"]
     lines = running.sums(entries, ["loan_id"], order, line_number=F.lit(1), running_balance=F.col("amount"))
-    return lines.select("loan_id", "line_number", *order, "amount", F.col("running_balance").cast(MONEY_TOTAL))
+    entry_type = F.when(F.col("is_payment"), "payment").otherwise("charge").alias("entry_type")
+    balance = F.col("running_balance").cast(MONEY_TOTAL)
+    return lines.select("loan_id", "line_number", "entry_date", entry_type, "entry_id", "amount", balance)
 
 
 def payment_waterfall(installments: DataFrame, payments: DataFrame) -> DataFrame:

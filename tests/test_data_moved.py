@@ -93,7 +93,7 @@ def test_recovery_does_not_shuffle_unchanged_payments(spark, folder, share_shuff
     assert share_shuffled(lambda: JOBS["recover_skipped_payments"](spark, folder)) < 0.25
 
 
-@pytest.mark.parametrize("job", ["payment_waterfall"])
+@pytest.mark.parametrize("job", ["payment_waterfall", "loan_statement"])
 def test_ledger_entries_are_stored_compactly(spark, folders, job):
     files = scratch_files(JOBS[job](spark, folders["sample"]))
     assert codecs(files) == {"ZSTD"} and "entry_type" not in files[0].schema.names
