@@ -97,3 +97,7 @@ def test_recovery_does_not_shuffle_unchanged_payments(spark, folder, share_shuff
 def test_ledger_entries_are_stored_compactly(spark, folders, job):
     files = scratch_files(JOBS[job](spark, folders["sample"]))
     assert codecs(files) == {"ZSTD"} and "entry_type" not in files[0].schema.names
+
+
+def test_only_doubtful_rows_are_joined_to_list_the_orphans(book, share_shuffled):
+    assert share_shuffled(lambda: cross_checks.orphan_rows(book)) < 0.4
