@@ -24,9 +24,11 @@ from loanbook.reports import (
     schedule,
 )
 from loanbook.reports.published import MARTS, VIEWS, name_rows, publish, replace_mart
+from loanbook.schemas import INSTALLMENTS
+from loanbook.session import together
 from loanbook.sources.deliveries import read_side_table
 from loanbook.sources.warehouse import Warehouse
-from loanbook.staging.layer import open_raw, open_staged
+from loanbook.staging.layer import open_raw, open_staged, open_stored
 
 
 def _publish_view(spark: SparkSession, folder: str, name: str, as_of: date | None) -> DataFrame:
@@ -70,7 +72,10 @@ def loan_positions(spark: SparkSession, folder: str, as_of: date | None = BOOK_D
 
 def cohort_totals(spark: SparkSession, folder: str, as_of: date | None = BOOK_DATE) -> DataFrame:
     """Delinquency rate and balance at risk per cohort and segment."""
-    return portfolio.cohort_totals(open_staged(spark, folder), as_of)
+    book = open_staged(spark, folder)
+    # The report reads the installments up to three times. They are staged once, while the payments are sieved.
+    installments, _ = together(spark, lambda: open_stored(spark, folder).installments, lambda: book.payments)
+    return portfolio.cohort_totals(book.with_table(INSTALLMENTS, installments), as_of)
 
 
 def top_delinquent_by_city(spark: SparkSession, folder: str, as_of: date | None = BOOK_DATE) -> DataFrame:

@@ -123,6 +123,10 @@ def test_the_cross_checks_join_payments_to_loans_once(spark, folders):
     assert len(re.findall(r"Join\b", executed)) == 3
 
 
+def test_cohort_totals_reads_the_raw_installments_again_only_for_their_ids(spark, folders):
+    assert plan_of(JOBS["cohort_totals"](spark, folders["sample"])).count("raw_installments.parquet") == 1
+
+
 def test_reconciling_the_layers_reads_the_payments_once(spark, folders):
     assert plan_of(JOBS["layer_reconciliation"](spark, folders["sample"])).count("raw_payments.parquet") == 1
 
