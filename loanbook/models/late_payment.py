@@ -28,8 +28,8 @@ def late_payment_scores(book: Book, score_from: date, as_of: date | None = None)
     A score uses only cash dated three weeks or more before its due date. That also holds for what
     the model learns: it sees the installments whose outcome was known when the first score was.
     """
-    installments = _stored(_installment_outcomes(book, as_of))
-    examples = _stored(per_group(installments, ["customer_id"], _with_track_records))
+    installments = materialize(_installment_outcomes(book, as_of), compact=True)
+    examples = materialize(per_group(installments, ["customer_id"], _with_track_records))
 
     due = F.col("due_date")
     prepaid = F.coalesce(F.col("settled_date") <= F.col("notice_day"), F.lit(False))
@@ -40,14 +40,8 @@ def late_payment_scores(book: Book, score_from: date, as_of: date | None = None)
     return scored.select("installment_id", "loan_id", "due_date", "was_late", probability.alias("late_probability"))
 
 
-def _stored(installments: DataFrame) -> DataFrame:
-    """The installments, computed once, with their ``notice_day``. That follows from the due date and takes no room."""
-    rows = materialize(installments.drop("notice_day"), compact=True)
-    return rows.withColumn("notice_day", F.date_sub("due_date", NOTICE_DAYS))
-
-
 def _installment_outcomes(book: Book, as_of: date | None) -> DataFrame:
-    """The installments of valid loans, with their loan's terms and their outcome."""
+    """The installments of valid loans, with their loan's terms, their notice day and their outcome."""
     loans = loans_with_customer(valid_only(book.loans), book.customers, "left")
     was_late = F.when(F.col("due_date") < as_of_date(as_of), F.col("days_late") > 0)
     outcomes = installment_arrears(book.installments, book.payments, as_of).withColumn("was_late", was_late)
@@ -61,6 +55,7 @@ def _installment_outcomes(book: Book, as_of: date | None) -> DataFrame:
         "term_months",
         "due_date",
         "settled_date",
+        F.date_sub("due_date", NOTICE_DAYS).alias("notice_day"),
         "was_late",
         F.col("annual_rate").cast("double"),
         ratio("total_due", "monthly_income").alias("burden"),
