@@ -15,13 +15,14 @@ from loanbook.operators.changes import possibly_changed
 from loanbook.operators.sieves import LARGE_BYTES, LARGE_SETTING
 from loanbook.periods import BOOK_DATE
 from loanbook.quality import cross_checks
+from loanbook.reports.portfolio import delinquency_movements
 from loanbook.reports.published import VIEWS
-from loanbook.schemas import ENTITIES
+from loanbook.schemas import ENTITIES, INSTALLMENTS
 from loanbook.sources import scratch
 from loanbook.staging.layer import open_stored
 from tests.support.awkward import awkward_tables
 from tests.support.costs import costs
-from tests.support.rows import frame, installment, loan, payment, write_folder
+from tests.support.rows import customer, frame, installment, loan, payment, write_folder
 from tests.support.sql import assert_same_rows
 
 
@@ -103,3 +104,18 @@ def test_ledger_entries_are_stored_compactly(spark, folders, job):
 
 def test_only_doubtful_rows_are_joined_to_list_the_orphans(book, share_shuffled):
     assert share_shuffled(lambda: cross_checks.orphan_rows(book)) < 0.4
+
+
+def test_balances_are_worked_out_only_for_the_loans_that_move(spark, tmp_path, share_shuffled):
+    billed = {f"L{number}": shake_128(str(number).encode()).hexdigest(4_000) for number in range(200)}
+    folder = write_folder(
+        tmp_path,
+        raw_customers=[customer()],
+        raw_loans=list(map(loan, billed)),
+        raw_installments=[installment(key, loan_id=name, installment_status="LATE") for name, key in billed.items()],
+        raw_payments=[payment(name, loan_id="L0", installment_id=key) for name, key in billed.items()],
+    )
+    stored = open_stored(spark, folder)
+    before = Book({entity: stored[entity] for entity in ENTITIES}.get)
+    after = before.with_table(INSTALLMENTS, before.installments.where("loan_id != 'L7'"))
+    assert share_shuffled(lambda: delinquency_movements(before, BOOK_DATE, after, BOOK_DATE)) < 0.2
