@@ -16,7 +16,7 @@ from loanbook.operators.sieves import LARGE_BYTES, LARGE_SETTING
 from loanbook.periods import BOOK_DATE
 from loanbook.quality import cross_checks
 from loanbook.reports.portfolio import delinquency_movements
-from loanbook.reports.published import VIEWS
+from loanbook.reports.published import MARTS, VIEWS
 from loanbook.schemas import ENTITIES, INSTALLMENTS
 from loanbook.sources import scratch
 from loanbook.staging.layer import open_stored
@@ -119,3 +119,14 @@ def test_balances_are_worked_out_only_for_the_loans_that_move(spark, tmp_path, s
     before = Book({entity: stored[entity] for entity in ENTITIES}.get)
     after = before.with_table(INSTALLMENTS, before.installments.where("loan_id != 'L7'"))
     assert share_shuffled(lambda: delinquency_movements(before, BOOK_DATE, after, BOOK_DATE)) < 0.2
+
+
+def test_loans_are_shuffled_once_for_the_disbursements(spark, tmp_path, configure):
+    names = [str(number) for number in range(500)]
+    loans = [loan(name, customer_id=name) for name in names]
+    stored = open_stored(spark, write_folder(tmp_path, raw_customers=list(map(customer, names)), raw_loans=loans))
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    mart = MARTS["daily_disbursements"](stored)
+    with costs(spark) as spent:
+        assert [row.loan_count for row in mart.collect()] == [len(names)]
+    assert spent["rows_shuffled"] < 2.5 * len(names)

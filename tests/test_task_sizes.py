@@ -39,6 +39,13 @@ def test_a_task_sorts_only_a_small_part_of_a_large_write(spark, tmp_path, rows,
     assert sorted(table.read().collect()) == sorted(rows.collect())
 
 
+def test_rows_that_one_task_has_landed_are_staged_by_many(spark, tmp_path, rows):
+    landed, staged = Table(spark, tmp_path / "landed"), KeyedTable(spark, tmp_path / "staged", "id")
+    landed.append(rows.coalesce(1))
+    assert most_rows(spark, lambda: staged.upsert(landed.read()), "Output Metrics", "Records Written") < ROWS / 3
+    assert staged.read().count() == ROWS
+
+
 def test_a_task_hashes_only_a_small_part_of_the_keys_to_find_orphans(spark, rows):
     assert most_rows(spark, lambda: may_lack_parent(rows, rows, "id"), "Input Metrics", "Records Read") < ROWS / 3
 
